@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from liftline.functions.draws import random_group
 from liftline.models.base import UpliftLearner
-from liftline.models.components import examples, fit_forest_classifier, predict
+from liftline.models.components import examples, fit_forest_classifier, forest_params, predict
 from liftline.models.honest_leaves import RESIDUALS, HonestForestModel, leaf_moments
 from liftline.models.trees import collect_model_table, export_trees
 from liftline.operators.sampling import with_folds
@@ -22,6 +22,8 @@ from liftline.runtime import in_parallel, materialize
 from liftline.settings import Settings
 
 HALVES = (0, 1)
+# Drawn without replacement, so that the smallest leaf size counts distinct units.
+SHARE_OF_HALF_PER_TREE = 0.9
 
 
 def crossfit(units: DataFrame, settings: Settings = Settings()) -> DataFrame:
@@ -66,21 +68,23 @@ def grow_forest(residuals: DataFrame, settings: Settings) -> dict[str, pa.Table]
     t, y = map(F.col, RESIDUALS)
     half_of_unit = random_group(roles.unit_id, settings.seed, "honesty", len(HALVES))
     error_group = random_group(roles.unit_id, settings.seed, "errors", forest.error_groups)
+    unit_effect = F.when(t != 0, y / t).otherwise(0)
 
     def grow(half: int) -> tuple[pa.Table, pa.Table]:
+        choosers, fillers = residuals.where(half_of_unit == half), residuals.where(half_of_unit != half)
         trees = range(forest.trees * half // 2, forest.trees * (half + 1) // 2)
-        structure = RandomForestRegressor(
-            numTrees=len(trees),
-            maxDepth=forest.depth,
+        estimator = RandomForestRegressor(
+            **(forest_params(settings) | {"numTrees": len(trees)}),
             minInstancesPerNode=forest.min_leaf_size,
-            maxBins=forest.bins,
+            bootstrap=False,
+            subsamplingRate=SHARE_OF_HALF_PER_TREE,
             featureSubsetStrategy="all",
             weightCol="weight",
-            seed=settings.seed,
-        ).fit(examples(residuals.where(half_of_unit == half), roles.features, F.when(t != 0, y / t).otherwise(0), t * t))
+        )
+        structure = estimator.fit(examples(choosers, roles.features, unit_effect, t * t))
         splits, _ = export_trees(spark, structure, roles.features, trees.start)
-        others = residuals.where(half_of_unit != half)
-        return splits, collect_model_table(leaf_moments(others, splits, roles.features, trees, error_group, forest.error_groups))
+        leaves = leaf_moments(fillers, splits, roles.features, trees, error_group, forest.error_groups)
+        return splits, collect_model_table(leaves)
 
     splits, leaves = zip(*in_parallel(spark, {half: partial(grow, half) for half in HALVES}).values(), strict=True)
     overall = residuals.agg(F.coalesce(F.try_divide(F.sum(t * y), F.sum(t * t)), F.lit(0.0)).alias("effect"))

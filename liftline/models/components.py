@@ -10,14 +10,17 @@ from pyspark.ml import PredictionModel
 from pyspark.ml.classification import (
     GBTClassificationModel,
     GBTClassifier,
-    LogisticRegression,
-    LogisticRegressionModel,
     ProbabilisticClassificationModel,
     RandomForestClassificationModel,
     RandomForestClassifier,
 )
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
+from pyspark.ml.regression import (
+    GBTRegressionModel,
+    GBTRegressor,
+    GeneralizedLinearRegression,
+    GeneralizedLinearRegressionModel,
+)
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,7 +31,7 @@ from liftline.settings import Settings
 logger = logging.getLogger(__name__)
 
 FEWEST_ROWS_PER_TASK, MOST_ROWS_PER_TASK = 50_000, 1_000_000
-LOGISTIC_MAX_ITERATIONS, LOGISTIC_TOLERANCE = 500, 1e-14
+LOGISTIC_MAX_ITERATIONS, LOGISTIC_TOLERANCE = 25, 1e-7
 
 Inputs = Sequence[Column | str]
 
@@ -82,6 +85,18 @@ def _boosting_params(settings: Settings) -> dict[str, object]:
     }
 
 
+def forest_params(settings: Settings) -> dict[str, object]:
+    forest = settings.forest
+    return {
+        "numTrees": forest.trees,
+        "maxDepth": forest.depth,
+        "maxBins": forest.bins,
+        "seed": settings.seed,
+        # Remembering each unit's node saves walking down from the root at every level.
+        "cacheNodeIds": True,
+    }
+
+
 def fit_boosted_classifier(
     rows: DataFrame, inputs: Inputs, label: str, settings: Settings, positive_weight: float | None = None
 ) -> GBTClassificationModel:
@@ -94,21 +109,24 @@ def fit_boosted_regressor(rows: DataFrame, inputs: Inputs, label: str, settings:
     return GBTRegressor(**_boosting_params(settings)).fit(examples(rows, inputs, label))
 
 
-def fit_forest_classifier(rows: DataFrame, inputs: Inputs, label: str, settings: Settings) -> RandomForestClassificationModel:
-    forest = settings.forest
-    estimator = RandomForestClassifier(numTrees=forest.trees, maxDepth=forest.depth, maxBins=forest.bins, seed=settings.seed)
-    return estimator.fit(examples(rows, inputs, label))
+def fit_forest_classifier(
+    rows: DataFrame, inputs: Inputs, label: str, settings: Settings
+) -> RandomForestClassificationModel:
+    return RandomForestClassifier(**forest_params(settings)).fit(examples(rows, inputs, label))
 
 
-def fit_logistic(rows: DataFrame, inputs: Inputs, label: str) -> LogisticRegressionModel:
-    """Maximum-likelihood logistic regression with an intercept and no penalty."""
-    estimator = LogisticRegression(maxIter=LOGISTIC_MAX_ITERATIONS, tol=LOGISTIC_TOLERANCE, family="binomial")
+def fit_logistic(rows: DataFrame, inputs: Inputs, label: str) -> GeneralizedLinearRegressionModel:
+    """Maximum-likelihood logistic regression with an intercept and no penalty.
+
+    Newton steps reach the exact optimum in about five passes, where a gradient method stops short after dozens.
+    """
+    estimator = GeneralizedLinearRegression(family="binomial", maxIter=LOGISTIC_MAX_ITERATIONS, tol=LOGISTIC_TOLERANCE)
     model = estimator.fit(examples(rows, inputs, label))
     if not has_converged(model):
-        logger.warning("The logistic regression of %s did not converge in %d iterations", label, LOGISTIC_MAX_ITERATIONS)
+        logger.warning("The logistic regression of %s did not converge; the features may separate it", label)
     return model
 
 
-def has_converged(model: LogisticRegressionModel) -> bool:
-    """Whether the optimiser stopped because it could not improve, and not because it ran out of iterations."""
-    return model.summary.totalIterations < model.getMaxIter()
+def has_converged(model: GeneralizedLinearRegressionModel) -> bool:
+    """Whether the coefficients settled before the iterations ran out."""
+    return model.summary.numIterations < model.getMaxIter()

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from liftline.functions.values import highest_first, is_finite
@@ -14,45 +14,27 @@ from liftline.settings import Roles
 PAIR = ["model_a", "model_b"]
 
 
-def _with_mid_ranks(ranked: DataFrame, tie: list[str]) -> DataFrame:
-    """Give rows that agree in the columns ``tie`` the average of their ranks.
-
-    Ties within one slab are settled in place. Any other block of ties crosses a border between slabs, so there are
-    fewer such blocks than slabs and their averages can be broadcast.
-    """
-    first, last, in_slab = F.min("rank"), F.max("rank"), Window.partitionBy(*tie, "slab")
-    blocks = ranked.groupBy(*tie).agg(F.when(F.min("slab") < F.max("slab"), (first + last) / 2).alias("across_slabs"))
-    mid_rank = F.coalesce("across_slabs", (first.over(in_slab) + last.over(in_slab)) / 2)
-    return ranked.join(F.broadcast(blocks.dropna(subset="across_slabs")), tie, "left").withColumn("mid_rank", mid_rank)
-
-
 def rank_agreement(scores: DataFrame, list_size: int, roles: Roles = Roles()) -> DataFrame:
-    """Per pair of models, over the units that both give a finite score: Spearman's correlation, and how many units
-    are among the first ``list_size`` of both.
+    """Per pair of models: Spearman's correlation, and how many units are among the first ``list_size`` of both.
 
-    Models cover different units, so ranks have to be taken within each pair. Once copies are gone a unit has one
-    row per model, which bounds the self-join by the number of models, whatever the data holds.
+    Models cover different units, so ranks are taken within the units that both give a finite score. Once copies
+    are gone a unit has one row per model, which bounds the self-join by the number of models.
     """
     finite = distinct_scores(scores.where(is_finite("tau_hat")), roles)
     left, right = (finite.toDF(f"model_{side}", roles.unit_id, side) for side in "ab")
-    shared = materialize(left.join(right, roles.unit_id).where(F.col("model_a") < F.col("model_b")))
-    sides = shared.unpivot([*PAIR, roles.unit_id], ["a", "b"], "side", "tau_hat")
-    ranking = Ranking(sides, [highest_first("tau_hat"), roles.unit_id], by=[*PAIR, "side"])
-    ranked = _with_mid_ranks(ranking.all(), [*ranking.by, "tau_hat"])
+    shared = left.join(right, roles.unit_id).where(F.col("model_a") < F.col("model_b"))
+    shared = shared.withColumn("on_lists", F.lit(True))
 
-    # Ranks are centred on their known mean, so the correlation is a ratio of plain sums.
+    # Each side's score in turn gives way to its rank, centred so that the correlation is a ratio of plain sums.
     centred = F.col("mid_rank") - (F.col("n") + 1) / 2
+    on_lists = F.col("on_lists") & (F.col("rank") <= list_size)
+    for side in "ab":
+        ranked = Ranking(materialize(shared), [highest_first(side), roles.unit_id], by=PAIR).with_mid_ranks()
+        shared = ranked.withColumns({side: centred, "on_lists": on_lists}).select(*shared.columns)
+
     a, b = F.col("a"), F.col("b")
-    return (
-        ranked.groupBy(*PAIR, roles.unit_id)
-        .agg(
-            *(F.max(F.when(F.col("side") == side, centred)).alias(side) for side in "ab"),
-            F.bool_and(F.col("rank") <= list_size).alias("on_both_lists"),
-        )
-        .groupBy(*PAIR)
-        .agg(
-            F.count("*").alias("n_shared"),
-            F.try_divide(F.sum(a * b), F.sqrt(F.sum(a * a) * F.sum(b * b))).alias("spearman"),
-            F.count_if("on_both_lists").alias("n_both_lists"),
-        )
+    return shared.groupBy(*PAIR).agg(
+        F.count("*").alias("n_shared"),
+        F.try_divide(F.sum(a * b), F.sqrt(F.sum(a * a) * F.sum(b * b))).alias("spearman"),
+        F.count_if("on_lists").alias("n_both_lists"),
     )

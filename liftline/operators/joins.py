@@ -10,13 +10,20 @@ from pyspark.sql import functions as F
 
 from liftline.runtime import literal_table, materialize
 
-MAX_BROADCAST_ROWS = 1_000_000
+MAX_BROADCAST_BYTES = 32 * 2**20
+FIELD_BYTES = 8
 SALT_SHARES = 4096
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Count a table of narrow rows and tell whether every executor can hold a copy."""
-    return table.count() <= MAX_BROADCAST_ROWS
+    """Measure a table of scalars and numeric arrays, and tell whether every executor can hold a copy."""
+    row_bytes = F.lit(FIELD_BYTES * (len(table.columns) + 1))
+    for name, kind in table.dtypes:
+        if kind == "string":
+            row_bytes += F.zeroifnull(F.octet_length(name))
+        elif kind.startswith("array"):
+            row_bytes += FIELD_BYTES * F.zeroifnull(F.array_size(name))
+    return (table.agg(F.sum(row_bytes)).collect()[0][0] or 0) <= MAX_BROADCAST_BYTES
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:

@@ -15,22 +15,23 @@ from pyspark.sql import functions as F
 from liftline.functions.arms import Arms, arm_counts
 from liftline.functions.values import finite_or_null, floor_div, is_finite
 from liftline.operators.joins import with_all_keys
-from liftline.operators.ranking import tile_columns
+from liftline.operators.ranking import with_tiles
+from liftline.operators.scores import distinct_scores
 from liftline.runtime import materialize
 from liftline.settings import Roles
 
 QUARTILES = (1, 2, 3, 4)
 
 
-def quartile_columns(rows: DataFrame, values: Mapping[str, Column], tie_breaker: str) -> dict[str, Column]:
-    """For each named value, an expression for a row's quartile among ``rows``; null where the value is null."""
-    return tile_columns(rows, values, tie_breaker, lambda n: [floor_div(q * (n - 1), 4) + 1 for q in QUARTILES[:-1]])
+def with_quartiles(rows: DataFrame, values: Mapping[str, Column], tie_breaker: str) -> DataFrame:
+    """For each named value, add the row's quartile among ``rows`` under that name; null where the value is null."""
+    return with_tiles(rows, values, tie_breaker, lambda n: [floor_div(q * (n - 1), 4) + 1 for q in QUARTILES[:-1]])
 
 
-def feature_quartiles(units: DataFrame, roles: Roles = Roles()) -> DataFrame:
-    """Replace each feature by the unit's quartile among the finite values of that feature."""
+def feature_quartiles(units: DataFrame, roles: Roles = Roles(), keep: Sequence[str] = ()) -> DataFrame:
+    """Each unit's id, its columns ``keep``, and under each feature's name its quartile among the finite values."""
     values = {feature: finite_or_null(feature) for feature in roles.features}
-    return units.withColumns(quartile_columns(units, values, roles.unit_id))
+    return with_quartiles(units.select(roles.unit_id, *keep, *roles.features), values, roles.unit_id)
 
 
 def _by_feature(quartiles: DataFrame, roles: Roles, keep: Sequence[str]) -> DataFrame:
@@ -40,7 +41,7 @@ def _by_feature(quartiles: DataFrame, roles: Roles, keep: Sequence[str]) -> Data
 def quartile_uplift(units: DataFrame, roles: Roles = Roles()) -> DataFrame:
     """The arms' rates and their difference for every outcome, feature and quartile of usable ``units``."""
     counts = (
-        _by_feature(feature_quartiles(units, roles), roles, roles.flags)
+        _by_feature(feature_quartiles(units, roles, roles.flags), roles, roles.flags)
         .groupBy("feature", "quartile")
         .agg(*arm_counts(*roles.flags))
     )
@@ -64,13 +65,15 @@ def quartile_alignment(scores: DataFrame, units: DataFrame, roles: Roles = Roles
 
     Quartiles are those of all usable ``units``, scored or not, so they match ``quartile_uplift``.
     """
-    quartiles = feature_quartiles(units, roles).select(roles.unit_id, roles.treatment, roles.outcome, *roles.features)
-    scored = scores.where(is_finite("tau_hat")).dropDuplicates(["model", roles.unit_id]).join(quartiles, roles.unit_id)
+    flags = [roles.treatment, roles.outcome]
+    finite = distinct_scores(scores.where(is_finite("tau_hat")), roles)
+    scored = finite.join(feature_quartiles(units, roles, flags), roles.unit_id)
+    observed = Arms.of(roles.outcome).uplift.alias("observed_uplift")
     return (
-        _by_feature(scored, roles, ["model", "tau_hat", roles.treatment, roles.outcome])
+        _by_feature(scored, roles, ["model", "tau_hat", *flags])
         .groupBy("model", "feature", "quartile")
-        .agg(F.count("*").alias("n_scored"), F.avg("tau_hat").alias("mean_tau"), *arm_counts(roles.treatment, roles.outcome))
-        .select("model", "feature", "quartile", "n_scored", "mean_tau", Arms.of(roles.outcome).uplift.alias("observed_uplift"))
+        .agg(F.count("*").alias("n_scored"), F.avg("tau_hat").alias("mean_tau"), *arm_counts(*flags))
+        .select("model", "feature", "quartile", "n_scored", "mean_tau", observed)
     )
 
 
@@ -85,10 +88,10 @@ def persuadable_segments(predicted: DataFrame, roles: Roles = Roles()) -> DataFr
             roles.unit_id, roles.treatment, roles.outcome, "mu0", (F.col("mu1") - F.col("mu0")).alias("effect")
         )
     )
-    grid = quartile_columns(units, {"baseline_quartile": F.col("mu0"), "effect_quartile": F.col("effect")}, roles.unit_id)
+    grid = {"baseline_quartile": F.col("mu0"), "effect_quartile": F.col("effect")}
     arms = Arms.of(roles.outcome)
     return (
-        units.withColumns(grid)
+        with_quartiles(units, grid, roles.unit_id)
         .groupBy(*grid)
         .agg(F.avg("effect").alias("mean_effect"), *arm_counts(roles.treatment, roles.outcome))
         .select(

@@ -22,6 +22,7 @@ from liftline.runtime import materialize
 
 MIN_SLAB_BITS, MAX_SLAB_BITS = 4, 16
 SAMPLED_ROWS_PER_SLAB = 8
+SEARCH_LEVELS_PER_STEP = 6
 
 RanksOfGroup = Callable[[Column], Sequence[Column]]
 TileOfRank = Callable[[Column, Column], Column]
@@ -29,7 +30,7 @@ TileOfRank = Callable[[Column, Column], Column]
 
 def slab_bits(n_rows: int) -> int:
     """The base-2 logarithm of the number of slabs. Their number and size both grow with the root of ``n_rows``."""
-    return min(MAX_SLAB_BITS, max(MIN_SLAB_BITS, math.isqrt(n_rows).bit_length() - 3))
+    return min(MAX_SLAB_BITS, max(MIN_SLAB_BITS, math.isqrt(n_rows).bit_length() - 1))
 
 
 class Ranking:
@@ -76,40 +77,72 @@ class Ranking:
         # These windows see one row per slab, so at most 2 ** MAX_SLAB_BITS rows however large the group is.
         group = Window.partitionBy(*self.by)
         earlier = group.orderBy("slab").rowsBetween(Window.unboundedPreceding, -1)
-        derived = {"offset": F.coalesce(F.sum("size").over(earlier), F.lit(0)), "n": F.sum("size").over(group)}
+        derived = {"offset": F.zeroifnull(F.sum("size").over(earlier)), "n": F.sum("size").over(group)}
         for name in self.sums:
-            derived[f"before_{name}"] = F.coalesce(F.sum(f"slab_{name}").over(earlier), F.lit(0))
+            derived[f"before_{name}"] = F.zeroifnull(F.sum(f"slab_{name}").over(earlier))
             derived[f"total_{name}"] = F.sum(f"slab_{name}").over(group)
         return totals.withColumns(derived)
 
-    def rows_of(self, slabs: DataFrame) -> DataFrame:
-        """Sort the rows of a subset of ``self.slabs``; adds ``slab``, ``rank``, ``n``, ``running_`` and ``total_`` sums."""
+    def _per_slab(self, table: DataFrame) -> DataFrame:
+        """Hint a table that has no more rows than ``self.slabs``."""
+        return F.broadcast(table) if self._slabs_are_few else table
+
+    def rows_of(self, slabs: DataFrame, *extra: Column) -> DataFrame:
+        """Sort the rows of some of ``self.slabs``; adds ``slab``, ``rank``, ``n``, ``running_`` and ``total_`` sums."""
         keys = [*self.by, "slab"]
         so_far = Window.partitionBy(*keys).orderBy(*self._order).rowsBetween(Window.unboundedPreceding, 0)
-        return self._rows.join(F.broadcast(slabs) if self._slabs_are_few else slabs, keys).select(
+        return self._rows.join(self._per_slab(slabs), keys).select(
             *self._columns,
             "slab",
             (F.col("offset") + F.row_number().over(so_far)).alias("rank"),
             "n",
             *((F.col(f"before_{name}") + F.sum(name).over(so_far)).alias(f"running_{name}") for name in self.sums),
             *(f"total_{name}" for name in self.sums),
+            *extra,
         )
 
     def all(self) -> DataFrame:
         """Every row with its rank and running sums."""
         return self.rows_of(self.slabs)
 
+    def with_mid_ranks(self) -> DataFrame:
+        """Like ``all``, plus ``mid_rank``: the average rank of the rows that tie in the first key of the order.
+
+        Ties inside a slab are settled in place. Any other block of ties ends some slab, so such blocks are no more
+        numerous than slabs, and they are measured by counting alone.
+        """
+        key, tie = F.col(self._order[0]), [*self.by, "last_key"]
+        pieces = (
+            self._rows.withColumn("last_key", key)
+            .join(self._per_slab(self.slabs), tie, "left_semi")
+            .groupBy(*tie, "slab")
+            .count()
+            .join(self.slabs.drop("last_key"), [*self.by, "slab"])
+        )
+        before_block = F.min_by(F.col("offset") + F.col("size") - F.col("count"), "slab")
+        blocks = pieces.groupBy(*tie).agg((before_block + (F.sum("count") + 1) / 2).alias("_block_rank"))
+
+        up_to_key = Window.partitionBy(*self.by, "slab").orderBy(key)
+        in_slab = F.col("offset") + (F.rank().over(up_to_key) + F.count("*").over(up_to_key)) / 2
+        return (
+            self.rows_of(self.slabs, key.alias("last_key"), in_slab.alias("mid_rank"))
+            .join(self._per_slab(blocks), tie, "left")
+            .withColumn("mid_rank", F.coalesce("_block_rank", "mid_rank"))
+            .drop("last_key", "_block_rank")
+        )
+
     def top(self, limit: Column | int) -> DataFrame:
         """The first ``limit`` rows of each group. The limit may be an expression of the group columns."""
         return self.rows_of(self.slabs.where(F.col("offset") < limit)).where(F.col("rank") <= limit)
 
     def at(self, ranks: RanksOfGroup) -> DataFrame:
         """The rows at the ranks ``ranks(n)`` of each group, each with the ``position`` of its rank in that list."""
-        wanted = F.array(*(rank.cast("long") for rank in ranks(F.col("n"))))
-        holds_one = F.exists(wanted, lambda rank: rank.between(F.col("offset") + 1, F.col("offset") + F.col("size")))
+        wanted = [rank.cast("long") for rank in ranks(F.col("n"))]
+        first, last = F.col("offset") + 1, F.col("offset") + F.col("size")
         return (
-            self.rows_of(self.slabs.where(holds_one))
-            .select("*", F.posexplode(wanted).alias("position", "_wanted"))
+            self.rows_of(self.slabs.where(F.exists(F.array(*wanted), lambda rank: rank.between(first, last))))
+            .where(F.col("rank").isin(*wanted))
+            .select("*", F.posexplode(F.array(*wanted)).alias("position", "_wanted"))
             .where(F.col("rank") == F.col("_wanted"))
             .drop("_wanted")
         )
@@ -145,27 +178,36 @@ class Ranking:
         )
 
 
-def tile_columns(
-    rows: DataFrame, orders: Mapping[str, Column], tie_breaker: str, last_ranks: RanksOfGroup
-) -> dict[str, Column]:
-    """For each ascending order, an expression for a row's 1-based tile; null where the order's value is null.
+def with_tiles(rows: DataFrame, orders: Mapping[str, Column], tie_breaker: str, last_ranks: RanksOfGroup) -> DataFrame:
+    """For each named ascending order, add the row's 1-based tile under that name; null where the order's value is.
 
     ``last_ranks(n)`` lists the rank at which each tile but the final one ends. Only the keys at those ranks are
-    collected, so labelling ``rows``, or any subset of them, under many orders at once is a plain projection.
+    collected, so labelling the rows under many orders at once is a projection, with no shuffle.
     """
-    values = rows.select(tie_breaker, *(order.alias(name) for name, order in orders.items()))
-    values = values.unpivot(tie_breaker, list(orders), "_name", "_value").where(F.col("_value").isNotNull())
+    rows = rows.withColumns(dict(orders))
+    values = rows.unpivot(tie_breaker, list(orders), "_name", "_value").where(F.isnotnull("_value"))
     ranking = Ranking(values, ["_value", tie_breaker], by=["_name"])
+    # A tile that ends before the first row has no key of its own; every row lies beyond it.
+    cuts = ranking.at(lambda n: [F.greatest(F.lit(1), rank) for rank in last_ranks(n)])
+    is_empty = F.array(*(rank < 1 for rank in last_ranks(F.col("n"))))[F.col("position")]
 
-    def existing_ranks(n: Column) -> list[Column]:
-        return [F.greatest(F.lit(1), rank) for rank in last_ranks(n)]
+    tiles = {name: F.when(F.isnotnull(name), 1) for name in orders}
+    for name, value, tie, empty in cuts.select("_name", "_value", tie_breaker, is_empty).collect():
+        beyond = sorts_after([F.col(name), F.col(tie_breaker)], [F.lit(value), F.lit(tie)])
+        tiles[name] += 1 if empty else beyond.cast("int")
+    for name, tile in tiles.items():
+        rows = _with_settled_column(rows, name, tile)
+    return rows
 
-    is_empty = F.array(*(rank < 1 for rank in last_ranks(F.col("n"))))[F.col("position")]
-    tiles = {name: F.when(order.isNotNull(), 1) for name, order in orders.items()}
-    for name, value, tie, empty in ranking.at(existing_ranks).select("_name", "_value", tie_breaker, is_empty).collect():
-        beyond = F.lit(True) if empty else sorts_after([orders[name], F.col(tie_breaker)], [F.lit(value), F.lit(tie)])
-        tiles[name] += beyond.cast("int")
-    return tiles
+
+def _with_settled_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """``withColumn`` for a long expression, through a one-column unpivot that Spark treats as a step of its own.
+
+    Otherwise Spark copies the expression into later filters and merges consecutive ones into a single generated
+    method. The JVM does not compile methods above 8,000 bytes, and runs them some forty times slower.
+    """
+    others = [other for other in rows.columns if other != name]
+    return rows.withColumn(name, value).unpivot(others, [name], "_source", name).drop("_source")
 
 
 def _with_sampled_slabs(rows: DataFrame, by: list[str], order: list[str]) -> DataFrame:
@@ -180,7 +222,7 @@ def _with_sampled_slabs(rows: DataFrame, by: list[str], order: list[str]) -> Dat
     n_rows = rows.count()
     depth = slab_bits(n_rows)
     fraction = min(1.0, SAMPLED_ROWS_PER_SLAB * 2**depth / max(n_rows, 1))
-    sample = rows.select(*keys).sample(fraction, seed=0).agg(F.sort_array(F.collect_list(F.struct(*keys))).alias("keys"))
+    sample = rows.sample(fraction, seed=0).agg(F.sort_array(F.collect_list(F.struct(*keys))).alias("keys"))
 
     # Level d of the tree holds the odd multiples of 1 / 2^(d+1) of the sample. Each level travels as one JSON
     # string, which Spark folds into an array constant.
@@ -189,10 +231,11 @@ def _with_sampled_slabs(rows: DataFrame, by: list[str], order: list[str]) -> Dat
         return f"to_json(transform(sequence(0, {2**level - 1}), node -> get(keys, {place}).{key})) AS {key}_{level}"
 
     tree = sample.selectExpr(*(level_json(level, key) for level in range(depth) for key in keys)).collect()[0]
-    types, node, own_keys = dict(rows.dtypes), F.col("_node"), [F.col(key) for key in keys]
-    rows = rows.withColumn("_node", F.lit(0))
+    types, node, own_keys = dict(rows.dtypes), F.col("slab"), [F.col(key) for key in keys]
+    rows = rows.withColumn("slab", F.lit(0))
     for level in range(depth):
         bounds = [F.get(F.from_json(F.lit(tree[f"{key}_{level}"]), f"array<{types[key]}>"), node) for key in keys]
-        rows = rows.withColumn("_node", 2 * node + F.when(sorts_after(own_keys, bounds), 1).otherwise(0))
-    # The generator stops the optimizer from inlining all levels of the search into a filter on the slab.
-    return rows.withColumn("slab", F.explode(F.array(node))).drop("_group", "_node")
+        child = 2 * node + F.when(sorts_after(own_keys, bounds), 1).otherwise(0)
+        ends_step = (depth - 1 - level) % SEARCH_LEVELS_PER_STEP == 0
+        rows = _with_settled_column(rows, "slab", child) if ends_step else rows.withColumn("slab", child)
+    return rows.drop("_group")

@@ -2,67 +2,69 @@
 
 Units are ordered by a hash of their id, and the hashes at which each part ends are looked up. Labelling the table
 is then a comparison with a few constants: the table itself is never shuffled, and the result does not depend on
-how its rows are ordered or stored. Ids must be unique.
+how its rows are ordered or stored. Ids must be unique; distinct integers never share a hash.
 """
 
 from __future__ import annotations
 
 import itertools
 import math
-from collections.abc import Callable, Mapping, Sequence
+import operator
+from collections.abc import Callable, Sequence
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from liftline.functions.draws import random_bits
-from liftline.functions.values import is_binary, sorts_after
-from liftline.operators.ranking import Ranking, slab_bits
+from liftline.functions.values import is_binary
+from liftline.operators.ranking import Ranking
 from liftline.settings import TEST, TRAIN, VAL, Settings
 
-Sizes = Mapping[int, int]
-Quotas = Callable[[Sizes], Mapping[int, Sequence[int]]]
+SLAB_BITS = 13
+HIGHEST_DRAW = 2**63 - 1
 
+# One number per stratum.
+Counts = list[int]
+Quotas = Callable[[Counts], list[Counts]]
 
-def _deal(units: DataFrame, unit_id: str, draw: Column, strata: Sequence[str], quotas: Quotas) -> Column:
+
+def _deal(units: DataFrame, draw: Column, strata: Sequence[str], quotas: Quotas) -> Column:
     """An expression for the 0-based part that each unit is dealt to.
 
     ``strata`` are binary columns, and each combination of their values is a stratum. Given the strata's sizes,
-    ``quotas`` says how many units of each go to every part but the last, which takes the rest.
+    ``quotas`` says, for every part but the last, how many units it gets from each; the last part takes the rest.
     """
     stratum = F.lit(0)
     for name in strata:
         stratum = 2 * stratum + F.when(is_binary(name), F.col(name).cast("int"))
-    keys = units.select(stratum.alias("stratum"), draw.alias("draw"), unit_id)
-    sizes = dict(keys.groupBy("stratum").count().collect())
-    if None in sizes:
-        raise ValueError(f"Cannot stratify: {sizes[None]} units have neither 0 nor 1 in {' or '.join(strata)}")
-    last_ranks = {key: list(itertools.accumulate(counts)) for key, counts in quotas(sizes).items()}
-    inner_cuts = sorted({(key, rank) for key, ranks in last_ranks.items() for rank in ranks if 0 < rank < sizes[key]})
-
-    bounds = {}
-    if inner_cuts:
-        # Hashes are uniform, so their leading bits make even slabs without any sampling.
-        slab = F.shiftright("draw", 64 - slab_bits(sum(sizes.values())))
-        ranking = Ranking(keys, ["draw", unit_id], by=["stratum"], slab=slab)
-        cuts = ranking.at(lambda _: [F.when(F.col("stratum") == key, rank) for key, rank in inner_cuts])
-        bounds = {(row["stratum"], row["rank"]): [F.lit(row["draw"]), F.lit(row[unit_id])] for row in cuts.collect()}
+    # Hashes are uniform, so their leading bits make even slabs without any sampling.
+    slab = F.shiftright("draw", 64 - SLAB_BITS)
+    ranking = Ranking(units.select(stratum.alias("stratum"), draw.alias("draw")), ["draw"], ["stratum"], slab=slab)
+    found = dict(ranking.slabs.select("stratum", "n").distinct().collect())
+    if None in found:
+        raise ValueError(f"Cannot stratify: {found[None]} units have neither 0 nor 1 in {' or '.join(strata)}")
+    sizes = [found.get(key, 0) for key in range(2 ** len(strata))]
+    borders = list(itertools.accumulate(quotas(sizes), lambda ends, counts: list(map(operator.add, ends, counts))))
+
+    last_draws = {}
+    if any(0 < rank < size for ranks in borders for rank, size in zip(ranks, sizes, strict=True)):
+        cuts = ranking.at(lambda _: [F.lit(ranks)[F.col("stratum")] for ranks in borders])
+        last_draws = {(key, rank): value for key, rank, value in cuts.select("stratum", "rank", "draw").collect()}
 
     part = F.lit(0)
-    for key, ranks in last_ranks.items():
-        for rank in ranks:
-            bound = bounds.get((key, rank))
-            beyond = sorts_after([draw, F.col(unit_id)], bound) if bound else F.lit(rank == 0)
-            part += ((stratum == key) & beyond).cast("int")
+    for ranks in borders:
+        bounds = [last_draws.get((key, rank), HIGHEST_DRAW) if rank else None for key, rank in enumerate(ranks)]
+        part += F.when(draw <= F.lit(bounds).cast("array<long>")[stratum], 0).otherwise(1)
     return part
 
 
-def apportion(total: int, sizes: Sizes) -> dict[int, int]:
-    """Share ``total`` among strata in proportion to their sizes, by largest remainder and then by key."""
-    population = max(sum(sizes.values()), 1)
-    shares = {key: size * total // population for key, size in sizes.items()}
-    by_remainder = sorted(sizes, key=lambda key: (-(sizes[key] * total % population), key))
-    for key in by_remainder[: total - sum(shares.values())]:
+def apportion(total: int, sizes: Counts) -> Counts:
+    """Share ``total`` among strata in proportion to their sizes, by largest remainder and then by position."""
+    population = max(sum(sizes), 1)
+    shares = [size * total // population for size in sizes]
+    by_remainder = sorted(range(len(sizes)), key=lambda key: -(sizes[key] * total % population))
+    for key in by_remainder[: total - sum(shares)]:
         shares[key] += 1
     return shares
 
@@ -71,8 +73,7 @@ def in_sample(units: DataFrame, size: int, unit_id: str, seed: int) -> Column:
     """An expression that is true for exactly ``size`` of ``units``, or for all if there are no more."""
     if size < 0:
         raise ValueError(f"A sample size cannot be negative: {size}")
-    draw = random_bits(unit_id, seed, "sample")
-    return _deal(units, unit_id, draw, (), lambda sizes: {key: [size] for key in sizes}) == 0
+    return _deal(units, random_bits(unit_id, seed, "sample"), (), lambda _: [[size]]) == 0
 
 
 def subsample(units: DataFrame, size: int, unit_id: str, seed: int) -> DataFrame:
@@ -86,14 +87,12 @@ def _with_split(units: DataFrame, settings: Settings, val_share: float, strata:
     if min(test, val) < 0 or test + val >= 1:
         raise ValueError("The test and validation shares must be at least 0 and leave something to train on")
 
-    def quotas(sizes: Sizes) -> dict[int, list[int]]:
-        n_test = apportion(math.ceil(test * sum(sizes.values())), sizes)
-        rest = {key: size - n_test[key] for key, size in sizes.items()}
-        n_val = apportion(math.ceil(val / (1 - test) * sum(rest.values())), rest)
-        return {key: [n_test[key], n_val[key]] for key in sizes}
+    def quotas(sizes: Counts) -> list[Counts]:
+        n_test = apportion(math.ceil(test * sum(sizes)), sizes)
+        rest = list(map(operator.sub, sizes, n_test))
+        return [n_test, apportion(math.ceil(val / (1 - test) * sum(rest)), rest)]
 
-    unit_id = settings.roles.unit_id
-    part = _deal(units, unit_id, random_bits(unit_id, settings.seed, "split"), strata, quotas)
+    part = _deal(units, random_bits(settings.roles.unit_id, settings.seed, "split"), strata, quotas)
     return units.withColumn("split", F.lit([TEST, VAL, TRAIN])[part])
 
 
@@ -113,8 +112,8 @@ def random_split(units: DataFrame, settings: Settings = Settings()) -> DataFrame
 def with_folds(units: DataFrame, n_folds: int, strata: Sequence[str], unit_id: str, seed: int) -> DataFrame:
     """Add ``fold``, from 0 to ``n_folds`` - 1. Within a stratum the folds differ in size by at most one."""
 
-    def quotas(sizes: Sizes) -> dict[int, list[int]]:
-        return {key: [(size + fold) // n_folds for fold in range(n_folds - 1)] for key, size in sizes.items()}
+    def quotas(sizes: Counts) -> list[Counts]:
+        return [[(size + fold) // n_folds for size in sizes] for fold in range(n_folds - 1)]
 
     draw = random_bits(unit_id, seed, f"{n_folds} folds by {','.join(strata)}")
-    return units.withColumn("fold", _deal(units, unit_id, draw, strata, quotas))
+    return units.withColumn("fold", _deal(units, draw, strata, quotas))

@@ -14,6 +14,7 @@ from liftline.operators.joins import fits_broadcast
 from liftline.runtime import materialize
 
 KEY = "prospect_id"
+VERSION_ORDER = ("scored_at", "update_id")
 
 
 def as_versions(scores: DataFrame) -> DataFrame:
@@ -24,7 +25,7 @@ def as_versions(scores: DataFrame) -> DataFrame:
 def latest_versions(versions: DataFrame) -> DataFrame:
     """One row per prospect. An aggregate, unlike a window, reduces a much-updated prospect before the shuffle."""
     fields = F.struct(*(name for name in versions.columns if name != KEY))
-    winners = versions.groupBy(KEY).agg(F.max_by(fields, F.struct("scored_at", "update_id")).alias("winner"))
+    winners = versions.groupBy(KEY).agg(F.max_by(fields, F.struct(*VERSION_ORDER)).alias("winner"))
     return winners.select(KEY, "winner.*")
 
 

@@ -15,7 +15,7 @@ from liftline.functions.arms import Arms
 from liftline.functions.money import budget_problem, contacts_paid_for, returns
 from liftline.functions.values import highest_first, is_finite
 from liftline.operators.joins import lookup, with_all_keys
-from liftline.operators.ranking import Ranking, tile_columns
+from liftline.operators.ranking import Ranking, with_tiles
 from liftline.operators.scores import rank_by_score
 from liftline.runtime import literal_table, materialize
 from liftline.settings import Policy, Roles
@@ -114,12 +114,14 @@ def campaign_lists(scored: DataFrame, campaigns: DataFrame, key: str = "prospect
     )
 
 
-def _with_entry_depths(rows: DataFrame, scores: Mapping[str, Column], policies: Sequence[Policy], key: str) -> DataFrame:
+def _with_entry_depths(
+    rows: DataFrame, scores: Mapping[str, Column], policies: Sequence[Policy], key: str
+) -> DataFrame:
     """For each named score, add the smallest of the policies' list lengths that includes the row; null if none does."""
     depths = _depths(policies)
     orders = {name: highest_first(score) for name, score in scores.items()}
-    tiles = tile_columns(rows, orders, key, lambda _: [F.lit(depth) for depth in depths])
-    return rows.withColumns({name: F.get(F.lit(depths), tile - 1) for name, tile in tiles.items()})
+    tiled = with_tiles(rows, orders, key, lambda _: [F.lit(depth) for depth in depths])
+    return tiled.withColumns({name: F.try_element_at(F.lit(depths), name) for name in scores})
 
 
 def _for_each_policy(totals: DataFrame, policies: Sequence[Policy]) -> DataFrame:

@@ -9,9 +9,11 @@ from pyspark.sql.streaming import StreamingQuery
 from liftline.functions.values import finite_or_null, highest_first, is_finite
 from liftline.models import UpliftModel
 from liftline.operators import score_updates
+from liftline.operators.joins import narrow_to
 from liftline.operators.ranking import Ranking
 from liftline.operators.skew_transform import SkewTransformModel
 from liftline.operators.targeting import candidates
+from liftline.runtime import materialize
 from liftline.settings import Policy
 from liftline.sources.store import Store
 from liftline.streaming.sinks import KeyedTable, writer
@@ -25,17 +27,22 @@ def start_target_list(
 ) -> StreamingQuery:
     """After each batch of score ``updates``, publish the whole list of prospects that the budget pays for.
 
-    A withdrawal can hand a place to any stored prospect, so the list is drawn from all of them each time. The
-    stored ``scores`` are only scanned for that; what is written is the updates and the list.
+    Updates to m prospects can free at most m places. So beside the updated prospects, only the top of the stored
+    ``scores``, m places longer than the list, has to be considered. The stored table is never rewritten.
     """
-    received = KeyedTable(store, UPDATES, ["update_id"])
+    key, order = score_updates.KEY, [highest_first("cate"), score_updates.KEY]
+    stored = score_updates.as_versions(scores)
+    stored_ranking = Ranking(candidates(stored), order)
+    received = KeyedTable(store, UPDATES, [key], newest=score_updates.VERSION_ORDER)
 
     def republish(batch: DataFrame, _: int) -> None:
         received.upsert(score_updates.latest_versions(batch))
-        merged = score_updates.apply_updates(score_updates.as_versions(scores), store.read(UPDATES))
-        eligible = candidates(score_updates.current_scores(merged))
-        chosen = Ranking(eligible, [highest_first("cate"), "prospect_id"]).top(policy.n_targeted)
-        store.write(TARGET_LIST, chosen.select("prospect_id", F.col("rank").alias("list_rank"), "cate", "scored_at"))
+        changes = materialize(received.read())
+        contenders = stored_ranking.top(policy.n_targeted + changes.count()).select(*stored.columns)
+        versions = changes.unionByName(contenders).unionByName(narrow_to(stored, changes, key))
+        eligible = materialize(candidates(score_updates.current_scores(score_updates.latest_versions(versions))))
+        chosen = Ranking(eligible, order).top(policy.n_targeted)
+        store.write(TARGET_LIST, chosen.select(key, F.col("rank").alias("list_rank"), "cate", "scored_at"))
 
     return writer(updates, store, TARGET_LIST, interval).foreachBatch(republish).start()
 

@@ -34,13 +34,15 @@ def run_to_end(*queries: StreamingQuery) -> None:
 class KeyedTable:
     """A stored table with one row per key, which micro-batches upsert into.
 
-    An upsert appends only the changed rows and readers take the newest row of each key, so a batch does not
-    rewrite the table, and a replayed batch changes nothing. Once the appends are many they are folded into one.
+    An upsert appends only the changed rows, one per key, and readers take each key's highest row by ``newest``, by
+    default the one written last. So a batch does not rewrite the table, and a replayed batch changes nothing. Once
+    the appends are many they are folded into one.
     """
 
     store: Store
     name: str
     keys: Sequence[str]
+    newest: Sequence[str] = (VERSION,)
 
     def upsert(self, rows: DataFrame) -> None:
         self.store.append(self.name, rows)
@@ -48,9 +50,6 @@ class KeyedTable:
             self.store.write(self.name, self.read())
 
     def read(self) -> DataFrame:
-        if len(self.store.pieces(self.name)) == 1:
-            return self.store.read(self.name)
         history = self.store.read(self.name, with_version=True)
-        values = [name for name in history.columns if name not in (*self.keys, VERSION)]
-        newest = history.groupBy(*self.keys).agg(*(F.max_by(name, VERSION).alias(name) for name in values))
-        return newest.select(*history.drop(VERSION).columns)
+        row = F.max_by(F.struct(*history.drop(VERSION).columns), F.struct(*self.newest))
+        return history.groupBy(*self.keys).agg(row.alias("row")).select("row.*")
