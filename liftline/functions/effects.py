@@ -37,6 +37,16 @@ def blended_effect(propensity: Column | str, tau_control: Column | str, tau_trea
     return weight * finite_or_null(tau_control) + (1 - weight) * finite_or_null(tau_treated)
 
 
+def doubly_robust_effect(treatment: str, outcome: str, propensity: str, mu0: str, mu1: str) -> Column:
+    """A noisy stand-in for the unit's effect, unbiased if either the propensity or the response models are right.
+
+    It is null unless the propensity lies strictly between 0 and 1 (Robins, Rotnitzky and Zhao 1994).
+    """
+    t, y, p = F.col(treatment), F.col(outcome), F.col(propensity)
+    correction = F.try_divide(t * (y - F.col(mu1)), p) - F.try_divide((1 - t) * (y - F.col(mu0)), 1 - p)
+    return F.when((p > 0) & (p < 1), response_difference(mu1, mu0) + correction)
+
+
 def expected_outcome(propensity: Column | str, mu0: Column | str, mu1: Column | str) -> Column:
     """The outcome probability before the arm is drawn."""
     weight = finite_or_null(propensity)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 import operator
 import string
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import Column
@@ -23,6 +23,10 @@ def all_of(conditions: Iterable[Column]) -> Column:
     return reduce(operator.and_, conditions, F.lit(True))
 
 
+def any_of(conditions: Iterable[Column]) -> Column:
+    return reduce(operator.or_, conditions, F.lit(False))
+
+
 def is_finite(*values: Column | str) -> Column:
     """True if no value is null, NaN or infinite. Otherwise false or null, which filters and ``when`` treat alike."""
     return all_of(F.abs(value) < math.inf for value in values)
@@ -42,17 +46,6 @@ def highest_first(score: Column | str) -> Column:
     return F.coalesce(-column(score), F.lit(math.nan))
 
 
-def sorts_after(keys: Sequence[Column], bounds: Sequence[Column]) -> Column:
-    """Whether ``keys`` come strictly after ``bounds`` in lexicographic order.
-
-    Spelled out field by field, which runs several times faster than comparing two structs.
-    """
-    later = keys[0] > bounds[0]
-    if len(keys) == 1:
-        return later
-    return later | ((keys[0] == bounds[0]) & sorts_after(keys[1:], bounds[1:]))
-
-
 def floor_div(dividend: Column | str | int, divisor: Column | str | int) -> Column:
     """The exact quotient of two non-negative integers, rounded down; null if the divisor is 0."""
     return F.call_function("div", column(dividend), F.nullif(column(divisor), F.lit(0)))

@@ -23,7 +23,7 @@ from liftline.models.components import training_rows
 from liftline.operators.summaries import class_weights
 from liftline.operators.validation import require_binary, require_columns
 from liftline.runtime import in_parallel
-from liftline.settings import Settings
+from liftline.settings import Roles, Settings
 
 TABLE_PART = "table"
 
@@ -84,38 +84,49 @@ class UpliftLearner(Estimator):
 
     @abstractmethod
     def _fit_parts(self, units: DataFrame) -> Mapping[str, Any]:
-        """Fit the model's components on checked and stored rows of id, features, treatment and outcome."""
-
-    def checked_rows(self, units: DataFrame) -> DataFrame:
-        """The rows to fit on. Fails unless the flags are binary, the features finite and both arms present."""
-        roles = self.roles
-        flags = [roles.treatment, roles.outcome]
-        require_columns(units, [roles.unit_id, *roles.features, *flags])
-        conditions = (F.lit(True), is_binary(*flags), is_finite(*roles.features), F.col(roles.treatment) == 1)
-        n_units, n_binary, n_finite, n_treated = units.agg(*map(F.count_if, conditions)).collect()[0]
-        if n_binary < n_units:
-            require_binary(units, flags)
-        if n_finite < n_units:
-            raise ValueError(f"{n_units - n_finite} units have a null, NaN or infinite feature")
-        if not 0 < n_treated < n_units:
-            raise ValueError(f"An effect needs both arms, but {n_treated} of {n_units} units are treated")
-        return training_rows(units, [*roles.features, *flags], roles.unit_id, n_units)
+        """Fit the model's components on a ``training_set``."""
+
+    def fit_stored(self, rows: DataFrame) -> UpliftModel:
+        """Fit on all or part of a ``training_set``, which several fits can share."""
+        return self.model_class(self.name, self.roles.features, self._fit_parts(rows))
 
     def _fit(self, dataset: DataFrame) -> UpliftModel:
-        return self.model_class(self.name, self.roles.features, self._fit_parts(self.checked_rows(dataset)))
+        return self.fit_stored(training_set(dataset, self.roles))
 
     def transform(self, dataset: DataFrame) -> DataFrame:
         raise NotFittedError(f"{self.name} is not fitted: call fit() and score with the model that it returns")
 
 
+def training_set(units: DataFrame, roles: Roles = Roles()) -> DataFrame:
+    """Check and store the ids, features, treatment and outcome that effect models are fitted on.
+
+    Fails unless the flags are binary, the features finite and both arms present.
+    """
+    flags = [roles.treatment, roles.outcome]
+    require_columns(units, [roles.unit_id, *roles.features, *flags])
+    conditions = (F.lit(True), is_binary(*flags), is_finite(*roles.features), F.col(roles.treatment) == 1)
+    n_units, n_binary, n_finite, n_treated = units.agg(*map(F.count_if, conditions)).first()
+    if n_binary < n_units:
+        require_binary(units, flags)
+    if n_finite < n_units:
+        raise ValueError(f"{n_units - n_finite} units have a null, NaN or infinite feature")
+    if not 0 < n_treated < n_units:
+        raise ValueError(f"An effect needs both arms, but {n_treated} of {n_units} units are treated")
+    return training_rows(units, [*roles.features, *flags], roles.unit_id, n_units)
+
+
+def balancing_weight(train: DataFrame, roles: Roles = Roles()) -> float | None:
+    """The class weight that balances the outcome in ``train``; None if the outcome never occurs."""
+    return class_weights(train, [roles.outcome])[f"weight_{roles.outcome}"]
+
+
 def fit_balanced(
     learners: Sequence[type[UpliftLearner]], train: DataFrame, settings: Settings = Settings()
 ) -> dict[str, UpliftModel]:
-    """Fit learners side by side, offering each the class weight that balances the outcome in ``train``."""
-    outcome, weight = settings.roles.outcome, None
-    if any(learner.uses_class_weight for learner in learners):
-        weight = class_weights(train, [outcome])[f"weight_{outcome}"]
-    fits = {learner.name: partial(learner(settings, weight).fit, train) for learner in learners}
+    """Fit learners side by side on one stored copy of ``train``, offering each the ``balancing_weight``."""
+    rows = training_set(train, settings.roles)
+    weight = balancing_weight(rows, settings.roles) if any(learner.uses_class_weight for learner in learners) else None
+    fits = {learner.name: partial(learner(settings, weight).fit_stored, rows) for learner in learners}
     return in_parallel(train.sparkSession, fits)
 
 

@@ -35,8 +35,9 @@ def crossfit(units: DataFrame, settings: Settings = Settings()) -> DataFrame:
     roles = settings.roles
     folded = with_folds(units, len(HALVES), [roles.treatment], roles.unit_id, settings.seed)
     labels = {"outcome": roles.outcome, "treatment": roles.treatment}
+    others = {fold: folded.where(F.col("fold") != fold) for fold in HALVES}
     fits = {
-        (fold, role): partial(fit_forest_classifier, folded.where(F.col("fold") != fold), roles.features, label, settings)
+        (fold, role): partial(fit_forest_classifier, others[fold], roles.features, label, settings)
         for fold in HALVES
         for role, label in labels.items()
     }

@@ -5,7 +5,9 @@ from __future__ import annotations
 import logging
 import math
 from collections.abc import Sequence
+from typing import TypeVar
 
+import numpy as np
 from pyspark.ml import PredictionModel
 from pyspark.ml.classification import (
     GBTClassificationModel,
@@ -32,18 +34,19 @@ logger = logging.getLogger(__name__)
 
 FEWEST_ROWS_PER_TASK, MOST_ROWS_PER_TASK = 50_000, 1_000_000
 LOGISTIC_MAX_ITERATIONS, LOGISTIC_TOLERANCE = 25, 1e-7
+LARGEST_INTERCEPT, INTERCEPT_TOLERANCE = 20.0, 1e-12
 
 Inputs = Sequence[Column | str]
+Probabilities = TypeVar("Probabilities", Column, np.ndarray)
 
 
-def training_rows(units: DataFrame, columns: Sequence[str], unit_id: str, n_units: int | None = None) -> DataFrame:
+def training_rows(units: DataFrame, columns: Sequence[str], unit_id: str, n_units: int) -> DataFrame:
     """Store the columns a fit needs in a layout that depends only on the ids.
 
     Spark ML draws its row samples by partition and position, so this makes a fit independent of how the input was
     ordered, and makes a retried task draw the same sample. Every level of every tree is one job over these
     partitions, which is why small tables get few of them.
     """
-    n_units = units.count() if n_units is None else n_units
     useful = min(units.sparkSession.sparkContext.defaultParallelism, math.ceil(n_units / FEWEST_ROWS_PER_TASK))
     n_partitions = max(2, useful, math.ceil(n_units / MOST_ROWS_PER_TASK))
     return materialize(units.select(unit_id, *columns).repartition(n_partitions, unit_id).sortWithinPartitions(unit_id))
@@ -60,6 +63,21 @@ def examples(rows: DataFrame, inputs: Inputs, label: Column | str, weight: Colum
     )
 
 
+def _shift_log_odds(probability: Probabilities, shift: float) -> Probabilities:
+    scaled = probability * math.exp(shift)
+    return scaled / (scaled + (1 - probability))
+
+
+def intercept(model: ProbabilisticClassificationModel) -> float:
+    """What ``predict`` adds to the classifier's log-odds.
+
+    It is kept in the model's ``thresholds``, the numbers that Spark divides the class probabilities by before it
+    compares them, and so it is saved and loaded with the model.
+    """
+    negative, positive = model.getThresholds() if model.isSet(model.thresholds) else (1, 1)
+    return math.log(negative / positive)
+
+
 def predict(model: PredictionModel, rows: DataFrame, inputs: Inputs, output: str) -> DataFrame:
     """Add ``output``: a classifier's probability of class 1, or a regressor's prediction."""
     names = {model.featuresCol: "_inputs", model.predictionCol: "_prediction"}
@@ -67,7 +85,7 @@ def predict(model: PredictionModel, rows: DataFrame, inputs: Inputs, output: str
     if isinstance(model, ProbabilisticClassificationModel):
         names |= {model.predictionCol: "", model.rawPredictionCol: "", model.probabilityCol: "_prediction"}
         # A classifier that never saw class 1 has no entry for it.
-        prediction = F.coalesce(F.get(vector_to_array(prediction), 1), F.lit(0.0))
+        prediction = _shift_log_odds(F.zeroifnull(F.get(vector_to_array(prediction), 1)), intercept(model))
     scored = model.transform(rows.withColumn("_inputs", as_vector(inputs)), names)
     return scored.withColumn(output, prediction).drop("_inputs", "_prediction")
 
@@ -97,12 +115,34 @@ def forest_params(settings: Settings) -> dict[str, object]:
     }
 
 
+def _calibrating_intercept(scored: DataFrame, probability: Column, label: Column, weight: Column) -> float:
+    """The shift of the log-odds at which the weighted probabilities add up to the weighted labels."""
+    # Pooling to three decimals leaves at most 1,001 rows, and the shift is all but linear within each.
+    levels = scored.groupBy(F.round(probability, 3)).agg(
+        F.sum(weight), F.sum(weight * probability) / F.sum(weight), F.sum(weight * label)
+    )
+    _, weights, probabilities, positives = np.array(levels.collect()).T
+    low, high = -LARGEST_INTERCEPT, LARGEST_INTERCEPT
+    while high - low > INTERCEPT_TOLERANCE:
+        middle = (low + high) / 2
+        overshoots = weights @ _shift_log_odds(probabilities, middle) > positives.sum()
+        low, high = (low, middle) if overshoots else (middle, high)
+    return low
+
+
 def fit_boosted_classifier(
     rows: DataFrame, inputs: Inputs, label: str, settings: Settings, positive_weight: float | None = None
 ) -> GBTClassificationModel:
-    """Boosted trees for a binary label. A weight on the positives inflates the predicted probabilities."""
+    """Boosted trees for a binary label. A weight on the positives inflates the predicted probabilities.
+
+    Spark's boosting approaches small probabilities slowly and from above: a hundred trees still overstate a rate of
+    3% by a fifth, which can be as much as the effect to be measured. One more pass fits an ``intercept`` that removes
+    this bias without changing any ranking.
+    """
     weight = F.when(F.col(label) == 1, float(positive_weight or 1)).otherwise(1.0)
-    return GBTClassifier(weightCol="weight", **_boosting_params(settings)).fit(examples(rows, inputs, label, weight))
+    model = GBTClassifier(weightCol="weight", **_boosting_params(settings)).fit(examples(rows, inputs, label, weight))
+    shift = _calibrating_intercept(predict(model, rows, inputs, "_p"), F.col("_p"), F.col(label), weight)
+    return model.setThresholds([math.exp(shift), 1.0])
 
 
 def fit_boosted_regressor(rows: DataFrame, inputs: Inputs, label: str, settings: Settings) -> GBTRegressionModel:

@@ -1,8 +1,7 @@
-"""Studies of the estimators themselves: how to set their parameters, and what drives their estimates."""
+"""Studies of the estimators themselves: how well they generalise, and how to set their parameters."""
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator, Sequence
 from dataclasses import replace
 from functools import partial, reduce
@@ -10,35 +9,33 @@ from functools import partial, reduce
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import GBTClassificationModel
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from liftline.functions.draws import random_bits, random_group
 from liftline.functions.effects import imputed_effect
-from liftline.models.base import UpliftLearner, UpliftModel, fit_balanced, score_all
-from liftline.models.causal_forest import CausalForest, grow_forest, stored_residuals
-from liftline.models.components import fit_boosted_classifier, predict, training_rows
+from liftline.models.base import UpliftLearner, UpliftModel, balancing_weight, score_all, training_set
+from liftline.models.causal_forest import grow_forest, stored_residuals
+from liftline.models.components import fit_boosted_classifier, intercept, predict
 from liftline.models.honest_leaves import HonestForestModel
 from liftline.models.trees import Router, as_doubles, as_matrix, export_trees
 from liftline.operators.qini import qini_areas, qini_curves
 from liftline.operators.sampling import with_folds
 from liftline.operators.scores import calibration_table
-from liftline.operators.summaries import class_weights
 from liftline.runtime import in_parallel, materialize
 from liftline.settings import Roles, Settings
 
-UNITS_PER_SWAP_GROUP = 200
-
 
 def cross_validated_scores(
     units: DataFrame, learner: type[UpliftLearner], settings: Settings = Settings(), n_folds: int = 5
 ) -> DataFrame:
     """Give every unit a ``fold`` and a ``tau_hat`` from a model, and a class weight, of the other folds alone."""
     roles = settings.roles
-    folded = with_folds(units, n_folds, [roles.treatment, roles.outcome], roles.unit_id, settings.seed)
+    strata = [roles.treatment, roles.outcome]
+    folded = with_folds(training_set(units, roles), n_folds, strata, roles.unit_id, settings.seed)
 
     def score_fold(fold: int) -> DataFrame:
-        model = fit_balanced([learner], folded.where(F.col("fold") != fold), settings)[learner.name]
+        others = folded.where(F.col("fold") != fold)
+        model = learner(settings, balancing_weight(others, roles)).fit_stored(others)
         return model.transform(folded.where(F.col("fold") == fold))
 
     folds = in_parallel(units.sparkSession, {fold: partial(score_fold, fold) for fold in range(n_folds)})
@@ -52,8 +49,8 @@ def weight_inflation(train: DataFrame, settings: Settings = Settings()) -> DataF
     model's mean prediction for the other arm, and the mean of the effects it would impute there.
     """
     roles = settings.roles
-    rows = training_rows(train, [*roles.features, roles.treatment, roles.outcome], roles.unit_id)
-    balancing = class_weights(rows, [roles.outcome])[f"weight_{roles.outcome}"]
+    rows = training_set(train, roles)
+    balancing = balancing_weight(rows, roles)
     rates = dict(rows.groupBy(roles.treatment).avg(roles.outcome).collect())
 
     def diagnose(arm: int, weighted: bool) -> DataFrame:
@@ -72,14 +69,16 @@ def weight_inflation(train: DataFrame, settings: Settings = Settings()) -> DataF
     return reduce(DataFrame.unionByName, in_parallel(train.sparkSession, cases).values())
 
 
-def leaf_size_sweep(train: DataFrame, val: DataFrame, sizes: Sequence[int], settings: Settings = Settings()) -> DataFrame:
+def leaf_size_sweep(
+    train: DataFrame, val: DataFrame, sizes: Sequence[int], settings: Settings = Settings()
+) -> DataFrame:
     """Per smallest leaf size, the spread and the Qini area of a causal forest's estimates on ``val``.
 
     The residuals do not depend on the leaf size, so all forests share one cross-fit.
     """
     roles = settings.roles
-    rows = CausalForest(settings).checked_rows(train)
-    rate = rows.agg(F.avg(roles.outcome)).collect()[0][0]
+    rows = training_set(train, roles)
+    rate = rows.agg(F.avg(roles.outcome)).first()[0]
     residuals = stored_residuals(rows, settings)
 
     def grow(size: int) -> UpliftModel:
@@ -89,29 +88,35 @@ def leaf_size_sweep(train: DataFrame, val: DataFrame, sizes: Sequence[int], sett
     forests = in_parallel(train.sparkSession, {size: partial(grow, size) for size in sizes})
     scored = materialize(score_all(forests.values(), val, [roles.unit_id, roles.treatment, roles.outcome]))
     areas = qini_areas(qini_curves(scored, roles, settings.qini_bins)).select("model", "auuc")
-    size = F.col("model").cast("int")
-    return calibration_table(scored, roles).join(areas, "model").select(
+    report, size = calibration_table(scored, roles).join(areas, "model"), F.col("model").cast("int")
+    return report.select(
         size.alias("min_leaf_size"),
         F.col("n").alias("n_val"),
         (size * rate).alias("expected_positives"),
-        *("mean_tau", "min_tau", "max_tau", "auuc"),
+        "mean_tau",
+        "min_tau",
+        "max_tau",
+        "auuc",
     )
 
 
-def learning_curve(model: GBTClassificationModel, train: DataFrame, val: DataFrame, roles: Roles = Roles()) -> DataFrame:
+def learning_curve(
+    model: GBTClassificationModel, train: DataFrame, val: DataFrame, roles: Roles = Roles()
+) -> DataFrame:
     """Log loss and calibration of the model made of the first ``n_rounds`` trees, for every such number.
 
-    One pass over the units adds the trees up one by one, so no prefix of the model is scored twice.
+    One pass over the units adds the trees up one by one, so no tree is scored twice.
     """
     splits, predictions = export_trees(train.sparkSession, model, roles.features)
     router, tree_weights = Router(splits, roles.features, range(model.getNumTrees)), model.treeWeights
     # Spark's boosted classifier keeps its margin in half log-odds.
     steps = np.array([2 * tree_weights[tree] * predictions[tree, node] for tree, node in router.leaves])
+    start = intercept(model)
 
     def batch_totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             values = as_matrix(batch.columns)
-            outcome, log_odds, totals = values[-1], np.zeros(batch.num_rows), []
+            outcome, log_odds, totals = values[-1], np.full(batch.num_rows, start), []
             for n_rounds, leaf in enumerate(router.route(values), start=1):
                 log_odds += steps[leaf]
                 normaliser = np.logaddexp(0, log_odds)
@@ -120,9 +125,8 @@ def learning_curve(model: GBTClassificationModel, train: DataFrame, val: DataFra
             yield pa.RecordBatch.from_pylist(totals)
 
     def curve(rows: DataFrame, label: str) -> DataFrame:
-        totals = rows.select(*as_doubles([*roles.features, roles.outcome])).mapInArrow(
-            batch_totals, "n_rounds long, n long, loss double, p double"
-        )
+        inputs = rows.select(*as_doubles([*roles.features, roles.outcome]))
+        totals = inputs.mapInArrow(batch_totals, "n_rounds long, n long, loss double, p double")
         return totals.groupBy(F.col("n_rounds").cast("int").alias("n_rounds")).agg(
             (F.sum("loss") / F.sum("n")).alias(f"{label}_loss"),
             (F.sum("p") / F.sum("n")).alias(f"{label}_mean_prediction"),
@@ -130,40 +134,3 @@ def learning_curve(model: GBTClassificationModel, train: DataFrame, val: DataFra
 
     both = curve(train, "train").drop("train_mean_prediction").join(curve(val, "val"), "n_rounds", "left")
     return both.withColumn(f"val_{roles.outcome}_rate", val.agg(F.avg(roles.outcome)).scalar())
-
-
-def effect_importance(models: Sequence[UpliftModel], units: DataFrame, settings: Settings = Settings()) -> DataFrame:
-    """Per model, rank the features by how much they drive differences in its estimated effect.
-
-    Each feature in turn is replaced by a random other unit's value. ``effect_variance``, half the mean squared
-    change of the estimate, is the variance that the feature accounts for alone or in interactions (Jansen 1999),
-    and ``importance`` is its share among the features. Unlike split counts this works for any estimator, and it
-    gives no credit to a feature that moves the outcome but not the effect.
-    """
-    roles, seed, spark = settings.roles, settings.seed, units.sparkSession
-    n_groups = max(1, math.ceil(units.count() / UNITS_PER_SWAP_GROUP))
-    # Scoring costs far more than a row's size suggests, so the number of tasks is fixed and not left to coalescing.
-    n_tasks = max(spark.sparkContext.defaultParallelism, n_groups // 1000)
-    grouped = units.withColumn("_group", random_group(roles.unit_id, seed, "swap group", n_groups)).repartition(n_tasks, "_group")
-    ring = Window.partitionBy("_group").orderBy(random_bits(roles.unit_id, seed, "swap order"))
-    own = F.struct(*roles.features)
-    paired = grouped.select(*roles.features, F.coalesce(F.lead(own).over(ring), F.first(own).over(ring)).alias("_donor"))
-
-    for model in models:
-        paired = model.transform(paired).withColumnRenamed("tau_hat", f"_before_{model.name}")
-
-    def swapped_if_chosen(name: str) -> Column:
-        return F.when(F.col("feature") == name, F.col("_donor")[name]).otherwise(F.col(name))
-
-    swapped = paired.withColumn("feature", F.explode(F.lit(list(roles.features)))).withColumns(
-        {name: swapped_if_chosen(name) for name in roles.features}
-    )
-    before = F.coalesce(*(F.when(F.col("model") == model.name, F.col(f"_before_{model.name}")) for model in models))
-    variance, per_model = F.col("effect_variance"), Window.partitionBy("model")
-    return (
-        score_all(models, swapped, ["feature", *(f"_before_{model.name}" for model in models)])
-        .groupBy("model", "feature")
-        .agg((F.avg((F.col("tau_hat") - before) ** 2) / 2).alias("effect_variance"))
-        .withColumn("importance", F.coalesce(F.try_divide(variance, F.sum(variance).over(per_model)), F.lit(0.0)))
-        .withColumn("importance_rank", F.row_number().over(per_model.orderBy(variance.desc(), "feature")))
-    )

@@ -73,6 +73,16 @@ def leaf_moments(
     )
 
 
+def _effect_and_error(sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """From each unit's two leaf moments per error group, summed over the trees. NaN stands for undefined."""
+    ty, tt, n_groups = sums[..., 0], sums[..., 1], sums.shape[1]
+    weight = np.where(tt.any(axis=1), tt.sum(axis=1), np.nan)
+    effect = ty.sum(axis=1) / weight
+    spread = ((ty - effect[:, None] * tt) ** 2).sum(axis=1)
+    correction = n_groups / (n_groups - 1) if n_groups > 1 else np.nan
+    return effect, np.sqrt(spread * correction) / weight
+
+
 class HonestForestModel(UpliftModel):
     """A forest whose parts are a ``splits`` table and the ``leaves`` table of ``leaf_moments``.
 
@@ -99,12 +109,8 @@ class HonestForestModel(UpliftModel):
             for leaf in router.route(as_matrix(inputs)):
                 n_trees += is_filled[leaf]
                 sums += moments.take(leaf, axis=0)
-            ty, tt = sums[..., 0], sums[..., 1]
-            weight = np.where(tt.any(axis=1), tt.sum(axis=1), np.nan)
-            tau = ty.sum(axis=1) / weight
-            spread = ((ty - tau[:, None] * tt) ** 2).sum(axis=1) * (n_groups / (n_groups - 1) if n_groups > 1 else np.nan)
-            fields = {"n_trees": n_trees, "tau_hat": tau, "std_error": np.sqrt(spread) / weight}
-            return pa.StructArray.from_arrays([pa.array(field, from_pandas=True) for field in fields.values()], list(fields))
+            fields = [pa.array(field, from_pandas=True) for field in (n_trees, *_effect_and_error(sums))]
+            return pa.StructArray.from_arrays(fields, ["n_trees", "tau_hat", "std_error"])
 
         overall = self.parts["overall"]["effect"][0].as_py() if "overall" in self.parts else None
         result = F.col("_estimate")

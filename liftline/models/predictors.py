@@ -9,18 +9,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from liftline.functions.draws import random_uniform
+from liftline.models.base import training_set
 from liftline.models.causal_forest import CausalForest
 from liftline.models.components import fit_boosted_classifier, fit_logistic, has_converged, predict, training_rows
 from liftline.runtime import in_parallel
-from liftline.settings import Settings
+from liftline.settings import Roles, Settings
 
 # The propensity of every unit when there are no units to learn from.
 UNINFORMED_PROPENSITY = 0.5
 
 
-def _fit_boosted(train: DataFrame, label: str, settings: Settings, weight: float | None = None) -> GBTClassificationModel:
+def _fit_boosted(train: DataFrame, label: str, settings: Settings, weight: float | None) -> GBTClassificationModel:
     roles = settings.roles
-    rows = training_rows(train, [*roles.features, label], roles.unit_id)
+    rows = training_rows(train, [*roles.features, label], roles.unit_id, train.count())
     return fit_boosted_classifier(rows, roles.features, label, settings, weight)
 
 
@@ -38,23 +39,26 @@ def with_boosted_propensity(train: DataFrame, rows: DataFrame, settings: Setting
     """
     if train.isEmpty():
         return rows.withColumn("propensity", F.lit(UNINFORMED_PROPENSITY))
-    return predict(_fit_boosted(train, settings.roles.treatment, settings), rows, settings.roles.features, "propensity")
+    model = _fit_boosted(train, settings.roles.treatment, settings, weight=None)
+    return predict(model, rows, settings.roles.features, "propensity")
 
 
-def with_logistic_propensity(train: DataFrame, rows: DataFrame, settings: Settings = Settings()) -> tuple[DataFrame, bool]:
+def with_logistic_propensity(train: DataFrame, rows: DataFrame, roles: Roles = Roles()) -> tuple[DataFrame, bool]:
     """Add ``propensity`` to ``rows`` from a logistic regression on ``train``, and tell whether it converged."""
-    roles = settings.roles
     if train.isEmpty():
         return rows.withColumn("propensity", F.lit(UNINFORMED_PROPENSITY)), False
-    stored = training_rows(train, [*roles.features, roles.treatment], roles.unit_id)
-    model = fit_logistic(stored, roles.features, roles.treatment)
+    model = fit_logistic(train, roles.features, roles.treatment)
     return predict(model, rows, roles.features, "propensity"), has_converged(model)
 
 
 def with_strategy_scores(train: DataFrame, rows: DataFrame, settings: Settings = Settings()) -> DataFrame:
     """Add what the three targeting strategies rank by: ``cate``, ``p_response`` and the random ``lottery``."""
     roles = settings.roles
-    fits = {"effect": partial(CausalForest(settings).fit, train), "response": partial(fit_response_model, train, settings)}
+    stored = training_set(train, roles)
+    fits = {
+        "effect": partial(CausalForest(settings).fit_stored, stored),
+        "response": partial(fit_boosted_classifier, stored, roles.features, roles.outcome, settings),
+    }
     models = in_parallel(train.sparkSession, fits)
     rows = models["effect"].transform(rows).withColumnRenamed("tau_hat", "cate")
     rows = predict(models["response"], rows, roles.features, "p_response")

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from liftline.runtime import scratch_path
 
-SPLITS_SCHEMA = pa.schema({"tree_no": pa.int64(), "node_no": pa.int64(), "feature": pa.string(), "threshold": pa.float64()})
+SPLITS_SCHEMA = pa.schema({"tree_no": "int64", "node_no": "int64", "feature": "string", "threshold": "double"})
 # A model is held in memory by every task. This is forty times the splits of 48 full trees of depth 10.
 MAX_MODEL_ROWS = 2_000_000
 
@@ -71,20 +71,22 @@ class Router:
 
     def __init__(self, splits: pa.Table, features: Sequence[str], tree_numbers: Iterable[int] = ()) -> None:
         rules = {(row["tree_no"], row["node_no"]): row for row in splits.to_pylist()}
-        nodes = [(tree, 1) for tree in sorted({tree for tree, _ in rules}.union(tree_numbers))]
-        depths = dict.fromkeys((tree for tree, _ in nodes), 0)
-        tests, self.leaves = [], []
-        for slot, (tree, node_no) in enumerate(nodes):
+        depths = dict.fromkeys(sorted({tree for tree, _ in rules}.union(tree_numbers)), 0)
+        # Nodes get consecutive slots, roots first, with the two children of a node side by side.
+        nodes, slots, self.leaves = [(tree, 1) for tree in depths], [], []
+        while len(slots) < len(nodes):
+            tree, node_no = nodes[len(slots)]
             if rule := rules.get((tree, node_no)):
-                tests.append((list(features).index(rule["feature"]), rule["threshold"], len(nodes), -1))
+                slots.append((features.index(rule["feature"]), rule["threshold"], len(nodes), -1))
                 nodes += [(tree, 2 * node_no), (tree, 2 * node_no + 1)]
                 depths[tree] = node_no.bit_length()
             else:
                 # No value exceeds infinity, so a unit that has reached a leaf stays there.
-                tests.append((0, np.inf, slot, len(self.leaves)))
+                slots.append((0, np.inf, len(slots), len(self.leaves)))
                 self.leaves.append((tree, node_no))
         self._depths = list(depths.values())
-        self._feature, self._threshold, self._left, self._leaf = (np.array([test[i] for test in tests]) for i in range(4))
+        fields = (np.array([slot[field] for slot in slots]) for field in range(4))
+        self._feature, self._threshold, self._left, self._leaf = fields
 
     def route(self, values: np.ndarray) -> Iterator[np.ndarray]:
         """For a matrix of features by units, yield the units' leaf numbers tree by tree."""

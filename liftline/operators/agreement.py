@@ -29,7 +29,7 @@ def rank_agreement(scores: DataFrame, list_size: int, roles: Roles = Roles()) ->
     centred = F.col("mid_rank") - (F.col("n") + 1) / 2
     on_lists = F.col("on_lists") & (F.col("rank") <= list_size)
     for side in "ab":
-        ranked = Ranking(materialize(shared), [highest_first(side), roles.unit_id], by=PAIR).with_mid_ranks()
+        ranked = Ranking(materialize(shared), highest_first(side), roles.unit_id, by=PAIR).with_mid_ranks()
         shared = ranked.withColumns({side: centred, "on_lists": on_lists}).select(*shared.columns)
 
     a, b = F.col("a"), F.col("b")

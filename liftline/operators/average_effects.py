@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from statistics import NormalDist
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from liftline.functions.arms import Arms, arm_counts
-from liftline.functions.effects import expected_outcome
+from liftline.functions.effects import doubly_robust_effect, expected_outcome
 from liftline.functions.values import is_binary, is_finite
 from liftline.operators.joins import with_all_keys
 from liftline.settings import SPLITS, Roles
@@ -30,7 +32,10 @@ def effects_by_cohort(units: DataFrame, roles: Roles = Roles()) -> DataFrame:
     )
     arms = Arms.of("hits")
     return with_all_keys(scopes, ["n_treated", "n_control"], scope=("all", *SPLITS), outcome=roles.outcomes).select(
-        *("scope", "outcome", "n_treated", "n_control"),
+        "scope",
+        "outcome",
+        "n_treated",
+        "n_control",
         arms.rate_treated.alias("rate_treated"),
         arms.rate_control.alias("rate_control"),
         arms.uplift.alias("ate"),
@@ -52,13 +57,38 @@ def effects_by_campaign(units: DataFrame, campaigns: DataFrame, roles: Roles = R
     planned, n = F.col("planned_treated_share"), F.col("n_treated") + F.col("n_control")
     ratio_z = F.try_divide(F.col("n_treated") - n * planned, F.sqrt(n * planned * (1 - planned)))
     return counts.join(campaigns, roles.campaign, "left").select(
-        *(roles.campaign, "campaign_name", "n_treated", "n_control"),
+        roles.campaign,
+        "campaign_name",
+        "n_treated",
+        "n_control",
         *(Arms.of(outcome).uplift.alias(f"{outcome}_ate") for outcome in roles.outcomes),
         Arms.of(roles.outcome).std_error.alias(f"{roles.outcome}_std_error"),
         F.when((planned > 0) & (planned < 1), ratio_z).alias("ratio_z"),
     )
 
 
+def detectable_effects(
+    units: DataFrame, target_effect: float, roles: Roles = Roles(), significance: float = 0.05, power: float = 0.8
+) -> DataFrame:
+    """Per campaign, whether it is large enough to be read out alone.
+
+    ``detectable_effect`` is the smallest true effect that a two-sided test would find with the given ``power``, and
+    ``n_needed`` the units it would take, at the same treated share, to find ``target_effect``. Both are null if an
+    arm is empty or the outcome never varies.
+    """
+    counts = (
+        units.where(is_binary(roles.treatment, roles.outcome) & F.col(roles.campaign).isNotNull())
+        .groupBy(roles.campaign)
+        .agg(F.avg(roles.outcome).alias("pooled_rate"), *arm_counts(roles.treatment))
+    )
+    rate, n_treated, n_control = map(F.col, ("pooled_rate", "n_treated", "n_control"))
+    std_error = F.sqrt(rate * (1 - rate) * (F.try_divide(F.lit(1), n_treated) + F.try_divide(F.lit(1), n_control)))
+    n_errors = NormalDist().inv_cdf(1 - significance / 2) + NormalDist().inv_cdf(power)
+    detectable = F.when(std_error > 0, n_errors * std_error)
+    n_needed = F.ceil((n_treated + n_control) * (detectable / target_effect) ** 2)
+    return counts.withColumns({"detectable_effect": detectable, "n_needed": n_needed})
+
+
 def adjusted_effects(predicted: DataFrame, roles: Roles = Roles()) -> DataFrame:
     """The plain effect beside three estimates that use the predictions ``p_treated``, ``mu0`` and ``mu1``.
 
@@ -67,11 +97,10 @@ def adjusted_effects(predicted: DataFrame, roles: Roles = Roles()) -> DataFrame:
     propensity is not strictly between 0 and 1 have no weight and are left out of all four.
     """
     t, y, p, mu0, mu1 = map(F.col, (roles.treatment, roles.outcome, "p_treated", "mu0", "mu1"))
-    treated_weight, control_weight = F.try_divide(t, p), F.try_divide(1 - t, 1 - p)
     estimators = {
         "difference": F.avg(F.when(t == 1, y)) - F.avg(F.when(t == 0, y)),
-        "weighted": F.avg(treated_weight * y - control_weight * y),
-        "doubly_robust": F.avg(mu1 - mu0 + treated_weight * (y - mu1) - control_weight * (y - mu0)),
+        "weighted": F.avg(F.try_divide(t * y, p) - F.try_divide((1 - t) * y, 1 - p)),
+        "doubly_robust": F.avg(doubly_robust_effect(roles.treatment, roles.outcome, "p_treated", "mu0", "mu1")),
         "residual": F.try_divide(F.sum((t - p) * (y - expected_outcome(p, mu0, mu1))), F.sum((t - p) * (t - p))),
     }
     return (

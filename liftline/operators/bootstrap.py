@@ -12,13 +12,13 @@ import zlib
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from liftline.functions.arms import Arms
 from liftline.functions.values import ceil_div, floor_div
 from liftline.operators.scores import rank_by_score
-from liftline.settings import Settings
+from liftline.settings import Roles, Settings
 
 BLOCKS_PER_BIN = 5
 # The four kinds of unit, in the order of the last axis of every count array.
@@ -38,6 +38,21 @@ def _area(cells: np.ndarray, n_bins: int) -> float:
     return float(covered[1] / depth[-1] * (gain.sum() - gain[-1] * (n_bins + 1) / 2))
 
 
+def _blocks(scored: DataFrame, roles: Roles, n_bins: int) -> DataFrame:
+    """Each model's ranking as consecutive blocks (``tile``) with their counts of the four ``CELLS``.
+
+    Blocks subdivide the bins, so the points of the observed curve fall on block borders and its area is exact.
+    """
+
+    def block(rank: Column, n: Column) -> Column:
+        return ceil_div(rank * BLOCKS_PER_BIN, F.greatest(floor_div(n, n_bins), F.lit(1)))
+
+    arms = Arms.of(roles.outcome)
+    treated = arms.hits_treated, arms.n_treated - arms.hits_treated
+    control = arms.hits_control, arms.n_control - arms.hits_control
+    return rank_by_score(scored, roles).tiles(block).withColumns(dict(zip(CELLS, (*treated, *control), strict=True)))
+
+
 def area_intervals(
     scored: DataFrame,
     settings: Settings = Settings(),
@@ -47,24 +62,21 @@ def area_intervals(
 ) -> DataFrame:
     """Per model with at least ``min_units`` units: its exact Qini area, the standard error, and percentile bounds."""
     n_bins, seed, tail = settings.qini_bins, settings.seed, (1 - confidence) / 2
-    arms = Arms.of(settings.roles.outcome)
-    cells = (arms.hits_treated, arms.n_treated - arms.hits_treated, arms.hits_control, arms.n_control - arms.hits_control)
-    # Blocks subdivide the bins, so the points of the observed curve fall on block borders and its area is exact.
-    blocks = (
-        rank_by_score(scored, settings.roles)
-        .tiles(lambda rank, n: ceil_div(rank * BLOCKS_PER_BIN, F.greatest(floor_div(n, n_bins), F.lit(1))))
-        .where(F.col("n") >= min_units)
-        .select("model", "tile", *(count.alias(name) for name, count in zip(CELLS, cells, strict=True)))
-    )
 
-    def resample(key: tuple[str], model_blocks: pd.DataFrame) -> pd.DataFrame:
-        observed = model_blocks.sort_values("tile")[CELLS].to_numpy()
+    def resample(key: tuple[str], blocks: pd.DataFrame) -> pd.DataFrame:
+        model, observed = key[0], blocks.sort_values("tile")[CELLS].to_numpy()
         n, occupied = observed.sum(), observed > 0
-        generator = np.random.default_rng([seed, zlib.crc32(key[0].encode())])
+        generator = np.random.default_rng([seed, zlib.crc32(model.encode())])
         drawn = np.zeros((n_resamples, *observed.shape))
         drawn[:, occupied] = generator.multinomial(n, observed[occupied] / n, size=n_resamples)
         areas = [_area(counts, n_bins) for counts in drawn]
-        return pd.DataFrame([(key[0], n, _area(observed, n_bins), np.std(areas, ddof=1), *np.quantile(areas, [tail, 1 - tail]))])
+        bounds = np.quantile(areas, [tail, 1 - tail])
+        return pd.DataFrame([(model, n, _area(observed, n_bins), np.std(areas, ddof=1), *bounds)])
 
-    schema = "model string, n long, auuc double, std_error double, ci_low double, ci_high double"
-    return blocks.groupBy("model").applyInPandas(resample, schema)
+    return (
+        _blocks(scored, settings.roles, n_bins)
+        .where(F.col("n") >= min_units)
+        .select("model", "tile", *CELLS)
+        .groupBy("model")
+        .applyInPandas(resample, "model string, n long, auuc double, std_error double, ci_low double, ci_high double")
+    )

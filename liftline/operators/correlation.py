@@ -3,60 +3,72 @@
 from __future__ import annotations
 
 import itertools
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from liftline.operators.joins import with_all_keys
-from liftline.runtime import materialize
 
 STRONG_CORRELATION = 0.5
-_MOMENTS = ("mean_a", "mean_b", "aa", "bb", "ab", "min_a", "max_a", "min_b", "max_b")
+# A correlation that lies exactly on the threshold must not be lost to floating-point noise.
+NOISE = 1e-12
+_MOMENTS = ("n", "mean_a", "mean_b", "aa", "bb", "ab", "min_a", "max_a", "min_b", "max_b")
 
 
-def _batch_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Reduce each batch to the centred moments of each pair of columns.
+def _moments(x: np.ndarray, y: np.ndarray) -> tuple[float, ...]:
+    mean_x, mean_y = x.mean(), y.mean()
+    dx, dy = x - mean_x, y - mean_y
+    return x.size, mean_x, mean_y, dx @ dx, dy @ dy, dx @ dy, x.min(), x.max(), y.min(), y.max()
+
+
+def _pool(parts: Sequence[tuple[float, ...]]) -> tuple[float, ...]:
+    """Move each part's moments from its own means to the common ones (Chan, Golub and LeVeque 1979)."""
+    n, means_x, means_y, xx, yy, xy, min_x, max_x, min_y, max_y = np.array(parts).T
+    mean_x, mean_y = np.average(means_x, weights=n), np.average(means_y, weights=n)
+    dx, dy = means_x - mean_x, means_y - mean_y
+    products = (xx + n * dx * dx).sum(), (yy + n * dy * dy).sum(), (xy + n * dx * dy).sum()
+    return n.sum(), mean_x, mean_y, *products, min_x.min(), max_x.max(), min_y.min(), max_y.max()
+
+
+def _task_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Reduce a task's rows to the centred moments of each pair of columns.
 
     This is an order of magnitude faster than one ``corr`` aggregate per pair, which is too wide for code generation.
     """
+    pairs = defaultdict(list)
     for batch in batches:
         columns = [column.to_numpy(zero_copy_only=False) for column in batch.columns]
         finite = [np.isfinite(column) for column in columns]
-        records = []
         for a, b in itertools.combinations_with_replacement(range(len(columns)), 2):
             shared = finite[a] & finite[b]
-            x, y = columns[a][shared], columns[b][shared]
-            if x.size:
-                means = x.mean(), y.mean()
-                dx, dy = x - means[0], y - means[1]
-                moments = (*means, dx @ dx, dy @ dy, dx @ dy, x.min(), x.max(), y.min(), y.max())
-                records.append({"a": a, "b": b, "n": x.size, **dict(zip(_MOMENTS, moments, strict=True))})
-        if records:
-            yield pa.RecordBatch.from_pylist(records)
+            if shared.any():
+                pairs[a, b].append(_moments(columns[a][shared], columns[b][shared]))
+    if pairs:
+        records = [(*pair, *_pool(parts)) for pair, parts in pairs.items()]
+        yield pa.record_batch(list(zip(*records, strict=True)), names=["a", "b", *_MOMENTS])
 
 
 def _upper_triangle(rows: DataFrame, features: Sequence[str]) -> DataFrame:
-    schema = ", ".join(["a long", "b long", "n long", *(f"{name} double" for name in _MOMENTS)])
-    doubles = rows.select(*(F.col(name).cast("double") for name in features))
-    batches = materialize(doubles.mapInArrow(_batch_moments, schema))
-
-    # Moments about each batch's own means are moved to the overall means (Chan, Golub and LeVeque 1979).
-    n = F.col("n")
-    pair_means = batches.groupBy("a", "b").agg(
-        *((F.sum(n * F.col(f"mean_{side}")) / F.sum(n)).alias(f"overall_{side}") for side in "ab")
-    )
-    offset = {side: F.col(f"mean_{side}") - F.col(f"overall_{side}") for side in "ab"}
-    aa, bb, ab = (F.sum(F.col(x + y) + n * offset[x] * offset[y]) for x, y in ("aa", "bb", "ab"))
+    schema = ", ".join(["a long", "b long", *(f"{name} double" for name in _MOMENTS)])
+    tasks = rows.select(*(F.col(name).cast("double") for name in features)).mapInArrow(_task_moments, schema)
+
+    # Tasks are pooled as their batches were. The window sees one row per task.
+    n, pair = F.col("n"), Window.partitionBy("a", "b")
+    means = {side: F.col(f"mean_{side}") for side in "ab"}
+    offsets = {f"d{side}": mean - F.sum(n * mean).over(pair) / F.sum(n).over(pair) for side, mean in means.items()}
+    aa, bb, ab = (F.sum(F.col(x + y) + n * F.col(f"d{x}") * F.col(f"d{y}")) for x, y in ("aa", "bb", "ab"))
     both_vary = (F.min("min_a") < F.max("max_a")) & (F.min("min_b") < F.max("max_b"))
     r = F.when(F.col("a") == F.col("b"), 1.0).otherwise(F.try_divide(ab, F.sqrt(aa) * F.sqrt(bb)))
+    clipped = F.when(F.abs(r) > 1, F.signum(r)).otherwise(r)
     names = F.lit(list(features))
     return (
-        batches.join(F.broadcast(pair_means), ["a", "b"])
+        tasks.withColumns(offsets)
         .groupBy("a", "b")
-        .agg(F.sum(n).alias("n"), F.when(both_vary, F.when(F.abs(r) > 1, F.signum(r)).otherwise(r)).alias("r"))
+        .agg(F.sum(n).cast("long").alias("n"), F.when(both_vary, clipped).alias("r"))
         .select(*(names[F.col(side).cast("int")].alias(f"feature_{side}") for side in "ab"), "n", "r")
     )
 
@@ -78,5 +90,5 @@ def strong_pairs(matrix: DataFrame, features: Sequence[str], threshold: float =
     """``correlated_pairs`` of a matrix that is already at hand. Each pair appears once, in feature order."""
     place_a, place_b = (F.array_position(F.lit(list(features)), F.col(f"feature_{side}")) for side in "ab")
     direction = F.when(F.col("r") > 0, "positive").otherwise("negative").alias("direction")
-    strong = matrix.where((place_a < place_b) & (F.abs("r") >= threshold))
+    strong = matrix.where((place_a < place_b) & (F.abs("r") >= threshold - NOISE))
     return strong.select("feature_a", "feature_b", "r", direction)

@@ -17,6 +17,38 @@ BINS_PER_BANDWIDTH = 64
 KERNEL_REACH = 9
 
 
+def _grids(values: DataFrame, by: list[str], n_points: int, margin: float) -> DataFrame:
+    """Per group that has a curve: ``n``, the ``bandwidth``, and the ``start`` and ``step`` of its points."""
+    lo, hi, bandwidth = F.min("value"), F.max("value"), F.stddev_samp("value") * F.pow(F.count("*"), -1 / 5)
+    start, end = lo - margin * bandwidth, hi + margin * bandwidth
+    grids = values.groupBy(*by).agg(
+        F.count("*").alias("n"),
+        F.when(lo < hi, bandwidth).alias("bandwidth"),
+        start.alias("start"),
+        ((end - start) / (n_points - 1)).alias("step"),
+    )
+    return grids.where(F.col("bandwidth") > 0)
+
+
+def _kernel_sums(values: DataFrame, grids: DataFrame, by: list[str], n_points: int) -> DataFrame:
+    """Per group and point within reach of a value, the sum of the unscaled kernels as ``mass``."""
+    bandwidth, step, centre = F.col("bandwidth"), F.col("step"), F.col("centre")
+    offset = F.col("value") - F.col("start")
+    bins = (
+        values.join(broadcast_if_small(grids), by)
+        .groupBy(*by, bandwidth, step, F.floor(offset / bandwidth * BINS_PER_BANDWIDTH).alias("bin"))
+        .agg(F.count("*").alias("weight"), F.avg(offset).alias("centre"))
+    )
+    first = F.greatest(F.lit(0), F.ceil((centre - KERNEL_REACH * bandwidth) / step)).cast("int")
+    last = F.least(F.lit(n_points - 1), F.floor((centre + KERNEL_REACH * bandwidth) / step)).cast("int")
+    distance = (F.col("point_no") * step - centre) / bandwidth
+    return (
+        bins.withColumn("point_no", F.explode(F.when(first <= last, F.sequence(first, last))))
+        .groupBy(*by, "point_no")
+        .agg(F.sum(F.col("weight") * F.exp(-distance * distance / 2)).alias("mass"))
+    )
+
+
 def density_curves(rows: DataFrame, value: str, by: Sequence[str], n_points: int, margin: float) -> DataFrame:
     """Per group, the density of the finite values at ``n_points`` evenly spaced ``x``.
 
@@ -25,42 +57,13 @@ def density_curves(rows: DataFrame, value: str, by: Sequence[str], n_points: int
     one kernel, centred on its mean, to the points within reach.
     """
     by, values = list(by), rows.where(is_finite(value)).select(*by, F.col(value).alias("value"))
-    bandwidth, start, step = F.col("bandwidth"), F.col("start"), F.col("step")
-    curves = materialize(
-        values.groupBy(*by)
-        .agg(
-            F.count("*").alias("n"),
-            (F.stddev_samp("value") * F.pow(F.count("*"), -1 / 5)).alias("bandwidth"),
-            F.min("value").alias("lo"),
-            F.max("value").alias("hi"),
-        )
-        .where((F.col("lo") < F.col("hi")) & (bandwidth > 0))
-        .withColumn("start", F.col("lo") - margin * bandwidth)
-        .withColumn("step", (F.col("hi") + margin * bandwidth - start) / (n_points - 1))
-    )
-    bins = (
-        values.join(broadcast_if_small(curves), by)
-        .groupBy(*by, F.floor((F.col("value") - start) / bandwidth * BINS_PER_BANDWIDTH).alias("bin"))
-        .agg(
-            F.count("*").alias("weight"),
-            F.avg(F.col("value") - start).alias("centre"),
-            F.max(bandwidth).alias("bandwidth"),
-            F.max(step).alias("step"),
-        )
-    )
-    first = F.greatest(F.lit(0), F.ceil((F.col("centre") - KERNEL_REACH * bandwidth) / step)).cast("int")
-    last = F.least(F.lit(n_points - 1), F.floor((F.col("centre") + KERNEL_REACH * bandwidth) / step)).cast("int")
-    distance = (F.col("point_no") * step - F.col("centre")) / bandwidth
-    masses = (
-        bins.withColumn("point_no", F.explode(F.when(first <= last, F.sequence(first, last))))
-        .groupBy(*by, "point_no")
-        .agg(F.sum(F.col("weight") * F.exp(-distance * distance / 2)).alias("mass"))
-    )
-    density = F.coalesce("mass", F.lit(0.0)) / (F.col("n") * bandwidth * math.sqrt(2 * math.pi))
+    grids = materialize(_grids(values, by, n_points, margin))
+    x = F.col("start") + F.col("point_no") * F.col("step")
+    density = F.zeroifnull("mass") / (F.col("n") * F.col("bandwidth") * math.sqrt(2 * math.pi))
     return (
-        curves.withColumn("point_no", F.explode(F.sequence(F.lit(0), F.lit(n_points - 1))))
-        .join(masses, [*by, "point_no"], "left")
-        .select(*by, "point_no", "n", "bandwidth", (start + F.col("point_no") * step).alias("x"), density.alias("density"))
+        grids.withColumn("point_no", F.explode(F.sequence(F.lit(0), F.lit(n_points - 1))))
+        .join(_kernel_sums(values, grids, by, n_points), [*by, "point_no"], "left")
+        .select(*by, "point_no", "n", "bandwidth", x.alias("x"), density.alias("density"))
     )
 
 

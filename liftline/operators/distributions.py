@@ -1,4 +1,8 @@
-"""How features are distributed, and how far two groups of units differ in them."""
+"""How features are distributed, and how far two groups of units differ in them.
+
+The exact statistics start from one scan that counts each distinct value. Heavily repeated values collapse before
+the shuffle, and every later pass reads those counts instead of the table.
+"""
 
 from __future__ import annotations
 
@@ -11,6 +15,7 @@ from liftline.functions.arms import arm_counts
 from liftline.functions.values import ceil_div, is_binary, is_finite
 from liftline.operators.joins import with_all_keys
 from liftline.operators.ranking import Ranking
+from liftline.operators.sketches import sketch_quantiles
 from liftline.operators.skew_transform import SkewTransformModel
 from liftline.runtime import materialize
 from liftline.settings import Roles
@@ -26,42 +31,62 @@ def feature_values(rows: DataFrame, features: Sequence[str], keep: Sequence[str]
 
 
 def values_by_arm(units: DataFrame, roles: Roles, features: Sequence[str] | None = None) -> DataFrame:
-    """``feature_values`` of the units that are in an arm, with their id and treatment."""
-    in_an_arm = units.where(is_binary(roles.treatment))
-    return feature_values(in_an_arm, features or roles.features, [roles.unit_id, roles.treatment])
+    """``feature_values`` of the units that are in an arm, with their treatment."""
+    return feature_values(units.where(is_binary(roles.treatment)), features or roles.features, [roles.treatment])
+
 
+def _value_counts(values: DataFrame, roles: Roles) -> DataFrame:
+    return materialize(values.groupBy("feature", "value").agg(*arm_counts(roles.treatment)))
 
-def _percentile_neighbours(values: DataFrame, by: Sequence[str], tie_breaker: str) -> DataFrame:
+
+def _per_arm(counts: DataFrame, roles: Roles) -> DataFrame:
+    """``_value_counts`` with a row for each arm that has ``copies`` of the value."""
+    arms = (
+        F.struct(F.lit(arm).alias(roles.treatment), F.col(count).alias("copies"))
+        for arm, count in ((1, "n_treated"), (0, "n_control"))
+    )
+    return counts.select("feature", "value", F.inline(F.array(*arms))).where(F.col("copies") > 0)
+
+
+def _moments(counts: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The count, mean, extremes, sample variance and skewness of values that come with their ``copies``."""
+    value, copies, n = F.col("value"), F.col("copies"), F.col("n")
+    # Rounding must not move the mean of a constant off its value, or the constant would seem to have a spread.
+    mean = F.least(F.max(value), F.greatest(F.min(value), F.sum(copies * value) / F.sum(copies)))
+    centres = counts.groupBy(*by).agg(
+        F.sum(copies).alias("n"), mean.alias("mean"), F.min(value).alias("min_value"), F.max(value).alias("max_value")
+    )
+    squares, cubes = (F.sum(copies * (value - F.col("mean")) ** power) for power in (2, 3))
+    variance, skewness = F.try_divide(squares, n - 1), F.try_divide(F.sqrt(n) * cubes, squares**1.5)
+    # The groups are features and arms, so the settings bound the size of the broadcast.
+    deviations = counts.join(F.broadcast(centres), list(by))
+    return deviations.groupBy(*centres.columns).agg(variance.alias("variance"), skewness.alias("skewness"))
+
+
+def _percentile_neighbours(counts: DataFrame, by: Sequence[str]) -> DataFrame:
     """For each percentile, the two values between which it is interpolated."""
 
     def ranks(n: Column) -> list[Column]:
         return [rounded(share * (n - 1)) + 1 for share in PERCENTILES.values() for rounded in (F.floor, F.ceil)]
 
-    return Ranking(values, ["value", tie_breaker], by).at(ranks)
+    return Ranking(counts, "value", by=by, sums=["copies"]).at(ranks, weight="copies")
 
 
-def _describe(values: DataFrame, neighbours: DataFrame, by: Sequence[str]) -> DataFrame:
+def _describe(counts: DataFrame, neighbours: DataFrame, by: Sequence[str]) -> DataFrame:
     def percentile(index: int, share: float) -> Column:
         below, above = (F.max(F.when(F.col("position") == 2 * index + side, F.col("value"))) for side in (0, 1))
-        return below + (share * (F.max("n") - 1)) % 1 * (above - below)
-
-    moments = values.groupBy(*by).agg(
-        F.count("*").alias("n"),
-        F.avg("value").alias("mean"),
-        F.stddev_samp("value").alias("stddev"),
-        F.min("value").alias("min_value"),
-        F.max("value").alias("max_value"),
-        F.when(F.min("value") < F.max("value"), F.skewness("value")).alias("skewness"),
-    )
+        return below + (share * (F.max("total_copies") - 1)) % 1 * (above - below)
+
     percentiles = (percentile(index, share).alias(name) for index, (name, share) in enumerate(PERCENTILES.items()))
-    return moments.join(neighbours.groupBy(*by).agg(*percentiles), list(by))
+    return _moments(counts, by).join(neighbours.groupBy(*by).agg(*percentiles), list(by))
 
 
 def distribution_profile(units: DataFrame, roles: Roles = Roles()) -> DataFrame:
     """Per feature and arm: count, mean, standard deviation, extremes and exact quartiles of the finite values."""
-    by, values = ["feature", roles.treatment], values_by_arm(units, roles)
-    profile = _describe(values, _percentile_neighbours(values, by, roles.unit_id), by)
-    return profile.select(*by, "n", "mean", "stddev", "min_value", *PERCENTILES, "max_value")
+    by = ["feature", roles.treatment]
+    counts = _per_arm(_value_counts(values_by_arm(units, roles), roles), roles)
+    profile = _describe(counts, _percentile_neighbours(counts, by), by)
+    return profile.select(*by, "n", "mean", F.sqrt("variance").alias("stddev"), "min_value", *PERCENTILES, "max_value")
 
 
 def transform_profile(train: DataFrame, transform: SkewTransformModel, roles: Roles = Roles()) -> DataFrame:
@@ -69,36 +94,29 @@ def transform_profile(train: DataFrame, transform: SkewTransformModel, roles: Ro
 
     The transform keeps the order of values, so one search for percentiles serves both stages.
     """
-    by, values = ["feature", roles.treatment], values_by_arm(train, roles, list(transform.shifts))
+    by = ["feature", roles.treatment]
+    counts = _per_arm(_value_counts(values_by_arm(train, roles, list(transform.shifts)), roles), roles)
     shift = F.create_map(*(F.lit(part) for pair in transform.shifts.items() for part in pair))[F.col("feature")]
 
     def in_both_stages(rows: DataFrame, *keep: str) -> DataFrame:
         stages = rows.withColumns({"raw": F.col("value"), "transformed": F.log1p(F.col("value") + shift)})
         return stages.unpivot([*by, *keep], ["raw", "transformed"], "stage", "value")
 
-    neighbours = in_both_stages(_percentile_neighbours(values, by, roles.unit_id), "position", "n")
-    profile = _describe(in_both_stages(values), neighbours, [*by, "stage"])
+    neighbours = in_both_stages(_percentile_neighbours(counts, by), "position", "total_copies")
+    profile = _describe(in_both_stages(counts, "copies"), neighbours, [*by, "stage"])
     return profile.select(*by, "stage", "n", "mean", "min_value", *PERCENTILES, "max_value", "skewness")
 
 
 def approximate_percentiles(units: DataFrame, roles: Roles = Roles(), rank_error: float = 0.001) -> DataFrame:
     """Percentiles 1 to 99 of each feature in each arm from a single scan, each within ``rank_error`` of its rank."""
-    shares = [percent / 100 for percent in range(1, 100)]
-    sketch = F.percentile_approx("value", shares, sketch_accuracy(rank_error))
+    by, shares = ["feature", roles.treatment], [percent / 100 for percent in range(1, 100)]
     return (
-        values_by_arm(units, roles)
-        .groupBy("feature", roles.treatment)
-        .agg(F.count("*").alias("n"), sketch.alias("values"))
-        .select("*", F.posexplode("values").alias("position", "value"))
-        .select("feature", roles.treatment, (F.col("position") + 1).alias("percent"), "n", "value")
+        sketch_quantiles(values_by_arm(units, roles), "value", by, shares, rank_error)
+        .select(*by, "n", F.posexplode("quantiles").alias("position", "value"))
+        .select(*by, (F.col("position") + 1).alias("percent"), "n", "value")
     )
 
 
-def sketch_accuracy(rank_error: float) -> int:
-    """The accuracy to ask of ``percentile_approx``, with a margin for the error that merging sketches adds."""
-    return round(4 / rank_error)
-
-
 def histograms(units: DataFrame, roles: Roles = Roles(), n_bins: int = 50) -> DataFrame:
     """Per feature and arm, the occupied bins of a histogram whose fixed-width bins both arms share."""
     values = values_by_arm(units, roles)
@@ -117,26 +135,27 @@ def histograms(units: DataFrame, roles: Roles = Roles(), n_bins: int = 50) -> Da
 
 def covariate_balance(units: DataFrame, roles: Roles = Roles()) -> DataFrame:
     """Per feature, how far the arms differ: standardised mean difference, variance ratio and Kolmogorov distance."""
-    values = values_by_arm(units, roles)
-    treated, control = (F.when(F.col(roles.treatment) == arm, F.col("value")) for arm in (1, 0))
-
-    def variance(arm: Column) -> Column:
-        # Merging partial means leaves rounding noise, which must not pass for the spread of a constant.
-        return F.var_samp(arm) * (F.min(arm) < F.max(arm)).cast("int")
-
-    pooled_spread = F.sqrt((variance(treated) + variance(control)) / 2)
-    moments = values.groupBy("feature").agg(
-        F.count(treated).alias("n_treated"),
-        F.count(control).alias("n_control"),
-        F.try_divide(F.avg(treated) - F.avg(control), pooled_spread).alias("std_mean_diff"),
-        F.try_divide(variance(treated), variance(control)).alias("variance_ratio"),
+    counts = _value_counts(values_by_arm(units, roles), roles)
+
+    def in_arm(arm: int, statistic: str) -> Column:
+        return F.max(F.when(F.col(roles.treatment) == arm, F.col(statistic)))
+
+    pooled_spread = F.sqrt((in_arm(1, "variance") + in_arm(0, "variance")) / 2)
+    contrasts = (
+        _moments(_per_arm(counts, roles), ["feature", roles.treatment])
+        .groupBy("feature")
+        .agg(
+            in_arm(1, "n").alias("n_treated"),
+            in_arm(0, "n").alias("n_control"),
+            F.try_divide(in_arm(1, "mean") - in_arm(0, "mean"), pooled_spread).alias("std_mean_diff"),
+            F.try_divide(in_arm(1, "variance"), in_arm(0, "variance")).alias("variance_ratio"),
+        )
     )
 
-    counts = materialize(values.groupBy("feature", "value").agg(*arm_counts(roles.treatment)))
-    steps = Ranking(counts, ["value"], by=["feature"], sums=["n_treated", "n_control"]).all()
+    steps = Ranking(counts, "value", by=["feature"], sums=["n_treated", "n_control"]).all()
     gap = F.try_divide("running_n_treated", "total_n_treated") - F.try_divide("running_n_control", "total_n_control")
     distances = steps.groupBy("feature").agg(F.max(F.abs(gap)).alias("ks_distance"))
-    return with_all_keys(moments.join(distances, "feature"), ["n_treated", "n_control"], feature=roles.features)
+    return with_all_keys(contrasts.join(distances, "feature"), ["n_treated", "n_control"], feature=roles.features)
 
 
 def drift(train: DataFrame, prospects: DataFrame, roles: Roles = Roles(), n_bins: int = 10) -> DataFrame:
@@ -145,33 +164,35 @@ def drift(train: DataFrame, prospects: DataFrame, roles: Roles = Roles(), n_bins
     ``stability_index`` is the population stability index over equal-count bins of the training values; ``n_below``
     and ``n_above`` count the prospect values outside the training range.
     """
-    known = feature_values(train, roles.features, [roles.unit_id])
-    cuts = Ranking(known, ["value", roles.unit_id], by=["feature"]).at(
-        lambda n: [F.lit(1), *(ceil_div(step * n, n_bins) for step in range(1, n_bins + 1))]
+    known = train.select(*roles.features, F.lit(False).alias("is_new"))
+    new = prospects.select(*roles.features, F.lit(True).alias("is_new"))
+    counts = materialize(
+        feature_values(known.unionByName(new), roles.features, ["is_new"])
+        .groupBy("feature", "value")
+        .agg(F.count_if(~F.col("is_new")).alias("n_train"), F.count_if("is_new").alias("n_prospects"))
     )
-    # One row per feature: the training minimum, the inner edges and the training maximum.
-    edges = cuts.groupBy("feature").agg(F.sort_array(F.collect_list("value")).alias("edges"))
-
-    new = feature_values(prospects, roles.features).withColumn("is_new", F.lit(True))
-    both = known.select("feature", "value", F.lit(False).alias("is_new")).unionByName(new)
-    value, edge = F.col("value"), F.col("edges")
-    bins = (
-        both.join(F.broadcast(edges), "feature")
-        .groupBy("feature", sum((value > edge[step]).cast("int") for step in range(1, n_bins)).alias("bin"))
-        .agg(
-            F.count_if(~F.col("is_new")).alias("n_train"),
-            F.count_if("is_new").alias("n_prospects"),
-            F.count_if(value < edge[0]).alias("n_below"),
-            F.count_if(value > edge[n_bins]).alias("n_above"),
-        )
-    )
-    before, after = (
-        F.greatest(F.try_divide(count, F.sum(count).over(Window.partitionBy("feature"))), F.lit(SMALLEST_BIN_SHARE))
-        for count in ("n_train", "n_prospects")
+    # Per feature: the training minimum, the inner edges and the training maximum, with the values up to each.
+    edges = Ranking(counts, "value", by=["feature"], sums=["n_train", "n_prospects"]).at(
+        lambda n: [F.lit(1), *(ceil_div(step * n, n_bins) for step in range(1, n_bins + 1))], weight="n_train"
     )
+    position, in_order = F.col("position"), Window.partitionBy("feature").orderBy("position")
+
+    def bin_share(count: str) -> Column:
+        """The share of the bin that ends at the edge. The two outer bins are open-ended."""
+        running, total = F.col(f"running_{count}"), F.col(f"total_{count}")
+        so_far = F.when(position == 0, 0).when(position == n_bins, total).otherwise(running)
+        return F.greatest(F.try_divide(so_far - F.lag(so_far).over(in_order), total), F.lit(SMALLEST_BIN_SHARE))
+
+    before, after = F.col("before"), F.col("after")
     return (
-        bins.withColumn("stability_index", (after - before) * F.log(after / before))
+        edges.withColumns({"before": bin_share("n_train"), "after": bin_share("n_prospects")})
         .groupBy("feature")
-        .agg(*(F.sum(name).alias(name) for name in ("n_train", "n_prospects", "stability_index", "n_below", "n_above")))
-        .where((F.col("n_train") > 0) & (F.col("n_prospects") > 0))
+        .agg(
+            F.max("total_n_train").alias("n_train"),
+            F.max("total_n_prospects").alias("n_prospects"),
+            F.sum((after - before) * F.log(after / before)).alias("stability_index"),
+            F.min(F.col("running_n_prospects") - F.col("n_prospects")).alias("n_below"),
+            F.min(F.col("total_n_prospects") - F.col("running_n_prospects")).alias("n_above"),
+        )
+        .where(F.col("n_prospects") > 0)
     )

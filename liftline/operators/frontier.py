@@ -2,19 +2,18 @@
 
 from __future__ import annotations
 
-import json
 import math
 from collections.abc import Callable, Mapping
 
-from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from liftline.functions.money import budget_problem, contacts_paid_for, returns
-from liftline.functions.values import highest_first, is_finite
-from liftline.operators.distributions import sketch_accuracy
+from liftline.functions.values import any_of, highest_first, is_finite
 from liftline.operators.joins import broadcast_if_small
 from liftline.operators.ranking import Ranking
+from liftline.operators.sketches import sketch_quantiles
+from liftline.operators.slabs import Buckets
 from liftline.operators.targeting import candidates
 from liftline.runtime import materialize
 
@@ -22,49 +21,52 @@ from liftline.runtime import materialize
 StopRule = Callable[[Column, Column, Column], Column]
 
 
-def _longest_lists(scores: DataFrame, scenarios: DataFrame, rules: Mapping[str, StopRule], key: str) -> DataFrame:
-    """Add ``n_<rule>`` and ``uplift_<rule>`` to each scenario: the longest best-first list that each rule accepts.
+def _deciding_slabs(ranking: Ranking, scenarios: DataFrame, rules: Mapping[str, StopRule]) -> DataFrame:
+    """One row per scenario and ``rule``: the ``slab`` in which the rule stops holding, or else the last one.
 
-    A rule that rejects a list must reject all longer ones. So a scenario first finds, among the ends of the
-    ranking's slabs, the one slab in which its rule stops holding, and then meets only the rows of that slab.
+    ``rank`` and ``running_cate`` describe the list that ends just before that slab.
     """
-    ranking = Ranking(candidates(scores).select(key, "cate"), [highest_first("cate"), key], sums=["cate"])
     slab_end = F.struct(
         "slab",
-        "offset",
-        "before_cate",
+        F.col("offset").alias("rank"),
+        F.col("before_cate").alias("running_cate"),
         (F.col("offset") + F.col("size")).alias("length"),
         (F.col("before_cate") + F.col("slab_cate")).alias("uplift"),
         (-F.col("last_key")).alias("cate"),
     )
+    # A ranking without groups has at most MAX_SLABS slabs, so they fit in one array.
     slab_ends = ranking.slabs.agg(F.sort_array(F.collect_list(slab_end))).scalar()
 
-    def deciding_slab(name: str, rule: StopRule) -> Column:
+    def search(name: str, rule: StopRule) -> Column:
         n_accepted = F.size(F.filter("ends", lambda end: rule(end["length"], end["uplift"], end["cate"])))
-        end = F.get("ends", F.least(n_accepted, F.size("ends") - 1))
-        return F.struct(F.lit(name).alias("rule"), *(end[field].alias(field) for field in ("slab", "offset", "before_cate")))
+        return F.struct(F.lit(name).alias("rule"), F.get("ends", F.least(n_accepted, F.size("ends") - 1)).alias("end"))
 
-    searches = materialize(
-        scenarios.withColumn("ends", slab_ends).select(
-            *scenarios.columns, F.inline(F.array(*(deciding_slab(*item) for item in rules.items())))
-        )
-    )
-    lists = ranking.rows_of(ranking.slabs.join(searches, "slab", "left_semi")).join(broadcast_if_small(searches), "slab")
-    accepted = F.coalesce(
-        *(
-            F.when(F.col("rule") == name, rule(F.col("rank"), F.col("running_cate"), F.col("cate")))
-            for name, rule in rules.items()
-        )
+    return (
+        scenarios.withColumn("ends", slab_ends)
+        .select(*scenarios.columns, F.inline(F.array(*(search(name, rule) for name, rule in rules.items()))))
+        .select(*scenarios.columns, "rule", "end.slab", "end.rank", "end.running_cate")
     )
-    columns = [*scenarios.columns, "rule"]
-    up_to_slab = searches.select(*columns, F.col("offset").alias("rank"), F.col("before_cate").alias("running_cate"))
-    found = lists.where(accepted).select(*columns, "rank", "running_cate").unionByName(up_to_slab)
 
+
+def _longest_lists(scores: DataFrame, scenarios: DataFrame, rules: Mapping[str, StopRule], key: str) -> DataFrame:
+    """Add ``n_<rule>`` and ``uplift_<rule>`` to each scenario: the longest best-first list that each rule accepts.
+
+    A rule that rejects a list must reject all longer ones. So a scenario first finds, among the ends of the
+    ranking's slabs, the one slab in which its rule stops holding, and then meets only the rows of that slab.
+    """
+    ranking = Ranking(candidates(scores).select(key, "cate"), highest_first("cate"), key, sums=["cate"])
+    searches = materialize(_deciding_slabs(ranking, scenarios, rules))
+    members = ranking.rows_of(ranking.slabs.join(searches, "slab", "left_semi"))
+    lists = members.join(broadcast_if_small(searches.drop("rank", "running_cate")), "slab")
+
+    rule, rank, uplift = F.col("rule"), F.col("rank"), F.col("running_cate")
+    accepted = any_of((rule == name) & holds(rank, uplift, F.col("cate")) for name, holds in rules.items())
     longest = []
     for name in rules:
-        length = F.when(F.col("rule") == name, F.col("rank"))
-        longest.append(F.coalesce(F.max(length), F.lit(0)).alias(f"n_{name}"))
-        longest.append(F.coalesce(F.max_by("running_cate", length), F.lit(0.0)).alias(f"uplift_{name}"))
+        length = F.when(rule == name, rank)
+        longest.append(F.zeroifnull(F.max(length)).alias(f"n_{name}"))
+        longest.append(F.zeroifnull(F.max_by(uplift, length)).alias(f"uplift_{name}"))
+    found = searches.unionByName(lists.where(accepted).select(*searches.columns))
     return found.groupBy(*scenarios.columns).agg(*longest)
 
 
@@ -105,7 +107,10 @@ def best_budgets(scores: DataFrame, scenarios: DataFrame, key: str = "prospect_i
     }
     spend = F.col("n_best") * cost
     return _longest_lists(scores, prices, rules, key).select(
-        *("scenario_id", cost, value, "n_best"),
+        "scenario_id",
+        cost,
+        value,
+        "n_best",
         spend.alias("best_spend"),
         (F.col("uplift_best") * value - spend).alias("best_profit"),
         "n_breakeven",
@@ -119,28 +124,29 @@ def score_cutoffs(scores: DataFrame, scenarios: DataFrame, rank_error: float = 0
     needlessly. The counts above each are exact, which is what rules out overspending. The cutoff is null where the
     budget pays for everyone.
     """
-    effects = candidates(scores).select("cate")
-    n_steps = math.ceil(2 / rank_error)
-    shares = F.array(*(F.lit(step / n_steps) for step in range(n_steps)))
-    sketch = F.percentile_approx("cate", shares, sketch_accuracy(rank_error / 2))
-    cutoffs = sorted(set(effects.agg(F.array_append(sketch, F.max("cate"))).collect()[0][0] or []), reverse=True)
-
-    # Each rule contacts all bands before its own. Band 1 starts at the highest score, so the first rule contacts nobody.
-    rules, n, uplift = [], 0, 0.0
-    if cutoffs:
-        bands = Bucketizer(splits=[-math.inf, *(-cutoff + 0.0 for cutoff in cutoffs), math.inf], inputCol="key", outputCol="band")
-        banded = bands.transform(effects.withColumn("key", 0.0 - F.col("cate")))
-        totals = banded.groupBy("band").agg(F.max("cate"), F.count("*"), F.sum("cate"))
-        for _, highest, size, band_uplift in sorted(totals.collect()):
-            rules.append({"cutoff": highest, "n_contacted": n, "uplift": uplift})
-            n, uplift = n + size, uplift + band_uplift
-    rules.append({"cutoff": None, "n_contacted": n, "uplift": uplift})
-
-    all_rules = F.from_json(F.lit(json.dumps(rules)), "array<struct<cutoff: double, n_contacted: long, uplift: double>>")
-    affordable = F.filter(all_rules, lambda rule: rule["n_contacted"] <= contacts_paid_for())
-    return scenarios.where(budget_problem().isNull()).select(
-        "scenario_id",
-        F.lit(n).cast("long").alias("n"),
-        contacts_paid_for().alias("n_affordable"),
-        F.inline(F.slice(affordable, -1, 1)),
+    effects, n_steps = candidates(scores).select("cate"), math.ceil(2 / rank_error)
+    sketch = sketch_quantiles(effects, "cate", (), [step / n_steps for step in range(n_steps + 1)], rank_error / 2)
+    bands = (
+        Buckets(sketch.first()["quantiles"] or [])
+        .label(effects, "band", "cate")
+        .groupBy("band")
+        .agg(F.max("cate").alias("highest"), F.count("*").alias("size"), F.sum("cate").alias("cate"))
+    )
+
+    # One row per step of the sketch. Cutting at a band's highest score contacts exactly the bands above it.
+    above = Window.orderBy(F.desc("band")).rowsBetween(Window.unboundedPreceding, -1)
+
+    def rule(cutoff: Column, n_contacted: Column, uplift: Column) -> Column:
+        fields = {"n_contacted": F.zeroifnull(n_contacted), "uplift": F.zeroifnull(uplift), "cutoff": cutoff}
+        return F.struct(*(value.alias(name) for name, value in fields.items()))
+
+    cuts = bands.withColumn("rule", rule(F.col("highest"), F.sum("size").over(above), F.sum("cate").over(above)))
+    everyone = rule(F.lit(None).cast("double"), F.sum("size"), F.sum("cate"))
+    rules = cuts.agg(F.concat(F.collect_list("rule"), F.array(everyone))).scalar()
+    affordable = F.filter("rules", lambda option: option["n_contacted"] <= F.col("n_affordable"))
+    return (
+        scenarios.where(budget_problem().isNull())
+        .withColumns({"rules": rules, "n_affordable": contacts_paid_for()})
+        .withColumns({"n": F.array_max("rules")["n_contacted"], "best": F.array_max(affordable)})
+        .select("scenario_id", "n", "n_affordable", "best.cutoff", "best.n_contacted", "best.uplift")
     )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from liftline.runtime import literal_table, materialize
 
-MAX_BROADCAST_BYTES = 32 * 2**20
+MAX_BROADCAST_BYTES = 64 * 2**20
 FIELD_BYTES = 8
 SALT_SHARES = 4096
 
@@ -55,7 +55,7 @@ def lookup(facts: DataFrame, table: DataFrame, key: str, how: str = "inner") ->
 
 
 def with_all_keys(report: DataFrame, zero: Sequence[str], **keys: Sequence[object]) -> DataFrame:
-    """Give an aggregated ``report`` a row for every combination of ``keys``, with 0 for nulls in the columns ``zero``."""
+    """Give an aggregated ``report`` a row for every combination of ``keys``; nulls in the columns ``zero`` become 0."""
     types = dict(report.dtypes)
     schema = ", ".join(f"`{name}` {types[name]}" for name in keys)
     grid = literal_table(report.sparkSession, itertools.product(*keys.values()), schema)

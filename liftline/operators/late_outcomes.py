@@ -34,7 +34,8 @@ def judge_reports(reports: DataFrame, units: DataFrame, roles: Roles = Roles())
         .when(F.isnull("occurred_at") | F.isnull(roles.assigned_at), "missing_time")
         .when(F.col("occurred_at") < F.col(roles.assigned_at), "before_assignment")
     )
-    cleaned = F.coalesce(*(F.when(ascii_lower(F.trim(outcome)) == name.lower(), name) for name in roles.outcomes), outcome)
+    spelling = ascii_lower(F.trim(outcome))
+    cleaned = F.coalesce(*(F.when(spelling == name.lower(), name) for name in roles.outcomes), outcome)
     stored = F.coalesce(*(F.when(outcome == name, F.col(name)) for name in roles.outcomes))
     return matched.withColumn("outcome", cleaned).select(
         *distinct.columns,
@@ -50,7 +51,7 @@ def counting(judged: DataFrame) -> DataFrame:
 
 
 def refused(judged: DataFrame, roles: Roles = Roles()) -> DataFrame:
-    return judged.where(F.col("reason").isNotNull()).select("report_id", roles.unit_id, "outcome", "occurred_at", "reason")
+    return judged.where(F.isnotnull("reason")).select("report_id", roles.unit_id, "outcome", "occurred_at", "reason")
 
 
 def reports_per_unit(judged: DataFrame, roles: Roles = Roles()) -> DataFrame:

@@ -12,10 +12,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from liftline.functions.arms import Arms, arm_counts
-from liftline.functions.values import finite_or_null, floor_div, is_finite
+from liftline.functions.arms import Arms, arm_counts, arm_tallies
+from liftline.functions.values import ceil_div, finite_or_null, floor_div, is_finite
 from liftline.operators.joins import with_all_keys
-from liftline.operators.ranking import with_tiles
+from liftline.operators.ranking import Ranking, with_tiles
 from liftline.operators.scores import distinct_scores
 from liftline.runtime import materialize
 from liftline.settings import Roles
@@ -23,9 +23,17 @@ from liftline.settings import Roles
 QUARTILES = (1, 2, 3, 4)
 
 
+def _quartile(rank: Column, n: Column) -> Column:
+    return F.greatest(F.lit(1), ceil_div(4 * (rank - 1), n - 1)).cast("int")
+
+
+def _last_ranks(n: Column) -> list[Column]:
+    return [floor_div(quartile * (n - 1), 4) + 1 for quartile in QUARTILES[:-1]]
+
+
 def with_quartiles(rows: DataFrame, values: Mapping[str, Column], tie_breaker: str) -> DataFrame:
     """For each named value, add the row's quartile among ``rows`` under that name; null where the value is null."""
-    return with_tiles(rows, values, tie_breaker, lambda n: [floor_div(q * (n - 1), 4) + 1 for q in QUARTILES[:-1]])
+    return with_tiles(rows, values, tie_breaker, _last_ranks)
 
 
 def feature_quartiles(units: DataFrame, roles: Roles = Roles(), keep: Sequence[str] = ()) -> DataFrame:
@@ -34,23 +42,21 @@ def feature_quartiles(units: DataFrame, roles: Roles = Roles(), keep: Sequence[s
     return with_quartiles(units.select(roles.unit_id, *keep, *roles.features), values, roles.unit_id)
 
 
-def _by_feature(quartiles: DataFrame, roles: Roles, keep: Sequence[str]) -> DataFrame:
-    return quartiles.unpivot(list(keep), list(roles.features), "feature", "quartile")
-
-
 def quartile_uplift(units: DataFrame, roles: Roles = Roles()) -> DataFrame:
     """The arms' rates and their difference for every outcome, feature and quartile of usable ``units``."""
-    counts = (
-        _by_feature(feature_quartiles(units, roles, roles.flags), roles, roles.flags)
-        .groupBy("feature", "quartile")
-        .agg(*arm_counts(*roles.flags))
-    )
+    tallies = arm_tallies(*roles.flags)
+    values = units.withColumns(tallies).unpivot([roles.unit_id, *tallies], list(roles.features), "feature", "value")
+    ranking = Ranking(values, "value", roles.unit_id, by=["feature"], sums=list(tallies))
+    counts = ranking.tiles(_quartile).withColumnRenamed("tile", "quartile")
 
     def row(outcome: str) -> Column:
         arms = Arms.of(outcome)
         return F.struct(
             F.lit(outcome).alias("outcome"),
-            *("feature", "quartile", "n_treated", "n_control"),
+            "feature",
+            "quartile",
+            "n_treated",
+            "n_control",
             arms.rate_treated.alias("rate_treated"),
             arms.rate_control.alias("rate_control"),
             arms.uplift.alias("uplift"),
@@ -70,7 +76,7 @@ def quartile_alignment(scores: DataFrame, units: DataFrame, roles: Roles = Roles
     scored = finite.join(feature_quartiles(units, roles, flags), roles.unit_id)
     observed = Arms.of(roles.outcome).uplift.alias("observed_uplift")
     return (
-        _by_feature(scored, roles, ["model", "tau_hat", *flags])
+        scored.unpivot(["model", "tau_hat", *flags], list(roles.features), "feature", "quartile")
         .groupBy("model", "feature", "quartile")
         .agg(F.count("*").alias("n_scored"), F.avg("tau_hat").alias("mean_tau"), *arm_counts(*flags))
         .select("model", "feature", "quartile", "n_scored", "mean_tau", observed)
@@ -96,7 +102,9 @@ def persuadable_segments(predicted: DataFrame, roles: Roles = Roles()) -> DataFr
         .agg(F.avg("effect").alias("mean_effect"), *arm_counts(roles.treatment, roles.outcome))
         .select(
             *grid,
-            *("n_treated", "n_control", "mean_effect"),
+            "n_treated",
+            "n_control",
+            "mean_effect",
             arms.rate_treated.alias("rate_treated"),
             arms.rate_control.alias("rate_control"),
             arms.uplift.alias("observed_uplift"),

@@ -1,45 +1,36 @@
 """Exact ranks, order statistics and running sums for groups of any size.
 
-A window over a group sorts the whole group in one task. Here the order is first cut into *slabs*: consecutive
-stretches of about equal size, so that a large group, or a large block of tied values, spreads over many tasks.
-One aggregation gives each slab's size and sums, and from these follows how many rows come before it. Most
-questions then need only the few slabs in which a cut falls to be shuffled and sorted.
+A window over a group sorts the whole group in one task. Here the order is first cut into slabs, so that a large
+group, or a large block of tied values, spreads over many tasks. One aggregation gives each slab's size and sums, and
+from these follows how many rows come before it. Most questions then need only the few slabs in which a cut falls to
+be shuffled and sorted.
 
 A row's slab is a pure function of the row, so a retried task always reproduces it.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from liftline.functions.values import column, sorts_after
+from liftline.functions.values import column
 from liftline.operators.joins import fits_broadcast
+from liftline.operators.slabs import with_slabs
 from liftline.runtime import materialize
 
-MIN_SLAB_BITS, MAX_SLAB_BITS = 4, 16
-SAMPLED_ROWS_PER_SLAB = 8
-SEARCH_LEVELS_PER_STEP = 6
-
 RanksOfGroup = Callable[[Column], Sequence[Column]]
 TileOfRank = Callable[[Column, Column], Column]
 
 
-def slab_bits(n_rows: int) -> int:
-    """The base-2 logarithm of the number of slabs. Their number and size both grow with the root of ``n_rows``."""
-    return min(MAX_SLAB_BITS, max(MIN_SLAB_BITS, math.isqrt(n_rows).bit_length() - 1))
-
-
 class Ranking:
-    """``rows`` in ascending ``order`` within each group ``by``.
+    """``rows`` in ascending order of ``key`` and then ``tie_breaker``, within each group ``by``.
 
-    The order must end in a tie-breaker that is unique within a group, and neither it nor the group columns may be
-    null. ``sums`` names numeric columns to total. ``rows`` is scanned several times, so materialize it first if it
-    is more than a table scan. A caller that knows the distribution of the order can pass ``slab``, any integer
-    that never falls along the order, and save the two scans that sample it.
+    Key and tie-breaker together must be unique within a group, and neither they nor the group columns may be null.
+    ``sums`` names numeric columns to total. ``rows`` is scanned several times, so materialize it first if it is more
+    than a table scan. A caller that knows the distribution of the key can pass ``slab``, any integer that never
+    falls along the order, and save the two scans that sample it.
 
     Results call the 1-based place ``rank`` and the size of the group ``n``.
     """
@@ -47,36 +38,39 @@ class Ranking:
     def __init__(
         self,
         rows: DataFrame,
-        order: Sequence[Column | str],
+        key: Column | str,
+        tie_breaker: str | None = None,
+        *,
         by: Sequence[str] = (),
         sums: Sequence[str] = (),
         slab: Column | None = None,
     ) -> None:
         self.by, self.sums = list(by), list(sums)
         self._columns = rows.columns
-        self._order = [f"_order_{position}" for position in range(len(order))]
-        keyed = rows.withColumns({name: column(key) for name, key in zip(self._order, order, strict=True)})
+        self._order = ["_key", tie_breaker] if tie_breaker else ["_key"]
         if slab is None:
-            self._rows = _with_sampled_slabs(keyed, self.by, self._order)
+            self._rows = with_slabs(rows.withColumn("_key", column(key).cast("double")), "_key", tie_breaker, by)
         else:
-            self._rows = keyed.withColumn("slab", slab)
+            self._rows = rows.withColumns({"_key": column(key), "slab": slab})
         self.slabs = materialize(self._summarise_slabs())
+        # There are at most MAX_SLABS slabs, but many small groups can share one.
         self._slabs_are_few = not self.by or fits_broadcast(self.slabs)
 
     def _summarise_slabs(self) -> DataFrame:
         """One row per group and slab.
 
-        It holds the slab's ``size`` and leading ``last_key``, the ``offset`` of rows before it, the group's ``n``,
-        and each sum over the slab, the rows before it and the group (``slab_``, ``before_`` and ``total_``).
+        It holds the slab's ``size`` and ``last_key``, the ``offset`` of rows before it, the group's ``n``, and each
+        sum over the slab, the rows before it and the group (``slab_``, ``before_`` and ``total_``).
         """
         totals = self._rows.groupBy(*self.by, "slab").agg(
             F.count("*").alias("size"),
-            F.max(self._order[0]).alias("last_key"),
+            F.max("_key").alias("last_key"),
             *(F.sum(name).alias(f"slab_{name}") for name in self.sums),
         )
-        # These windows see one row per slab, so at most 2 ** MAX_SLAB_BITS rows however large the group is.
-        group = Window.partitionBy(*self.by)
-        earlier = group.orderBy("slab").rowsBetween(Window.unboundedPreceding, -1)
+        # These windows see one row per slab, so at most MAX_SLABS rows however large the group is.
+        in_order = Window.partitionBy(*self.by).orderBy("slab")
+        group = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
         derived = {"offset": F.zeroifnull(F.sum("size").over(earlier)), "n": F.sum("size").over(group)}
         for name in self.sums:
             derived[f"before_{name}"] = F.zeroifnull(F.sum(f"slab_{name}").over(earlier))
@@ -88,7 +82,10 @@ class Ranking:
         return F.broadcast(table) if self._slabs_are_few else table
 
     def rows_of(self, slabs: DataFrame, *extra: Column) -> DataFrame:
-        """Sort the rows of some of ``self.slabs``; adds ``slab``, ``rank``, ``n``, ``running_`` and ``total_`` sums."""
+        """Sort the rows of some of ``self.slabs``.
+
+        Adds ``slab``, ``rank``, ``n``, and each sum up to the row and over its group (``running_`` and ``total_``).
+        """
         keys = [*self.by, "slab"]
         so_far = Window.partitionBy(*keys).orderBy(*self._order).rowsBetween(Window.unboundedPreceding, 0)
         return self._rows.join(self._per_slab(slabs), keys).select(
@@ -106,18 +103,18 @@ class Ranking:
         return self.rows_of(self.slabs)
 
     def with_mid_ranks(self) -> DataFrame:
-        """Like ``all``, plus ``mid_rank``: the average rank of the rows that tie in the first key of the order.
+        """Like ``all``, plus ``mid_rank``: the average rank of the rows with the same key.
 
         Ties inside a slab are settled in place. Any other block of ties ends some slab, so such blocks are no more
         numerous than slabs, and they are measured by counting alone.
         """
-        key, tie = F.col(self._order[0]), [*self.by, "last_key"]
+        key, tie = F.col("_key"), [*self.by, "last_key"]
         pieces = (
             self._rows.withColumn("last_key", key)
             .join(self._per_slab(self.slabs), tie, "left_semi")
             .groupBy(*tie, "slab")
             .count()
-            .join(self.slabs.drop("last_key"), [*self.by, "slab"])
+            .join(self._per_slab(self.slabs.drop("last_key")), [*self.by, "slab"])
         )
         before_block = F.min_by(F.col("offset") + F.col("size") - F.col("count"), "slab")
         blocks = pieces.groupBy(*tie).agg((before_block + (F.sum("count") + 1) / 2).alias("_block_rank"))
@@ -135,16 +132,22 @@ class Ranking:
         """The first ``limit`` rows of each group. The limit may be an expression of the group columns."""
         return self.rows_of(self.slabs.where(F.col("offset") < limit)).where(F.col("rank") <= limit)
 
-    def at(self, ranks: RanksOfGroup) -> DataFrame:
-        """The rows at the ranks ``ranks(n)`` of each group, each with the ``position`` of its rank in that list."""
-        wanted = [rank.cast("long") for rank in ranks(F.col("n"))]
-        first, last = F.col("offset") + 1, F.col("offset") + F.col("size")
+    def at(self, ranks: RanksOfGroup, weight: str | None = None) -> DataFrame:
+        """The rows at the ranks ``ranks(n)`` of each group, each with the ``position`` of its rank in that list.
+
+        ``weight`` may name one of the ``sums``; a row then counts as that many equal rows, in the ranks and in ``n``.
+        """
+        if weight:
+            n, before, size, last = (F.col(f"{part}_{weight}") for part in ("total", "before", "slab", "running"))
+        else:
+            n, before, size, last = map(F.col, ("n", "offset", "size", "rank"))
+        first, wanted = last - column(weight or 1) + 1, F.col("_wanted")
+        slabs = self.slabs.withColumn("_wanted", F.array(*ranks(n)))
         return (
-            self.rows_of(self.slabs.where(F.exists(F.array(*wanted), lambda rank: rank.between(first, last))))
-            .where(F.col("rank").isin(*wanted))
-            .select("*", F.posexplode(F.array(*wanted)).alias("position", "_wanted"))
-            .where(F.col("rank") == F.col("_wanted"))
-            .drop("_wanted")
+            self.rows_of(slabs.where(F.exists(wanted, lambda rank: rank.between(before + 1, before + size))), wanted)
+            .select("*", F.posexplode(wanted).alias("position", "_rank"))
+            .where(F.col("_rank").between(first, last))
+            .drop("_wanted", "_rank")
         )
 
     def tiles(self, tile: TileOfRank) -> DataFrame:
@@ -178,64 +181,33 @@ class Ranking:
         )
 
 
-def with_tiles(rows: DataFrame, orders: Mapping[str, Column], tie_breaker: str, last_ranks: RanksOfGroup) -> DataFrame:
-    """For each named ascending order, add the row's 1-based tile under that name; null where the order's value is.
-
-    ``last_ranks(n)`` lists the rank at which each tile but the final one ends. Only the keys at those ranks are
-    collected, so labelling the rows under many orders at once is a projection, with no shuffle.
-    """
-    rows = rows.withColumns(dict(orders))
-    values = rows.unpivot(tie_breaker, list(orders), "_name", "_value").where(F.isnotnull("_value"))
-    ranking = Ranking(values, ["_value", tie_breaker], by=["_name"])
-    # A tile that ends before the first row has no key of its own; every row lies beyond it.
-    cuts = ranking.at(lambda n: [F.greatest(F.lit(1), rank) for rank in last_ranks(n)])
-    is_empty = F.array(*(rank < 1 for rank in last_ranks(F.col("n"))))[F.col("position")]
-
-    tiles = {name: F.when(F.isnotnull(name), 1) for name in orders}
-    for name, value, tie, empty in cuts.select("_name", "_value", tie_breaker, is_empty).collect():
-        beyond = sorts_after([F.col(name), F.col(tie_breaker)], [F.lit(value), F.lit(tie)])
-        tiles[name] += 1 if empty else beyond.cast("int")
-    for name, tile in tiles.items():
-        rows = _with_settled_column(rows, name, tile)
-    return rows
-
-
-def _with_settled_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """``withColumn`` for a long expression, through a one-column unpivot that Spark treats as a step of its own.
-
-    Otherwise Spark copies the expression into later filters and merges consecutive ones into a single generated
-    method. The JVM does not compile methods above 8,000 bytes, and runs them some forty times slower.
-    """
-    others = [other for other in rows.columns if other != name]
-    return rows.withColumn(name, value).unpivot(others, [name], "_source", name).drop("_source")
-
-
-def _with_sampled_slabs(rows: DataFrame, by: list[str], order: list[str]) -> DataFrame:
-    """Add ``slab`` by walking a binary search tree of sampled keys.
+def with_tiles(rows: DataFrame, keys: Mapping[str, Column], tie_breaker: str, last_ranks: RanksOfGroup) -> DataFrame:
+    """For each named ascending key, add the row's 1-based tile under that name; null where the key is.
 
-    The sample decides only how even the slabs are: any search tree keeps the order, so ranks are exact regardless.
-    Groups are laid end to end by their hash, which gives each a share of the slabs in proportion to its size.
+    ``last_ranks(n)`` lists the rank at which each tile but the final one ends. Only the rows at those ranks are
+    collected, so labelling the table under many keys at once is a projection, with no shuffle.
     """
-    keys = ["_group", *order] if by else order
-    if by:
-        rows = rows.withColumn("_group", F.xxhash64(*by))
-    n_rows = rows.count()
-    depth = slab_bits(n_rows)
-    fraction = min(1.0, SAMPLED_ROWS_PER_SLAB * 2**depth / max(n_rows, 1))
-    sample = rows.sample(fraction, seed=0).agg(F.sort_array(F.collect_list(F.struct(*keys))).alias("keys"))
-
-    # Level d of the tree holds the odd multiples of 1 / 2^(d+1) of the sample. Each level travels as one JSON
-    # string, which Spark folds into an array constant.
-    def level_json(level: int, key: str) -> str:
-        place = f"int((2 * node + 1) / {2 ** (level + 1)} * size(keys))"
-        return f"to_json(transform(sequence(0, {2**level - 1}), node -> get(keys, {place}).{key})) AS {key}_{level}"
-
-    tree = sample.selectExpr(*(level_json(level, key) for level in range(depth) for key in keys)).collect()[0]
-    types, node, own_keys = dict(rows.dtypes), F.col("slab"), [F.col(key) for key in keys]
-    rows = rows.withColumn("slab", F.lit(0))
-    for level in range(depth):
-        bounds = [F.get(F.from_json(F.lit(tree[f"{key}_{level}"]), f"array<{types[key]}>"), node) for key in keys]
-        child = 2 * node + F.when(sorts_after(own_keys, bounds), 1).otherwise(0)
-        ends_step = (depth - 1 - level) % SEARCH_LEVELS_PER_STEP == 0
-        rows = _with_settled_column(rows, "slab", child) if ends_step else rows.withColumn("slab", child)
-    return rows.drop("_group")
+    rows = rows.withColumns({name: key.cast("double") for name, key in keys.items()})
+    values = rows.unpivot(tie_breaker, list(keys), "name", "value").where(F.isnotnull("value"))
+    ranking = Ranking(values, "value", tie_breaker, by=["name"])
+    # A tile that ends before the first row has no row of its own; every row lies beyond it.
+    is_empty = F.array(*last_ranks(F.col("n")))[F.col("position")] < 1
+    ends = (
+        ranking.at(lambda n: [F.greatest(F.lit(1), rank) for rank in last_ranks(n)])
+        .select("name", "value", F.col(tie_breaker).alias("id"), is_empty.alias("is_empty"))
+        .collect()
+    )
+    tiles = {name: _tile(name, tie_breaker, [end for end in ends if end["name"] == name]) for name in keys}
+    return rows.withColumns(tiles)
+
+
+def _tile(key: str, tie_breaker: str, ends: Sequence[Row]) -> Column:
+    """One more than the number of tile ``ends`` that come before the row."""
+    value, identity = F.col(key), F.col(tie_breaker)
+    borders = [F.struct(F.lit(end["value"]), F.lit(end["id"])) for end in ends if not end["is_empty"]]
+    # An array keeps the generated code short. Comparisons spelled out for many keys grow too long for the JIT.
+    passed = F.filter(
+        F.array(*borders).cast("array<struct<value: double, id: long>>"),
+        lambda end: (value > end["value"]) | ((value == end["value"]) & (identity > end["id"])),
+    )
+    return F.when(value.isNotNull(), 1 + len(ends) - len(borders) + F.size(passed))

@@ -19,7 +19,7 @@ def _thresholds(rows: DataFrame, score: str, label: str, by: Sequence[str]) -> R
         .groupBy(*by, F.col(score).alias("threshold"))
         .agg(F.count_if(F.col(label) == 1).alias("positives"), F.count_if(F.col(label) == 0).alias("negatives"))
     )
-    return Ranking(materialize(pooled), [highest_first("threshold")], by, sums=["positives", "negatives"])
+    return Ranking(materialize(pooled), highest_first("threshold"), by=by, sums=["positives", "negatives"])
 
 
 def roc_areas(rows: DataFrame, score: str, label: str, by: Sequence[str] = ()) -> DataFrame:

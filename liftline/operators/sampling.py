@@ -19,9 +19,11 @@ from pyspark.sql import functions as F
 from liftline.functions.draws import random_bits
 from liftline.functions.values import is_binary
 from liftline.operators.ranking import Ranking
+from liftline.operators.slabs import MAX_SLABS
+from liftline.runtime import parallelism
 from liftline.settings import TEST, TRAIN, VAL, Settings
 
-SLAB_BITS = 13
+SLABS_PER_TASK_SLOT = 32
 HIGHEST_DRAW = 2**63 - 1
 
 # One number per stratum.
@@ -29,6 +31,13 @@ Counts = list[int]
 Quotas = Callable[[Counts], list[Counts]]
 
 
+def _rank_draws(units: DataFrame, draw: Column, stratum: Column) -> Ranking:
+    """Hashes are uniform, so their leading bits make even slabs without any sampling."""
+    n_slabs = min(MAX_SLABS, SLABS_PER_TASK_SLOT * parallelism(units.sparkSession))
+    slab = F.shiftright("draw", 64 - (n_slabs - 1).bit_length())
+    return Ranking(units.select(stratum.alias("stratum"), draw.alias("draw")), "draw", by=["stratum"], slab=slab)
+
+
 def _deal(units: DataFrame, draw: Column, strata: Sequence[str], quotas: Quotas) -> Column:
     """An expression for the 0-based part that each unit is dealt to.
 
@@ -38,10 +47,8 @@ def _deal(units: DataFrame, draw: Column, strata: Sequence[str], quotas: Quotas)
     stratum = F.lit(0)
     for name in strata:
         stratum = 2 * stratum + F.when(is_binary(name), F.col(name).cast("int"))
-    # Hashes are uniform, so their leading bits make even slabs without any sampling.
-    slab = F.shiftright("draw", 64 - SLAB_BITS)
-    ranking = Ranking(units.select(stratum.alias("stratum"), draw.alias("draw")), ["draw"], ["stratum"], slab=slab)
-    found = dict(ranking.slabs.select("stratum", "n").distinct().collect())
+    ranking = _rank_draws(units, draw, stratum)
+    found = dict(ranking.slabs.where(F.col("offset") == 0).select("stratum", "n").collect())
     if None in found:
         raise ValueError(f"Cannot stratify: {found[None]} units have neither 0 nor 1 in {' or '.join(strata)}")
     sizes = [found.get(key, 0) for key in range(2 ** len(strata))]

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from liftline.functions.arms import Arms, arm_counts, arm_tallies
@@ -24,23 +24,28 @@ def distinct_scores(scores: DataFrame, roles: Roles = Roles()) -> DataFrame:
     return scores.select("model", roles.unit_id, "tau_hat").dropDuplicates(["model", roles.unit_id])
 
 
-def scored_units(
+def match_scores(
     scores: DataFrame, units: DataFrame, roles: Roles = Roles(), keep: Sequence[str] = (), how: str = "inner"
 ) -> DataFrame:
     """The input of every evaluation: the distinct scores with their units' treatment, outcome and columns ``keep``.
 
-    Only units whose treatment and outcome are 0 or 1 match. The join is materialized, because rankings scan it
-    several times.
+    Only units whose treatment and outcome are 0 or 1 match. Copies are dropped first, so that even a unit that was
+    delivered countless times meets the join once per model.
     """
     flags = [roles.treatment, roles.outcome]
     valid = units.where(is_binary(*flags)).select(roles.unit_id, *flags, *keep)
-    return materialize(distinct_scores(scores, roles).join(valid, roles.unit_id, how))
+    return distinct_scores(scores, roles).join(valid, roles.unit_id, how)
+
+
+def scored_units(scores: DataFrame, units: DataFrame, roles: Roles = Roles(), keep: Sequence[str] = ()) -> DataFrame:
+    """``match_scores``, computed once for the evaluations that rank the scores and so scan them several times."""
+    return materialize(match_scores(scores, units, roles, keep))
 
 
 def rank_by_score(scored: DataFrame, roles: Roles, by: Sequence[str] = ("model",), sums: Sequence[str] = ()) -> Ranking:
     """Rank scored units from the highest ``tau_hat`` down, ties by id, totalling the counts that ``Arms.of`` reads."""
     tallies = arm_tallies(roles.treatment, roles.outcome)
-    return Ranking(scored.withColumns(tallies), [highest_first("tau_hat"), roles.unit_id], by, [*tallies, *sums])
+    return Ranking(scored.withColumns(tallies), highest_first("tau_hat"), roles.unit_id, by=by, sums=[*tallies, *sums])
 
 
 def alignment_report(scores: DataFrame, expected: DataFrame, roles: Roles = Roles(), strict: bool = False) -> DataFrame:
@@ -66,7 +71,8 @@ def alignment_report(scores: DataFrame, expected: DataFrame, roles: Roles = Role
         report = materialize(report)
         faults = report.where(~F.col("aligned")).orderBy("model").take(MODELS_IN_MESSAGE)
         if faults:
-            details = (f"{f.model} ({f.n_copies} repeated, {f.n_foreign} foreign, {f.n_missing} missing)" for f in faults)
+            template = "{model} ({n_copies} repeated, {n_foreign} foreign, {n_missing} missing)"
+            details = (template.format(**fault.asDict()) for fault in faults)
             raise ValueError(f"Scores do not line up with the units: {'; '.join(details)}")
     return report
 
@@ -83,6 +89,37 @@ def calibration_table(scored: DataFrame, roles: Roles = Roles()) -> DataFrame:
     )
 
 
+def calibration_slopes(scored: DataFrame, roles: Roles = Roles()) -> DataFrame:
+    """Per model, the straight line that turns its finite estimates into observed effects.
+
+    It is the treated arm's regression of outcome on ``tau_hat`` minus the control arm's. A ``slope`` of 1 means that
+    differences between estimates can be taken at face value, a smaller one that they are overstated, as class weights
+    make them, and 0 that they are noise. The line is null unless the estimates vary in both arms.
+    """
+    y, tau = F.col(roles.outcome), F.col("tau_hat")
+    slope = F.when(F.min(tau) < F.max(tau), F.regr_slope(y, tau))
+    unexplained = F.greatest(F.lit(0.0), F.regr_syy(y, tau) - slope * F.regr_sxy(y, tau))
+    arms = (
+        scored.where(is_finite(tau))
+        .groupBy("model", roles.treatment)
+        .agg(
+            F.count("*").alias("n"),
+            (F.avg(y) - slope * F.avg(tau)).alias("intercept"),
+            slope.alias("slope"),
+            F.try_divide(unexplained, (F.count("*") - 2) * F.regr_sxx(y, tau)).alias("variance"),
+        )
+    )
+
+    def in_arm(arm: int, name: str) -> Column:
+        return F.max(F.when((F.col(roles.treatment) == arm) & F.isnotnull("slope"), F.col(name)))
+
+    return arms.groupBy("model").agg(
+        F.sum("n").alias("n"),
+        *((in_arm(1, name) - in_arm(0, name)).alias(name) for name in ("intercept", "slope")),
+        F.sqrt(in_arm(1, "variance") + in_arm(0, "variance")).alias("slope_std_error"),
+    )
+
+
 def uplift_by_decile(scored: DataFrame, roles: Roles = Roles()) -> DataFrame:
     """Predicted against observed uplift in each tenth of each model's finite scores; decile 1 holds the highest."""
     ranking = rank_by_score(scored.where(is_finite("tau_hat")), roles, sums=["tau_hat"])

@@ -2,35 +2,40 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from liftline.functions.values import ceil_div
-from liftline.operators.joins import with_all_keys
 from liftline.operators.validation import flag_counts
 from liftline.settings import SPLITS, Roles, Settings
 
 
+def _rates(units: DataFrame, label: str, segments: Mapping[str, Column], roles: Roles) -> DataFrame:
+    """Per named segment, even an empty one: its rows ``n``, their ``share`` of all, and the mean of each flag."""
+
+    def summary(name: str, member: Column) -> Column:
+        return F.struct(
+            F.lit(name).alias(label),
+            F.count_if(member).alias("n"),
+            F.try_divide(F.count_if(member), F.count("*")).alias("share"),
+            *(F.avg(F.when(member, F.col(flag))).alias(f"{flag}_rate") for flag in roles.flags),
+        )
+
+    return units.agg(F.array(*(summary(*item) for item in segments.items())).alias("rows")).select(F.inline("rows"))
+
+
 def arm_summary(units: DataFrame, roles: Roles = Roles()) -> DataFrame:
     """The row count and the mean of each flag: overall, among the treated and among the controls."""
     treatment = F.col(roles.treatment)
     segments = {"overall": F.lit(True), "treated": treatment == 1, "control": treatment == 0}
-
-    def summary(segment: str, member: Column) -> Column:
-        rates = (F.avg(F.when(member, F.col(flag))).alias(f"{flag}_rate") for flag in roles.flags)
-        return F.struct(F.lit(segment).alias("segment"), F.count_if(member).alias("n"), *rates)
-
-    return units.agg(F.array(*(summary(*item) for item in segments.items())).alias("rows")).select(F.inline("rows"))
+    return _rates(units, "segment", segments, roles).drop("share")
 
 
 def split_rates(units: DataFrame, split: str, roles: Roles = Roles()) -> DataFrame:
     """The size, share and flag rates of train, val and test; all 0 for a split without units."""
-    rates = {f"{flag}_rate": F.avg(flag) for flag in roles.flags}
-    report = units.groupBy(split).agg(F.count("*").alias("n"), *(rate.alias(name) for name, rate in rates.items()))
-    share = F.col("n") / F.sum("n").over(Window.partitionBy())
-    return with_all_keys(report.select(split, "n", share.alias("share"), *rates), ["n", "share", *rates], **{split: SPLITS})
+    return _rates(units, split, {name: F.col(split) == name for name in SPLITS}, roles).fillna(0)
 
 
 def class_balance(units: DataFrame, roles: Roles = Roles()) -> DataFrame:

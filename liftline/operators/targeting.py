@@ -8,21 +8,18 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from liftline.functions.arms import Arms
-from liftline.functions.money import budget_problem, contacts_paid_for, returns
+from liftline.functions.money import POLICY_COLUMNS, budget_problem, contacts_paid_for, each_policy, returns
 from liftline.functions.values import highest_first, is_finite
 from liftline.operators.joins import lookup, with_all_keys
 from liftline.operators.ranking import Ranking, with_tiles
-from liftline.operators.scores import rank_by_score
-from liftline.runtime import literal_table, materialize
-from liftline.settings import Policy, Roles
+from liftline.runtime import materialize
+from liftline.settings import Policy
 
 # Each strategy's name and the score column it ranks by.
 STRATEGIES = {"cate": "cate", "propensity": "p_response", "random": "lottery"}
-POLICY_COLUMNS = ["budget", "cost_per_contact", "value_per_outcome"]
 # Returns that agree to this many decimals tie, so that rounding noise cannot decide a rank.
 ROI_DECIMALS = 9
 
@@ -36,19 +33,14 @@ def without_estimate(scores: DataFrame) -> DataFrame:
     return scores.where(F.col("cate").isNull() | ~is_finite("cate"))
 
 
-def _policy_table(spark: SparkSession, policies: Sequence[Policy]) -> DataFrame:
-    rows = {(float(p.budget), float(p.cost_per_contact), float(p.value_per_outcome), p.n_targeted) for p in policies}
-    return literal_table(spark, rows, "budget double, cost_per_contact double, value_per_outcome double, depth long")
-
-
 def _depths(policies: Sequence[Policy]) -> list[int]:
     return sorted({policy.n_targeted for policy in policies})
 
 
 def _rank_strategies(scores: DataFrame, strategies: Mapping[str, str], key: str) -> Ranking:
-    entries = (F.struct(F.lit(name).alias("strategy"), F.col(score).alias("score")) for name, score in strategies.items())
+    entries = (F.struct(F.lit(name).alias("strategy"), F.col(by).alias("score")) for name, by in strategies.items())
     rows = candidates(scores).select(key, "cate", F.inline(F.array(*entries)))
-    return Ranking(rows, [highest_first("score"), key], by=["strategy"], sums=["cate"])
+    return Ranking(rows, highest_first("score"), key, by=["strategy"], sums=["cate"])
 
 
 def contact_lists(
@@ -71,43 +63,22 @@ def strategy_returns(
     best_first = Window.partitionBy(*POLICY_COLUMNS).orderBy(F.round("roi", ROI_DECIMALS).desc(), "strategy")
     return (
         with_all_keys(totals, ["size", "cate"], strategy=list(strategies), depth=depths)
-        .join(_policy_table(scores.sparkSession, policies), "depth")
-        .withColumnsRenamed({"depth": "n_targeted", "size": "n_selected", "cate": "uplift"})
+        .select("*", each_policy(policies))
+        .where(F.col("depth") == F.col("n_targeted"))
+        .withColumnsRenamed({"size": "n_selected", "cate": "uplift"})
         .select(*POLICY_COLUMNS, "strategy", "n_targeted", "n_selected", "uplift")
         .withColumns(returns(F.col("n_targeted"), F.col("uplift")))
         .withColumn("roi_rank", F.row_number().over(best_first))
     )
 
 
-def backtest(scored: DataFrame, policies: Sequence[Policy], roles: Roles = Roles()) -> DataFrame:
-    """Per model and policy, the uplift that the model promises for its selection of experiment units, beside the
-    uplift observed between the arms of that selection."""
-    ranking = rank_by_score(scored.where(is_finite("tau_hat")), roles, sums=["tau_hat"])
-    observed = Arms.of(roles.outcome).uplift * F.col("size")
-    economics = returns(F.col("depth"), observed)
-    return (
-        ranking.prefixes(_depths(policies))
-        .join(_policy_table(scored.sparkSession, policies), "depth")
-        .select(
-            "model",
-            *POLICY_COLUMNS,
-            F.col("size").alias("n_selected"),
-            "n_treated",
-            F.col("tau_hat").alias("predicted_uplift"),
-            observed.alias("observed_uplift"),
-            economics["total_cost"].alias("total_cost"),
-            economics["roi"].alias("observed_roi"),
-        )
-    )
-
-
 def campaign_lists(scored: DataFrame, campaigns: DataFrame, key: str = "prospect_id") -> DataFrame:
     """Per campaign with a valid budget and cost, those of its own candidates that its own budget pays for."""
     funded = campaigns.where(budget_problem().isNull()).select(
         "campaign_id", "cost_per_contact", contacts_paid_for().alias("n_targeted")
     )
     rows = lookup(materialize(candidates(scored).select(key, "campaign_id", "cate")), funded, "campaign_id")
-    ranking = Ranking(rows, [highest_first("cate"), key], by=["campaign_id", "n_targeted"])
+    ranking = Ranking(rows, highest_first("cate"), key, by=["campaign_id", "n_targeted"])
     spend = F.col("rank") * F.col("cost_per_contact")
     return ranking.top(F.col("n_targeted")).select(
         key, "campaign_id", F.col("rank").alias("list_rank"), "cate", spend.alias("spend_so_far")
@@ -117,18 +88,16 @@ def campaign_lists(scored: DataFrame, campaigns: DataFrame, key: str = "prospect
 def _with_entry_depths(
     rows: DataFrame, scores: Mapping[str, Column], policies: Sequence[Policy], key: str
 ) -> DataFrame:
-    """For each named score, add the smallest of the policies' list lengths that includes the row; null if none does."""
+    """For each named score, add the length of the shortest of the policies' lists that includes the row, or null."""
     depths = _depths(policies)
-    orders = {name: highest_first(score) for name, score in scores.items()}
-    tiled = with_tiles(rows, orders, key, lambda _: [F.lit(depth) for depth in depths])
+    keys = {name: highest_first(score) for name, score in scores.items()}
+    tiled = with_tiles(rows, keys, key, lambda _: [F.lit(depth) for depth in depths])
     return tiled.withColumns({name: F.try_element_at(F.lit(depths), name) for name in scores})
 
 
-def _for_each_policy(totals: DataFrame, policies: Sequence[Policy]) -> DataFrame:
-    """Repeat each row of an aggregated table once per policy."""
-    entries = {(float(policy.budget), float(policy.cost_per_contact), policy.n_targeted) for policy in policies}
-    table = F.array(*(F.struct(*map(F.lit, entry)) for entry in sorted(entries)))
-    return totals.select("*", F.inline(table).alias("budget", "cost_per_contact", "depth"))
+def _spending(policies: Sequence[Policy]) -> list[Policy]:
+    """The policies without their outcome values, for reports that do not use these."""
+    return [Policy(policy.budget, policy.cost_per_contact) for policy in policies]
 
 
 def value_tier_returns(scored: DataFrame, policies: Sequence[Policy], key: str = "prospect_id") -> DataFrame:
@@ -140,10 +109,10 @@ def value_tier_returns(scored: DataFrame, policies: Sequence[Policy], key: str =
         .groupBy(tier, "enters_at")
         .agg(F.count("*").alias("n"), F.sum("cate").alias("cate"))
     )
-    selected = F.col("enters_at") <= F.col("depth")
+    selected = F.col("enters_at") <= F.col("n_targeted")
     value, spend = F.col("uplift") * tier, F.col("n_selected") * F.col("cost_per_contact")
     return (
-        _for_each_policy(groups, policies)
+        groups.select("*", each_policy(_spending(policies)))
         .groupBy("budget", "cost_per_contact", tier)
         .agg(
             F.sum("n").alias("n_candidates"),
@@ -166,7 +135,7 @@ def cannibalization(scores: DataFrame, policies: Sequence[Policy], key: str = "p
         .groupBy(*lists)
         .agg(F.count("*").alias("n"), F.sum("cate").alias("uplift"), F.sum("p_response").alias("expected_responses"))
     )
-    by_effect, by_response = (F.col(name) <= F.col("depth") for name in lists)
+    by_effect, by_response = (F.col(name) <= F.col("n_targeted") for name in lists)
     segment = (
         F.when(by_effect & by_response, "both")
         .when(by_effect, "cate_only")
@@ -174,7 +143,7 @@ def cannibalization(scores: DataFrame, policies: Sequence[Policy], key: str = "p
         .otherwise("neither")
     )
     return (
-        _for_each_policy(groups, policies)
+        groups.select("*", each_policy(_spending(policies)))
         .groupBy("budget", "cost_per_contact", segment.alias("segment"))
         .agg(*(F.sum(name).alias(name) for name in ("n", "uplift", "expected_responses")))
     )

@@ -42,7 +42,10 @@ def explore(units: DataFrame, store: Store, settings: Settings = Settings()) ->
         "correlations": lambda: correlation_matrix(usable, roles.features),
         "quartile_uplift": lambda: quartile_uplift(usable, roles),
     }
-    steps = {"reports": partial(_publish, store, reports), "positivity": partial(_check_positivity, usable, store, settings)}
+    steps = {
+        "reports": partial(_publish, store, reports),
+        "positivity": partial(_check_positivity, usable, store, settings),
+    }
     in_parallel(store.spark, steps)
     store.write("correlated_pairs", strong_pairs(store.read("correlations"), roles.features))
     return store.write("feature_summary", _summarise(store, roles))

@@ -23,23 +23,18 @@ def merge_score_updates(updates: DataFrame, store: Store) -> DataFrame:
     return score_updates.current_scores(merged)
 
 
-def store_experiment(units: DataFrame, store: Store) -> None:
-    """Start the copy of the experiment that ``merge_outcome_reports`` maintains."""
-    store.write(EXPERIMENT, units)
+def merge_outcome_reports(reports: DataFrame, original: DataFrame, store: Store, roles: Roles = Roles()) -> DataFrame:
+    """Merge late outcome reports into the store's copy of the ``original`` experiment, and return it as read back.
 
-
-def merge_outcome_reports(reports: DataFrame, store: Store, roles: Roles = Roles()) -> DataFrame:
-    """Merge late outcome reports into the stored experiment, and return it as read back.
-
-    Also publishes ``reported_units``, what the reports did to each unit, and ``quarantined_reports``, those that do
-    not count, with the reason. Merging the same reports again leaves the experiment as it is.
+    The first merge makes that copy. Also publishes ``reported_units``, what the reports did to each unit, and
+    ``quarantined_reports``, those that do not count, with the reason. Merging the same reports again leaves the
+    experiment as it is.
     """
-    units = store.read(EXPERIMENT)
+    has_copy = store.has(EXPERIMENT)
+    units = store.read(EXPERIMENT) if has_copy else original
     judged = materialize(late_outcomes.judge_reports(reports, units, roles))
-
-    def merge() -> DataFrame:
-        changes = store.write("reported_units", late_outcomes.reports_per_unit(judged, roles)).where("changed")
-        return units if changes.isEmpty() else store.write(EXPERIMENT, late_outcomes.apply_reports(units, changes, roles))
-
-    steps = {"merge": merge, "quarantine": lambda: store.write("quarantined_reports", late_outcomes.refused(judged, roles))}
-    return in_parallel(store.spark, steps)["merge"]
+    store.write("quarantined_reports", late_outcomes.refused(judged, roles))
+    changes = store.write("reported_units", late_outcomes.reports_per_unit(judged, roles)).where("changed")
+    if has_copy and changes.isEmpty():
+        return units
+    return store.write(EXPERIMENT, late_outcomes.apply_reports(units, changes, roles))

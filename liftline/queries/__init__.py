@@ -1,8 +1,9 @@
-"""Ready-made analyses of a data folder with the standard tables, at the default settings.
+"""Ready-made analyses of a data folder with the standard tables.
 
-Every query is a function of ``(spark, data_dir)`` that returns a DataFrame. Whatever it writes goes to a fresh
-``Store.scratch``; call the underlying operator or job to choose the settings or the output folder. Where DuckDB can
-state a query's result exactly, that SQL lies in ``sql/<query>.sql`` and the tests compare the two.
+Every query is a function of ``(spark, data_dir)`` that returns a DataFrame; those that grow trees also take
+``settings`` for the seed and the model parameters. Whatever a query writes goes to a fresh ``Store.scratch``; call the
+underlying operator or job to choose the column roles or the output folder. Where DuckDB can state a query's result
+exactly, that SQL lies in ``sql/<query>.sql`` and the tests compare the two.
 """
 
 from __future__ import annotations

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from liftline.models import CausalForest
 from liftline.models.base import fit_balanced, score_all
 from liftline.models.transformed_outcome import TransformedOutcomeLearner
-from liftline.operators import agreement, bootstrap, qini, quartiles, roc, scores, targeting
+from liftline.operators import agreement, backtests, bootstrap, qini, quartiles, roc, scores
 from liftline.operators.joins import with_all_keys
 from liftline.plans import evaluate
 from liftline.plans.prepare import prepare
@@ -33,23 +35,24 @@ def evaluate_given_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluate.evaluate_scores(tables.read("uplift_scores"), tables.units(), Store.scratch(spark, "evaluate"))
 
 
-def evaluate_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
+def evaluate_saved_models(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
     """Fit the four effect models on untransformed features, save and reload them, and rank their test Qini curves."""
-    settings, store = Settings(roles=Roles(skewed=()), keep_cohorts=True), Store.scratch(spark, "evaluate")
+    settings = replace(settings, roles=replace(settings.roles, skewed=()), keep_cohorts=True)
+    store = Store.scratch(spark, "evaluate")
     prepare(Tables(spark, data_dir).units(), store, settings)
     train(store, settings)
     ranks = evaluate.evaluate_models(store, settings).select("model", "auuc", "model_rank")
     return store.read("qini_curves").select("model", "k", "proportion", "gain").join(ranks, "model")
 
 
-def custom_learner_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A plugged-in linear estimator beside the causal forest: Qini area, calibration and a backtest on a small budget."""
+def custom_learner_evaluation(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
+    """A plugged-in linear estimator beside the causal forest: Qini area, calibration and a small-budget backtest."""
     tables = Tables(spark, data_dir)
-    models = fit_balanced([TransformedOutcomeLearner, CausalForest], tables.usable_units(TRAIN))
+    models = fit_balanced([TransformedOutcomeLearner, CausalForest], tables.usable_units(TRAIN), settings)
     scored = materialize(score_all(models.values(), tables.usable_units(TEST), ["unit_id", "treatment", "visit"]))
     ranks = qini.rank_models(qini.qini_areas(qini.qini_curves(scored))).drop("n_positive")
     calibration = scores.calibration_table(scored).select("model", "mean_tau", "empirical_ate")
-    backtest = targeting.backtest(scored, [PILOT_POLICY]).drop("cost_per_contact", "value_per_outcome", "n_treated")
+    backtest = backtests.backtest_budgets(scored, [PILOT_POLICY]).drop("cost_per_contact", "value_per_outcome")
     return ranks.join(calibration, "model").join(backtest, "model")
 
 
@@ -61,7 +64,14 @@ def attach_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def calibration_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's mean estimate against the effect observed on the same units."""
-    return scores.calibration_table(_scored_units(Tables(spark, data_dir)))
+    tables = Tables(spark, data_dir)
+    return scores.calibration_table(scores.match_scores(tables.read("uplift_scores"), tables.units()))
+
+
+def calibration_slope(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the differences between a model's estimates are as large as the differences in observed effect."""
+    tables = Tables(spark, data_dir)
+    return scores.calibration_slopes(scores.match_scores(tables.read("uplift_scores"), tables.units()))
 
 
 def uplift_by_decile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,7 +118,7 @@ def quartile_score_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_rank_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far any two models rank units alike, and how many of the same people they would contact on a small budget."""
+    """How far any two models rank units alike, and how many of the same people a small budget would reach."""
     return agreement.rank_agreement(Tables(spark, data_dir).read("uplift_scores"), PILOT_POLICY.n_targeted)
 
 

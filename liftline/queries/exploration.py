@@ -9,16 +9,18 @@ from liftline.operators import average_effects, density, distributions, quartile
 from liftline.operators import correlation as correlations
 from liftline.operators.skew_transform import SkewTransform
 from liftline.plans.explore import explore
-from liftline.settings import TRAIN, Roles
+from liftline.settings import TRAIN, Roles, Settings
 from liftline.sources.store import Store
 from liftline.sources.tables import Tables
 
 ROLES = Roles()
+# The smallest effect on the visit rate that a campaign should be able to show: one percentage point.
+TARGET_EFFECT = 0.01
 
 
-def explore_experiment(spark: SparkSession, data_dir: str) -> DataFrame:
+def explore_experiment(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
     """Publish balance, positivity, class imbalance, correlations and quartile uplift, and sum them up per feature."""
-    return explore(Tables(spark, data_dir).units(), Store.scratch(spark, "explore"))
+    return explore(Tables(spark, data_dir).units(), Store.scratch(spark, "explore"), settings)
 
 
 def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,6 +44,11 @@ def campaign_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     return average_effects.effects_by_campaign(tables.units(), tables.read("campaigns"))
 
 
+def campaign_detectable_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The smallest visit effect that each campaign could show, and the units it needs to show one percentage point."""
+    return average_effects.detectable_effects(Tables(spark, data_dir).units(), TARGET_EFFECT)
+
+
 def correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Pearson correlation matrix of the features."""
     return correlations.correlation_matrix(Tables(spark, data_dir).units(), ROLES.features)

@@ -39,8 +39,7 @@ def finite_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_late_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every unit's flags after merging the late reports, with how many reports counted and whether they mattered."""
     tables, store = Tables(spark, data_dir), Store.scratch(spark, "late-outcomes")
-    maintain.store_experiment(tables.units(), store)
-    merged = maintain.merge_outcome_reports(tables.read("late_outcomes"), store)
+    merged = maintain.merge_outcome_reports(tables.read("late_outcomes"), tables.units(), store)
     return (
         merged.join(store.read("reported_units"), "unit_id", "left")
         .select("unit_id", "treatment", "visit", "conversion", "n_reports", "changed")

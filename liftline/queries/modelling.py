@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import partial
 
 import pyarrow as pa
@@ -10,18 +11,19 @@ from pyspark.sql import functions as F
 
 from liftline.functions import effects
 from liftline.functions.values import is_finite
-from liftline.models import STANDARD_LEARNERS, CausalForest, SLearner, TLearner, UpliftLearner, XLearner
-from liftline.models import diagnostics, honest_leaves, predictors
-from liftline.models.base import fit_balanced, score_all
-from liftline.models.causal_forest import crossfit, with_intervals
+from liftline.models import STANDARD_LEARNERS, diagnostics, honest_leaves, predictors
+from liftline.models.base import UpliftLearner, balancing_weight, fit_balanced, score_all, training_set
+from liftline.models.causal_forest import CausalForest, crossfit, with_intervals
 from liftline.models.components import predict
+from liftline.models.importance import effect_importance
+from liftline.models.meta_learners import SLearner, TLearner, XLearner
 from liftline.models.trees import collect_model_table
 from liftline.operators.roc import roc_areas
 from liftline.operators.summaries import class_weights
 from liftline.plans import target, train
 from liftline.plans.prepare import prepare
 from liftline.runtime import in_parallel, materialize
-from liftline.settings import TEST, TRAIN, VAL, Forest, Roles, Settings
+from liftline.settings import TEST, TRAIN, VAL, Roles, Settings
 from liftline.sources.store import Store
 from liftline.sources.tables import Tables
 
@@ -32,75 +34,78 @@ LEAF_SIZES = (50, 450)
 ERROR_GROUPS = 32
 
 
-def _score_held_out(tables: Tables, learner: type[UpliftLearner], *components: str) -> DataFrame:
-    model = fit_balanced([learner], tables.usable_units(TRAIN))[learner.name]
+def _score_held_out(tables: Tables, learner: type[UpliftLearner], settings: Settings, *components: str) -> DataFrame:
+    model = fit_balanced([learner], tables.usable_units(TRAIN), settings)[learner.name]
     return model.explain(tables.usable_units(VAL, TEST)).select(*UNIT_COLUMNS, *components, "tau_hat")
 
 
-def train_uplift_models(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_uplift_models(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
     """Fit and save the four effect models, and set each one's mean estimate beside the effect observed in val."""
-    settings, store = Settings(keep_cohorts=True), Store.scratch(spark, "train")
+    settings, store = replace(settings, keep_cohorts=True), Store.scratch(spark, "train")
     prepare(Tables(spark, data_dir).units(), store, settings)
     return train.train(store, settings)
 
 
-def t_learner(spark: SparkSession, data_dir: str) -> DataFrame:
+def t_learner(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
     """Each held-out unit's effect as the difference between two response models, one per arm."""
-    return _score_held_out(Tables(spark, data_dir), TLearner, "p1", "p0")
+    return _score_held_out(Tables(spark, data_dir), TLearner, settings, "p1", "p0")
 
 
-def s_learner(spark: SparkSession, data_dir: str) -> DataFrame:
+def s_learner(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
     """Each held-out unit's effect from one response model that takes treatment as a feature."""
-    return _score_held_out(Tables(spark, data_dir), SLearner, "p1", "p0")
+    return _score_held_out(Tables(spark, data_dir), SLearner, settings, "p1", "p0")
 
 
-def x_learner(spark: SparkSession, data_dir: str) -> DataFrame:
+def x_learner(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
     """Each held-out unit's effect from cross-imputed effects, regressed per arm and blended by propensity."""
-    return _score_held_out(Tables(spark, data_dir), XLearner, "propensity", "tau_control", "tau_treated")
+    return _score_held_out(Tables(spark, data_dir), XLearner, settings, "propensity", "tau_control", "tau_treated")
 
 
-def causal_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+def causal_forest(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
     """Each held-out unit's effect from an honest causal forest."""
-    return _score_held_out(Tables(spark, data_dir), CausalForest)
+    return _score_held_out(Tables(spark, data_dir), CausalForest, settings)
 
 
-def forest_effect_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+def forest_effect_intervals(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
     """Each held-out unit's causal forest estimate with a 95% interval, and whether the effect is surely positive."""
     tables = Tables(spark, data_dir)
-    forest = CausalForest(Settings(forest=Forest(error_groups=ERROR_GROUPS))).fit(tables.usable_units(TRAIN))
+    settings = replace(settings, forest=replace(settings.forest, error_groups=ERROR_GROUPS))
+    forest = CausalForest(settings).fit(tables.usable_units(TRAIN))
     scored = with_intervals(forest, tables.usable_units(VAL, TEST))
     return scored.select(*UNIT_COLUMNS, "tau_hat", "std_error", "ci_low", "ci_high", "surely_positive")
 
 
-def conversion_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
+def conversion_uplift(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
     """Each held-out unit's effect on the rare second outcome; 0 if no train unit converted."""
-    tables = Tables(spark, data_dir)
+    tables, settings = Tables(spark, data_dir), replace(settings, roles=settings.roles.for_secondary_outcome())
     train_units, held_out = tables.usable_units(TRAIN), tables.usable_units(VAL, TEST)
-    weight = class_weights(train_units, ["conversion"])["weight_conversion"]
+    weight = balancing_weight(train_units, settings.roles)
     if weight is None:
         scored = held_out.withColumn("tau_hat", F.lit(0.0))
     else:
-        scored = SLearner(Settings(roles=Roles().for_secondary_outcome()), weight).fit(train_units).transform(held_out)
-    return scored.select("unit_id", "treatment", "conversion", F.lit(weight).cast("double").alias("class_weight"), "tau_hat")
+        scored = SLearner(settings, weight).fit(train_units).transform(held_out)
+    class_weight = F.lit(weight).cast("double").alias("class_weight")
+    return scored.select("unit_id", "treatment", "conversion", class_weight, "tau_hat")
 
 
-def cross_validated_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
+def cross_validated_uplift(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
     """An out-of-sample S-learner score for every usable unit, from five stratified folds."""
-    scored = diagnostics.cross_validated_scores(Tables(spark, data_dir).usable_units(), SLearner)
+    scored = diagnostics.cross_validated_scores(Tables(spark, data_dir).usable_units(), SLearner, settings)
     return scored.select(*UNIT_COLUMNS, "fold", "tau_hat")
 
 
-def response_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def response_model(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
     """Each held-out unit's probability of a visit, ignoring treatment."""
     tables = Tables(spark, data_dir)
-    model = predictors.fit_response_model(tables.usable_units(TRAIN))
-    return predict(model, tables.usable_units(VAL, TEST), FEATURES, "p_response").select("unit_id", "visit", "p_response")
+    model = predictors.fit_response_model(tables.usable_units(TRAIN), settings)
+    scored = predict(model, tables.usable_units(VAL, TEST), FEATURES, "p_response")
+    return scored.select("unit_id", "visit", "p_response")
 
 
-def positivity_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def positivity_check(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
     """Try to predict the test units' treatment from their features; an ROC area near one half is the good result."""
     tables = Tables(spark, data_dir)
-    scored = predictors.with_boosted_propensity(tables.usable_units(TRAIN, VAL), tables.usable_units(TEST))
+    scored = predictors.with_boosted_propensity(tables.usable_units(TRAIN, VAL), tables.usable_units(TEST), settings)
     scored = materialize(scored.select("unit_id", "treatment", "propensity"))
     return scored.withColumn("auc", roc_areas(scored, "propensity", "treatment").select("auc").scalar())
 
@@ -113,17 +118,17 @@ def propensity_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("unit_id", "cohort", "treatment", "propensity")
 
 
-def strategy_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def strategy_scores(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
     """The three scores that targeting strategies rank held-out units by: effect, response and a random number."""
     tables, store = Tables(spark, data_dir), Store.scratch(spark, "strategy-scores")
-    scores = target.score_strategies(tables.usable_units(TRAIN), tables.usable_units(VAL, TEST), store)
+    scores = target.score_strategies(tables.usable_units(TRAIN), tables.usable_units(VAL, TEST), store, settings)
     return scores.withColumnsRenamed({"cate": "tau_hat", "lottery": "random_score"})
 
 
-def score_with_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_with_saved_models(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
     """Each prospect's effect by the four models as loaded from their files, beside that by the models as fitted."""
     tables, store = Tables(spark, data_dir), Store.scratch(spark, "saved-models")
-    fitted = fit_balanced(STANDARD_LEARNERS, tables.usable_units(TRAIN))
+    fitted = fit_balanced(STANDARD_LEARNERS, tables.usable_units(TRAIN), settings)
     in_parallel(spark, {name: partial(train.save_model, model, store) for name, model in fitted.items()})
     loaded = train.saved_models(store, fitted)
 
@@ -153,9 +158,9 @@ def propensity_blend(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def crossfit_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
+def crossfit_residuals(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
     """Out-of-fold predictions and residuals of visit and treatment for every train unit."""
-    residuals = crossfit(CausalForest().checked_rows(Tables(spark, data_dir).usable_units(TRAIN)))
+    residuals = crossfit(training_set(Tables(spark, data_dir).usable_units(TRAIN)), settings)
     renamed = residuals.withColumnsRenamed({"outcome_hat": "visit_hat", "outcome_residual": "visit_residual"})
     return renamed.select(*UNIT_COLUMNS, "fold", "visit_hat", "treatment_hat", "visit_residual", "treatment_residual")
 
@@ -182,26 +187,27 @@ def score_with_stored_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     return forest.explain(tables.prospects().where(is_finite(*FEATURES))).select("prospect_id", "n_trees", "tau_hat")
 
 
-def class_weight_inflation(spark: SparkSession, data_dir: str) -> DataFrame:
+def class_weight_inflation(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
     """How class weights inflate the first-stage probabilities and would corrupt the X-learner's targets."""
-    return diagnostics.weight_inflation(Tables(spark, data_dir).usable_units(TRAIN))
+    return diagnostics.weight_inflation(Tables(spark, data_dir).usable_units(TRAIN), settings)
 
 
-def forest_leaf_size_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+def forest_leaf_size_sweep(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
     """The spread and ranking quality of the causal forest's estimates with small and with large leaves."""
     tables = Tables(spark, data_dir)
-    return diagnostics.leaf_size_sweep(tables.usable_units(TRAIN), tables.usable_units(VAL), LEAF_SIZES)
+    return diagnostics.leaf_size_sweep(tables.usable_units(TRAIN), tables.usable_units(VAL), LEAF_SIZES, settings)
 
 
-def boosting_round_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+def boosting_round_curve(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
     """The response model's loss and calibration tree by tree, to see how much boosting it needs."""
     tables = Tables(spark, data_dir)
     train_units = tables.usable_units(TRAIN)
-    return diagnostics.learning_curve(predictors.fit_response_model(train_units), train_units, tables.usable_units(VAL))
+    model = predictors.fit_response_model(train_units, settings)
+    return diagnostics.learning_curve(model, train_units, tables.usable_units(VAL))
 
 
-def uplift_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+def uplift_feature_importance(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
     """For each of the four effect models, the features ranked by how much they drive its estimates in val."""
     tables = Tables(spark, data_dir)
-    models = fit_balanced(STANDARD_LEARNERS, tables.usable_units(TRAIN))
-    return diagnostics.effect_importance(list(models.values()), tables.usable_units(VAL))
+    models = fit_balanced(STANDARD_LEARNERS, tables.usable_units(TRAIN), settings)
+    return effect_importance(list(models.values()), tables.usable_units(VAL), settings)

@@ -24,14 +24,14 @@ def prepare_experiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate, split 70/10/20 by stratum and transform; returns the stored splits with the stored class weights."""
     store = Store.scratch(spark, "prepare")
     splits = prepare.prepare(Tables(spark, data_dir).units(), store)
-    weights = prepare.read_class_weights(store)
-    return splits.withColumns({name: F.lit(weights[name]).cast("double") for name in ("weight_visit", "weight_conversion")})
+    weights, names = prepare.read_class_weights(store), ("weight_visit", "weight_conversion")
+    return splits.withColumns({name: F.lit(weights[name]).cast("double") for name in names})
 
 
 def subsample_n(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every unit, whether it is in a repeatable random sample of two million, and in one of a thousand."""
-    units = Tables(spark, data_dir).units()
-    samples = (sampling.in_sample(units, size, "unit_id", Settings().seed).alias(name) for name, size in SAMPLE_SIZES.items())
+    units, seed = Tables(spark, data_dir).units(), Settings().seed
+    samples = (sampling.in_sample(units, size, "unit_id", seed).alias(name) for name, size in SAMPLE_SIZES.items())
     return units.select("unit_id", *samples)
 
 
@@ -60,14 +60,16 @@ def split_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shift_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each skewed feature's shift, and how many held-out and prospect values the shifted logarithm cannot take."""
-    tables, estimator = Tables(spark, data_dir), SkewTransform(Roles().skewed)
-    train = tables.usable_units(TRAIN)
-    transform = estimator.fit(train)
-    Store.scratch(spark, "shifts").write_json("shifts", transform.shifts)
-    holdout, prospects = map(transform.count_out_of_range, (tables.usable_units(VAL, TEST), tables.prospects()))
-    counts = [(feature, holdout[feature], prospects[feature]) for feature in transform.shifts]
-    out_of_range = literal_table(spark, counts, "feature string, n_out_holdout long, n_out_prospects long")
-    return estimator.describe(train).drop("n_not_finite").join(out_of_range, "feature")
+    tables = Tables(spark, data_dir)
+    transform = prepare.fit_shifts(tables.usable_units(TRAIN), Store.scratch(spark, "shifts"))
+    holdout = transform.count_out_of_range(tables.usable_units(VAL, TEST))
+    prospects = transform.count_out_of_range(tables.read("prospects"), key="prospect_id")
+    rows = [
+        (fact.feature, fact.train_min, fact.n_non_positive, fact.shift, holdout[fact.feature], prospects[fact.feature])
+        for fact in transform.summary
+    ]
+    fitted = "feature string, train_min double, n_non_positive long, shift double"
+    return literal_table(spark, rows, f"{fitted}, n_out_holdout long, n_out_prospects long")
 
 
 def preprocess(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,8 @@ points AS (
     SELECT model, n, k, k * (n // 100) / n AS proportion,
         count(*) FILTER (covered AND treatment = 1) AS n_treated,
         count(*) FILTER (covered AND treatment = 0) AS n_control,
-        avg(conversion) FILTER (covered AND treatment = 1) - avg(conversion) FILTER (covered AND treatment = 0) AS uplift
+        avg(conversion) FILTER (covered AND treatment = 1)
+            - avg(conversion) FILTER (covered AND treatment = 0) AS uplift
     FROM (SELECT *, place <= k * (n // 100) AS covered FROM (SELECT *, unnest(range(101)) AS k FROM ranked))
     GROUP BY model, n, k
 ),

@@ -11,4 +11,4 @@ pairs AS (
     GROUP BY a.feature, b.feature
 )
 SELECT feature_a, feature_b, r, if(r > 0, 'positive', 'negative') AS direction
-FROM pairs WHERE feature_a[2:]::INT < feature_b[2:]::INT AND abs(r) >= 0.5
+FROM pairs WHERE feature_a[2:]::INT < feature_b[2:]::INT AND abs(r) >= 0.5 - 1e-12

@@ -6,7 +6,8 @@ WITH headers AS (
     FROM export_lines GROUP BY file_id
 )
 SELECT file_id, list_has_all(names, required) AS accepted,
-    coalesce(array_to_string([name FOR name IN required IF NOT list_contains(names, name)], ','), '') AS missing_columns,
+    coalesce(array_to_string([name FOR name IN required IF NOT list_contains(names, name)], ','), '')
+        AS missing_columns,
     coalesce(array_to_string([name FOR name IN names IF NOT list_contains(required, name)], ','), '') AS extra_columns,
     n_lines
 FROM headers

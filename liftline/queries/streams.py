@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from liftline.models import XLearner
@@ -47,13 +49,14 @@ def stream_target_list(spark: SparkSession, data_dir: str) -> DataFrame:
     return prospects.target_list(store)
 
 
-def stream_score_prospects(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_score_prospects(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
     """Score arriving prospects with a saved transform and X-learner, and decide at once whether a contact pays."""
-    tables, settings, store = Tables(spark, data_dir), Settings(keep_cohorts=True), Store.scratch(spark, "decisions")
+    tables, store = Tables(spark, data_dir), Store.scratch(spark, "decisions")
+    settings = replace(settings, keep_cohorts=True)
     prepare.prepare(tables.units(), store, settings)
     train.train(store, settings, [XLearner])
 
-    transform, model = prepare.read_transform(store), train.saved_models(store)[XLearner.name]
+    transform, models = train.scoring_kit(store)
     arrivals = sources.read_stream(spark, tables.path("prospects"), sources.prospects_schema())
-    run_to_end(prospects.start_decisions(arrivals, transform, model, settings.policy, store))
+    run_to_end(prospects.start_decisions(arrivals, transform, models[XLearner.name], settings.policy, store))
     return prospects.decisions(store)

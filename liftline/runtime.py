@@ -22,6 +22,10 @@ SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Generated methods above this size are never compiled by the JVM, so Spark does better without them.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Recording the Python call site of every column expression makes wide plans slow to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # The streams accept rows however late, so their state has to be able to outgrow the heap.
@@ -37,6 +41,11 @@ def build_session(master: str | None = None, options: Mapping[str, str] | None =
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def parallelism(spark: SparkSession) -> int:
+    """How many tasks the session is sized for. With dynamic allocation, the cores at hand can understate that."""
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach: ``spark.checkpoint.dir``.
 

@@ -7,10 +7,11 @@ Fields are split at every comma; there is no quoting.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from liftline.functions.values import all_of, is_finite
 from liftline.operators.joins import lookup
 from liftline.runtime import materialize
 from liftline.settings import Roles
@@ -62,6 +63,15 @@ def check_layouts(lines: DataFrame, roles: Roles = Roles()) -> DataFrame:
     return _headers(lines, roles).select("file_id", accepted, "missing_columns", "extra_columns", "n_lines")
 
 
+def _parse_feature(text: Column) -> Column:
+    """Null for an empty field. A malformed one becomes infinite, and so is refused like one that overflows."""
+    return F.when(text == "", None).when(text.rlike(DECIMAL_NUMBER), text.try_cast("double")).otherwise(math.inf)
+
+
+def _parse_flag(text: Column) -> Column:
+    return F.when(text == "0", 0).when(text == "1", 1)
+
+
 def _judge_lines(lines: DataFrame, headers: DataFrame, roles: Roles) -> DataFrame:
     """Give each line a ``status``, typed values if it loads, and its text and a ``reason`` if it does not.
 
@@ -69,25 +79,21 @@ def _judge_lines(lines: DataFrame, headers: DataFrame, roles: Roles) -> DataFram
     """
     layouts = materialize(headers.select("file_id", "header_no", "missing_columns", "n_fields", "positions"))
     is_header, is_complete = F.col("line_no") == F.col("header_no"), F.col("missing_columns") == ""
-    texts = (
+    is_blank, n_features = F.trim("line") == "", len(roles.features)
+    parsed = (
         lookup(lines, layouts, "file_id")
         .where(is_header | is_complete)
         .withColumn("fields", F.split("line", ","))
-        .withColumns(
-            {name: F.trim(F.get("fields", F.col("positions")[place])) for place, name in enumerate(roles.required)}
-        )
+        .withColumn("texts", F.transform("positions", lambda position: F.trim(F.get("fields", position))))
+        .withColumn("features", F.transform(F.slice("texts", 1, n_features), _parse_feature))
+        .withColumn("flags", F.transform(F.slice("texts", n_features + 1, len(roles.flags)), _parse_flag))
     )
-
-    def is_number_or_empty(text: Column) -> Column:
-        return (text == "") | (text.rlike(DECIMAL_NUMBER) & is_finite(text.try_cast("double")))
-
-    is_blank = F.trim("line") == ""
     reason = (
-        F.when(~is_complete, F.concat(F.lit("missing columns: "), "missing_columns"))
+        F.when(~is_complete, F.concat(F.lit("missing columns: "), F.regexp_replace("missing_columns", ",", ", ")))
         .when(is_header | is_blank, None)
         .when(F.size("fields") != F.col("n_fields"), "wrong_field_count")
-        .when(~all_of(F.col(name).isin("0", "1") for name in roles.flags), "bad_flag")
-        .when(~all_of(is_number_or_empty(F.col(name)) for name in roles.features), "bad_feature")
+        .when(F.exists("flags", lambda flag: flag.isNull()), "bad_flag")
+        .when(F.exists("features", lambda value: F.abs(value) == math.inf), "bad_feature")
     )
     status = (
         F.when(~is_complete, REJECTED)
@@ -98,13 +104,14 @@ def _judge_lines(lines: DataFrame, headers: DataFrame, roles: Roles) -> DataFram
     )
     loads = F.col("status") == LOADED
     return (
-        texts.withColumn("reason", reason)
+        parsed.withColumn("reason", reason)
         .withColumn("status", status)
+        .withColumns({name: F.when(loads, F.col(name)) for name in ("features", "flags")})
         .select(
             "file_id",
             "line_no",
-            *(F.when(loads, F.nullif(F.col(name), F.lit("")).try_cast("double")).alias(name) for name in roles.features),
-            *(F.when(loads, F.col(name).try_cast("int")).alias(name) for name in roles.flags),
+            *(F.get("features", place).alias(name) for place, name in enumerate(roles.features)),
+            *(F.get("flags", place).alias(name) for place, name in enumerate(roles.flags)),
             F.when(~loads, F.col("line")).alias("line"),
             "reason",
             "status",

@@ -32,7 +32,7 @@ def start_target_list(
     """
     key, order = score_updates.KEY, [highest_first("cate"), score_updates.KEY]
     stored = score_updates.as_versions(scores)
-    stored_ranking = Ranking(candidates(stored), order)
+    stored_ranking = Ranking(candidates(stored), *order)
     received = KeyedTable(store, UPDATES, [key], newest=score_updates.VERSION_ORDER)
 
     def republish(batch: DataFrame, _: int) -> None:
@@ -41,7 +41,7 @@ def start_target_list(
         contenders = stored_ranking.top(policy.n_targeted + changes.count()).select(*stored.columns)
         versions = changes.unionByName(contenders).unionByName(narrow_to(stored, changes, key))
         eligible = materialize(candidates(score_updates.current_scores(score_updates.latest_versions(versions))))
-        chosen = Ranking(eligible, order).top(policy.n_targeted)
+        chosen = Ranking(eligible, *order).top(policy.n_targeted)
         store.write(TARGET_LIST, chosen.select(key, F.col("rank").alias("list_rank"), "cate", "scored_at"))
 
     return writer(updates, store, TARGET_LIST, interval).foreachBatch(republish).start()
@@ -51,7 +51,9 @@ def target_list(store: Store) -> DataFrame:
     return store.read(TARGET_LIST)
 
 
-def decide(prospects: DataFrame, transform: SkewTransformModel, model: UpliftModel, cost_per_contact: float) -> DataFrame:
+def decide(
+    prospects: DataFrame, transform: SkewTransformModel, model: UpliftModel, cost_per_contact: float
+) -> DataFrame:
     """Score prospects, at rest or streaming, and ``contact`` those whose expected gain exceeds the cost.
 
     A prospect with a feature that is not finite is not ``scored``, but keeps its row.

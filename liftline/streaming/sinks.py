@@ -12,6 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from liftline.sources.store import VERSION, Store
 
 MAX_PIECES = 32
+POLL_SECONDS = 1
 
 
 def writer(stream: DataFrame, store: Store, name: str, interval: str | None) -> DataStreamWriter:
@@ -21,10 +22,11 @@ def writer(stream: DataFrame, store: Store, name: str, interval: str | None) ->
 
 
 def run_to_end(*queries: StreamingQuery) -> None:
-    """Wait for queries that stop by themselves. If one fails, the others are stopped too."""
+    """Wait until all queries have stopped. As soon as one fails, the others are stopped too."""
     try:
-        for query in queries:
-            query.awaitTermination()
+        running = list(queries)
+        while running:
+            running = [query for query in running if not query.awaitTermination(POLL_SECONDS)]
     finally:
         for query in queries:
             query.stop()

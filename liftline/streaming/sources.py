@@ -18,8 +18,8 @@ def _features(roles: Roles) -> list[str]:
 
 
 def units_schema(roles: Roles = Roles()) -> str:
-    keys = [f"{roles.unit_id} long", f"{roles.campaign} long", f"{roles.assigned_at} timestamp", f"{roles.cohort} string"]
-    return ", ".join([*keys, *_features(roles), *(f"{flag} int" for flag in roles.flags)])
+    keys = f"{roles.unit_id} long, {roles.campaign} long, {roles.assigned_at} timestamp, {roles.cohort} string"
+    return ", ".join([keys, *_features(roles), *(f"{flag} int" for flag in roles.flags)])
 
 
 def prospects_schema(roles: Roles = Roles()) -> str:

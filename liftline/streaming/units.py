@@ -34,10 +34,9 @@ def start_ingest(
     def publish_counts(batch: DataFrame, _: int) -> None:
         store.write(COUNTS, batch)
 
-    return (
-        writer(judged, store, INGESTED, interval).partitionBy("status", roles.cohort).start(store.path(INGESTED), "parquet"),
-        writer(counts, store, COUNTS, interval).outputMode("complete").foreachBatch(publish_counts).start(),
-    )
+    to_table = writer(judged, store, INGESTED, interval).format("parquet").partitionBy("status", roles.cohort)
+    to_counts = writer(counts, store, COUNTS, interval).outputMode("complete").foreachBatch(publish_counts)
+    return to_table.start(store.path(INGESTED)), to_counts.start()
 
 
 def _ingested(store: Store, roles: Roles) -> DataFrame:
@@ -61,7 +60,9 @@ def _days(store: Store, roles: Roles) -> KeyedTable:
     return KeyedTable(store, DAYS, [roles.campaign, "assigned_day"])
 
 
-def start_daily_counts(units: DataFrame, store: Store, roles: Roles = Roles(), interval: str | None = None) -> StreamingQuery:
+def start_daily_counts(
+    units: DataFrame, store: Store, roles: Roles = Roles(), interval: str | None = None
+) -> StreamingQuery:
     """Count each campaign's arms and outcomes per UTC day of assignment, and upsert the days that a batch changes."""
     counts = (
         units.where(is_binary(roles.treatment, roles.outcome))
@@ -69,8 +70,11 @@ def start_daily_counts(units: DataFrame, store: Store, roles: Roles = Roles(), i
         .groupBy(roles.campaign, utc_date(roles.assigned_at).alias("assigned_day"))
         .agg(*arm_counts(roles.treatment, roles.outcome))
     )
-    table = _days(store, roles)
-    return writer(counts, store, DAYS, interval).outputMode("update").foreachBatch(lambda batch, _: table.upsert(batch)).start()
+
+    def upsert(changed_days: DataFrame, _: int) -> None:
+        _days(store, roles).upsert(changed_days)
+
+    return writer(counts, store, DAYS, interval).outputMode("update").foreachBatch(upsert).start()
 
 
 def daily_uplift(store: Store, roles: Roles = Roles()) -> DataFrame:
@@ -79,8 +83,12 @@ def daily_uplift(store: Store, roles: Roles = Roles()) -> DataFrame:
     Effects are derived on reading, so a late unit rewrites its own day only, yet corrects every later one.
     """
     arms, up_to_day = Arms.of(roles.outcome), Window.partitionBy(roles.campaign).orderBy("assigned_day")
-    return _days(store, roles).read().select(
-        *(roles.campaign, "assigned_day", "n_treated", "n_control"),
+    days = _days(store, roles).read()
+    return days.select(
+        roles.campaign,
+        "assigned_day",
+        "n_treated",
+        "n_control",
         arms.hits_treated.alias(f"{roles.outcome}s_treated"),
         arms.hits_control.alias(f"{roles.outcome}s_control"),
         arms.uplift.alias("daily_ate"),
