@@ -17,22 +17,12 @@ from pyspark.sql import functions as F
 from liftline.functions.effects import expected_outcome
 from liftline.functions.values import is_binary, is_finite
 from liftline.models.base import UpliftModel
-from liftline.models.trees import Router, as_doubles, as_matrix
+from liftline.models.trees import Router, as_doubles, as_matrix, collect_model_table
 from liftline.settings import Roles
 
 RESIDUALS = ("treatment_residual", "outcome_residual")
 
 
-def delivered_residuals(units: DataFrame, predictions: DataFrame, roles: Roles = Roles()) -> DataFrame:
-    """The clean units' features and residuals under outside predictions ``p_treated``, ``mu0`` and ``mu1``."""
-    clean = units.where(is_finite(*roles.features) & is_binary(roles.treatment, roles.outcome))
-    return clean.join(predictions.where(is_finite("p_treated", "mu0", "mu1")), roles.unit_id).select(
-        *roles.features,
-        (F.col(roles.treatment) - F.col("p_treated")).alias("treatment_residual"),
-        (F.col(roles.outcome) - expected_outcome("p_treated", "mu0", "mu1")).alias("outcome_residual"),
-    )
-
-
 def leaf_moments(
     residuals: DataFrame,
     splits: pa.Table,
@@ -73,6 +63,21 @@ def leaf_moments(
     )
 
 
+def fill_leaves(splits: DataFrame, units: DataFrame, predictions: DataFrame, roles: Roles = Roles()) -> DataFrame:
+    """The ``leaf_moments`` and ``effect`` of a forest that was grown elsewhere.
+
+    The residuals are those of the clean ``units`` under the delivered ``p_treated``, ``mu0`` and ``mu1``.
+    """
+    clean = units.where(is_finite(*roles.features) & is_binary(roles.treatment, roles.outcome))
+    residuals = clean.join(predictions.where(is_finite("p_treated", "mu0", "mu1")), roles.unit_id).select(
+        *roles.features,
+        (F.col(roles.treatment) - F.col("p_treated")).alias("treatment_residual"),
+        (F.col(roles.outcome) - expected_outcome("p_treated", "mu0", "mu1")).alias("outcome_residual"),
+    )
+    leaves = leaf_moments(residuals, collect_model_table(splits), roles.features)
+    return leaves.withColumn("effect", F.try_divide("mean_ty", "mean_tt"))
+
+
 def _effect_and_error(sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """From each unit's two leaf moments per error group, summed over the trees. NaN stands for undefined."""
     ty, tt, n_groups = sums[..., 0], sums[..., 1], sums.shape[1]
@@ -118,3 +123,9 @@ class HonestForestModel(UpliftModel):
         if n_groups > 1:
             outputs["std_error"] = result["std_error"]
         return rows.withColumn("_estimate", estimate(*as_doubles(self.features))).withColumns(outputs).drop("_estimate")
+
+
+def forest_from_tables(splits: DataFrame, leaves: DataFrame, features: Sequence[str]) -> HonestForestModel:
+    """A model that scores with a splits table and the leaf table that ``fill_leaves`` made for it."""
+    parts = {"splits": collect_model_table(splits), "leaves": collect_model_table(leaves)}
+    return HonestForestModel("stored_forest", features, parts)

@@ -3,23 +3,21 @@
 from __future__ import annotations
 
 from dataclasses import replace
-from functools import partial
+from functools import partial, reduce
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from liftline.functions import effects
 from liftline.functions.values import is_finite
 from liftline.models import STANDARD_LEARNERS, diagnostics, honest_leaves, predictors
-from liftline.models.base import UpliftLearner, balancing_weight, fit_balanced, score_all, training_set
+from liftline.models.base import UpliftLearner, balancing_weight, fit_balanced, training_set
 from liftline.models.causal_forest import CausalForest, crossfit, with_intervals
 from liftline.models.components import predict
 from liftline.models.importance import effect_importance
 from liftline.models.meta_learners import SLearner, TLearner, XLearner
-from liftline.models.trees import collect_model_table
 from liftline.operators.roc import roc_areas
-from liftline.operators.summaries import class_weights
+from liftline.operators.validation import require_columns
 from liftline.plans import target, train
 from liftline.plans.prepare import prepare
 from liftline.runtime import in_parallel, materialize
@@ -128,14 +126,18 @@ def strategy_scores(spark: SparkSession, data_dir: str, settings: Settings = Set
 def score_with_saved_models(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
     """Each prospect's effect by the four models as loaded from their files, beside that by the models as fitted."""
     tables, store = Tables(spark, data_dir), Store.scratch(spark, "saved-models")
+    prospects = require_columns(tables.prospects(), FEATURES)
     fitted = fit_balanced(STANDARD_LEARNERS, tables.usable_units(TRAIN), settings)
     in_parallel(spark, {name: partial(train.save_model, model, store) for name, model in fitted.items()})
     loaded = train.saved_models(store, fitted)
+    scorable = materialize(prospects.where(is_finite(*FEATURES)).select("prospect_id", *FEATURES))
 
-    prospects = materialize(tables.prospects().where(is_finite(*FEATURES)).select("prospect_id", *FEATURES))
-    after = store.write("prospect_effects", score_all(loaded.values(), prospects, ["prospect_id"]), ["model"])
-    before = score_all(fitted.values(), prospects, ["prospect_id"]).withColumnRenamed("tau_hat", "tau_before_save")
-    return after.join(before, ["model", "prospect_id"])
+    def score_twice(name: str) -> DataFrame:
+        rows = loaded[name].transform(fitted[name].transform(scorable).withColumnRenamed("tau_hat", "tau_before_save"))
+        return rows.select(F.lit(name).alias("model"), "prospect_id", "tau_hat", "tau_before_save")
+
+    scores = reduce(DataFrame.unionByName, map(score_twice, fitted))
+    return store.write("prospect_effects", scores, partition_by=["model"])
 
 
 def cross_impute(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -165,25 +167,20 @@ def crossfit_residuals(spark: SparkSession, data_dir: str, settings: Settings =
     return renamed.select(*UNIT_COLUMNS, "fold", "visit_hat", "treatment_hat", "visit_residual", "treatment_residual")
 
 
-def _fill_stored_forest(tables: Tables) -> tuple[pa.Table, DataFrame]:
-    splits = collect_model_table(tables.read("forest_splits"))
-    residuals = honest_leaves.delivered_residuals(tables.units(), tables.read("base_predictions"))
-    return splits, honest_leaves.leaf_moments(residuals, splits, FEATURES)
+def _fill_stored_forest(tables: Tables) -> DataFrame:
+    return honest_leaves.fill_leaves(tables.read("forest_splits"), tables.units(), tables.read("base_predictions"))
 
 
 def honest_leaf_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill the stored forest's leaves with effects, from units that had no part in choosing its splits."""
-    _, leaves = _fill_stored_forest(Tables(spark, data_dir))
-    stored = Store.scratch(spark, "forest").write("leaves", leaves)
-    return stored.drop("error_group").withColumn("effect", F.try_divide("mean_ty", "mean_tt"))
+    leaves = _fill_stored_forest(Tables(spark, data_dir))
+    return Store.scratch(spark, "forest").write("leaves", leaves).drop("error_group")
 
 
 def score_with_stored_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each prospect's effect from the stored forest with honestly filled leaves."""
     tables = Tables(spark, data_dir)
-    splits, leaves = _fill_stored_forest(tables)
-    parts = {"splits": splits, "leaves": collect_model_table(leaves)}
-    forest = honest_leaves.HonestForestModel("stored_forest", FEATURES, parts)
+    forest = honest_leaves.forest_from_tables(tables.read("forest_splits"), _fill_stored_forest(tables), FEATURES)
     return forest.explain(tables.prospects().where(is_finite(*FEATURES))).select("prospect_id", "n_trees", "tau_hat")
 
 

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from liftline.functions.values import is_binary
 from liftline.operators import sampling, summaries
-from liftline.operators.skew_transform import SkewTransform
 from liftline.plans import prepare
 from liftline.runtime import literal_table
 from liftline.settings import TEST, TRAIN, VAL, Roles, Settings

@@ -12,7 +12,7 @@ TRAIN, VAL, TEST = SPLITS = ("train", "val", "test")
 
 @dataclass(frozen=True)
 class Roles:
-    """Which column of the experiment table plays which part."""
+    """Which column of the experiment table plays which part. Ids must be unique integers."""
 
     unit_id: str = "unit_id"
     features: tuple[str, ...] = tuple(f"f{number}" for number in range(12))

@@ -16,7 +16,8 @@ from liftline.queries import duckdb_sql
 FEATURES, FLAGS = list(Roles().features), list(Roles().flags)
 # Small enough to fit in seconds, large enough to find the planted effect.
 QUICK = Settings(
-    boosting=Boosting(rounds=12, learning_rate=0.4, bins=32), forest=Forest(trees=8, depth=5, min_leaf_size=150, bins=32)
+    boosting=Boosting(rounds=12, learning_rate=0.4, bins=32),
+    forest=Forest(trees=8, depth=5, min_leaf_size=150, bins=32),
 )
 
 

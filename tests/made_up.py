@@ -90,8 +90,9 @@ def _experiment(rng: np.random.Generator) -> dict[str, pa.Table]:
         "constant": np.full(n // 3, 0.1),
         "pilote à part": rng.random(37),
     }
+    models = {name: _spoil(rng, tau, NOT_FINITE) for name, tau in models.items()}
     scores = [
-        pa.table({"unit_id": scored_ids[: len(tau)], "model": [name] * len(tau), "tau_hat": _spoil(rng, tau, NOT_FINITE)})
+        pa.table({"unit_id": scored_ids[: len(tau)], "model": [name] * len(tau), "tau_hat": tau})
         for name, tau in models.items()
     ]
     predictions = {

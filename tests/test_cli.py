@@ -8,8 +8,9 @@ from liftline import cli
 from tests.helpers import assert_same_rows, sql_result
 from tests.made_up import N_PROSPECTS
 
+ROLES = {"unit_id": "person", "features": ["f0", "f9"], "skewed": ["f9"], "treatment": "mailed", "outcome": "came"}
 SETTINGS = {
-    "roles": {"unit_id": "person", "features": ["f0", "f9"], "skewed": ["f9"], "treatment": "mailed", "outcome": "came"},
+    "roles": ROLES,
     "subsample_size": 5000,
     "boosting": {"rounds": 2},
     "forest": {"trees": 2, "depth": 2},

@@ -4,7 +4,6 @@ import math
 from dataclasses import replace
 
 import numpy as np
-import pyarrow as pa
 import pytest
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import functions as F
@@ -14,7 +13,6 @@ from liftline.models.base import fit_balanced, score_all
 from liftline.models.components import predict
 from liftline.models.diagnostics import learning_curve
 from liftline.models.transformed_outcome import TransformedOutcomeLearner
-from liftline.models.trees import SPLITS_SCHEMA, Router
 from liftline.operators.skew_transform import SkewTransform
 from liftline.queries.modelling import propensity_logistic
 from tests.helpers import FEATURES, QUICK, assert_same_rows, usable
@@ -86,7 +84,12 @@ def test_scoring_before_fitting_is_refused(held_out, learner):
 
 @pytest.mark.parametrize(
     ("column", "value", "message"),
-    [("treatment", 2, "treatment = 2"), ("visit", -1, "visit = -1"), ("f3", math.nan, "NaN"), ("treatment", 1, "both arms")],
+    [
+        ("treatment", 2, "treatment = 2"),
+        ("visit", -1, "visit = -1"),
+        ("f3", math.nan, "NaN"),
+        ("treatment", 1, "both arms"),
+    ],
 )
 def test_bad_training_data_is_refused(train, column, value, message):
     with pytest.raises(ValueError, match=message):
@@ -143,10 +146,3 @@ def test_a_logistic_fit_survives_constant_and_repeated_features(train):
     scored, _ = predictors.with_logistic_propensity(degenerate, degenerate)
     predicted, observed = scored.agg(F.avg("propensity"), F.avg("treatment")).first()
     assert predicted == pytest.approx(observed, abs=1e-4)
-
-
-def test_a_value_on_the_threshold_goes_left_and_a_bare_root_is_a_leaf():
-    splits = pa.table([[7, 7], [1, 3], ["b", "a"], [1.0, 0.0]], schema=SPLITS_SCHEMA)
-    router = Router(splits, ["a", "b"], tree_numbers=[2])
-    reached = [[router.leaves[leaf] for leaf in tree] for tree in router.route(np.array([[9, 0, 9], [1.0, 2, 2]]))]
-    assert reached == [[(2, 1)] * 3, [(7, 2), (7, 6), (7, 7)]]

@@ -11,7 +11,7 @@ from liftline.sources import csv_exports
 from liftline.sources.experiment import load_experiment
 from tests.made_up import N_UNITS
 
-SHOP = Roles(unit_id="person", features=("age",), skewed=(), treatment="mailed", outcome="came", secondary_outcome="paid")
+SHOP = Roles("person", features=("age",), skewed=(), treatment="mailed", outcome="came", secondary_outcome="paid")
 HEADER = "age,mailed,came,paid"
 
 

@@ -50,8 +50,8 @@ def case(request, folder):
 
 @pytest.fixture(scope="module")
 def results(request, case, start_query):
-    selected = (item.originalname for item in request.session.items if item.module is request.module)
-    return {name: start_query(name.removeprefix("test_"), case.folder, case.settings) for name in dict.fromkeys(selected)}
+    selected = dict.fromkeys(item.originalname for item in request.session.items if item.module is request.module)
+    return {name: start_query(name.removeprefix("test_"), case.folder, case.settings) for name in selected}
 
 
 @pytest.fixture

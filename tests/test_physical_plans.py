@@ -24,7 +24,8 @@ def test_labelling_every_unit_needs_no_shuffle(plan_of, name):
 
 
 def test_scans_read_only_the_columns_in_use(plan_of):
-    assert re.findall(r"ReadSchema: (\S+)", plan_of("class_balance")) == ["struct<treatment:int,visit:int,conversion:int>"]
+    [columns] = re.findall(r"ReadSchema: (\S+)", plan_of("class_balance"))
+    assert columns == "struct<treatment:int,visit:int,conversion:int>"
 
 
 def test_cohort_and_flag_filters_reach_the_scan(plan_of):
@@ -42,6 +43,8 @@ def test_a_global_ranking_is_sorted_slab_by_slab(plan_of):
     assert set(windows) == {"slab"}
 
 
-@pytest.mark.parametrize("name", ["budget_frontier", "approx_target_cutoff", "feature_density", "cannibalization_report"])
+@pytest.mark.parametrize(
+    "name", ["budget_frontier", "approx_target_cutoff", "feature_density", "cannibalization_report"]
+)
 def test_grids_meet_the_data_without_a_cross_join(plan_of, name):
     assert not re.search("CartesianProduct|NestedLoopJoin", plan_of(name))

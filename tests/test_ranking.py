@@ -52,7 +52,8 @@ def _records(rows, *names):
 
 
 def test_ranks_and_running_sums_are_exact(ranking, expected):
-    assert _records(ranking.all(), "id", "rank", "n", "running_amount") == _records(expected, "id", "rank", "n", "running")
+    found = _records(ranking.all(), "id", "rank", "n", "running_amount")
+    assert found == _records(expected, "id", "rank", "n", "running")
 
 
 def test_ranks_are_the_same_when_slabs_cannot_be_broadcast(rows, expected, no_broadcasts):

@@ -13,7 +13,13 @@ from liftline.runtime import literal_table
 @pytest.fixture
 def scores(spark):
     """Prospect 1 is persuadable, 2 a sure thing, 3 put off by contact, and 4 and 5 have no estimate."""
-    rows = [(1, 0.5, 0.6, 0.1), (2, 0.0, 0.9, 0.2), (3, -0.25, math.nan, 0.9), (4, None, 1.0, 1.0), (5, math.inf, 1.0, 1.0)]
+    rows = [
+        (1, 0.5, 0.6, 0.1),
+        (2, 0.0, 0.9, 0.2),
+        (3, -0.25, math.nan, 0.9),
+        (4, None, 1.0, 1.0),
+        (5, math.inf, 1.0, 1.0),
+    ]
     return literal_table(spark, rows, "prospect_id long, cate double, p_response double, lottery double")
 
 
