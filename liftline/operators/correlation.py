@@ -18,14 +18,34 @@ STRONG_CORRELATION = 0.5
 NOISE = 1e-12
 _MOMENTS = ("n", "mean_a", "mean_b", "aa", "bb", "ab", "min_a", "max_a", "min_b", "max_b")
 
-
-def _moments(x: np.ndarray, y: np.ndarray) -> tuple[float, ...]:
-    mean_x, mean_y = x.mean(), y.mean()
-    dx, dy = x - mean_x, y - mean_y
-    return x.size, mean_x, mean_y, dx @ dx, dy @ dy, dx @ dy, x.min(), x.max(), y.min(), y.max()
-
-
-def _pool(parts: Sequence[tuple[float, ...]]) -> tuple[float, ...]:
+Pair = tuple[int, int]
+Moments = tuple[float, ...]
+
+
+def _moments(values: np.ndarray, pairs: Sequence[Pair]) -> Iterator[Moments]:
+    """The moments of some pairs of features, from a matrix of features by units that is finite throughout."""
+    n, means, lows, highs = values.shape[1], values.mean(axis=1), values.min(axis=1), values.max(axis=1)
+    centred = values - means[:, None]
+    sums = centred @ centred.T
+    for a, b in pairs:
+        yield n, means[a], means[b], sums[a, a], sums[b, b], sums[a, b], lows[a], highs[a], lows[b], highs[b]
+
+
+def _batch_moments(values: np.ndarray) -> Iterator[tuple[Pair, Moments]]:
+    """Complete units serve all pairs with one matrix product; only the others are taken pair by pair."""
+    pairs = list(itertools.combinations_with_replacement(range(len(values)), 2))
+    complete = np.isfinite(values).all(axis=0)
+    if complete.any():
+        yield from zip(pairs, _moments(values.compress(complete, axis=1), pairs), strict=True)
+    others = values.compress(~complete, axis=1)
+    finite = np.isfinite(others)
+    for a, b in pairs:
+        shared = others[[a, b]].compress(finite[a] & finite[b], axis=1)
+        if shared.size:
+            yield (a, b), next(_moments(shared, [(0, 1)]))
+
+
+def _pool(parts: Sequence[Moments]) -> Moments:
     """Move each part's moments from its own means to the common ones (Chan, Golub and LeVeque 1979)."""
     n, means_x, means_y, xx, yy, xy, min_x, max_x, min_y, max_y = np.array(parts).T
     mean_x, mean_y = np.average(means_x, weights=n), np.average(means_y, weights=n)
@@ -41,12 +61,9 @@ def _task_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     """
     pairs = defaultdict(list)
     for batch in batches:
-        columns = [column.to_numpy(zero_copy_only=False) for column in batch.columns]
-        finite = [np.isfinite(column) for column in columns]
-        for a, b in itertools.combinations_with_replacement(range(len(columns)), 2):
-            shared = finite[a] & finite[b]
-            if shared.any():
-                pairs[a, b].append(_moments(columns[a][shared], columns[b][shared]))
+        values = np.stack([column.to_numpy(zero_copy_only=False) for column in batch.columns])
+        for pair, moments in _batch_moments(values):
+            pairs[pair].append(moments)
     if pairs:
         records = [(*pair, *_pool(parts)) for pair, parts in pairs.items()]
         yield pa.record_batch(list(zip(*records, strict=True)), names=["a", "b", *_MOMENTS])

@@ -103,7 +103,8 @@ def best_budgets(scores: DataFrame, scenarios: DataFrame, key: str = "prospect_i
     )
     rules: dict[str, StopRule] = {
         "best": lambda length, uplift, last: last * value > cost,
-        "breakeven": lambda length, uplift, last: uplift * value >= length * cost,
+        # The first test keeps rounding in the sum from ending a list whose every member just pays for itself.
+        "breakeven": lambda length, uplift, last: (last * value >= cost) | (uplift * value >= length * cost),
     }
     spend = F.col("n_best") * cost
     return _longest_lists(scores, prices, rules, key).select(

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import json
 from contextlib import closing
+from typing import Any
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -31,17 +33,25 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in system.listStatus(location))
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
+def _create(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a new file; fails if it exists."""
     system, location = _resolve(spark, path)
     with closing(system.create(location, False)) as stream:
-        stream.write(text.encode())
+        stream.write(content)
 
 
-def read_text(spark: SparkSession, path: str) -> str:
+def write_marker(spark: SparkSession, path: str) -> None:
+    _create(spark, path, b"")
+
+
+def write_json(spark: SparkSession, path: str, value: Any) -> None:
+    _create(spark, path, json.dumps(value, indent=2).encode())
+
+
+def read_json(spark: SparkSession, path: str) -> Any:
     system, location = _resolve(spark, path)
     with closing(system.open(location)) as stream:
-        return bytes(stream.readAllBytes()).decode()
+        return json.loads(stream.readAllBytes())
 
 
 def fingerprint(spark: SparkSession, path: str) -> dict[str, object]:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from typing import Any
@@ -17,6 +16,7 @@ VERSION = "version"
 FINISHED_MARKER = "_FINISHED"
 APPENDED_MARKER = "_APPENDED"
 SCHEMA_FILE = "_schema.json"
+VALUE_FILE = "value.json"
 
 
 class Store:
@@ -64,14 +64,14 @@ class Store:
         last = max((int(path.rpartition("=")[2]) for path in self._versions(name)), default=0)
         folder = f"{self.path(name)}/{VERSION}={last + 1:08d}"
         yield folder
-        files.write_text(self.spark, f"{folder}/{FINISHED_MARKER}", "")
+        files.write_marker(self.spark, f"{folder}/{FINISHED_MARKER}")
 
     def write_json(self, name: str, value: Any) -> None:
         with self.publishing(name) as folder:
-            files.write_text(self.spark, f"{folder}/value.json", json.dumps(value, indent=2))
+            files.write_json(self.spark, f"{folder}/{VALUE_FILE}", value)
 
     def read_json(self, name: str) -> Any:
-        return json.loads(files.read_text(self.spark, f"{self.latest(name)}/value.json"))
+        return files.read_json(self.spark, f"{self.latest(name)}/{VALUE_FILE}")
 
     def write(self, name: str, table: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Replace a Parquet table and return it as read back."""
@@ -83,12 +83,12 @@ class Store:
         """Add rows to a Parquet table, all or nothing."""
         with self.publishing(name) as folder:
             self._write_parquet(folder, rows, partition_by)
-            files.write_text(self.spark, f"{folder}/{APPENDED_MARKER}", "")
+            files.write_marker(self.spark, f"{folder}/{APPENDED_MARKER}")
 
     def _write_parquet(self, folder: str, rows: DataFrame, partition_by: Sequence[str]) -> None:
         rows.write.partitionBy(*partition_by).parquet(folder)
         # The stored schema keeps the types of partition columns, and keeps an empty table readable.
-        files.write_text(self.spark, f"{folder}/{SCHEMA_FILE}", rows.schema.json())
+        files.write_json(self.spark, f"{folder}/{SCHEMA_FILE}", rows.schema.jsonValue())
 
     def pieces(self, name: str) -> list[str]:
         """The folders that make up a table, newest first: its appends, back to the last whole write."""
@@ -104,7 +104,7 @@ class Store:
     def read(self, name: str, with_version: bool = False) -> DataFrame:
         """Read a table; ``with_version`` adds the number of the write that brought each row."""
         pieces = self.pieces(name)
-        schema = StructType.fromJson(json.loads(files.read_text(self.spark, f"{pieces[0]}/{SCHEMA_FILE}")))
+        schema = StructType.fromJson(files.read_json(self.spark, f"{pieces[0]}/{SCHEMA_FILE}"))
         schema.add(VERSION, "long")
         table = self.spark.read.schema(schema).option("basePath", self.path(name)).parquet(*pieces)
         return table.select(*(schema.names if with_version else schema.names[:-1]))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +15,8 @@ from liftline.sources.experiment import load_experiment
 
 @dataclass(frozen=True)
 class Tables:
+    """The tables in ``folder``, and the views of them that several queries start from."""
+
     spark: SparkSession
     folder: str
 
@@ -23,9 +26,13 @@ class Tables:
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name))
 
+    @cached_property
+    def _experiment(self) -> DataFrame:
+        return load_experiment(self.spark, self.path("trial_units"))
+
     def units(self) -> DataFrame:
         """Every row of the experiment, clean or not."""
-        return load_experiment(self.spark, self.path("trial_units"))
+        return self._experiment
 
     def usable_units(self, *cohorts: str) -> DataFrame:
         """The units with finite features and binary flags, of the given cohorts or else of all."""

@@ -28,6 +28,10 @@ class BackwardsLearner(TransformedOutcomeLearner):
         return super()._fit_parts(units.withColumn("treatment", 1 - F.col("treatment")))
 
 
+def _version(store, name):
+    return int(store.latest(name).rpartition("=")[2]) if store.has(name) else 0
+
+
 def test_prepared_splits_are_transformed_by_their_own_train_units(spark, folder, frames):
     prepared = prepare_experiment(spark, folder).toPandas().set_index("unit_id").sort_index()
     raw = usable(frames["trial_units"]).set_index("unit_id")
@@ -61,6 +65,23 @@ def test_training_needs_prepared_splits(store):
         train.train(store)
 
 
+def test_a_saved_model_is_kept_until_its_parameters_change(tables, store, monkeypatch):
+    def save_and_stop(*arguments, save=train.save_model):
+        save(*arguments)
+        raise ConnectionError
+
+    def version_after_training(settings):
+        train.train(store, settings, [TransformedOutcomeLearner])
+        return _version(store, "models/transformed_outcome")
+
+    prepare.prepare(tables.units(), store)
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(train, "save_model", save_and_stop)
+        version_after_training(Settings())
+    assert version_after_training(Settings()) == 1
+    assert version_after_training(Settings(seed=7)) == 2
+
+
 def test_a_stopped_study_resumes_and_redoes_only_what_changed(spark, tables, store, monkeypatch):
     outputs = ("splits", "models/transformed_outcome", "models/backwards", "leaderboard", "contact_list")
 
@@ -69,7 +90,7 @@ def test_a_stopped_study_resumes_and_redoes_only_what_changed(spark, tables, sto
         return run_study(spark, *paths, settings, [BackwardsLearner, TransformedOutcomeLearner])
 
     def times_written():
-        return [int(store.latest(name).rpartition("=")[2]) if store.has(name) else 0 for name in outputs]
+        return [_version(store, name) for name in outputs]
 
     def lose_the_cluster(*_):
         raise ConnectionError

@@ -53,6 +53,12 @@ def test_budgets_that_cannot_be_planned_with_get_a_reason(tables):
     assert dict(refused.collect()) == {4: "bad_budget", 6: "bad_cost", 7: "bad_budget", 50: "bad_cost"}
 
 
+def test_a_block_of_scores_exactly_at_the_price_breaks_even_as_a_whole(spark):
+    scores = spark.range(3000).selectExpr("id AS prospect_id", "if(id < 2000, 0.1D, 0D) AS cate")
+    prices = literal_table(spark, [(1, 0.1, 1.0)], "scenario_id int, cost_per_contact double, value_per_outcome double")
+    assert frontier.best_budgets(scores, prices).select("n_best", "n_breakeven").collect() == [(0, 2000)]
+
+
 def test_contacts_are_counted_in_binary_floating_point():
     assert (Policy().n_targeted, Policy(0.3, cost_per_contact=0.1).n_targeted) == (55_555, 2)
 
