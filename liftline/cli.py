@@ -28,8 +28,7 @@ from liftline.plans.study import run_study
 from liftline.runtime import build_session
 from liftline.settings import Settings
 from liftline.sources import csv_exports
-from liftline.sources.experiment import load_experiment
-from liftline.sources.files import fingerprint
+from liftline.sources.experiment import describe_source, load_experiment
 from liftline.sources.store import Store
 from liftline.streaming import outcomes as outcome_streams
 from liftline.streaming import prospects as prospect_streams
@@ -80,7 +79,8 @@ def explore(run: Run, experiment: str) -> DataFrame:
 
 def prepare(run: Run, experiment: str) -> DataFrame:
     """Validate, split and transform an experiment."""
-    splits = preparation.prepare(run.units(experiment), run.store, run.settings, fingerprint(run.spark, experiment))
+    source = describe_source(run.spark, experiment, run.options.format)
+    splits = preparation.prepare(run.units(experiment), run.store, run.settings, source)
     return split_rates(splits, "split", run.settings.roles)
 
 
@@ -112,7 +112,8 @@ def compare_strategies(run: Run, scores: str) -> DataFrame:
 
 def study(run: Run, experiment: str, prospects: str) -> DataFrame:
     """Go from a raw experiment to a contact list, resuming after the last finished stage."""
-    return run_study(run.spark, experiment, prospects, run.store.root, run.settings).orderBy("list_rank")
+    contacts = run_study(run.spark, experiment, prospects, run.store.root, run.settings, file_format=run.options.format)
+    return contacts.orderBy("list_rank")
 
 
 def merge_outcomes(run: Run, reports: str, experiment: str) -> DataFrame:
@@ -203,8 +204,8 @@ def build_parser() -> argparse.ArgumentParser:
             options.add_argument(positional)
         options.add_argument("--output", required=True, help="the folder that holds this study's tables and models")
         options.add_argument("--settings", type=Path, help="a JSON file with column roles, model parameters and budget")
-        if "experiment" in _positionals(command) and command is not study:
-            options.add_argument("--format", default="parquet", help="the experiment's file format (default: parquet)")
+        if "experiment" in _positionals(command):
+            options.add_argument("--format", default="parquet", help="of the experiment: parquet, csv, orc or exports")
         if command in STREAM_COMMANDS:
             options.add_argument("--interval", help="keep looking for new files this often, such as '1 minute'")
     return parser

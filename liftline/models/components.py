@@ -161,7 +161,7 @@ def fit_logistic(rows: DataFrame, inputs: Inputs, label: str) -> GeneralizedLine
     Newton steps reach the exact optimum in about five passes, where a gradient method stops short after dozens.
     """
     estimator = GeneralizedLinearRegression(family="binomial", maxIter=LOGISTIC_MAX_ITERATIONS, tol=LOGISTIC_TOLERANCE)
-    model = estimator.fit(examples(rows, inputs, label))
+    model = estimator.fit(materialize(examples(rows, inputs, label)))
     if not has_converged(model):
         logger.warning("The logistic regression of %s did not converge; the features may separate it", label)
     return model

@@ -46,6 +46,12 @@ class Roles:
         """The columns every delivery of an experiment must have, in their standard order."""
         return (*self.features, *self.flags)
 
+    @property
+    def column_types(self) -> dict[str, str]:
+        """Every column that has a role, in the standard order, with its Spark type."""
+        keys = {self.unit_id: "long", self.campaign: "long", self.assigned_at: "timestamp", self.cohort: "string"}
+        return keys | dict.fromkeys(self.features, "double") | dict.fromkeys(self.flags, "int")
+
     def for_secondary_outcome(self) -> Roles:
         """The same roles with the two outcomes swapped, to model or evaluate the second one."""
         return replace(self, outcome=self.secondary_outcome, secondary_outcome=self.outcome)

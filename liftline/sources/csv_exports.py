@@ -72,12 +72,11 @@ def _parse_flag(text: Column) -> Column:
     return F.when(text == "0", 0).when(text == "1", 1)
 
 
-def _judge_lines(lines: DataFrame, headers: DataFrame, roles: Roles) -> DataFrame:
+def _judge_lines(lines: DataFrame, layouts: DataFrame, roles: Roles) -> DataFrame:
     """Give each line a ``status``, typed values if it loads, and its text and a ``reason`` if it does not.
 
     A rejected file is represented by its header alone.
     """
-    layouts = materialize(headers.select("file_id", "header_no", "missing_columns", "n_fields", "positions"))
     is_header, is_complete = F.col("line_no") == F.col("header_no"), F.col("missing_columns") == ""
     is_blank, n_features = F.trim("line") == "", len(roles.features)
     parsed = (
@@ -125,14 +124,22 @@ def load_exports(lines: DataFrame, store: Store, roles: Roles = Roles()) -> Data
     Rows, quarantined lines and the verdict on each file go into one table, partitioned by status, in one atomic
     append. So a stopped or repeated run never loads a file twice, and a rejected file can be delivered again.
     """
-    headers = _headers(lines, roles)
-    if store.has(TABLE):
+    headers, is_first_load = _headers(lines, roles), not store.has(TABLE)
+    if not is_first_load:
         headers = headers.join(_with_status(store, ACCEPTED), "file_id", "left_anti")
-    store.append(TABLE, _judge_lines(lines, headers, roles), partition_by=["status"])
+    layouts = materialize(headers.select("file_id", "header_no", "missing_columns", "n_fields", "positions"))
+    if is_first_load or not layouts.isEmpty():
+        store.append(TABLE, _judge_lines(lines, layouts, roles), partition_by=["status"])
+    return loaded_rows(store, roles)
+
+
+def loaded_rows(store: Store, roles: Roles = Roles()) -> DataFrame:
+    """The typed rows of all accepted files."""
     return _with_status(store, LOADED).select("file_id", *roles.required)
 
 
 def quarantined_lines(store: Store) -> DataFrame:
+    """The lines of accepted files that did not load, with the reason."""
     return _with_status(store, QUARANTINED).select("file_id", "line_no", "line", "reason")
 
 

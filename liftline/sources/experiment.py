@@ -8,8 +8,21 @@ from pyspark.sql import functions as F
 from liftline.operators.sampling import subsample
 from liftline.operators.validation import require_columns
 from liftline.runtime import materialize
-from liftline.settings import TRAIN, Settings
-from liftline.sources import files
+from liftline.settings import TRAIN, Roles, Settings
+from liftline.sources import csv_exports, files
+from liftline.sources.store import Store
+
+
+def _read(spark: SparkSession, path: str, roles: Roles, file_format: str) -> DataFrame:
+    if file_format == "exports":
+        return csv_exports.loaded_rows(Store(spark, path), roles)
+    members = (f"{path}/{TRAIN}", f"{path}/{TRAIN}.{file_format}")
+    source = next((member for member in members if files.exists(spark, member)), path)
+    if file_format != "csv":
+        return spark.read.load(source, file_format)
+    texts = spark.read.csv(source, header=True, enforceSchema=False)
+    types = {name: kind for name, kind in roles.column_types.items() if name in texts.columns}
+    return texts.withColumns({name: F.col(name).try_cast(kind) for name, kind in types.items()})
 
 
 def load_experiment(
@@ -17,22 +30,23 @@ def load_experiment(
 ) -> DataFrame:
     """Read an experiment, check its layout and draw the subsample that the settings ask for, if any.
 
-    Fails naming every missing feature or flag; extra columns are kept. If ``path`` is a folder of named splits,
-    its ``train`` member is read. CSV files must all have the same header, and fields that are not numbers become
-    null; deliveries of uneven layout go through ``csv_exports`` instead. A table without the id column gets row
-    numbers as ids, so its random draws depend on how its files are laid out.
+    Fails naming every missing feature or flag; extra columns are kept. If ``path`` is a folder of named splits, its
+    ``train`` member is read. A table without the id column gets row numbers as ids, so its random draws depend on how
+    its files are laid out.
+
+    ``file_format`` is any that Spark reads. CSV files must all have the same header, and fields that do not parse
+    become null. Deliveries of uneven layout go through ``csv_exports`` first; the format ``exports`` then reads them
+    from that job's output folder.
     """
     roles = settings.roles
-    members = (f"{path}/{TRAIN}", f"{path}/{TRAIN}.{file_format}")
-    source = next((member for member in members if files.exists(spark, member)), path)
-    if file_format == "csv":
-        units = require_columns(spark.read.csv(source, header=True, enforceSchema=False), roles.required)
-        types = dict.fromkeys(roles.features, "double") | dict.fromkeys(roles.flags, "int")
-        units = units.withColumns({name: F.col(name).try_cast(kind) for name, kind in types.items()})
-    else:
-        units = require_columns(spark.read.load(source, file_format), roles.required)
+    units = require_columns(_read(spark, path, roles, file_format), roles.required)
     if roles.unit_id not in units.columns:
         units = materialize(units.withColumn(roles.unit_id, F.monotonically_increasing_id()))
     if settings.subsample_size is not None:
         units = subsample(units, settings.subsample_size, roles.unit_id, settings.seed)
     return units
+
+
+def describe_source(spark: SparkSession, path: str, file_format: str = "parquet") -> object:
+    """Something that changes whenever ``load_experiment`` would read other rows, for jobs to resume by."""
+    return Store(spark, path).pieces(csv_exports.TABLE) if file_format == "exports" else files.fingerprint(spark, path)

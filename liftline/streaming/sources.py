@@ -13,21 +13,17 @@ SCORE_UPDATES_SCHEMA = (
 )
 
 
-def _features(roles: Roles) -> list[str]:
-    return [f"{name} double" for name in roles.features]
-
-
 def units_schema(roles: Roles = Roles()) -> str:
-    keys = f"{roles.unit_id} long, {roles.campaign} long, {roles.assigned_at} timestamp, {roles.cohort} string"
-    return ", ".join([keys, *_features(roles), *(f"{flag} int" for flag in roles.flags)])
+    return ", ".join(f"`{name}` {kind}" for name, kind in roles.column_types.items())
 
 
 def prospects_schema(roles: Roles = Roles()) -> str:
-    return ", ".join(["prospect_id long, campaign_id long, seen_at timestamp, outcome_value double", *_features(roles)])
+    features = ", ".join(f"`{name}` double" for name in roles.features)
+    return f"prospect_id long, campaign_id long, seen_at timestamp, outcome_value double, {features}"
 
 
 def reports_schema(roles: Roles = Roles()) -> str:
-    return f"report_id long, {roles.unit_id} long, outcome string, occurred_at timestamp, received_at timestamp"
+    return f"report_id long, `{roles.unit_id}` long, outcome string, occurred_at timestamp, received_at timestamp"
 
 
 def read_stream(spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None) -> DataFrame:

@@ -65,6 +65,29 @@ def test_commands_publish_their_tables(run, tables, store, command, inputs, outp
     assert not store.read(output).isEmpty()
 
 
+def test_a_csv_experiment_is_split_as_its_parquet_form_is(run, tables, store, tmp_path):
+    tables.units().write.csv(str(tmp_path / "units"), header=True)
+    run("prepare", tmp_path / "units", "--format", "csv")
+    from_csv = store.read("splits")
+    run("prepare", tables.path("trial_units"))
+    assert_same_rows(from_csv, store.read("splits"))
+
+
+def test_loaded_deliveries_are_prepared_again_only_when_more_arrive(run, tables, store, tmp_path):
+    inbox, units = tmp_path / "inbox", tables.usable_units().drop("unit_id").limit(100)
+
+    def load_and_prepare():
+        run("load-csv", inbox)
+        run("prepare", store.root, "--format", "exports")
+        return store.latest("splits"), store.read("splits").count()
+
+    units.write.csv(str(inbox), header=True)
+    first = load_and_prepare()
+    assert load_and_prepare() == first
+    units.write.csv(str(inbox), header=True, mode="append")
+    assert (first[1], load_and_prepare()[1]) == (100, 200)
+
+
 def test_a_ready_made_query_is_stored_under_its_name(run, folder, store):
     run("query", "ate", folder)
     assert_same_rows(store.read("ate"), sql_result("ate", folder))
