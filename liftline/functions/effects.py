@@ -13,6 +13,7 @@ from liftline.functions.values import column, finite_or_null
 
 
 def response_difference(mu1: Column | str, mu0: Column | str) -> Column:
+    """The effect as the gap between the two predicted outcomes."""
     return finite_or_null(mu1) - finite_or_null(mu0)
 
 

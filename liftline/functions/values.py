@@ -38,6 +38,7 @@ def is_binary(*values: Column | str) -> Column:
 
 
 def finite_or_null(value: Column | str) -> Column:
+    """The value, with NaN and the infinities turned into null."""
     return F.when(is_finite(value), column(value))
 
 

@@ -53,6 +53,7 @@ def training_rows(units: DataFrame, columns: Sequence[str], unit_id: str, n_unit
 
 
 def as_vector(inputs: Inputs) -> Column:
+    """Columns as the dense vector that Spark ML reads."""
     return array_to_vector(F.array(*(column(value).cast("double") for value in inputs)))
 
 
@@ -104,6 +105,7 @@ def _boosting_params(settings: Settings) -> dict[str, object]:
 
 
 def forest_params(settings: Settings) -> dict[str, object]:
+    """What the causal forest and its residualising forests have in common, as Spark ML parameters."""
     forest = settings.forest
     return {
         "numTrees": forest.trees,
@@ -146,12 +148,14 @@ def fit_boosted_classifier(
 
 
 def fit_boosted_regressor(rows: DataFrame, inputs: Inputs, label: str, settings: Settings) -> GBTRegressionModel:
+    """Boosted trees for a numeric label, under squared loss."""
     return GBTRegressor(**_boosting_params(settings)).fit(examples(rows, inputs, label))
 
 
 def fit_forest_classifier(
     rows: DataFrame, inputs: Inputs, label: str, settings: Settings
 ) -> RandomForestClassificationModel:
+    """An unweighted random forest for a binary label."""
     return RandomForestClassifier(**forest_params(settings)).fit(examples(rows, inputs, label))
 
 

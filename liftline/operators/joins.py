@@ -27,6 +27,7 @@ def fits_broadcast(table: DataFrame) -> bool:
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Hint a broadcast only after measuring the table; a larger one is left to a shuffle join."""
     return F.broadcast(table) if fits_broadcast(table) else table
 
 

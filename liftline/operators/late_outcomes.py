@@ -47,10 +47,12 @@ def judge_reports(reports: DataFrame, units: DataFrame, roles: Roles = Roles())
 
 
 def counting(judged: DataFrame) -> DataFrame:
+    """The judged reports that count."""
     return judged.where(F.col("reason").isNull()).drop("reason")
 
 
 def refused(judged: DataFrame, roles: Roles = Roles()) -> DataFrame:
+    """The judged reports that do not count, with the reason."""
     return judged.where(F.isnotnull("reason")).select("report_id", roles.unit_id, "outcome", "occurred_at", "reason")
 
 

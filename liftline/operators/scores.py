@@ -21,6 +21,7 @@ MODELS_IN_MESSAGE = 20
 
 
 def distinct_scores(scores: DataFrame, roles: Roles = Roles()) -> DataFrame:
+    """One score per model and unit."""
     return scores.select("model", roles.unit_id, "tau_hat").dropDuplicates(["model", roles.unit_id])
 
 

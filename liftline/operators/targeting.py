@@ -25,6 +25,7 @@ ROI_DECIMALS = 9
 
 
 def candidates(scores: DataFrame) -> DataFrame:
+    """The rows whose contact can be valued, because they have a finite effect estimate."""
     return scores.where(is_finite("cate"))
 
 

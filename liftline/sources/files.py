@@ -41,6 +41,7 @@ def _create(spark: SparkSession, path: str, content: bytes) -> None:
 
 
 def write_marker(spark: SparkSession, path: str) -> None:
+    """Create an empty file, which exists either whole or not at all."""
     _create(spark, path, b"")
 
 

@@ -40,4 +40,5 @@ def start_attribution(
 
 
 def attributions(store: Store, roles: Roles = Roles()) -> DataFrame:
+    """The reports attributed so far, one row per unit and outcome."""
     return _attributions(store, roles).read()

@@ -48,6 +48,7 @@ def start_target_list(
 
 
 def target_list(store: Store) -> DataFrame:
+    """The contact list as of the last batch."""
     return store.read(TARGET_LIST)
 
 
@@ -81,4 +82,5 @@ def start_decisions(
 
 
 def decisions(store: Store) -> DataFrame:
+    """The decisions made so far, one per prospect."""
     return store.spark.read.schema(DECISIONS_SCHEMA).parquet(store.path(DECISIONS))

@@ -49,10 +49,12 @@ def ingested_units(store: Store, roles: Roles = Roles()) -> DataFrame:
 
 
 def quarantined_units(store: Store, roles: Roles = Roles()) -> DataFrame:
+    """The units set aside so far, with their ``status``."""
     return _ingested(store, roles).where(F.col("status") != USABLE)
 
 
 def ingest_counts(store: Store) -> DataFrame:
+    """The running counts per cohort and status, as of the last batch."""
     return store.read(COUNTS)
 
 

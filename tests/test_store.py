@@ -1,12 +1,14 @@
 from __future__ import annotations
 
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from liftline.runtime import in_parallel, shared_folder
+from liftline.runtime import in_parallel, materialize, shared_folder
 from liftline.streaming import sinks
 
 
@@ -58,6 +60,17 @@ def test_upserts_keep_the_last_row_per_key_across_compaction(spark, store, monke
     assert len(store.pieces("table")) == 2
 
 
+def test_intermediate_results_are_kept_in_the_shared_folder(spark):
+    shared = Path(urlparse(shared_folder(spark)).path)
+    folder = Path(urlparse(spark.sparkContext.getCheckpointDir()).path)
+    assert folder.is_relative_to(shared)
+    before = set(folder.iterdir())
+    kept = materialize(spark.range(3, numPartitions=2))
+    [written] = set(folder.iterdir()) - before
+    assert len(list(written.glob("part-*"))) == 2
+    assert _ids(kept) == [0, 1, 2]
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
