@@ -60,8 +60,10 @@ def lead_of_top_fifth(scored: pd.DataFrame, outcome: str = "visit") -> float:
 
 
 def roc_area(scores: pd.Series, labels: pd.Series) -> float:
-    margins = scores[labels == 1].to_numpy()[:, None] - scores[labels == 0].to_numpy()
-    return (np.sign(margins).mean() + 1) / 2
+    """The mean share of negatives that a positive outscores, ties counting half."""
+    positives, negatives = scores[labels == 1], np.sort(scores[labels == 0])
+    below, up_to = (np.searchsorted(negatives, positives, side) for side in ("left", "right"))
+    return (below + up_to).mean() / (2 * len(negatives))
 
 
 def gain(treatment: np.ndarray, outcome: np.ndarray) -> float:
