@@ -98,7 +98,7 @@ class Tagger(NamedTuple):
         gates, previous, squashed = (np.stack(values) for values in zip(*trace, strict=True))
         entry, forget, output, value = gates.transpose(2, 0, 1, 3, 4)
         d_gates = np.stack([value, previous, squashed, entry * (1 - value**2)], axis=2)
-        d_gates[:, :, :3] *= gates[:, :, :3] * (1 - gates[:, :, :3])
+        d_gates[:, :, :3] *= 2 * gates[:, :, :3] * (1 - gates[:, :, :3])
         into_cell, recurrent = output * (1 - squashed**2), self.cells[:, :, size:-1].swapaxes(1, 2).copy()
         flat = d_gates.reshape(len(trace), 2, -1, symbols.shape[1])
         d_hidden = d_cell = 0
@@ -114,19 +114,22 @@ class Tagger(NamedTuple):
         return Tagger(d_embeddings, (flat @ states[:-1].swapaxes(2, 3)).sum(axis=0), d_readout, d_transitions)
 
     def find_spans(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """The text, tag, start and exclusive end (in code points) of each run of one tag on the texts' best paths."""
+        """The text, tag, start and exclusive end (in code points) of each run of tagged characters on the best paths.
+
+        A run has the tag of most of its characters, so doubt about the kind does not break a value into pieces.
+        """
         batch = Texts.of(texts)
         (sizes,) = batch.code_points(np.arange(len(batch)), batch.bounds[1:])
         origins = bounds_of(sizes)
         positions, emissions = self._contested(symbols_of(batch.raw), origins[:-1], sizes - 1)
-        tags = best_tags(emissions, self.transitions, np.flatnonzero(np.diff(positions, prepend=-2) > 1))
+        tags = best_tags(emissions, self.transitions, _firsts_of_runs(positions))
 
-        firsts = np.flatnonzero((np.diff(positions, prepend=-2) > 1) | (np.diff(tags, prepend=-1) != 0))
-        tagged = tags[firsts] > 0
-        firsts, lengths = firsts[tagged], np.diff(firsts, append=len(tags))[tagged]
+        positions, tags = positions[tags > 0], tags[tags > 0]
+        firsts = _firsts_of_runs(positions)
+        votes = np.add.reduceat(np.eye(len(self.transitions), dtype=np.int32)[tags], firsts)
         owners = np.searchsorted(origins, positions[firsts], "right") - 1
         starts = positions[firsts] - origins[owners]
-        return owners, tags[firsts], starts, starts + lengths
+        return owners, votes.argmax(axis=1), starts, starts + votes.sum(axis=1)
 
     def _contested(self, symbols: np.ndarray, origins: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The positions at which the best path could leave tag 0, in order, and their emissions.
@@ -153,6 +156,10 @@ class Tagger(NamedTuple):
         return np.concatenate(positions), np.concatenate(emissions)
 
 
+def _firsts_of_runs(positions: np.ndarray) -> np.ndarray:
+    return np.flatnonzero(np.diff(positions, prepend=-2) > 1)
+
+
 def _loss_gradient(emissions: np.ndarray, transitions: np.ndarray, tags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Expected less observed counts of tags and of transitions, by the scaled forward-backward algorithm."""
     alone, moves = np.exp(np.maximum(emissions - emissions.max(axis=1, keepdims=True), -30)), np.exp(transitions)
