@@ -22,6 +22,8 @@ from liftline.llm.text import Words, bucket_of, folded_words, mix
 
 FEATURE_BITS = 21
 STEM_BYTES = (4, 5, 6, 7, 8)
+# Smaller marginals are no evidence. They would otherwise add up in a long, clean text.
+NOISE_FLOOR = 0.02
 
 
 @dataclass(frozen=True)
@@ -52,10 +54,20 @@ def _tokens(words: Words) -> Tokens:
     return Tokens(np.stack(buckets), continues[:-1])
 
 
+def _is_near_copy(words: Words, hashes: np.ndarray, draws: int = 8) -> np.ndarray:
+    """Whether at least half of a text's MinHashes of word triples belong to earlier texts as well."""
+    triples, filled = mix(mix(hashes, np.roll(hashes, -1)), np.roll(hashes, -2)), words.counts > 0
+    shared = np.zeros(len(filled))
+    for draw in range(draws):
+        shared[filled] += pd.Index(np.minimum.reduceat(mix(triples, draw), words.bounds[:-1][filled])).duplicated()
+    return 2 * shared >= draws
+
+
 def derive_tags(words: Words, is_toxic: np.ndarray, training: ToxicityTraining) -> np.ndarray:
-    """Token labels from text labels. A word counts once per text, so repeating it is no evidence."""
+    """Token labels from text labels. Repetition is no evidence: a word counts once per text, a near copy not at all."""
     owners, keys = words.owners(), _feature_keys(words)
     in_toxic, is_first = is_toxic[owners], ~pd.Index(mix(keys[0], owners.view(np.uint64))).duplicated()
+    is_first &= ~_is_near_copy(words, keys[0])[owners]
     toxic_rows, clean_rows = np.flatnonzero(is_first & in_toxic), np.flatnonzero(is_first & ~in_toxic)
     toxic_share, tags = (len(toxic_rows) + 1) / (is_first.sum() + 2), np.zeros(len(words), bool)
     for numbers, distinct in map(pd.factorize, keys):
@@ -71,7 +83,8 @@ def derive_tags(words: Words, is_toxic: np.ndarray, training: ToxicityTraining)
 
 def _aggregates(marginals: np.ndarray, words: Words) -> np.ndarray:
     """Per text: a one, and on a log scale the evidence against all its words being clean, in all and per word."""
-    evidence = np.bincount(words.owners(), -np.log1p(-np.minimum(marginals, 1 - 1e-6)), len(words.counts))
+    surprise = -np.log1p(-np.minimum(marginals, 1 - 1e-6)) * (marginals >= NOISE_FLOOR)
+    evidence = np.bincount(words.owners(), surprise, len(words.counts))
     density = 100 * evidence / (words.counts + 10)
     return np.column_stack([np.ones(len(evidence)), np.log1p(evidence), np.log1p(density)])
 
