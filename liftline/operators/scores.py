@@ -17,8 +17,6 @@ from liftline.operators.ranking import Ranking
 from liftline.runtime import materialize
 from liftline.settings import Roles
 
-MODELS_IN_MESSAGE = 20
-
 
 def distinct_scores(scores: DataFrame, roles: Roles = Roles()) -> DataFrame:
     """One score per model and unit."""
@@ -70,7 +68,7 @@ def alignment_report(scores: DataFrame, expected: DataFrame, roles: Roles = Role
     )
     if strict:
         report = materialize(report)
-        faults = report.where(~F.col("aligned")).orderBy("model").take(MODELS_IN_MESSAGE)
+        faults = report.where(~F.col("aligned")).orderBy("model").collect()
         if faults:
             template = "{model} ({n_copies} repeated, {n_foreign} foreign, {n_missing} missing)"
             details = (template.format(**fault.asDict()) for fault in faults)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from liftline.functions.values import is_binary, is_finite
 from liftline.operators.joins import with_all_keys
+from liftline.runtime import materialize
 from liftline.settings import Roles
 
 USABLE, BAD_FLAG, BAD_FEATURE = "usable", "bad_flag", "bad_feature"
@@ -26,17 +27,19 @@ def require_columns(table: DataFrame, names: Sequence[str]) -> DataFrame:
 
 
 def require_binary(table: DataFrame, names: Sequence[str]) -> None:
-    """Fail, naming columns and offending values, unless the columns hold only 0 and 1."""
-    offenders = (
-        table.unpivot([], list(names), "name", "value")
-        .where(F.col("value").isNull() | ~is_binary("value"))
-        .distinct()
-        .orderBy("name", "value")
-        .take(VALUES_IN_MESSAGE)
-    )
-    if offenders:
-        found = ", ".join(f"{name} = {'null' if value is None else value}" for name, value in offenders)
-        raise ValueError(f"Only 0 and 1 are allowed, but found {found}")
+    """Fail unless the columns hold only 0 and 1, naming every column that does not and its offending values.
+
+    Of more than ``VALUES_IN_MESSAGE`` values in one column, the lowest are named and the rest counted.
+    """
+    values = table.unpivot([], list(names), "name", "value")
+    offenders = materialize(values.where(F.col("value").isNull() | ~is_binary("value")).distinct())
+    findings = []
+    for name, n_values in sorted(offenders.groupBy("name").count().collect()):
+        lowest = offenders.where(F.col("name") == name).orderBy("value").take(VALUES_IN_MESSAGE)
+        named = ", ".join(f"{name} = {'null' if value is None else value}" for _, value in lowest)
+        findings.append(named if n_values == len(lowest) else f"{named} and {n_values - len(lowest)} more values")
+    if findings:
+        raise ValueError(f"Only 0 and 1 are allowed, but found {'; '.join(findings)}")
 
 
 def unit_status(roles: Roles = Roles()) -> Column:
