@@ -11,7 +11,7 @@ import inspect
 import json
 import logging
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 from pathlib import Path
 
@@ -56,6 +56,11 @@ class Run:
         return Store(self.spark, self.options.output)
 
     def units(self, path: str) -> DataFrame:
+        """Every unit of an experiment, whatever ``subsample_size`` says."""
+        return load_experiment(self.spark, path, replace(self.settings, subsample_size=None), self.options.format)
+
+    def study_units(self, path: str) -> DataFrame:
+        """The units to fit models on: a subsample if the settings ask for one."""
         return load_experiment(self.spark, path, self.settings, self.options.format)
 
     def table(self, path: str) -> DataFrame:
@@ -69,23 +74,24 @@ def summarize(run: Run, experiment: str) -> DataFrame:
 
 def load_csv(run: Run, folder: str) -> DataFrame:
     """Load the new CSV deliveries in a folder, setting incomplete files and bad lines aside."""
-    return csv_exports.load_exports(csv_exports.read_lines(run.spark, folder), run.store, run.settings.roles)
+    lines = csv_exports.read_lines(run.spark, folder, loaded_into=run.store)
+    return csv_exports.load_exports(lines, run.store, run.settings.roles)
 
 
 def explore(run: Run, experiment: str) -> DataFrame:
     """Profile an experiment: balance, positivity, class imbalance, correlations and quartile uplift."""
-    return exploration.explore(run.units(experiment), run.store, run.settings)
+    return exploration.explore(run.study_units(experiment), run.store, run.settings)
 
 
 def prepare(run: Run, experiment: str) -> DataFrame:
     """Validate, split and transform an experiment."""
     source = describe_source(run.spark, experiment, run.options.format)
-    splits = preparation.prepare(run.units(experiment), run.store, run.settings, source)
+    splits = preparation.prepare(run.study_units(experiment), run.store, run.settings, source)
     return split_rates(splits, "split", run.settings.roles)
 
 
 def train(run: Run) -> DataFrame:
-    """Fit and save the four effect models on the prepared splits."""
+    """Fit and save the effect models on the prepared splits: the four standard ones, or those in the settings."""
     return training.train(run.store, run.settings)
 
 

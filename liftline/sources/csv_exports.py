@@ -9,10 +9,10 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from liftline.operators.joins import lookup
+from liftline.operators.joins import broadcast_if_small, lookup
 from liftline.runtime import materialize
 from liftline.settings import Roles
 from liftline.sources.store import Store
@@ -25,18 +25,26 @@ LOADED, SKIPPED, QUARANTINED = "loaded", "skipped", "quarantined"
 DECIMAL_NUMBER = r"\A[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+\z"
 
 
-def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of every file in a folder, with the file's path as ``file_id``.
+def read_lines(spark: SparkSession, folder: str, loaded_into: Store | None = None) -> DataFrame:
+    """The lines of the files in a folder, with the file's path as ``file_id`` and ``line_no`` counted from 1.
 
-    Large files are read in parallel blocks, so ``line_no`` is not a count: it is unique within a file and lowest
-    for the header.
+    Files that the store ``loaded_into`` has accepted are left out. Large files are read in parallel blocks. They are
+    read once, into the shared folder, because a second scan could cut them differently and number the lines otherwise.
     """
-    later_block = F.when(F.col("_metadata.file_block_start") > 0, 2**62).otherwise(0)
-    return spark.read.text(folder).select(
+    scanned = spark.read.text(folder).select(
         F.col("_metadata.file_path").alias("file_id"),
-        (later_block + F.monotonically_increasing_id()).alias("line_no"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("row"),
         F.col("value").alias("line"),
     )
+    if loaded_into is not None and loaded_into.has(TABLE):
+        accepted = _with_status(loaded_into, ACCEPTED).select("file_id")
+        scanned = scanned.join(broadcast_if_small(accepted), "file_id", "left_anti")
+    scanned = materialize(scanned)
+    up_to_block = F.sum(F.count("*")).over(Window.partitionBy("file_id").orderBy("block"))
+    blocks = materialize(scanned.groupBy("file_id", "block").agg((up_to_block - F.max("row")).alias("shift")))
+    numbered = scanned.join(broadcast_if_small(blocks), ["file_id", "block"])
+    return numbered.select("file_id", (F.col("row") + F.col("shift")).alias("line_no"), "line")
 
 
 def _headers(lines: DataFrame, roles: Roles) -> DataFrame:

@@ -65,6 +65,20 @@ def test_commands_publish_their_tables(run, tables, store, command, inputs, outp
     assert not store.read(output).isEmpty()
 
 
+@pytest.mark.parametrize(
+    ("command", "source", "output", "query", "columns"),
+    [
+        ("merge-outcomes", "late_outcomes", "experiment", "merge_late_outcomes", ["unit_id", "visit"]),
+        ("stream-outcomes", "late_outcomes", "attributions", "stream_late_outcomes", ["unit_id", "outcome"]),
+        ("evaluate-scores", "uplift_scores", "leaderboard", "evaluate_given_scores", ["model", "n"]),
+    ],
+)
+def test_jobs_that_fit_nothing_ignore_the_subsample(run, tables, store, tmp_path, command, source, output, query, columns):
+    (tmp_path / "settings.json").write_text(json.dumps({"subsample_size": 100}))
+    run(command, tables.path(source), tables.path("trial_units"), "--settings", tmp_path / "settings.json")
+    assert_same_rows(store.read(output).select(columns), sql_result(query, tables.folder).select(columns))
+
+
 def test_a_csv_experiment_is_split_as_its_parquet_form_is(run, tables, store, tmp_path):
     tables.units().write.csv(str(tmp_path / "units"), header=True)
     run("prepare", tmp_path / "units", "--format", "csv")

@@ -47,6 +47,15 @@ def test_the_strict_binary_check_names_columns_and_values(tables):
     assert all(row["passed"] for row in validation.binary_report(tables.usable_units(), strict=True).collect())
 
 
+def test_strict_checks_name_every_failing_column_and_model(spark):
+    units = spark.range(30).selectExpr("id AS unit_id", "7 AS treatment", "0 AS visit", "int(id + 2) AS conversion")
+    with pytest.raises(ValueError, match="conversion = 21 and 10 more values; treatment = 7$"):
+        validation.binary_report(units, strict=True)
+    with pytest.raises(ValueError, match="do not line up") as refusal:
+        alignment_report(units.selectExpr("concat('m', unit_id) AS model", "unit_id", "0d AS tau_hat"), units, strict=True)
+    assert str(refusal.value).count("29 missing") == 30
+
+
 def test_the_strict_alignment_check_names_only_the_faulty_model(spark):
     units = spark.range(2).toDF("unit_id")
     rows = [("whole", 0, 0.1), ("whole", 1, None), ("patchy", 0, 0.1), ("patchy", 0, 0.1), ("patchy", 9, 0.1)]
@@ -87,6 +96,24 @@ def test_a_csv_file_read_in_many_blocks_keeps_its_header(spark, store, tmp_path,
     assert sorted(row["age"] for row in loaded.collect()) == list(range(2000))
 
 
+def test_files_load_once_even_if_scans_are_cut_differently(spark, store, tmp_path, request, monkeypatch):
+    def append_with_other_splits(*arguments, append=store.append, **options):
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "1g")
+        append(*arguments, **options)
+
+    (tmp_path / "inbox").mkdir()
+    for number in range(8):
+        lines = [HEADER, *(f"{age},1,0,0" for age in range(100)), "a line broken for this test"]
+        (tmp_path / "inbox" / f"{number}.csv").write_text("\n".join(lines))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "400")
+    request.addfinalizer(lambda: spark.conf.unset("spark.sql.files.maxPartitionBytes"))
+    monkeypatch.setattr(store, "append", append_with_other_splits)
+    for _ in range(2):
+        assert csv_exports.load_exports(csv_exports.read_lines(spark, f"{tmp_path}/inbox"), store, SHOP).count() == 800
+    assert [row["line_no"] for row in csv_exports.quarantined_lines(store).collect()] == [102] * 8
+    assert csv_exports.read_lines(spark, f"{tmp_path}/inbox", loaded_into=store).isEmpty()
+
+
 def test_settings_come_from_plain_values_and_refuse_nonsense():
     settings = Settings.from_dict({"seed": 1, "roles": {"features": ["a"], "skewed": []}, "policy": {"budget": 9}})
     assert settings == Settings(Roles(features=("a",), skewed=()), seed=1, policy=Policy(budget=9))
