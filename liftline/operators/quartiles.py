@@ -45,9 +45,8 @@ def feature_quartiles(units: DataFrame, roles: Roles = Roles(), keep: Sequence[s
 def quartile_uplift(units: DataFrame, roles: Roles = Roles()) -> DataFrame:
     """The arms' rates and their difference for every outcome, feature and quartile of usable ``units``."""
     tallies = arm_tallies(*roles.flags)
-    values = units.withColumns(tallies).unpivot([roles.unit_id, *tallies], list(roles.features), "feature", "value")
-    ranking = Ranking(values, "value", roles.unit_id, by=["feature"], sums=list(tallies))
-    counts = ranking.tiles(_quartile).withColumnRenamed("tile", "quartile")
+    ranking = Ranking.of_columns(units.withColumns(tallies), roles.features, roles.unit_id, list(tallies))
+    counts = ranking.tiles(_quartile).withColumnsRenamed({"name": "feature", "tile": "quartile"})
 
     def row(outcome: str) -> Column:
         arms = Arms.of(outcome)

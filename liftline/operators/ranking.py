@@ -17,9 +17,11 @@ from pyspark.sql import functions as F
 
 from liftline.functions.values import column
 from liftline.operators.joins import fits_broadcast
-from liftline.operators.slabs import with_slabs
+from liftline.operators.slabs import Pilot, with_slabs
 from liftline.runtime import materialize
 
+PILOT_SHARE = 1 / 64
+
 RanksOfGroup = Callable[[Column], Sequence[Column]]
 TileOfRank = Callable[[Column, Column], Column]
 
@@ -30,7 +32,7 @@ class Ranking:
     Key and tie-breaker together must be unique within a group, and neither they nor the group columns may be null.
     ``sums`` names numeric columns to total. ``rows`` is scanned several times, so materialize it first if it is more
     than a table scan. A caller that knows the distribution of the key can pass ``slab``, any integer that never
-    falls along the order, and save the two scans that sample it.
+    falls along the order, and save the two scans that sample it. So does a ``pilot``.
 
     Results call the 1-based place ``rank`` and the size of the group ``n``.
     """
@@ -44,18 +46,34 @@ class Ranking:
         by: Sequence[str] = (),
         sums: Sequence[str] = (),
         slab: Column | None = None,
+        pilot: Pilot | None = None,
     ) -> None:
         self.by, self.sums = list(by), list(sums)
         self._columns = rows.columns
         self._order = ["_key", tie_breaker] if tie_breaker else ["_key"]
         if slab is None:
-            self._rows = with_slabs(rows.withColumn("_key", column(key).cast("double")), "_key", tie_breaker, by)
+            key = column(key).cast("double")
+            self._rows = with_slabs(rows.withColumn("_key", key), key, tie_breaker, by, pilot)
         else:
             self._rows = rows.withColumns({"_key": column(key), "slab": slab})
         self.slabs = materialize(self._summarise_slabs())
         # There are at most MAX_SLABS slabs, but many small groups can share one.
         self._slabs_are_few = not self.by or fits_broadcast(self.slabs)
 
+    @classmethod
+    def of_columns(cls, rows: DataFrame, names: Sequence[str], tie_breaker: str, sums: Sequence[str] = ()) -> Ranking:
+        """Rank the non-null ``value``s of several columns at once, in groups by the column's ``name``.
+
+        The slabs are placed from a pilot that is drawn in one scan, before the rows multiply by the columns.
+        """
+
+        def long_form(table: DataFrame) -> DataFrame:
+            return table.unpivot([tie_breaker, *sums], list(names), "name", "value").where(F.isnotnull("value"))
+
+        drawn = materialize(rows.select(tie_breaker, *sums, *names).sample(PILOT_SHARE, seed=0))
+        pilot = Pilot(long_form(drawn), PILOT_SHARE)
+        return cls(long_form(rows), "value", tie_breaker, by=["name"], sums=sums, pilot=pilot)
+
     def _summarise_slabs(self) -> DataFrame:
         """One row per group and slab.
 
@@ -188,8 +206,7 @@ def with_tiles(rows: DataFrame, keys: Mapping[str, Column], tie_breaker: str, la
     collected, so labelling the table under many keys at once is a projection, with no shuffle.
     """
     rows = rows.withColumns({name: key.cast("double") for name, key in keys.items()})
-    values = rows.unpivot(tie_breaker, list(keys), "name", "value").where(F.isnotnull("value"))
-    ranking = Ranking(values, "value", tie_breaker, by=["name"])
+    ranking = Ranking.of_columns(rows, list(keys), tie_breaker)
     # A tile that ends before the first row has no row of its own; every row lies beyond it.
     is_empty = F.array(*last_ranks(F.col("n")))[F.col("position")] < 1
     ends = (

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import json
 import math
 import sys
 from collections.abc import Sequence
+from typing import NamedTuple
 
 import numpy as np
 from numpy.typing import ArrayLike
@@ -37,15 +39,33 @@ class Buckets:
 
     def label(self, rows: DataFrame, name: str, value: Column | str) -> DataFrame:
         """Add the number of the bucket that holds ``value``, which must not be null, as the column ``name``."""
-        splits = [-math.inf, *self._starts.tolist(), math.inf]
-        bucketizer = Bucketizer(splits=splits, inputCol="_input", outputCol="_output", handleInvalid="keep")
+        bucketizer = Bucketizer(inputCol="_input", outputCol="_output", handleInvalid="keep")
+        # A Python list reaches the JVM in one call per element. The parameter's JSON form gets there in one.
+        in_jvm = bucketizer._java_obj
+        in_jvm.setSplits(in_jvm.splits().jsonDecode(json.dumps(["-Inf", *self._starts.tolist(), "Inf"])))
         labelled = bucketizer.transform(rows.withColumn("_input", column(value)))
         # Were the number nullable, a join on it would add a null check that repeats the whole search.
         number = F.coalesce(F.col("_output").cast("long"), F.lit(0))
         return labelled.withColumn(name, number).drop("_input", "_output")
 
+    def is_among(self, ends: np.ndarray, value: Column, bucket: str) -> Column:
+        """Whether ``value``, labelled in the column ``bucket``, is one of ``ends``, which lie in different buckets."""
+        texts = np.full(len(self._starts) + 2, "", object)
+        texts[self.of(ends)] = list(map(repr, ends.tolist()))
+        by_bucket = F.split(F.lit(",".join(texts)), ",").try_cast("array<double>")
+        return value == F.get(by_bucket, F.col(bucket).cast("int"))
 
-def with_slabs(rows: DataFrame, key: str, tie_breaker: str | None, by: Sequence[str]) -> DataFrame:
+
+class Pilot(NamedTuple):
+    """A random ``share`` of the rows to be ranked, which is cheaper to read than they are."""
+
+    rows: DataFrame
+    share: float
+
+
+def with_slabs(
+    rows: DataFrame, key: Column, tie_breaker: str | None, by: Sequence[str], pilot: Pilot | None = None
+) -> DataFrame:
     """Add ``slab``, which within each group ``by`` never falls along the double ``key`` and then the ``tie_breaker``.
 
     Groups are laid end to end, and a sample tells where slabs should end. So a large group, or a large block of tied
@@ -54,16 +74,17 @@ def with_slabs(rows: DataFrame, key: str, tie_breaker: str | None, by: Sequence[
     if tie_breaker and not isinstance(rows.schema[tie_breaker].dataType, NumericType):
         raise TypeError(f"Ids must be numbers, but {tie_breaker} is not")
     # Adding 0.0 turns -0.0 into 0.0, with which it ties.
-    group, value = F.pmod(F.xxhash64(F.lit(0), *by), GROUP_CODES), F.col(key) + 0.0
+    group, value = F.pmod(F.xxhash64(F.lit(0), *by), GROUP_CODES), key + 0.0
     identity = column(tie_breaker or 0)
-    groups, values, ids = _sample_slab_ends(rows.select(group, value, identity))
+    source, share = pilot or Pilot(rows, 1.0)
+    groups, values, ids = _sample_slab_ends(source.select(group, value, identity), share)
 
     # A value that ends several slabs is divided by id. That keeps the order, as it is the highest in its bucket.
     distinct, positions, counts = np.unique(values, return_inverse=True, return_counts=True)
     divided = (counts > 1) & (distinct != sys.float_info.max)
     by_value, by_id = Buckets(values), Buckets(ids[divided[positions]])
     rows = by_id.label(by_value.label(rows, "_by_value", value), "_by_id", identity)
-    id_digit = F.when(value.isin(distinct[divided].tolist()), F.col("_by_id")).otherwise(0)
+    id_digit = F.when(by_value.is_among(distinct[divided], value, "_by_value"), F.col("_by_id")).otherwise(0)
 
     # With group, value and id as the digits of one number, a last round of buckets cuts that at the sampled ends.
     base = len(values) + 3
@@ -72,13 +93,13 @@ def with_slabs(rows: DataFrame, key: str, tie_breaker: str | None, by: Sequence[
     return Buckets(ends).label(rows, "slab", place).drop("_by_value", "_by_id")
 
 
-def _sample_slab_ends(keys: DataFrame) -> np.ndarray:
-    """The columns of evenly spaced rows from a sorted sample.
+def _sample_slab_ends(keys: DataFrame, share: float) -> np.ndarray:
+    """The columns of evenly spaced rows from a sorted sample of ``keys``, which are that ``share`` of a table.
 
     The number of slabs and their size both grow with the square root of the table, until there are ``MAX_SLABS``.
     """
     n_rows = keys.count()
-    n_slabs = min(MAX_SLABS, max(MIN_SLABS, math.isqrt(n_rows) // 2))
+    n_slabs = min(MAX_SLABS, max(MIN_SLABS, math.isqrt(int(n_rows / share)) // 2))
     fraction = min(1.0, SAMPLED_ROWS_PER_SLAB * n_slabs / max(n_rows, 1))
     sample = np.array([part.to_numpy() for part in keys.sample(fraction, seed=0).toArrow().columns], dtype=float)
     in_order = np.lexsort(sample[::-1])

@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import math
 import sys
+import time
 
 import numpy as np
 import pandas as pd
@@ -9,9 +10,9 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from liftline.operators.quartiles import with_quartiles
+from liftline.operators.quartiles import quartile_uplift, with_quartiles
 from liftline.operators.ranking import Ranking, with_tiles
-from liftline.operators.slabs import Buckets
+from liftline.operators.slabs import MAX_SLABS, Buckets
 from liftline.runtime import literal_table
 
 LARGEST = sys.float_info.max
@@ -130,3 +131,23 @@ def test_quartiles_cut_ranks_as_pandas_does(spark, n):
     values = pd.Series(np.arange(n) % 3)
     cut = with_quartiles(spark.range(n), {"quartile": F.col("id") % 3}, "id")
     assert dict(cut.collect()) == (pd.qcut(values.rank(method="first"), 4, labels=False) + 1).to_dict()
+
+
+def test_the_most_slabs_are_planned_without_a_call_per_bound(spark):
+    ends, rows = np.arange(MAX_SLABS, dtype=float), spark.range(3).select((F.col("id") * 1000.5).alias("value"))
+    started, buckets = time.perf_counter(), Buckets(ends)
+    labelled = buckets.label(rows, "bucket", "value").select("bucket", buckets.is_among(ends, rows["value"], "bucket"))
+    assert time.perf_counter() - started < 5
+    assert labelled.collect() == [(0, True), (1001, False), (2001, True)]
+
+
+def test_quartile_uplift_reads_the_units_three_times(spark, tables):
+    units, rows_read = tables.usable_units(), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    quartile_uplift(units.mapInArrow(counted, units.schema)).collect()
+    assert rows_read.value == 3 * units.count()
