@@ -8,11 +8,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from liftline.functions.values import any_of
 from liftline.runtime import literal_table, materialize
 
 MAX_BROADCAST_BYTES = 64 * 2**20
 FIELD_BYTES = 8
 SALT_SHARES = 4096
+STRETCH_BITS, MAX_STRETCHES = 24, 32
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -32,9 +34,16 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
 
 
 def narrow_to(table: DataFrame, facts: DataFrame, key: str) -> DataFrame:
-    """Drop rows of ``table`` that no fact refers to, if that can be done without shuffling ``table``."""
-    keys = materialize(facts.select(key).distinct())
-    return table.join(F.broadcast(keys), key, "left_semi") if fits_broadcast(keys) else table
+    """The rows of ``table`` whose integer ``key`` some fact refers to.
+
+    If the keys lie in a few stretches, these are pushed into the scan, which can then skip the rest of a table that is
+    stored in order of the key. Few keys are broadcast; many meet the table in a shuffle.
+    """
+    keys = materialize(facts.select(key).dropna().distinct())
+    stretches = keys.groupBy(F.shiftright(key, STRETCH_BITS)).agg(F.min(key), F.max(key)).take(MAX_STRETCHES + 1)
+    if len(stretches) <= MAX_STRETCHES:
+        table = table.where(any_of(F.col(key).between(low, high) for _, low, high in stretches))
+    return table.join(broadcast_if_small(keys), key, "left_semi")
 
 
 def lookup(facts: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:

@@ -27,7 +27,7 @@ def judge_reports(reports: DataFrame, units: DataFrame, roles: Roles = Roles())
     outcome = F.col("outcome")
     distinct = materialize(reports.select("report_id", roles.unit_id, "outcome", "occurred_at").distinct())
     known = units.select(roles.unit_id, roles.assigned_at, *roles.flags, F.lit(True).alias("is_known"))
-    matched = lookup(distinct, narrow_to(known, distinct, roles.unit_id), roles.unit_id, "left")
+    matched = lookup(distinct, materialize(narrow_to(known, distinct, roles.unit_id)), roles.unit_id, "left")
     reason = (
         F.when(outcome.isNull() | ~outcome.isin(*roles.outcomes), "unknown_outcome")
         .when(F.isnull("is_known"), "unknown_unit")

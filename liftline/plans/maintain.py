@@ -1,4 +1,8 @@
-"""Keeping stored tables current. Each merge publishes a new version, so a stopped one changes nothing."""
+"""Keeping stored tables current.
+
+A merge reads and rewrites only the id ranges that it touches. It publishes them together as a new version, so a stopped
+one changes nothing.
+"""
 
 from __future__ import annotations
 
@@ -7,34 +11,46 @@ from pyspark.sql import DataFrame
 from liftline.operators import late_outcomes, score_updates
 from liftline.runtime import materialize
 from liftline.settings import Roles
+from liftline.sources.ranged import RangedTable
 from liftline.sources.store import Store
 
-SCORES, EXPERIMENT = "prospect_scores", "experiment"
+SCORES, EXPERIMENT, QUARANTINE = "prospect_scores", "experiment", "quarantined_reports"
 
 
 def store_scores(scores: DataFrame, store: Store) -> None:
     """Start the score table that ``merge_score_updates`` maintains."""
-    store.write(SCORES, score_updates.as_versions(scores))
+    RangedTable(store, SCORES, score_updates.KEY).create(score_updates.as_versions(scores))
 
 
 def merge_score_updates(updates: DataFrame, store: Store) -> DataFrame:
     """Merge inserts, updates and withdrawals into the stored scores, and return the current scores as read back."""
-    merged = store.write(SCORES, score_updates.apply_updates(store.read(SCORES), updates))
-    return score_updates.current_scores(merged)
+    scores = RangedTable(store, SCORES, score_updates.KEY)
+    scores.rewrite(updates, lambda touched: score_updates.apply_updates(touched, updates))
+    return score_updates.current_scores(scores.read())
+
+
+def _quarantine(refused: DataFrame, store: Store) -> None:
+    """Add to the refused reports of earlier merges, each report once."""
+    quarantine = RangedTable(store, QUARANTINE, "report_id")
+    if store.has(QUARANTINE):
+        quarantine.rewrite(refused, lambda earlier: earlier.unionByName(refused).distinct())
+    else:
+        quarantine.create(refused.orderBy("report_id"))
 
 
 def merge_outcome_reports(reports: DataFrame, original: DataFrame, store: Store, roles: Roles = Roles()) -> DataFrame:
     """Merge late outcome reports into the store's copy of the ``original`` experiment, and return it as read back.
 
-    The first merge makes that copy. Also publishes ``reported_units``, what the reports did to each unit, and
-    ``quarantined_reports``, those that do not count, with the reason. Merging the same reports again leaves the
-    experiment as it is.
+    The first merge makes that copy. Also publishes ``reported_units``, what these reports did to each unit, and adds
+    those that do not count to ``quarantined_reports``, with the reason. Merging the same reports again changes nothing.
     """
-    has_copy = store.has(EXPERIMENT)
-    units = store.read(EXPERIMENT) if has_copy else original
+    experiment, has_copy = RangedTable(store, EXPERIMENT, roles.unit_id), store.has(EXPERIMENT)
+    units = experiment.read(near=reports) if has_copy else original
     judged = materialize(late_outcomes.judge_reports(reports, units, roles))
-    store.write("quarantined_reports", late_outcomes.refused(judged, roles))
+    _quarantine(late_outcomes.refused(judged, roles), store)
     changes = store.write("reported_units", late_outcomes.reports_per_unit(judged, roles)).where("changed")
-    if has_copy and changes.isEmpty():
-        return units
-    return store.write(EXPERIMENT, late_outcomes.apply_reports(units, changes, roles))
+    if has_copy:
+        experiment.rewrite(changes, lambda touched: late_outcomes.apply_reports(touched, changes, roles))
+    else:
+        experiment.create(late_outcomes.apply_reports(original, changes, roles))
+    return experiment.read()

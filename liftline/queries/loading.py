@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from liftline.operators import summaries, validation
+from liftline.operators.joins import broadcast_if_small
 from liftline.plans import maintain
 from liftline.sources import csv_exports
 from liftline.sources.store import Store
@@ -41,7 +42,7 @@ def merge_late_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     tables, store = Tables(spark, data_dir), Store.scratch(spark, "late-outcomes")
     merged = maintain.merge_outcome_reports(tables.read("late_outcomes"), tables.units(), store)
     return (
-        merged.join(store.read("reported_units"), "unit_id", "left")
+        merged.join(broadcast_if_small(store.read("reported_units")), "unit_id", "left")
         .select("unit_id", "treatment", "visit", "conversion", "n_reports", "changed")
         .fillna({"n_reports": 0, "changed": False})
     )

@@ -12,6 +12,7 @@ from typing import Any, TypeVar
 import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -80,6 +81,12 @@ def literal_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: st
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
+def empty_like(rows: DataFrame) -> DataFrame:
+    """A table at rest with the columns of ``rows``, which may be a stream, and no rows."""
+    columns = (F.lit(None).cast(field.dataType).alias(field.name) for field in rows.schema)
+    return rows.sparkSession.range(0).select(*columns).limit(0)
+
+
 def in_parallel(spark: SparkSession, tasks: Mapping[Key, Callable[[], Result]]) -> dict[Key, Result]:
     """Submit independent pieces of work side by side and return their results under the same keys.
 

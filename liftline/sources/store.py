@@ -6,16 +6,17 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from liftline.runtime import scratch_path
 from liftline.sources import files
 
-VERSION = "version"
+VERSION, PART = "version", "id_range"
 FINISHED_MARKER = "_FINISHED"
 APPENDED_MARKER = "_APPENDED"
 SCHEMA_FILE = "_schema.json"
+PIECES_FILE = "_pieces.json"
 VALUE_FILE = "value.json"
 
 
@@ -85,26 +86,41 @@ class Store:
             self._write_parquet(folder, rows, partition_by)
             files.write_marker(self.spark, f"{folder}/{APPENDED_MARKER}")
 
+    def amend(self, name: str, rows: DataFrame, part: Column, kept: Sequence[str]) -> None:
+        """Publish a table made of some of its earlier ``pieces`` and of ``rows``, in a new piece for each ``part``."""
+        with self.publishing(name) as folder:
+            rows.withColumn(PART, part).write.partitionBy(PART).parquet(folder)
+            added = [f"{folder}/{entry}" for entry in files.names_in(self.spark, folder) if entry.startswith(PART)]
+            listed = [piece.removeprefix(self.path(name)) for piece in (*added, *kept)]
+            files.write_json(self.spark, f"{folder}/{SCHEMA_FILE}", rows.schema.jsonValue())
+            files.write_json(self.spark, f"{folder}/{PIECES_FILE}", listed)
+
     def _write_parquet(self, folder: str, rows: DataFrame, partition_by: Sequence[str]) -> None:
         rows.write.partitionBy(*partition_by).parquet(folder)
         # The stored schema keeps the types of partition columns, and keeps an empty table readable.
         files.write_json(self.spark, f"{folder}/{SCHEMA_FILE}", rows.schema.jsonValue())
 
     def pieces(self, name: str) -> list[str]:
-        """The folders that make up a table, newest first: its appends, back to the last whole write."""
+        """The folders that make up a table, newest first: those it lists, or its appends back to the last write."""
+        listing = f"{self.latest(name)}/{PIECES_FILE}"
+        if files.exists(self.spark, listing):
+            return [self.path(name) + piece for piece in files.read_json(self.spark, listing)]
         pieces = []
         for path in self._finished_newest_first(name):
             pieces.append(path)
             if not self._is_marked(path, APPENDED_MARKER):
                 break
-        if not pieces:
-            raise FileNotFoundError(f"No finished output in {self.path(name)}")
         return pieces
 
-    def read(self, name: str, with_version: bool = False) -> DataFrame:
-        """Read a table; ``with_version`` adds the number of the write that brought each row."""
-        pieces = self.pieces(name)
-        schema = StructType.fromJson(files.read_json(self.spark, f"{pieces[0]}/{SCHEMA_FILE}"))
+    def superseded(self, name: str) -> list[str]:
+        """The folders of earlier versions that no part of the table lies in any more, for a retention job to expire."""
+        latest, in_use = self.latest(name), {piece.partition(f"/{PART}=")[0] for piece in self.pieces(name)}
+        return [version for version in self._versions(name) if version < latest and version not in in_use]
+
+    def read(self, name: str, with_version: bool = False, pieces: Sequence[str] | None = None) -> DataFrame:
+        """Read a table or some of its ``pieces``; ``with_version`` adds the number of the write behind each row."""
+        pieces = self.pieces(name) if pieces is None else pieces
+        schema = StructType.fromJson(files.read_json(self.spark, f"{self.latest(name)}/{SCHEMA_FILE}"))
         schema.add(VERSION, "long")
         table = self.spark.read.schema(schema).option("basePath", self.path(name)).parquet(*pieces)
         return table.select(*(schema.names if with_version else schema.names[:-1]))

@@ -7,16 +7,17 @@ from pyspark.sql.streaming import StreamingQuery
 
 from liftline.operators import late_outcomes
 from liftline.operators.joins import narrow_to
-from liftline.runtime import materialize
+from liftline.runtime import empty_like, materialize
 from liftline.settings import Roles
+from liftline.sources.ranged import KeyedTable
 from liftline.sources.store import Store
-from liftline.streaming.sinks import KeyedTable, writer
+from liftline.streaming.sinks import writer
 
 LEDGER, ATTRIBUTIONS = "counted_reports", "attributions"
 
 
 def _attributions(store: Store, roles: Roles) -> KeyedTable:
-    return KeyedTable(store, ATTRIBUTIONS, [roles.unit_id, "outcome"])
+    return KeyedTable(store, ATTRIBUTIONS, roles.unit_id, ["outcome"])
 
 
 def start_attribution(
@@ -26,16 +27,22 @@ def start_attribution(
 
     A copy of a report may come any time later, so the counted reports are remembered in a table and not in
     streaming state. Working per batch also lets a small batch be broadcast, where a join inside the stream could
-    shuffle the whole experiment on every trigger.
+    shuffle the whole experiment on every trigger. A batch reads only the id ranges of its own units.
     """
-    ledger = KeyedTable(store, LEDGER, ["report_id"])
+    ledger, attributed = KeyedTable(store, LEDGER, roles.unit_id, ["report_id"]), _attributions(store, roles)
+
+    def count(batch: DataFrame) -> DataFrame:
+        return materialize(late_outcomes.counting(late_outcomes.judge_reports(batch, units, roles)))
 
     def absorb(batch: DataFrame, _: int) -> None:
-        counted = materialize(late_outcomes.counting(late_outcomes.judge_reports(batch, units, roles)))
+        counted = count(batch)
         ledger.upsert(counted)
-        history = narrow_to(store.read(LEDGER), counted, roles.unit_id)
-        _attributions(store, roles).upsert(late_outcomes.attribute(history, roles))
+        history = narrow_to(ledger.read(near=counted), counted, roles.unit_id)
+        attributed.upsert(late_outcomes.attribute(history, roles))
 
+    if not store.has(ATTRIBUTIONS):
+        ledger.create(count(empty_like(reports)))
+        attributed.create(late_outcomes.attribute(ledger.read(), roles))
     return writer(reports, store, ATTRIBUTIONS, interval).foreachBatch(absorb).start()
 
 

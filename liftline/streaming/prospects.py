@@ -2,48 +2,85 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from liftline.functions.values import finite_or_null, highest_first, is_finite
 from liftline.models import UpliftModel
-from liftline.operators import score_updates
 from liftline.operators.joins import narrow_to
 from liftline.operators.ranking import Ranking
+from liftline.operators.score_updates import KEY, VERSION_ORDER, apply_updates, as_versions, latest_versions
 from liftline.operators.skew_transform import SkewTransformModel
 from liftline.operators.targeting import candidates
-from liftline.runtime import materialize
+from liftline.runtime import empty_like, materialize
 from liftline.settings import Policy
+from liftline.sources.ranged import KeyedTable
 from liftline.sources.store import Store
-from liftline.streaming.sinks import KeyedTable, writer
+from liftline.streaming.sinks import writer
 
-UPDATES, TARGET_LIST, DECISIONS = "received_updates", "target_list", "contact_decisions"
+UPDATES, LEADERS, TARGET_LIST, DECISIONS = "received_updates", "leading_prospects", "target_list", "contact_decisions"
 DECISIONS_SCHEMA = "prospect_id long, scored boolean, outcome_value double, tau_hat double, contact boolean"
 
 
+def _eligible(versions: DataFrame) -> DataFrame:
+    return candidates(versions.where(~F.col("withdrawn")))
+
+
+@dataclass(frozen=True)
+class _Leaders:
+    """The current versions of the best candidates, up to twice as many as the list holds.
+
+    Every candidate who ranks above the last leader is a leader. So an update can matter only if it concerns a leader
+    or would lift a prospect above the last one, and only in that second case do earlier versions have to be looked up.
+    """
+
+    store: Store
+    stored: DataFrame
+    received: KeyedTable
+    list_length: int
+
+    def _keep_best(self, eligible: DataFrame) -> None:
+        best = Ranking(materialize(eligible), highest_first("cate"), KEY).top(2 * self.list_length)
+        self.store.write(LEADERS, best.select(*self.stored.columns, F.col("rank").alias("list_rank")))
+
+    def absorb(self, updates: DataFrame) -> None:
+        changes = materialize(latest_versions(updates.select(*self.stored.columns)))
+        self.received.upsert(changes)
+        leaders, place = self.store.read(LEADERS).drop("list_rank"), F.struct(highest_first("cate"), KEY)
+        leads = place <= leaders.agg(F.max(place)).scalar()
+        climbers = _eligible(changes).where(leads)
+        earlier = narrow_to(self.stored.unionByName(self.received.read(near=climbers)), climbers, KEY)
+        self._keep_best(_eligible(latest_versions(leaders.unionByName(changes).unionByName(earlier))).where(leads))
+
+    def publish(self) -> None:
+        """Publish the list. Only if the leaders no longer fill it are they drawn anew from all prospects."""
+        if not self.store.has(LEADERS) or self.store.read(LEADERS).count() < self.list_length:
+            self._keep_best(_eligible(apply_updates(self.stored, self.received.read())))
+        chosen = self.store.read(LEADERS).where(F.col("list_rank") <= self.list_length)
+        self.store.write(TARGET_LIST, chosen.select(KEY, "list_rank", "cate", "scored_at"))
+
+
 def start_target_list(
     updates: DataFrame, scores: DataFrame, policy: Policy, store: Store, interval: str | None = None
 ) -> StreamingQuery:
-    """After each batch of score ``updates``, publish the whole list of prospects that the budget pays for.
+    """Publish the whole list of prospects that the budget pays for, at once and after each batch of ``updates``.
 
-    Updates to m prospects can free at most m places. So beside the updated prospects, only the top of the stored
-    ``scores``, m places longer than the list, has to be considered. The stored table is never rewritten.
+    A batch costs its own size and that of the list, however long the history is. The stored ``scores`` are never
+    rewritten, and must be the same whenever the job is started on this ``store``.
     """
-    key, order = score_updates.KEY, [highest_first("cate"), score_updates.KEY]
-    stored = score_updates.as_versions(scores)
-    stored_ranking = Ranking(candidates(stored), *order)
-    received = KeyedTable(store, UPDATES, [key], newest=score_updates.VERSION_ORDER)
+    stored, received = as_versions(scores), KeyedTable(store, UPDATES, KEY, newest=VERSION_ORDER)
+    leaders = _Leaders(store, stored, received, policy.n_targeted)
 
     def republish(batch: DataFrame, _: int) -> None:
-        received.upsert(score_updates.latest_versions(batch))
-        changes = materialize(received.read())
-        contenders = stored_ranking.top(policy.n_targeted + changes.count()).select(*stored.columns)
-        versions = changes.unionByName(contenders).unionByName(narrow_to(stored, changes, key))
-        eligible = materialize(candidates(score_updates.current_scores(score_updates.latest_versions(versions))))
-        chosen = Ranking(eligible, *order).top(policy.n_targeted)
-        store.write(TARGET_LIST, chosen.select(key, F.col("rank").alias("list_rank"), "cate", "scored_at"))
+        leaders.absorb(batch)
+        leaders.publish()
 
+    if not store.has(UPDATES):
+        received.create(empty_like(stored))
+    leaders.publish()
     return writer(updates, store, TARGET_LIST, interval).foreachBatch(republish).start()
 
 

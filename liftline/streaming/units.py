@@ -9,9 +9,11 @@ from pyspark.sql.streaming import StreamingQuery
 from liftline.functions.arms import Arms, arm_counts
 from liftline.functions.values import is_binary, utc_date
 from liftline.operators.validation import USABLE, unit_status
+from liftline.runtime import empty_like
 from liftline.settings import Roles
+from liftline.sources.ranged import KeyedTable
 from liftline.sources.store import Store
-from liftline.streaming.sinks import KeyedTable, writer
+from liftline.streaming.sinks import writer
 from liftline.streaming.sources import units_schema
 
 INGESTED, COUNTS, DAYS = "ingested_units", "ingest_counts", "daily_counts"
@@ -34,6 +36,8 @@ def start_ingest(
     def publish_counts(batch: DataFrame, _: int) -> None:
         store.write(COUNTS, batch)
 
+    if not store.has(COUNTS):
+        store.write(COUNTS, empty_like(counts))
     to_table = writer(judged, store, INGESTED, interval).format("parquet").partitionBy("status", roles.cohort)
     to_counts = writer(counts, store, COUNTS, interval).outputMode("complete").foreachBatch(publish_counts)
     return to_table.start(store.path(INGESTED)), to_counts.start()
@@ -59,7 +63,7 @@ def ingest_counts(store: Store) -> DataFrame:
 
 
 def _days(store: Store, roles: Roles) -> KeyedTable:
-    return KeyedTable(store, DAYS, [roles.campaign, "assigned_day"])
+    return KeyedTable(store, DAYS, roles.campaign, ["assigned_day"])
 
 
 def start_daily_counts(
@@ -76,6 +80,8 @@ def start_daily_counts(
     def upsert(changed_days: DataFrame, _: int) -> None:
         _days(store, roles).upsert(changed_days)
 
+    if not store.has(DAYS):
+        _days(store, roles).create(empty_like(counts))
     return writer(counts, store, DAYS, interval).outputMode("update").foreachBatch(upsert).start()
 
 

@@ -9,6 +9,7 @@ import pytest
 from liftline.operators import joins
 from liftline.queries import catalog
 from liftline.runtime import build_session
+from liftline.sources import ranged
 from liftline.sources.store import Store
 from liftline.sources.tables import Tables
 from tests import made_up
@@ -63,6 +64,13 @@ def no_broadcasts(spark, monkeypatch):
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
+@pytest.fixture
+def small_ranges(monkeypatch):
+    """Cut stored tables into ranges of so few ids that the made-up tables have several; returns their width."""
+    monkeypatch.setattr(ranged, "RANGE_BITS", 11)
+    return 2**11
+
+
 @pytest.fixture(scope="module")
 def start_query(spark):
     """Run a query in the background. Small queries spend most of their time waiting, so overlapping saves minutes."""

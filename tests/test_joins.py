@@ -46,6 +46,16 @@ def test_narrowing_keeps_the_rows_that_facts_refer_to(spark, table):
     assert sorted(joins.narrow_to(table, wanted, "key").collect()) == [(0, 0), (1, 10)]
 
 
+def test_narrowing_also_works_when_the_keys_are_too_many_to_broadcast(spark, no_broadcasts):
+    scattered = spark.range(200).select(F.xxhash64("id").alias("key"), "id")
+    assert joins.narrow_to(scattered, scattered.where("id < 100"), "key").count() == 100
+
+
+def test_narrowing_pushes_the_range_of_the_keys_into_the_scan(spark, tables, capsys):
+    joins.narrow_to(tables.units(), spark.range(7, 10).toDF("unit_id"), "unit_id").explain("formatted")
+    assert "GreaterThanOrEqual(unit_id,7), LessThanOrEqual(unit_id,9)" in capsys.readouterr().out
+
+
 @pytest.mark.parametrize(
     "name",
     [

@@ -9,7 +9,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from liftline.runtime import in_parallel, materialize, shared_folder
-from liftline.streaming import sinks
+from liftline.sources import ranged
 
 
 def _ids(table):
@@ -52,14 +52,26 @@ def test_json_keeps_doubles_exactly(store):
 
 
 def test_upserts_keep_the_last_row_per_key_across_compaction(spark, store, monkeypatch):
-    monkeypatch.setattr(sinks, "MAX_PIECES", 2)
-    table = sinks.KeyedTable(store, "table", ["id"])
+    monkeypatch.setattr(ranged, "MAX_PIECES_PER_PART", 2)
+    table = ranged.KeyedTable(store, "table", "id")
+    table.create(spark.range(0).withColumn("batch", F.lit(0)))
     for batch in range(4):
         table.upsert(spark.range(batch, batch + 2).withColumn("batch", F.lit(batch)))
     assert dict(table.read().collect()) == {0: 0, 1: 1, 2: 2, 3: 3, 4: 3}
     assert len(store.pieces("table")) == 2
 
 
+def test_a_rewrite_leaves_other_id_ranges_where_they_are(spark, store, small_ranges):
+    table = ranged.RangedTable(store, "table", "id")
+    table.create(spark.range(3 * small_ranges).withColumn("edits", F.lit(0)))
+    original = set(store.pieces("table"))
+    for _ in range(2):
+        table.rewrite(spark.range(1), lambda rows: rows.withColumn("edits", F.col("edits") + 1))
+    assert dict(table.read().groupBy("edits").count().collect()) == {2: small_ranges, 0: 2 * small_ranges}
+    assert len(original & set(store.pieces("table"))) == 2
+    assert store.superseded("table") == [f"{store.path('table')}/version=00000002"]
+
+
 def test_intermediate_results_are_kept_in_the_shared_folder(spark):
     shared = Path(urlparse(shared_folder(spark)).path)
     folder = Path(urlparse(spark.sparkContext.getCheckpointDir()).path)

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from functools import partial
 from pathlib import Path
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -12,6 +14,7 @@ from pyspark.errors import StreamingQueryException
 from liftline import Policy
 from liftline.models.transformed_outcome import TransformedOutcomeLearner
 from liftline.operators.skew_transform import SkewTransform
+from liftline.sources import ranged
 from liftline.streaming import outcomes, prospects, sources, units
 from liftline.streaming.sinks import run_to_end, writer
 from tests.helpers import assert_same_rows, sql_result
@@ -19,7 +22,7 @@ from tests.made_up import N_UNITS, ROLES
 
 
 @pytest.fixture
-def deliver(spark, arrow_tables, store, tmp_path):
+def deliver(spark, arrow_tables, store, tmp_path, small_ranges):
     """Feed a shuffled table to a job in three files, with a crash and a restart after the second."""
 
     def run(table_name, schema, start):
@@ -64,15 +67,65 @@ def test_attribution(deliver, tables, folder, store):
     assert_same_rows(outcomes.attributions(store), sql_result("stream_late_outcomes", folder))
 
 
-def test_target_list_refills_the_places_that_fall_free(deliver, tables, folder, store):
+@pytest.mark.parametrize("length", [20, 700])
+def test_target_list_refills_the_places_that_fall_free(deliver, tables, folder, store, length):
     def start(stream):
-        return [prospects.start_target_list(stream, tables.read("prospect_scores"), Policy(700, 1), store)]
+        return [prospects.start_target_list(stream, tables.read("prospect_scores"), Policy(length, 1), store)]
 
     deliver("score_updates", sources.SCORE_UPDATES_SCHEMA, start)
-    best = sql_result("stream_target_list", folder).sort_by("list_rank").slice(0, 700)
+    best = sql_result("stream_target_list", folder).sort_by("list_rank").slice(0, length)
     assert_same_rows(prospects.target_list(store), best)
 
 
+def test_the_list_is_drawn_anew_only_when_its_reserve_runs_out(spark, store, tmp_path, monkeypatch):
+    def versions(ids, hour, cate):
+        columns = f"timestamp_seconds({3600 * hour}) AS scored_at", f"double({cate}) AS cate"
+        return spark.range(*ids).selectExpr("id AS prospect_id", *columns, "0d AS p_response", "0d AS lottery")
+
+    def list_after(updates, withdrawn=False):
+        updates.selectExpr("*", "1L AS update_id", f"{withdrawn} AS withdrawn").write.parquet(inbox, mode="append")
+        stream = sources.read_stream(spark, inbox, sources.SCORE_UPDATES_SCHEMA)
+        run_to_end(prospects.start_target_list(stream, versions([100], 5, "-id"), Policy(3, 1), store))
+        return [row["prospect_id"] for row in prospects.target_list(store).orderBy("list_rank").collect()]
+
+    inbox, full_pass = str(tmp_path / "inbox"), Mock(wraps=prospects.apply_updates)
+    monkeypatch.setattr(prospects, "apply_updates", full_pass)
+    assert list_after(versions([50, 51], 9, -70).union(versions([60, 61], 4, 1))) == [0, 1, 2]
+    assert list_after(versions([50, 52], 8, 1).union(versions([1], 8, -99))) == [51, 1, 2]
+    assert full_pass.call_count == 1
+    assert list_after(versions([10], 9, 0), withdrawn=True) == [51, 10, 11]
+    assert full_pass.call_count == 2
+
+
+def test_a_small_batch_reads_only_its_own_range_of_the_ledger(spark, tables, store, tmp_path, monkeypatch):
+    def take_in(reports):
+        reports.write.parquet(str(tmp_path / "inbox"), mode="append")
+        stream = sources.read_stream(spark, str(tmp_path / "inbox"), sources.reports_schema())
+        run_to_end(outcomes.start_attribution(stream, tables.units(), store))
+
+    monkeypatch.setattr(ranged, "RANGE_BITS", 6)
+    take_in(tables.read("late_outcomes"))
+    one_report = store.read(outcomes.LEDGER).limit(1)
+    monkeypatch.setattr(store, "read", Mock(wraps=store.read))
+    take_in(one_report)
+    [read] = store.read.call_args_list
+    assert len(read.kwargs["pieces"]) == 2 < len(store.pieces(outcomes.LEDGER)) / 2
+
+
+def test_results_can_be_read_before_anything_has_arrived(spark, tables, store, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    stream = partial(sources.read_stream, spark, str(tmp_path / "inbox"))
+    scores = tables.read("prospect_scores")
+    run_to_end(
+        *units.start_ingest(stream(sources.units_schema()), store),
+        units.start_daily_counts(stream(sources.units_schema()), store),
+        outcomes.start_attribution(stream(sources.reports_schema()), tables.units(), store),
+        prospects.start_target_list(stream(sources.SCORE_UPDATES_SCHEMA), scores, Policy(10, 1), store),
+    )
+    readers = units.ingest_counts, units.daily_uplift, outcomes.attributions, prospects.target_list
+    assert [read(store).count() for read in readers] == [0, 0, 0, 10]
+
+
 def test_each_prospect_gets_one_decision(deliver, tables, store):
     transform = SkewTransform(ROLES.skewed).fit(tables.usable_units("train"))
     model = TransformedOutcomeLearner().fit(transform.transform(tables.usable_units("train")))
