@@ -4,9 +4,9 @@ import sys
 
 from pyspark import cloudpickle
 
-from liftline.settings import Boosting, Forest, Policy, Roles, Settings
+from liftline.settings import Boosting, Forest, Learner, Policy, Roles, Settings
 
-__all__ = ["Boosting", "Forest", "Policy", "Roles", "Settings"]
+__all__ = ["Boosting", "Forest", "Learner", "Policy", "Roles", "Settings"]
 
 # The few NumPy helpers that run inside tasks travel with the job, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

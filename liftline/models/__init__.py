@@ -2,10 +2,9 @@
 
 from liftline.models.base import NotFittedError, UpliftLearner, UpliftModel, load_model
 from liftline.models.causal_forest import CausalForest
+from liftline.models.lineup import STANDARD_LEARNERS
 from liftline.models.meta_learners import SLearner, TLearner, XLearner
 
-STANDARD_LEARNERS = (TLearner, SLearner, XLearner, CausalForest)
-
 __all__ = [
     "STANDARD_LEARNERS",
     "CausalForest",

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from liftline.functions.values import is_binary, is_finite
 from liftline.models.components import training_rows
+from liftline.models.trees import collect_model_table
 from liftline.operators.summaries import class_weights
 from liftline.operators.validation import require_binary, require_columns
 from liftline.runtime import in_parallel
@@ -70,16 +71,18 @@ class UpliftLearner(Estimator):
     """Learns from a randomised experiment how much treatment changes each unit's chance of the outcome.
 
     ``class_weight`` is the weight on units with a positive outcome. Every learner accepts it, so that all can be
-    built alike, but only those with ``uses_class_weight`` apply it.
+    built alike, but only those with ``uses_class_weight`` apply it. ``name`` replaces the class's name for its model.
     """
 
-    name: ClassVar[str]
+    name: str
     model_class: ClassVar[type[UpliftModel]]
     uses_class_weight: ClassVar[bool] = False
 
-    def __init__(self, settings: Settings = Settings(), class_weight: float | None = None) -> None:
+    def __init__(
+        self, settings: Settings = Settings(), class_weight: float | None = None, name: str | None = None
+    ) -> None:
         super().__init__()
-        self.settings, self.roles = settings, settings.roles
+        self.name, self.settings, self.roles = name or type(self).name, settings, settings.roles
         self.class_weight = float(class_weight) if class_weight and self.uses_class_weight else 1.0
 
     @abstractmethod
@@ -170,7 +173,9 @@ class _ModelWriter(MLWriter):
 
 class _ModelReader(MLReader):
     def _load_part(self, kind: str, path: str) -> Any:
-        return self.sparkSession.read.parquet(path).toArrow() if kind == TABLE_PART else _import_class(kind).load(path)
+        if kind == TABLE_PART:
+            return collect_model_table(self.sparkSession.read.parquet(path))
+        return _import_class(kind).load(path)
 
     def load(self, path: str) -> UpliftModel:
         saved = DefaultParamsReader.loadMetadata(path, self.sparkSession)

@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from liftline.functions.draws import random_group
 from liftline.models.base import UpliftLearner
-from liftline.models.components import examples, fit_forest_classifier, forest_params, predict
-from liftline.models.honest_leaves import RESIDUALS, HonestForestModel, leaf_moments
-from liftline.models.trees import collect_model_table, export_trees
+from liftline.models.components import examples, fit_forest_classifier, fit_trees, forest_params, predict
+from liftline.models.honest_leaves import RESIDUALS, HonestForestModel, as_moments, leaf_totals
+from liftline.models.trees import SPLITS_SCHEMA, collect_model_table, export_trees
 from liftline.operators.sampling import with_folds
 from liftline.runtime import in_parallel, materialize
 from liftline.settings import Settings
@@ -58,38 +58,53 @@ def stored_residuals(units: DataFrame, settings: Settings) -> DataFrame:
     return materialize(crossfit(units, settings).select(settings.roles.unit_id, *settings.roles.features, *RESIDUALS))
 
 
-def grow_forest(residuals: DataFrame, settings: Settings) -> dict[str, pa.Table]:
-    """The parts of an ``HonestForestModel``.
+def choose_splits(residuals: DataFrame, trees: range, settings: Settings, **overrides: object) -> pa.Table:
+    """The splits of the given trees, with any Spark ML parameters overridden.
 
     A regression tree on the label y / t with weight t * t minimises the sum of (y - effect * t) squared, so its
-    splits separate units whose effects differ. The units are halved at random: each half chooses the splits of half
-    the trees and fills the leaves of the others. No tree uses a unit for both, yet every unit serves both purposes.
+    splits separate units whose effects differ.
     """
-    spark, forest, roles = residuals.sparkSession, settings.forest, settings.roles
+    if residuals.isEmpty():
+        return SPLITS_SCHEMA.empty_table()
+    t, y = map(F.col, RESIDUALS)
+    own = {"numTrees": len(trees), "minInstancesPerNode": settings.forest.min_leaf_size, **overrides}
+    estimator = RandomForestRegressor(
+        **(forest_params(settings) | own), bootstrap=False, featureSubsetStrategy="all", weightCol="weight"
+    )
+    rows = examples(residuals, settings.roles.features, F.when(t != 0, y / t).otherwise(0), t * t)
+    structure = fit_trees(estimator, rows, settings)
+    return export_trees(residuals.sparkSession, structure, settings.roles.features, trees.start)[0]
+
+
+def overall_effect(residuals: DataFrame) -> pa.Table:
+    """The one-row part that a forest falls back on for a unit that reaches no filled leaf."""
     t, y = map(F.col, RESIDUALS)
-    half_of_unit = random_group(roles.unit_id, settings.seed, "honesty", len(HALVES))
+    return residuals.agg(F.coalesce(F.try_divide(F.sum(t * y), F.sum(t * t)), F.lit(0.0)).alias("effect")).toArrow()
+
+
+def grow_forest(residuals: DataFrame, settings: Settings) -> dict[str, pa.Table]:
+    """The parts of an ``HonestForestModel``.
+
+    The units are halved at random, several times over. Each half chooses the splits of one group of trees, whose
+    leaves the opposite half fills. So groups differ in what they see, no tree uses a unit for both purposes, and yet
+    every unit serves both. One pass fills the leaves of all groups.
+    """
+    forest, roles = settings.forest, settings.roles
+    n_groups = len(HALVES) * min(forest.halvings, forest.trees // len(HALVES))
     error_group = random_group(roles.unit_id, settings.seed, "errors", forest.error_groups)
-    unit_effect = F.when(t != 0, y / t).otherwise(0)
-
-    def grow(half: int) -> tuple[pa.Table, pa.Table]:
-        choosers, fillers = residuals.where(half_of_unit == half), residuals.where(half_of_unit != half)
-        trees = range(forest.trees * half // 2, forest.trees * (half + 1) // 2)
-        estimator = RandomForestRegressor(
-            **(forest_params(settings) | {"numTrees": len(trees)}),
-            minInstancesPerNode=forest.min_leaf_size,
-            bootstrap=False,
-            subsamplingRate=SHARE_OF_HALF_PER_TREE,
-            featureSubsetStrategy="all",
-            weightCol="weight",
-        )
-        structure = estimator.fit(examples(choosers, roles.features, unit_effect, t * t))
-        splits, _ = export_trees(spark, structure, roles.features, trees.start)
-        leaves = leaf_moments(fillers, splits, roles.features, trees, error_group, forest.error_groups)
-        return splits, collect_model_table(leaves)
-
-    splits, leaves = zip(*in_parallel(spark, {half: partial(grow, half) for half in HALVES}).values(), strict=True)
-    overall = residuals.agg(F.coalesce(F.try_divide(F.sum(t * y), F.sum(t * t)), F.lit(0.0)).alias("effect"))
-    return {"splits": pa.concat_tables(splits), "leaves": pa.concat_tables(leaves), "overall": overall.toArrow()}
+    fits, fillers, filled_by = {}, {}, {}
+    for group in range(n_groups):
+        halving, half = divmod(group, len(HALVES))
+        chooses = random_group(roles.unit_id, settings.seed, f"honesty {halving}", len(HALVES)) == half
+        trees = range(forest.trees * group // n_groups, forest.trees * (group + 1) // n_groups)
+        choosers = residuals.where(chooses)
+        fits[group] = partial(choose_splits, choosers, trees, settings, subsamplingRate=SHARE_OF_HALF_PER_TREE)
+        fillers[f"_fills_{group}"] = F.when(~chooses, error_group)
+        filled_by |= dict.fromkeys(trees, f"_fills_{group}")
+
+    splits = pa.concat_tables(in_parallel(residuals.sparkSession, fits).values())
+    totals = leaf_totals(residuals.withColumns(fillers), splits, roles.features, filled_by, forest.error_groups)
+    return {"splits": splits, "leaves": collect_model_table(as_moments(totals)), "overall": overall_effect(residuals)}
 
 
 class CausalForest(UpliftLearner):

@@ -5,10 +5,11 @@ from __future__ import annotations
 import logging
 import math
 from collections.abc import Sequence
+from threading import Semaphore
 from typing import TypeVar
 
 import numpy as np
-from pyspark.ml import PredictionModel
+from pyspark.ml import Estimator, Model, PredictionModel
 from pyspark.ml.classification import (
     GBTClassificationModel,
     GBTClassifier,
@@ -23,32 +24,36 @@ from pyspark.ml.regression import (
     GeneralizedLinearRegression,
     GeneralizedLinearRegressionModel,
 )
+from pyspark.ml.util import DefaultParamsReader, DefaultParamsWriter, MLReadable, MLReader, MLWritable, MLWriter
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from liftline.functions.values import column
 from liftline.runtime import materialize
-from liftline.settings import Settings
+from liftline.settings import Boosting, Settings
 
 logger = logging.getLogger(__name__)
 
-FEWEST_ROWS_PER_TASK, MOST_ROWS_PER_TASK = 50_000, 1_000_000
+# Tasks stay at their fewest rows until there are SMALL_TASKS of them, and then grow.
+FEWEST_ROWS_PER_TASK, MOST_ROWS_PER_TASK, SMALL_TASKS = 50_000, 1_000_000, 512
 LOGISTIC_MAX_ITERATIONS, LOGISTIC_TOLERANCE = 25, 1e-7
 LARGEST_INTERCEPT, INTERCEPT_TOLERANCE = 20.0, 1e-12
 
 Inputs = Sequence[Column | str]
 Probabilities = TypeVar("Probabilities", Column, np.ndarray)
 
+_fit_slots: dict[int, Semaphore] = {}
+
 
 def training_rows(units: DataFrame, columns: Sequence[str], unit_id: str, n_units: int) -> DataFrame:
     """Store the columns a fit needs in a layout that depends only on the ids.
 
     Spark ML draws its row samples by partition and position, so this makes a fit independent of how the input was
-    ordered, and makes a retried task draw the same sample. Every level of every tree is one job over these
-    partitions, which is why small tables get few of them.
+    ordered and of the cluster's size, and makes a retried task draw the same sample. Every level of every tree is one
+    job over these partitions, which is why small tables get few of them.
     """
-    useful = min(units.sparkSession.sparkContext.defaultParallelism, math.ceil(n_units / FEWEST_ROWS_PER_TASK))
-    n_partitions = max(2, useful, math.ceil(n_units / MOST_ROWS_PER_TASK))
+    small_tasks = min(SMALL_TASKS, math.ceil(n_units / FEWEST_ROWS_PER_TASK))
+    n_partitions = max(2, small_tasks, math.ceil(n_units / MOST_ROWS_PER_TASK))
     return materialize(units.select(unit_id, *columns).repartition(n_partitions, unit_id).sortWithinPartitions(unit_id))
 
 
@@ -69,30 +74,68 @@ def _shift_log_odds(probability: Probabilities, shift: float) -> Probabilities:
     return scaled / (scaled + (1 - probability))
 
 
-def intercept(model: ProbabilisticClassificationModel) -> float:
-    """What ``predict`` adds to the classifier's log-odds.
+def fit_trees(estimator: Estimator, rows: DataFrame, settings: Settings) -> Model:
+    """Fit as soon as fewer than ``settings.concurrent_fits`` other tree fits are running in this process."""
+    with _fit_slots.setdefault(settings.concurrent_fits, Semaphore(settings.concurrent_fits)):
+        return estimator.fit(rows)
+
 
-    It is kept in the model's ``thresholds``, the numbers that Spark divides the class probabilities by before it
-    compares them, and so it is saved and loaded with the model.
+class BoostedClassifier(Model, MLWritable, MLReadable):
+    """Boosted ``trees`` and an ``intercept`` that is added to their log-odds.
+
+    ``transform`` reads the vector ``features`` and adds the vector ``probability`` and the ``prediction``.
     """
-    negative, positive = model.getThresholds() if model.isSet(model.thresholds) else (1, 1)
-    return math.log(negative / positive)
+
+    def __init__(self, trees: GBTClassificationModel, intercept: float) -> None:
+        super().__init__()
+        self.trees, self.intercept = trees, intercept
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        scored = self.trees.transform(dataset, {self.trees.rawPredictionCol: "", self.trees.predictionCol: ""})
+        positive = _shift_log_odds(vector_to_array(F.col("probability"))[1], self.intercept)
+        outputs = {"probability": as_vector([1 - positive, positive]), "prediction": (positive > 0.5).cast("double")}
+        return scored.withColumns(outputs)
+
+    def write(self) -> MLWriter:
+        return _BoostedWriter(self)
+
+    @classmethod
+    def read(cls) -> MLReader:
+        return _BoostedReader()
 
 
-def predict(model: PredictionModel, rows: DataFrame, inputs: Inputs, output: str) -> DataFrame:
+class _BoostedWriter(MLWriter):
+    def __init__(self, model: BoostedClassifier) -> None:
+        super().__init__()
+        self.model = model
+
+    def saveImpl(self, path: str) -> None:
+        self.model.trees.write().save(f"{path}/trees")
+        DefaultParamsWriter.saveMetadata(self.model, path, self.sparkSession, {"intercept": self.model.intercept})
+
+
+class _BoostedReader(MLReader):
+    def load(self, path: str) -> BoostedClassifier:
+        intercept = DefaultParamsReader.loadMetadata(path, self.sparkSession)["intercept"]
+        return BoostedClassifier(GBTClassificationModel.load(f"{path}/trees"), intercept)
+
+
+def predict(model: PredictionModel | BoostedClassifier, rows: DataFrame, inputs: Inputs, output: str) -> DataFrame:
     """Add ``output``: a classifier's probability of class 1, or a regressor's prediction."""
+    if isinstance(model, BoostedClassifier):
+        calibrated = _shift_log_odds(F.col(output), model.intercept)
+        return predict(model.trees, rows, inputs, output).withColumn(output, calibrated)
     names = {model.featuresCol: "_inputs", model.predictionCol: "_prediction"}
     prediction = F.col("_prediction")
     if isinstance(model, ProbabilisticClassificationModel):
         names |= {model.predictionCol: "", model.rawPredictionCol: "", model.probabilityCol: "_prediction"}
         # A classifier that never saw class 1 has no entry for it.
-        prediction = _shift_log_odds(F.zeroifnull(F.get(vector_to_array(prediction), 1)), intercept(model))
+        prediction = F.zeroifnull(F.get(vector_to_array(prediction), 1))
     scored = model.transform(rows.withColumn("_inputs", as_vector(inputs)), names)
     return scored.withColumn(output, prediction).drop("_inputs", "_prediction")
 
 
-def _boosting_params(settings: Settings) -> dict[str, object]:
-    boosting = settings.boosting
+def _boosting_params(boosting: Boosting, seed: int) -> dict[str, object]:
     return {
         "maxIter": boosting.rounds,
         "maxDepth": boosting.depth,
@@ -100,7 +143,7 @@ def _boosting_params(settings: Settings) -> dict[str, object]:
         "subsamplingRate": boosting.row_share,
         "featureSubsetStrategy": str(float(boosting.feature_share)),
         "maxBins": boosting.bins,
-        "seed": settings.seed,
+        "seed": seed,
     }
 
 
@@ -134,7 +177,7 @@ def _calibrating_intercept(scored: DataFrame, probability: Column, label: Column
 
 def fit_boosted_classifier(
     rows: DataFrame, inputs: Inputs, label: str, settings: Settings, positive_weight: float | None = None
-) -> GBTClassificationModel:
+) -> BoostedClassifier:
     """Boosted trees for a binary label. A weight on the positives inflates the predicted probabilities.
 
     Spark's boosting approaches small probabilities slowly and from above: a hundred trees still overstate a rate of
@@ -142,21 +185,23 @@ def fit_boosted_classifier(
     this bias without changing any ranking.
     """
     weight = F.when(F.col(label) == 1, float(positive_weight or 1)).otherwise(1.0)
-    model = GBTClassifier(weightCol="weight", **_boosting_params(settings)).fit(examples(rows, inputs, label, weight))
-    shift = _calibrating_intercept(predict(model, rows, inputs, "_p"), F.col("_p"), F.col(label), weight)
-    return model.setThresholds([math.exp(shift), 1.0])
+    estimator = GBTClassifier(weightCol="weight", **_boosting_params(settings.boosting, settings.seed))
+    trees = fit_trees(estimator, examples(rows, inputs, label, weight), settings)
+    intercept = _calibrating_intercept(predict(trees, rows, inputs, "_p"), F.col("_p"), F.col(label), weight)
+    return BoostedClassifier(trees, intercept)
 
 
 def fit_boosted_regressor(rows: DataFrame, inputs: Inputs, label: str, settings: Settings) -> GBTRegressionModel:
     """Boosted trees for a numeric label, under squared loss."""
-    return GBTRegressor(**_boosting_params(settings)).fit(examples(rows, inputs, label))
+    estimator = GBTRegressor(**_boosting_params(settings.regression or settings.boosting, settings.seed))
+    return fit_trees(estimator, examples(rows, inputs, label), settings)
 
 
 def fit_forest_classifier(
     rows: DataFrame, inputs: Inputs, label: str, settings: Settings
 ) -> RandomForestClassificationModel:
     """An unweighted random forest for a binary label."""
-    return RandomForestClassifier(**forest_params(settings)).fit(examples(rows, inputs, label))
+    return fit_trees(RandomForestClassifier(**forest_params(settings)), examples(rows, inputs, label), settings)
 
 
 def fit_logistic(rows: DataFrame, inputs: Inputs, label: str) -> GeneralizedLinearRegressionModel:

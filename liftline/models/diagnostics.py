@@ -8,14 +8,13 @@ from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import GBTClassificationModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from liftline.functions.effects import imputed_effect
 from liftline.models.base import UpliftLearner, UpliftModel, balancing_weight, score_all, training_set
 from liftline.models.causal_forest import grow_forest, stored_residuals
-from liftline.models.components import fit_boosted_classifier, intercept, predict
+from liftline.models.components import BoostedClassifier, fit_boosted_classifier, predict
 from liftline.models.honest_leaves import HonestForestModel
 from liftline.models.trees import Router, as_doubles, as_matrix, export_trees
 from liftline.operators.qini import qini_areas, qini_curves
@@ -100,23 +99,21 @@ def leaf_size_sweep(
     )
 
 
-def learning_curve(
-    model: GBTClassificationModel, train: DataFrame, val: DataFrame, roles: Roles = Roles()
-) -> DataFrame:
-    """Log loss and calibration of the model made of the first ``n_rounds`` trees, for every such number.
+def learning_curve(model: BoostedClassifier, train: DataFrame, val: DataFrame, roles: Roles = Roles()) -> DataFrame:
+    """Log loss and calibration of the first ``n_rounds`` trees alone, for every such number.
 
-    One pass over the units adds the trees up one by one, so no tree is scored twice.
+    The model's intercept was fitted after its last tree and is left out. One pass over the units adds the trees up one
+    by one, so no tree is scored twice.
     """
-    splits, predictions = export_trees(train.sparkSession, model, roles.features)
-    router, tree_weights = Router(splits, roles.features, range(model.getNumTrees)), model.treeWeights
+    splits, predictions = export_trees(train.sparkSession, model.trees, roles.features)
+    router, tree_weights = Router(splits, roles.features, range(model.trees.getNumTrees)), model.trees.treeWeights
     # Spark's boosted classifier keeps its margin in half log-odds.
     steps = np.array([2 * tree_weights[tree] * predictions[tree, node] for tree, node in router.leaves])
-    start = intercept(model)
 
     def batch_totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             values = as_matrix(batch.columns)
-            outcome, log_odds, totals = values[-1], np.full(batch.num_rows, start), []
+            outcome, log_odds, totals = values[-1], np.zeros(batch.num_rows), []
             for n_rounds, leaf in enumerate(router.route(values), start=1):
                 log_odds += steps[leaf]
                 normaliser = np.logaddexp(0, log_odds)

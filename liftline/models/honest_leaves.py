@@ -7,7 +7,7 @@ estimates are honest if the units that fill the leaves had no part in choosing t
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -23,46 +23,62 @@ from liftline.settings import Roles
 RESIDUALS = ("treatment_residual", "outcome_residual")
 
 
-def leaf_moments(
-    residuals: DataFrame,
-    splits: pa.Table,
-    features: Sequence[str],
-    tree_numbers: Iterable[int] = (),
-    error_group: Column | int = 0,
-    n_error_groups: int = 1,
+def leaf_totals(
+    residuals: DataFrame, splits: pa.Table, features: Sequence[str], groups: Mapping[int, str], n_groups: int
 ) -> DataFrame:
-    """One row per leaf and ``error_group`` that a unit reaches, with its ``n`` units.
+    """Per leaf and ``group`` that a unit reaches: its ``n`` units and their sums ``ty`` and ``tt``.
 
-    ``mean_ty`` and ``mean_tt`` are the group's part of the leaf's means, so with a single group they are the means
-    themselves. Each task keeps one running total per leaf, so units are never repeated per tree.
+    ``groups`` names, for every tree, the column with the unit's group in it; a unit with null there is left out of
+    that tree. Each task keeps one running total per leaf, so units are never repeated per tree.
     """
-    router = Router(splits, features, tree_numbers)
-    leaves, n_cells = np.array(router.leaves, dtype=np.int64).reshape(-1, 2), len(router.leaves) * n_error_groups
+    router, names = Router(splits, features, groups), sorted(set(groups.values()))
+    leaves, n_cells = np.array(router.leaves, dtype=np.int64).reshape(-1, 2), len(router.leaves) * n_groups
 
     def task_totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = {"n": np.zeros(n_cells, dtype=np.int64), "ty": np.zeros(n_cells), "tt": np.zeros(n_cells)}
-        for batch in batches:
-            *inputs, t, y, group = batch.columns
-            t, y, group = t.to_numpy(), y.to_numpy(), group.to_numpy()
-            terms = {"n": 1, "ty": t * y, "tt": t * t}
-            for leaf in router.route(as_matrix(inputs)):
-                cells = leaf * n_error_groups + group
-                for name, term in terms.items():
-                    np.add.at(totals[name], cells, term)
+        for members, name in ((batch.filter(batch[name].is_valid()), name) for batch in batches for name in names):
+            t, y, group = (members[column].to_numpy() for column in (*RESIDUALS, name))
+            terms, trees = {"n": 1, "ty": t * y, "tt": t * t}, [tree for tree in groups if groups[tree] == name]
+            for leaf in router.route(as_matrix(members.columns[: len(features)]), trees):
+                cells = leaf * n_groups + group
+                for total, term in terms.items():
+                    np.add.at(totals[total], cells, term)
         reached = np.flatnonzero(totals["n"])
-        leaf, group = np.divmod(reached, n_error_groups)
-        keys = {"tree_no": leaves[leaf, 0], "leaf_no": leaves[leaf, 1], "error_group": group}
+        leaf, group = np.divmod(reached, n_groups)
+        keys = {"tree_no": leaves[leaf, 0], "leaf_no": leaves[leaf, 1], "group": group}
         yield pa.record_batch(keys | {name: total[reached] for name, total in totals.items()})
 
-    leaf_size = F.sum(F.sum("n")).over(Window.partitionBy("tree_no", "leaf_no"))
     return (
-        residuals.select(*as_doubles([*features, *RESIDUALS]), F.lit(error_group).alias("error_group"))
-        .mapInArrow(task_totals, "tree_no long, leaf_no long, error_group long, n long, ty double, tt double")
-        .groupBy("tree_no", "leaf_no", "error_group")
-        .agg(F.sum("n").alias("n"), *((F.sum(name) / leaf_size).alias(f"mean_{name}") for name in ("ty", "tt")))
+        residuals.select(*as_doubles([*features, *RESIDUALS]), *names)
+        .mapInArrow(task_totals, "tree_no long, leaf_no long, group long, n long, ty double, tt double")
+        .groupBy("tree_no", "leaf_no", "group")
+        .agg(*(F.sum(name).alias(name) for name in ("n", "ty", "tt")))
     )
 
 
+def as_moments(totals: DataFrame) -> DataFrame:
+    """``leaf_totals`` with the groups taken as ``error_group``s, and ``mean_ty`` and ``mean_tt`` for the sums.
+
+    These are the group's part of the leaf's means, so with a single group they are the means themselves.
+    """
+    leaf_size = F.sum("n").over(Window.partitionBy("tree_no", "leaf_no"))
+    means = ((F.col(name) / leaf_size).alias(f"mean_{name}") for name in ("ty", "tt"))
+    return totals.select("tree_no", "leaf_no", F.col("group").alias("error_group"), "n", *means)
+
+
+def leaf_moments(
+    residuals: DataFrame,
+    splits: pa.Table,
+    features: Sequence[str],
+    error_group: Column | int = 0,
+    n_error_groups: int = 1,
+) -> DataFrame:
+    """The moments of every leaf, with all ``residuals`` filling all trees."""
+    grouped = residuals.withColumn("error_group", F.lit(error_group))
+    groups = dict.fromkeys(splits["tree_no"].to_pylist(), "error_group")
+    return as_moments(leaf_totals(grouped, splits, features, groups, n_error_groups))
+
+
 def fill_leaves(splits: DataFrame, units: DataFrame, predictions: DataFrame, roles: Roles = Roles()) -> DataFrame:
     """The ``leaf_moments`` and ``effect`` of a forest that was grown elsewhere.
 

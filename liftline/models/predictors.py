@@ -4,14 +4,20 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.ml.classification import GBTClassificationModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from liftline.functions.draws import random_uniform
 from liftline.models.base import training_set
 from liftline.models.causal_forest import CausalForest
-from liftline.models.components import fit_boosted_classifier, fit_logistic, has_converged, predict, training_rows
+from liftline.models.components import (
+    BoostedClassifier,
+    fit_boosted_classifier,
+    fit_logistic,
+    has_converged,
+    predict,
+    training_rows,
+)
 from liftline.runtime import in_parallel
 from liftline.settings import Roles, Settings
 
@@ -19,7 +25,7 @@ from liftline.settings import Roles, Settings
 UNINFORMED_PROPENSITY = 0.5
 
 
-def _fit_boosted(train: DataFrame, label: str, settings: Settings, weight: float | None) -> GBTClassificationModel:
+def _fit_boosted(train: DataFrame, label: str, settings: Settings, weight: float | None) -> BoostedClassifier:
     roles = settings.roles
     rows = training_rows(train, [*roles.features, label], roles.unit_id, train.count())
     return fit_boosted_classifier(rows, roles.features, label, settings, weight)
@@ -27,7 +33,7 @@ def _fit_boosted(train: DataFrame, label: str, settings: Settings, weight: float
 
 def fit_response_model(
     train: DataFrame, settings: Settings = Settings(), positive_weight: float | None = None
-) -> GBTClassificationModel:
+) -> BoostedClassifier:
     """Boosted trees for the outcome that ignore treatment: what conventional targeting ranks by."""
     return _fit_boosted(train, settings.roles.outcome, settings, positive_weight)
 

@@ -7,7 +7,7 @@ a row is a leaf.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Container, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -16,10 +16,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from liftline.runtime import scratch_path
+from liftline.settings import MAX_MODEL_ROWS
 
 SPLITS_SCHEMA = pa.schema({"tree_no": "int64", "node_no": "int64", "feature": "string", "threshold": "double"})
-# A model is held in memory by every task. This is forty times the splits of 48 full trees of depth 10.
-MAX_MODEL_ROWS = 2_000_000
 
 
 def collect_model_table(table: DataFrame) -> pa.Table:
@@ -84,16 +83,17 @@ class Router:
                 # No value exceeds infinity, so a unit that has reached a leaf stays there.
                 slots.append((0, np.inf, len(slots), len(self.leaves)))
                 self.leaves.append((tree, node_no))
-        self._depths = list(depths.values())
+        self._depths = depths
         fields = (np.array([slot[field] for slot in slots]) for field in range(4))
         self._feature, self._threshold, self._left, self._leaf = fields
 
-    def route(self, values: np.ndarray) -> Iterator[np.ndarray]:
-        """For a matrix of features by units, yield the units' leaf numbers tree by tree."""
+    def route(self, values: np.ndarray, trees: Container[int] | None = None) -> Iterator[np.ndarray]:
+        """For a matrix of features by units, yield the units' leaf numbers tree by tree, in all or the given trees."""
         n_units = values.shape[1]
         flat, units, starts = values.ravel(), np.arange(n_units), self._feature * n_units
-        for root, depth in enumerate(self._depths):
-            slots = np.full(n_units, root)
-            for _ in range(depth):
-                slots = self._left[slots] + (flat[starts[slots] + units] > self._threshold[slots])
-            yield self._leaf[slots]
+        for root, (tree, depth) in enumerate(self._depths.items()):
+            if trees is None or tree in trees:
+                slots = np.full(n_units, root)
+                for _ in range(depth):
+                    slots = self._left[slots] + (flat[starts[slots] + units] > self._threshold[slots])
+                yield self._leaf[slots]

@@ -8,6 +8,8 @@ from dataclasses import dataclass, replace
 from typing import Any
 
 TRAIN, VAL, TEST = SPLITS = ("train", "val", "test")
+# A model is held in memory by every task. This is forty times the splits of 48 full trees of depth 10.
+MAX_MODEL_ROWS = 2_000_000
 
 
 @dataclass(frozen=True)
@@ -74,7 +76,8 @@ class Forest:
     """The causal forest and the random forests that residualise its inputs.
 
     ``error_groups`` above 1 keeps leaf sums apart for that many random groups of units, which is what standard
-    errors are computed from; the leaf table grows by the same factor.
+    errors are computed from; the leaf table grows by the same factor. The units are halved at random ``halvings``
+    times, and each half chooses the splits of its own share of the trees.
     """
 
     trees: int = 48
@@ -82,10 +85,18 @@ class Forest:
     min_leaf_size: int = 450
     bins: int = 64
     error_groups: int = 1
+    halvings: int = 3
 
     def __post_init__(self) -> None:
-        if self.trees < 2:
-            raise ValueError("An honest forest needs at least two trees, one for each half of the units")
+        if self.trees < 2 or self.halvings < 1:
+            raise ValueError("An honest forest needs a halving and at least two trees, one for each half of the units")
+        # A tree has up to 2**depth leaves with a row per error group, and twice as many nodes.
+        most_rows = self.trees * 2**self.depth * max(self.error_groups, 2)
+        if most_rows > MAX_MODEL_ROWS:
+            raise ValueError(
+                f"This forest could grow to {most_rows:,} rows, and a model may have {MAX_MODEL_ROWS:,}; "
+                "use fewer trees, levels or error groups"
+            )
 
 
 @dataclass(frozen=True)
@@ -108,12 +119,34 @@ class Policy:
         return math.floor(self.budget / self.cost_per_contact)
 
 
+@dataclass(frozen=True)
+class Learner:
+    """An estimator for a study to fit: its own ``name``, its ``kind``, and parameters that replace the study's."""
+
+    name: str
+    kind: str
+    boosting: Boosting | None = None
+    regression: Boosting | None = None
+    forest: Forest | None = None
+
+    def applied_to(self, settings: Settings) -> Settings:
+        own = {"boosting": self.boosting, "regression": self.regression, "forest": self.forest}
+        return replace(settings, **{section: values for section, values in own.items() if values})
+
+
+def _with_sections(values: Mapping[str, Any]) -> dict[str, Any]:
+    kinds = {"roles": Roles, "boosting": Boosting, "regression": Boosting, "forest": Forest, "policy": Policy}
+    return {key: kinds[key](**value) if key in kinds and value is not None else value for key, value in values.items()}
+
+
 @dataclass(frozen=True)
 class Settings:
     """The settings of a whole study.
 
-    ``subsample_size`` is off by default because every job runs on the full table. With ``keep_cohorts`` the
-    table's own train/val/test column is used in place of a fresh stratified split.
+    ``subsample_size`` thins the units that a study explores and prepares, and is off by default. With ``keep_cohorts``
+    the table's own train/val/test column is used in place of a fresh stratified split. ``boosting`` sets classifiers,
+    and regressors too unless ``regression`` is given. ``learners`` replace the four standard ones. At most
+    ``concurrent_fits`` tree fits run at a time; each keeps its training rows cached while it does.
     """
 
     roles: Roles = Roles()
@@ -124,11 +157,18 @@ class Settings:
     val_share: float = 0.1
     qini_bins: int = 100
     boosting: Boosting = Boosting()
+    regression: Boosting | None = None
     forest: Forest = Forest()
+    learners: tuple[Learner, ...] = ()
+    concurrent_fits: int = 6
     policy: Policy = Policy()
 
+    def __post_init__(self) -> None:
+        if self.concurrent_fits < 1:
+            raise ValueError(f"At least one fit must be allowed to run, not {self.concurrent_fits}")
+
     @classmethod
     def from_dict(cls, values: Mapping[str, Any]) -> Settings:
         """Build settings from nested plain values, such as a parsed JSON file; absent keys keep their defaults."""
-        sections = {"roles": Roles, "boosting": Boosting, "forest": Forest, "policy": Policy}
-        return cls(**{key: sections[key](**value) if key in sections else value for key, value in values.items()})
+        learners = tuple(Learner(**_with_sections(learner)) for learner in values.get("learners", ()))
+        return cls(**_with_sections(values) | {"learners": learners})

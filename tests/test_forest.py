@@ -6,6 +6,7 @@ import pyarrow as pa
 import pytest
 from pyspark.ml.regression import RandomForestRegressor
 
+from liftline import Forest
 from liftline.models import CausalForest
 from liftline.models.causal_forest import with_intervals
 from liftline.models.components import examples, predict
@@ -31,12 +32,13 @@ def test_exported_trees_predict_as_spark_does(spark, tables):
     np.testing.assert_allclose(np.mean(by_tree, axis=0), scored["prediction"])
 
 
-def test_each_half_of_the_units_fills_half_of_the_trees(tables):
+def test_each_group_of_trees_is_filled_by_a_half_of_its_own(tables):
     train = tables.usable_units("train")
     forest = CausalForest(QUICK).fit(train)
     leaves = forest.parts["leaves"].to_pandas()
-    first, second = leaves.groupby("tree_no")["n"].sum().to_numpy().reshape(2, QUICK.forest.trees // 2)
-    assert set(first + second) == {train.count()}
+    halves = leaves.groupby("tree_no")["n"].sum().unique().reshape(QUICK.forest.halvings, 2)
+    assert set(halves.sum(axis=1)) == {train.count()}
+    assert leaves["tree_no"].nunique() == QUICK.forest.trees
     assert leaves["leaf_no"].max() < 2 ** (QUICK.forest.depth + 1)
     with pytest.raises(ValueError, match="error_groups"):
         with_intervals(forest, train)
@@ -57,3 +59,9 @@ def test_leaf_effects_and_errors_are_those_of_a_regression_within_the_leaf(spark
         error = np.linalg.norm((t * (y - effect * t))[members]) / (t * t)[members].sum()
         assert (found["tau_hat"], found["std_error"]) == (pytest.approx(effect), pytest.approx(error, rel=0.15))
     assert (unseen["n_trees"], unseen["tau_hat"], unseen["std_error"]) == (0, None, None)
+
+
+def test_a_forest_that_could_outgrow_a_task_is_refused_before_any_fit():
+    assert Forest(error_groups=32)
+    with pytest.raises(ValueError, match="6,291,456 rows"):
+        Forest(error_groups=32, depth=12)

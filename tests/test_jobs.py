@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from liftline import Policy, Settings
 from liftline.models.transformed_outcome import TransformedOutcomeLearner
-from liftline.plans import maintain, prepare, target, train
+from liftline.operators import late_outcomes
+from liftline.plans import evaluate, maintain, prepare, target, train
 from liftline.plans.study import run_study
 from liftline.queries.modelling import conversion_uplift
 from liftline.queries.preparation import prepare_experiment
@@ -118,23 +119,51 @@ def test_without_converters_there_is_no_weight_and_no_effect(spark, tables, tmp_
     assert scored.select("class_weight", "tau_hat").distinct().collect() == [(None, 0.0)]
 
 
-def test_score_updates_merge_alike_in_any_order_and_twice(tables, folder, store):
+def test_score_updates_merge_alike_in_any_order_and_twice(tables, folder, store, small_ranges):
     maintain.store_scores(tables.read("prospect_scores"), store)
     for part in (2, 0, 1, 0):
         merged = maintain.merge_score_updates(tables.read("score_updates").where(F.col("update_id") % 3 == part), store)
     assert_same_rows(merged, sql_result("merge_score_updates", folder))
 
 
-def test_outcome_reports_merge_in_batches_and_only_once(tables, folder, store):
+def test_outcome_reports_merge_in_batches_and_only_once(tables, folder, store, small_ranges):
     units, reports = tables.units(), tables.read("late_outcomes")
     maintain.merge_outcome_reports(reports.where("report_id % 2 = 0"), units, store)
     merged = maintain.merge_outcome_reports(reports.where("report_id % 2 = 1"), units, store)
     columns = ["unit_id", *FLAGS]
     assert_same_rows(merged.select(columns), sql_result("merge_late_outcomes", folder).select(columns))
     assert_same_rows(merged.drop(*ROLES.outcomes), units.drop(*ROLES.outcomes))
+    all_refused = late_outcomes.refused(late_outcomes.judge_reports(reports, units))
+    assert_same_rows(store.read(maintain.QUARANTINE), all_refused)
 
     before = store.latest(maintain.EXPERIMENT)
     maintain.merge_outcome_reports(reports, units, store)
+    assert_same_rows(store.read(maintain.QUARANTINE), all_refused)
     assert store.latest(maintain.EXPERIMENT) == before
     reasons = {row["reason"] for row in store.read("quarantined_reports").collect()}
     assert reasons == {"unknown_outcome", "unknown_unit", "missing_time", "before_assignment"}
+
+
+def test_one_late_report_rewrites_one_range_of_the_experiment(tables, store, small_ranges):
+    units, reports = tables.units(), tables.read("late_outcomes")
+    maintain.merge_outcome_reports(reports.limit(0), units, store)
+    before = set(store.pieces(maintain.EXPERIMENT))
+    news = late_outcomes.counting(late_outcomes.judge_reports(reports, units)).where("is_new")
+    maintain.merge_outcome_reports(news.orderBy("report_id").limit(1), units, store)
+    assert len(before - set(store.pieces(maintain.EXPERIMENT))) == 1 < len(before)
+
+
+def test_one_study_saves_and_ranks_two_differently_set_forests(spark, tables, store):
+    def forest(name, depth):
+        return {"name": name, "kind": "causal_forest", "forest": {"trees": 2, "depth": depth, "bins": 16}}
+
+    prepare.prepare(tables.units(), store)
+    settings = Settings.from_dict({"learners": [forest("root_only", 0), forest("deeper", 2)]})
+    train.train(store, settings)
+    ranks = evaluate.evaluate_models(store, settings).select("model", "model_rank")
+    assert dict(ranks.collect()) == {"deeper": 1, "root_only": 2}
+
+    train.train(store, Settings.from_dict({"learners": [forest("root_only", 0), forest("deeper", 1)]}))
+    assert [_version(store, f"models/{name}") for name in ("root_only", "deeper")] == [1, 2]
+    with pytest.raises(ValueError, match="2 learners are named twin"):
+        train.train(store, Settings.from_dict({"learners": [forest("twin", 1), forest("twin", 2)]}))

@@ -1,20 +1,26 @@
 from __future__ import annotations
 
 import math
+import time
 from dataclasses import replace
+from functools import partial
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
 from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
+from liftline import Boosting, Roles, Settings
+from liftline.functions.draws import random_uniform
 from liftline.models import STANDARD_LEARNERS, CausalForest, NotFittedError, XLearner, load_model, predictors
 from liftline.models.base import fit_balanced, score_all
-from liftline.models.components import predict
+from liftline.models.components import BoostedClassifier, as_vector, fit_trees, predict
 from liftline.models.diagnostics import learning_curve
 from liftline.models.transformed_outcome import TransformedOutcomeLearner
 from liftline.operators.skew_transform import SkewTransform
-from liftline.queries.modelling import propensity_logistic
+from liftline.queries.modelling import causal_forest, propensity_logistic, s_learner
 from tests.helpers import FEATURES, QUICK, assert_same_rows, usable
 from tests.made_up import EFFECT, RESPONSIVE_ABOVE
 
@@ -37,6 +43,11 @@ def models(train):
     return fit_balanced(LEARNERS, train, QUICK)
 
 
+@pytest.fixture(scope="module")
+def response_model(train):
+    return predictors.fit_response_model(train, QUICK)
+
+
 def _mean_effects(model, units):
     """The mean estimate among the units that respond to treatment, and among the others."""
     means = dict(model.transform(units).groupBy(F.col("f9") > RESPONSIVE_ABOVE).avg("tau_hat").collect())
@@ -76,6 +87,28 @@ def test_only_the_t_and_s_learners_apply_a_class_weight():
     assert weights == {"t_learner": 20, "s_learner": 20, "x_learner": 1, "causal_forest": 1}
 
 
+@pytest.mark.parametrize("name", ["t_learner", "s_learner"])
+def test_the_class_weight_reaches_the_response_models(models, held_out, name):
+    treated = models[name].explain(held_out).where("treatment = 1")
+    predicted, observed = treated.agg(F.avg("p1"), F.avg("visit")).first()
+    assert predicted > 1.5 * observed
+
+
+@pytest.mark.parametrize("name", NAMES)
+def test_equal_features_give_equal_scores(models, held_out, name):
+    others = {"unit_id": -F.col("unit_id"), "treatment": 1 - F.col("treatment"), "visit": 1 - F.col("visit")}
+    scores = dict(models[name].transform(held_out.union(held_out.withColumns(others)))["unit_id", "tau_hat"].collect())
+    assert all(score == scores[-unit] for unit, score in scores.items())
+
+
+@pytest.mark.parametrize("query", [s_learner, causal_forest])
+def test_held_out_flags_do_not_reach_the_fit(spark, tables, models, held_out, query, tmp_path):
+    flipped = {flag: F.expr(f"if(cohort = 'train', {flag}, 1 - {flag})") for flag in ("treatment", "visit")}
+    tables.units().withColumns(flipped).write.parquet(str(tmp_path / "trial_units.parquet"))
+    scored = query(spark, str(tmp_path), QUICK).join(held_out, "unit_id", "left_semi")
+    assert_same_rows(*(rows["unit_id", "tau_hat"] for rows in (scored, models[query.__name__].transform(held_out))))
+
+
 @pytest.mark.parametrize("learner", LEARNERS)
 def test_scoring_before_fitting_is_refused(held_out, learner):
     with pytest.raises(NotFittedError, match=learner.name):
@@ -114,12 +147,47 @@ def test_a_positive_weight_inflates_the_response_model(train, held_out):
     assert predicted > 2 * observed
 
 
-def test_the_learning_curve_ends_at_the_model_itself_which_is_calibrated(train, held_out):
-    model = predictors.fit_response_model(train, QUICK)
-    end = learning_curve(model, train, held_out).where(F.col("n_rounds") == QUICK.boosting.rounds).first()
-    fitted = predict(model, train, FEATURES, "p").select("p", "visit").toPandas()
-    assert fitted["p"].mean() == pytest.approx(fitted["visit"].mean(), rel=1e-6)
-    assert end["train_loss"] == pytest.approx(-np.log(fitted["p"].where(fitted["visit"] == 1, 1 - fitted["p"])).mean())
+def test_the_response_model_is_calibrated_in_its_own_transform_and_when_loaded(train, response_model, tmp_path):
+    response_model.save(str(tmp_path / "model"))
+    for model in (response_model, BoostedClassifier.load(str(tmp_path / "model"))):
+        scored = predict(model, model.transform(train.withColumn("features", as_vector(FEATURES))), FEATURES, "p")
+        fitted = scored.select("p", "visit", vector_to_array("probability")[1].alias("own")).toPandas()
+        np.testing.assert_allclose(fitted["own"], fitted["p"])
+        assert fitted["own"].mean() == pytest.approx(fitted["visit"].mean(), rel=1e-6)
+
+
+@pytest.mark.parametrize("n_rounds", [1, 10, QUICK.boosting.rounds])
+def test_each_point_of_the_learning_curve_is_a_model_of_that_many_trees(train, held_out, response_model, n_rounds):
+    point = learning_curve(response_model, train, held_out).where(F.col("n_rounds") == n_rounds).first()
+    shorter = predictors.fit_response_model(train, replace(QUICK, boosting=replace(QUICK.boosting, rounds=n_rounds)))
+    fitted = predict(shorter.trees, held_out, FEATURES, "p").select("p", "visit").toPandas()
+    assert point["val_mean_prediction"] == pytest.approx(fitted["p"].mean())
+    assert point["val_loss"] == pytest.approx(-np.log(fitted["p"].where(fitted["visit"] == 1, 1 - fitted["p"])).mean())
+
+
+def test_a_large_fit_is_the_same_on_two_cores_and_on_eight(spark, monkeypatch):
+    settings = Settings(Roles(features=("x", "z"), skewed=()), boosting=Boosting(rounds=2, bins=16))
+    x, z, luck = (random_uniform("unit_id", 0, purpose) for purpose in ("x", "z", "luck"))
+    columns = {"x": x, "z": z, "treatment": F.col("unit_id") % 2, "visit": (luck < x * z).cast("int")}
+    units, scores = spark.range(110_000).toDF("unit_id").withColumns(columns), []
+    for cores in (2, 8):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        scores.append(SLearner(settings).fit(units.repartition(cores)).explain(units.where("unit_id < 500")))
+    assert_same_rows(*scores)
+
+
+def test_no_more_fits_run_at_once_than_the_settings_allow(spark):
+    running, peaks = set(), []
+
+    def fit(number):
+        running.add(number)
+        time.sleep(0.2)
+        peaks.append(len(running))
+        running.remove(number)
+
+    limited = partial(fit_trees, SimpleNamespace(fit=fit), settings=Settings(concurrent_fits=2))
+    in_parallel(spark, {number: partial(limited, number) for number in range(6)})
+    assert (len(peaks), max(peaks)) == (6, 2)
 
 
 def test_the_logistic_propensity_is_the_maximum_likelihood_fit(spark, folder, frames):
