@@ -25,8 +25,8 @@ from liftline.llm.samples import SampleLimit, plain_sample
 from liftline.llm.spans import overlaps, rewrite
 
 KINDS = (*PATTERN_KINDS, "secret")
-# The fewest characters that a value of each kind can have. Shorter runs of a tag are not reported.
-SHORTEST = {"email": 9, "ip": 7, "card": 13, "phone": 10, "secret": 20}
+# The fewest characters and digits that a value of each kind can have. The network's spans need to have them too.
+SMALLEST = {"email": (9, 0), "ip": (7, 2), "card": (13, 13), "phone": (9, 9), "secret": (16, 1)}
 _SCHEMA = "spans array<struct<kind: string, start: long, end: long, by_pattern: boolean>>, redacted string"
 
 
@@ -83,17 +83,25 @@ def fit_pii_tagger(
     return train_tagger(plain_sample(documents, training.sample, id_col, text_col).to_pylist(), labelled, training)
 
 
+def _is_plausible(kind: str, value: str) -> bool:
+    characters, digits = SMALLEST[kind]
+    return len(value) >= characters and sum(map(str.isdigit, value)) >= digits
+
+
 def _find_spans(texts: pa.Array, tagger: Tagger) -> pa.StructArray:
+    strings = texts.fill_null("").to_pylist()
     matches = [
         (owner, KINDS.index(kind), start, end)
-        for owner, text in enumerate(texts.to_pylist())
-        for kind, start, end in pattern_spans(text or "")
+        for owner, text in enumerate(strings)
+        for kind, start, end in pattern_spans(text)
+    ]
+    guesses = [
+        (owner, tag - 1, start, end)
+        for owner, tag, start, end in zip(*tagger.find_spans(texts), strict=True)
+        if _is_plausible(KINDS[tag - 1], strings[owner][start:end])
     ]
-    matched = np.array(matches, np.int64).reshape(-1, 4).T
-    owners, tags, starts, ends = tagger.find_spans(texts)
-    long_enough = ends - starts >= np.array([SHORTEST[kind] for kind in KINDS])[tags - 1]
-    is_new = ~overlaps((owners, starts, ends), matched[[0, 2, 3]])
-    found = np.hstack([matched, np.stack([owners, tags - 1, starts, ends])[:, long_enough & is_new]])
+    matched, guessed = (np.array(spans, np.int64).reshape(-1, 4).T for spans in (matches, guesses))
+    found = np.hstack([matched, guessed[:, ~overlaps(guessed[[0, 2, 3]], matched[[0, 2, 3]])]])
 
     order = np.lexsort(found[::-1])
     owners, numbers, starts, ends = found[:, order]

@@ -26,16 +26,16 @@ FORMATS = {
     "card": ("################", "###############", "#### #### #### ####", "####-####-####-####", "#### ###### #####"),
     "phone": (
         "+# (###) ###-####", "+## ## #### ####", "+###########", "+## # ## ## ## ##", "+#-###-###-####",
-        "(###) ###-####", "###-###-####",
+        "(###) ###-####", "###-###-####", "### ### ####",
     ),
-    "secret": ("{hex}", "{key}", "sk_{key}"),
+    "secret": ("{hex}", "{key}", "{KEY}", "sk_{key}", "sk-{hex}"),
 }
-SECRET_CONTEXTS = (('token = "', '"'), ("api_key=", ""), ("secret: ", ""), ("Bearer ", ""), ("key='", "'"))
+SECRET_CONTEXTS = (('token = "', '"'), ("api_key=", ""), ("password=", ""), ("secret: ", ""), ("Bearer ", ""), ("", ""))
 # Text with digits or marks that is not personal data.
 LOOK_ALIKES = (
     "#", "##", "###", "####", "#####", "######", "#.#", "#.#.", "#.##", "##.#%", "v#.#.#", "#.##.#", "$#,###.##",
     "#,###,###", "####-##-##", "##/##/####", "##.##.####", "##:##", "##:##:##", "####-####", "(####)", "[##]",
-    "###-###", "## ###", "{W}-##", "{w}##", "@{w}", "{w}.{tld}", "www.{w}.{tld}", "https://{w}.{tld}/{w}/###",
+    "##-##", "## ###", "{W}-##", "{w}##", "@{w}", "{w}.{tld}", "www.{w}.{tld}", "https://{w}.{tld}/{w}/###",
     "{w} at {w}", "{w}-{w}", "{w}_{w}", "{w}'s", "({w})", "[{w}]", '"{w}"', '{w} = "{w}"', "{w}: {w}", "{w}{w}{w}{w}",
     "{W} {W} {W}", "{W}{W}{W}", "{W}-{W} #.#", "{w}{marks} {w}{marks}", "{W}{marks} {W}{marks}", "{marks} {w} {marks}",
     "{w}.{marks}", "{foreign}",
@@ -44,8 +44,9 @@ _FIELDS = {
     "tld": lambda random: random.choice(("com", "org", "net", "edu", "de", "fr", "es", "io", "co.uk")),
     "octet": lambda random: str(random.randrange(random.choice((10, 256, 256, 256)))),
     "quad": lambda random: f"{random.getrandbits(16):x}",
-    "hex": lambda random: random.randbytes(random.choice((16, 20))).hex(),
+    "hex": lambda random: random.randbytes(random.randint(8, 20)).hex(),
     "key": lambda random: "".join(random.choices(string.ascii_letters + string.digits, k=random.randint(24, 40))),
+    "KEY": lambda random: "".join(random.choices(string.ascii_uppercase + string.digits, k=random.randint(20, 28))),
     "marks": lambda random: random.choice(string.punctuation) * random.choice((1, 1, 2, 3, 3, 12)),
     "foreign": lambda random: "語" * random.randint(5, 40),
 }
