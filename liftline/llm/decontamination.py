@@ -2,7 +2,7 @@
 
 Each task cuts its documents into shards, builds an FM-index over the words of each shard, and searches it backwards
 for every window of the benchmark. Words are compared exactly, never by hash, and the corpus is not shuffled. The
-benchmark is broadcast in blocks of measured size; one that needs several blocks takes one pass over the corpus for each.
+benchmark is broadcast in blocks of measured size, and each block takes one pass over the corpus.
 """
 
 from __future__ import annotations

@@ -40,7 +40,8 @@ def _distinct_words(texts: pa.Array) -> tuple[Words, np.ndarray, pa.Array]:
     runs, width = folded_words(texts, ALPHABETIC), MAX_WORD_BYTES - 1
     parts = -(-runs.lengths // width)
     starts = runs.starts.repeat(parts) + spread(0, parts) * width
-    words = Words(runs.texts, starts, np.minimum(starts + width, runs.ends.repeat(parts)), bounds_of(parts)[runs.bounds])
+    ends = np.minimum(starts + width, runs.ends.repeat(parts))
+    words = Words(runs.texts, starts, ends, bounds_of(parts)[runs.bounds])
     numbered = words.strings().cast(pa.binary()).dictionary_encode()
     return words, numbered.indices.to_numpy(), pc.binary_join_element_wise(b" ", numbered.dictionary, b"")
 

@@ -98,7 +98,7 @@ class _Presence(NamedTuple):
 
 @dataclass(frozen=True)
 class LicenseModel:
-    """Class 0 is ``unknown``. ``weights`` go by (n-gram, class); ``templates`` holds each class's sets of word pairs."""
+    """Class 0 is ``unknown``. ``weights`` go by (n-gram, class); ``templates`` are sets of word pairs, by class."""
 
     families: list[str]
     templates: list[list[frozenset[tuple[int, int]]]]
@@ -131,7 +131,8 @@ class LicenseModel:
             verdict[owners[notice]], certainty[owners[notice]] = classes[notice], probability[notice]
         names = pa.array(self.families)
         evidence = {"probability": probability, "similarity": similarity, "confirmed": confirmed}
-        notices = lists_by_owner(records(family=names.take(classes), start=start, end=end, **evidence), owners, len(texts))
+        found = records(family=names.take(classes), start=start, end=end, **evidence)
+        notices = lists_by_owner(found, owners, len(texts))
         return records(family=names.take(verdict), probability=certainty, notices=notices)
 
 
@@ -223,7 +224,7 @@ def scan_licenses(
 
     Every line is classified as a paragraph. ``notices`` lists those not classified ``unknown``, from first to last word
     in code points, with the template ``similarity`` and whether that ``confirmed`` them. ``family`` is that of the
-    likeliest confirmed notice, the earliest on a tie. Without one it is ``unknown``, with the lowest probability of that
+    likeliest confirmed notice, the first on a tie. Without one it is ``unknown``, with the lowest probability of that
     class in any paragraph; for a null or empty text that is 1.
     """
     return annotate(documents, text_col, output_col, _SCHEMA, model.predict)

@@ -44,7 +44,9 @@ class NeighbourVoting:
 
 def _byte_shape(value: int) -> int:
     character = chr(value) if value < 128 else "a"
-    return ord("0" if character.isdigit() else "A" if character.isupper() else "a" if character.islower() else character)
+    if character.isalpha():
+        return ord("A" if character.isupper() else "a")
+    return ord("0" if character.isdigit() else character)
 
 
 _SHAPES = np.array([_byte_shape(value) for value in range(256)], np.uint64)
@@ -147,6 +149,6 @@ def score_quality(
 def keep_good_documents(
     documents: DataFrame, model: QualityModel, min_score: float = MIN_SCORE, text_col: str = "text"
 ) -> DataFrame:
-    """The rows that score at least ``min_score``, unchanged. Null and blank texts go; repeated rows share their fate."""
+    """The rows that score at least ``min_score``, unchanged. Null and blank texts go; repeated rows fare alike."""
     name = spare_name(documents, "score")
     return score_quality(documents, model, text_col, name).where(F.col(name) >= min_score).drop(name)

@@ -13,7 +13,7 @@ from liftline.llm.arrays import bounds_of, spread
 from liftline.llm.text import NOT_SPACE, Texts, Words, split_words
 
 # Made-up text with the cases in which encoding word by word could differ from encoding the whole.
-_PROBE = " The cat's  Hat, isn't\tit.\n\nÜber naïve é ́x ΟΔΟΣ 3.14, a.b., U.S. (Yes)... 漢字 B <|endoftext|> "
+_PROBE = " The cat's  Hat, isn't\tit.\n\nÜber e\u0301 \u0301x ΟΔΟΣ 3.14, U.s., (Yes)... 漢字\u00a0B <|endoftext|> "
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -41,7 +41,7 @@ class TextEncoder:
     """Encodes texts as ``Tokenizer.encode(text, add_special_tokens=False)`` does.
 
     A tokenizer that lower-cases, drops white space and separates letters from punctuation gives a word the same ids
-    wherever it stands. For such a one, recognised by a probe, the ids of up to ``max_words`` words are remembered, which
+    wherever it stands. For such a one, recognised by a probe, the ids of about ``max_words`` words are kept, which
     makes encoding several times faster. Any other tokenizer gets the whole texts.
     """
 

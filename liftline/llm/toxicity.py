@@ -73,7 +73,8 @@ def derive_tags(words: Words, is_toxic: np.ndarray, training: ToxicityTraining)
     for numbers, distinct in map(pd.factorize, keys):
         toxic, clean = (np.bincount(numbers[rows], minlength=len(distinct)) + 0.1 for rows in (toxic_rows, clean_rows))
         mentions = pd.unique(numbers[toxic_rows] * len(is_toxic) + owners[toxic_rows])
-        n_texts, share = np.bincount(mentions // max(len(is_toxic), 1), minlength=len(distinct)), toxic / (toxic + clean)
+        n_texts = np.bincount(mentions // max(len(is_toxic), 1), minlength=len(distinct))
+        share = toxic / (toxic + clean)
         evidence = toxic * np.log(share / toxic_share) + clean * np.log((1 - share) / (1 - toxic_share))
         ratio = (toxic / toxic_share) / (clean / (1 - toxic_share))
         is_sign = (n_texts >= training.min_texts) & (ratio >= training.min_ratio) & (evidence >= training.min_evidence)

@@ -61,9 +61,9 @@ def page_redirects(pages: DataFrame, url_col: str = "url", html_col: str = "html
 def judge_urls(
     pages: DataFrame, rules: DataFrame, redirects: DataFrame, id_col: str = "page_id", url_col: str = "url"
 ) -> DataFrame:
-    """For every row its id, ``host``, ``path``, ``rule``, ``verdict``, and the ``inherited_rule`` that blocked an alias.
+    """For every row its id, ``host``, ``path``, ``rule``, ``verdict``, and any ``inherited_rule`` of an alias.
 
-    ``rules`` has ``action``, ``host`` and ``path``. A rule fits its host and all subdomains if the address's path starts
+    ``rules`` has ``action``, ``host`` and ``path``. A rule fits its host and all subdomains if the page's path starts
     with its own; the longest one wins and gives the verdict. An address without a rule is blocked if ``redirects``
     (``source``, ``target``), followed in either direction, connect it to a blocked one, even one that is not among the
     pages. Otherwise it is allowed.

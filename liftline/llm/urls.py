@@ -12,6 +12,7 @@ _PARTS = r"://([^/?#]*)([^?#]*)(?:\?([^#]*))?"
 _TRACKING = r"^(utm_[a-z]+|gclid|fbclid|msclkid)="
 _CANONICAL_TAG = r"""(?i)<link\s(?=[^<>]*\brel\s*=\s*["']?canonical\b)[^<>]*>"""
 _REFRESH_TAG = r"""(?i)<meta\s(?=[^<>]*\bhttp-equiv\s*=\s*["']?refresh\b)[^<>]*>"""
+_VALUE = r"""\s*=\s*["']?([^"'\s>]*)"""
 
 
 def _part(url: Column, number: int) -> Column:
@@ -70,7 +71,7 @@ def resolve(link: Column, base: Column) -> Column:
 def declared_aliases(html: Column) -> Column:
     """The targets, as written, of a page's first canonical link and first refresh redirect outside comments."""
     markup = F.regexp_replace(html, r"(?s)<!--.*?(-->|\z)", "")
-    canonical = F.regexp_extract(F.regexp_extract(markup, _CANONICAL_TAG, 0), r"""(?i)\shref\s*=\s*["']?([^"'\s>]*)""", 1)
-    refresh = F.regexp_extract(F.regexp_extract(markup, _REFRESH_TAG, 0), r"""(?i)\burl\s*=\s*["']?([^"'\s>]*)""", 1)
+    canonical = F.regexp_extract(F.regexp_extract(markup, _CANONICAL_TAG, 0), rf"(?i)\shref{_VALUE}", 1)
+    refresh = F.regexp_extract(F.regexp_extract(markup, _REFRESH_TAG, 0), rf"(?i)\burl{_VALUE}", 1)
     links = F.array(*(F.replace(link, F.lit("&amp;"), F.lit("&")) for link in (canonical, refresh)))
     return F.filter(links, lambda link: link != "")
