@@ -15,7 +15,7 @@ from liftline.operators.ranking import Ranking
 from liftline.operators.score_updates import KEY, VERSION_ORDER, apply_updates, as_versions, latest_versions
 from liftline.operators.skew_transform import SkewTransformModel
 from liftline.operators.targeting import candidates
-from liftline.runtime import empty_like, materialize
+from liftline.runtime import ROCKSDB, STATE_PROVIDER, empty_like, materialize
 from liftline.settings import Policy
 from liftline.sources.ranged import KeyedTable
 from liftline.sources.store import Store
@@ -113,7 +113,11 @@ def start_decisions(
     store: Store,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Append one decision per arriving prospect, however often and however late it is delivered."""
+    """Append one decision per arriving prospect, however often and however late it is delivered.
+
+    Every id is remembered, so a session that has not chosen where streams keep their state is set to use RocksDB.
+    """
+    store.spark.conf.set(STATE_PROVIDER, store.spark.conf.get(STATE_PROVIDER, ROCKSDB))
     decisions = decide(prospects.dropDuplicates(["prospect_id"]), transform, model, policy.cost_per_contact)
     return writer(decisions, store, DECISIONS, interval).start(store.path(DECISIONS), "parquet")
 
