@@ -7,10 +7,11 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from liftline.functions.values import is_finite
 from liftline.models import CausalForest
 from liftline.models.base import fit_balanced, score_all
 from liftline.models.transformed_outcome import TransformedOutcomeLearner
-from liftline.operators import agreement, backtests, bootstrap, qini, quartiles, roc, scores
+from liftline.operators import agreement, backtests, bootstrap, panels, qini, quartiles, recalibration, roc, scores
 from liftline.operators.joins import with_all_keys
 from liftline.plans import evaluate
 from liftline.plans.prepare import prepare
@@ -142,3 +143,19 @@ def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every point of the ROC curve for predicting treatment from the delivered propensity."""
     return roc.roc_curve(Tables(spark, data_dir).predictions_with("treatment"), "p_treated", "treatment")
+
+
+def shared_unit_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Models ranked on the units that all of them score, and again as the narrowest ones drop out."""
+    return panels.panel_leaderboard(_scored_units(Tables(spark, data_dir)))
+
+
+def recalibrate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each delivered score mapped, in the same order, to the effect that is observed at that score."""
+    tables, store = Tables(spark, data_dir), Store.scratch(spark, "recalibration")
+    finite = tables.read("uplift_scores").where(is_finite("tau_hat"))
+    matched = materialize(scores.match_scores(finite, tables.units(), how="left"))
+    matched = matched.withColumn("in_fit", F.isnotnull("visit"))
+    maps = store.write("score_maps", recalibration.fit_score_maps(matched.where("in_fit")))
+    calibrated = recalibration.apply_score_maps(matched.select("model", "unit_id", "tau_hat", "in_fit"), maps)
+    return store.write("calibrated_scores", calibrated)
