@@ -10,18 +10,19 @@ from pyspark.sql import functions as F
 
 from liftline.functions import effects
 from liftline.functions.values import is_finite
-from liftline.models import STANDARD_LEARNERS, diagnostics, honest_leaves, predictors
+from liftline.models import STANDARD_LEARNERS, diagnostics, forest_audit, honest_leaves, planted, predictors
 from liftline.models.base import UpliftLearner, balancing_weight, fit_balanced, training_set
-from liftline.models.causal_forest import CausalForest, crossfit, with_intervals
+from liftline.models.causal_forest import CausalForest, crossfit, stored_residuals, with_intervals
 from liftline.models.components import predict
 from liftline.models.importance import effect_importance
 from liftline.models.meta_learners import SLearner, TLearner, XLearner
+from liftline.models.subpopulations import find_subpopulations
 from liftline.operators.roc import roc_areas
-from liftline.operators.validation import require_columns
-from liftline.plans import target, train
+from liftline.operators.validation import require_columns, usable_units
+from liftline.plans import maintain, serve, target, train
 from liftline.plans.prepare import prepare
 from liftline.runtime import in_parallel, materialize
-from liftline.settings import TEST, TRAIN, VAL, Roles, Settings
+from liftline.settings import TEST, TRAIN, VAL, Learner, Roles, Settings
 from liftline.sources.store import Store
 from liftline.sources.tables import Tables
 
@@ -208,3 +209,63 @@ def uplift_feature_importance(spark: SparkSession, data_dir: str, settings: Sett
     tables = Tables(spark, data_dir)
     models = fit_balanced(STANDARD_LEARNERS, tables.usable_units(TRAIN), settings)
     return effect_importance(list(models.values()), tables.usable_units(VAL), settings)
+
+
+def explain_prospect_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each prospect's stored-forest effect, divided into the overall effect and one contribution per feature."""
+    tables = Tables(spark, data_dir)
+    forest = honest_leaves.forest_from_tables(tables.read("forest_splits"), _fill_stored_forest(tables), FEATURES)
+    explained = forest_audit.with_contributions(forest, tables.prospects().where(is_finite(*FEATURES)))
+    shares = (F.col("contributions")[number].alias(f"c{number}") for number in range(len(FEATURES)))
+    return explained.where(F.isnotnull("tau_hat")).select("prospect_id", "tau_hat", "base_effect", *shares)
+
+
+def grow_honest_forest(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
+    """Grow and save a forest whose trees each draw their own honest halves, and list all its nodes for audit."""
+    store, rows = Store.scratch(spark, "honest-forest"), training_set(Tables(spark, data_dir).usable_units(TRAIN))
+    forest, nodes = forest_audit.grow_auditable_forest(stored_residuals(rows, settings), settings)
+    train.save_model(forest, store, {"seed": settings.seed, "forest": settings.forest})
+    return store.write("forest_nodes", nodes)
+
+
+def discover_subpopulations(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
+    """Each unit's group among six that the features with several modes form, with the treatment effect there."""
+    store = Store.scratch(spark, "subpopulations")
+    found = find_subpopulations(Tables(spark, data_dir).usable_units(), settings=settings)
+    store.write("subpopulations", found.groups)
+    store.write_json("fit_report", {"converged": found.converged})
+    return found.members
+
+
+def named_learner_study(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
+    """Two forests and two X-learners under their own names, chosen between on val and reported on test."""
+    boosting, tables = settings.boosting, Tables(spark, data_dir)
+    forests = {f"forest_{size}": replace(settings.forest, min_leaf_size=size) for size in LEAF_SIZES}
+    learners = settings.learners or (
+        Learner("x_default", XLearner.name),
+        Learner("x_smooth", XLearner.name, regression=replace(boosting, rounds=(boosting.rounds + 1) // 2, depth=2)),
+        *(Learner(name, CausalForest.name, forest=forest) for name, forest in forests.items()),
+    )
+    store, settings = Store.scratch(spark, "learners"), replace(settings, learners=learners)
+    return serve.compare_learners(tables.usable_units(TRAIN), tables.usable_units(VAL, TEST), store, settings)
+
+
+def planted_effect_recovery(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
+    """The four estimators' errors, and the coverage of the forest's intervals, on an effect that is known."""
+    settings = replace(settings, forest=replace(settings.forest, error_groups=ERROR_GROUPS))
+    units = planted.plant_effect(Tables(spark, data_dir).units().where(is_finite(*FEATURES)), settings=settings)
+    in_train = F.col("cohort") == TRAIN
+    estimates = planted.estimates_beside_truth(units.where(in_train), units.where(~in_train), settings)
+    report = Store.scratch(spark, "planted").write("recovery_report", planted.recovery_report(estimates))
+    results = "true_effect", "tau_hat", "rmse", "ci_low", "ci_high", "coverage"
+    return estimates.join(F.broadcast(report), "model").select("model", *UNIT_COLUMNS, *results)
+
+
+def retrain_and_promote(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
+    """Refit the forest on outcomes completed by late reports, and let it serve only if it ranks val better."""
+    tables, store, learner = Tables(spark, data_dir), Store.scratch(spark, "refresh"), CausalForest(settings)
+    serve.start_serving(learner, tables.usable_units(TRAIN), store)
+    completed = usable_units(maintain.merge_outcome_reports(tables.read("late_outcomes"), tables.units(), store))
+    contest = serve.challenge(learner, *(completed.where(F.col("cohort") == name) for name in (TRAIN, VAL)), store)
+    served = serve.serving_model(store, learner.name).transform(contest).withColumnRenamed("tau_hat", "tau_serving")
+    return served.select(*UNIT_COLUMNS, "tau_old", "tau_new", "auuc_old", "auuc_new", "promoted", "tau_serving")

@@ -73,7 +73,7 @@ def test_commands_publish_their_tables(run, tables, store, command, inputs, outp
         ("evaluate-scores", "uplift_scores", "leaderboard", "evaluate_given_scores", ["model", "n"]),
     ],
 )
-def test_jobs_that_fit_nothing_ignore_the_subsample(run, tables, store, tmp_path, command, source, output, query, columns):
+def test_only_studies_are_subsampled(run, tables, store, tmp_path, command, source, output, query, columns):
     (tmp_path / "settings.json").write_text(json.dumps({"subsample_size": 100}))
     run(command, tables.path(source), tables.path("trial_units"), "--settings", tmp_path / "settings.json")
     assert_same_rows(store.read(output).select(columns), sql_result(query, tables.folder).select(columns))

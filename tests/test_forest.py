@@ -10,9 +10,11 @@ from liftline import Forest
 from liftline.models import CausalForest
 from liftline.models.causal_forest import with_intervals
 from liftline.models.components import examples, predict
+from liftline.models.forest_audit import with_contributions
 from liftline.models.honest_leaves import HonestForestModel, leaf_moments
 from liftline.models.trees import SPLITS_SCHEMA, Router, export_trees
-from tests.helpers import FEATURES, QUICK
+from liftline.queries.modelling import explain_prospect_scores
+from tests.helpers import FEATURES, QUICK, assert_same_rows, sql_result
 
 
 def test_a_value_on_the_threshold_goes_left_and_a_bare_root_is_a_leaf():
@@ -65,3 +67,21 @@ def test_a_forest_that_could_outgrow_a_task_is_refused_before_any_fit():
     assert Forest(error_groups=32)
     with pytest.raises(ValueError, match="6,291,456 rows"):
         Forest(error_groups=32, depth=12)
+
+
+def test_each_step_credits_the_feature_that_it_asks_about(spark):
+    """The leaves' effects are 0, 2 and 6 for 2, 1 and 1 units. So the root has 2, and the node above the last two 4."""
+    splits = pa.table([[0, 0], [1, 3], ["a", "b"], [0.0, 0.0]], schema=SPLITS_SCHEMA)
+    keys = {"tree_no": [0] * 3, "leaf_no": [2, 6, 7], "error_group": [0] * 3}
+    leaves = pa.table(keys | {"n": [2, 1, 1], "mean_ty": [0.0, 1.0, 3.0], "mean_tt": [0.5] * 3})
+    forest = HonestForestModel("one tree", ["a", "b"], {"splits": splits, "leaves": leaves})
+    explained = with_contributions(forest, spark.range(3).selectExpr("id AS a", "id - 1 AS b")).orderBy("a")
+    assert explained.drop("a", "b").collect() == [(0, 2, [-2, 0]), (2, 2, [2, -2]), (6, 2, [2, 2])]
+
+
+def test_contributions_add_up_to_the_stored_forests_scores(spark, folder):
+    explained, columns = explain_prospect_scores(spark, folder).toArrow(), ["prospect_id", "tau_hat"]
+    expected = sql_result("score_with_stored_forest", folder).select(columns).drop_null()
+    assert_same_rows(explained.select(columns), expected)
+    parts = explained.drop_columns(columns).to_pandas()
+    np.testing.assert_allclose(parts.sum(axis=1), explained["tau_hat"], atol=1e-12)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from liftline import Policy, Settings
 from liftline.models.transformed_outcome import TransformedOutcomeLearner
 from liftline.operators import late_outcomes
-from liftline.plans import evaluate, maintain, prepare, target, train
+from liftline.plans import evaluate, maintain, prepare, serve, target, train
 from liftline.plans.study import run_study
 from liftline.queries.modelling import conversion_uplift
 from liftline.queries.preparation import prepare_experiment
@@ -167,3 +167,26 @@ def test_one_study_saves_and_ranks_two_differently_set_forests(spark, tables, st
     assert [_version(store, f"models/{name}") for name in ("root_only", "deeper")] == [1, 2]
     with pytest.raises(ValueError, match="2 learners are named twin"):
         train.train(store, Settings.from_dict({"learners": [forest("twin", 1), forest("twin", 2)]}))
+
+
+def test_only_a_better_version_replaces_the_serving_model_and_can_be_undone(tables, store, monkeypatch):
+    def mean_served_effect():
+        return serve.serving_model(store, "model").transform(val).agg(F.avg("tau_hat")).first()[0]
+
+    def lose_the_cluster(*_):
+        raise ConnectionError
+
+    units, val = tables.usable_units("train"), tables.usable_units("val")
+    worse, better = BackwardsLearner(name="model"), TransformedOutcomeLearner(name="model")
+    serve.start_serving(worse, units, store)
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(serve, "qini_curves", lose_the_cluster)
+        serve.challenge(better, units, val, store)
+    assert mean_served_effect() < 0
+
+    assert serve.challenge(better, units, val, store).first()["promoted"]
+    replaced = store.read_json("decisions/model")["versions"]["old"]
+    assert not serve.challenge(worse, units, val, store).first()["promoted"]
+    assert mean_served_effect() > 0
+    serve.serve(store, "model", replaced)
+    assert mean_served_effect() < 0

@@ -14,13 +14,14 @@ from pyspark.sql import functions as F
 
 from liftline import Boosting, Roles, Settings
 from liftline.functions.draws import random_uniform
-from liftline.models import STANDARD_LEARNERS, CausalForest, NotFittedError, XLearner, load_model, predictors
+from liftline.models import STANDARD_LEARNERS, CausalForest, NotFittedError, SLearner, XLearner, load_model, predictors
 from liftline.models.base import fit_balanced, score_all
 from liftline.models.components import BoostedClassifier, as_vector, fit_trees, predict
 from liftline.models.diagnostics import learning_curve
 from liftline.models.transformed_outcome import TransformedOutcomeLearner
 from liftline.operators.skew_transform import SkewTransform
 from liftline.queries.modelling import causal_forest, propensity_logistic, s_learner
+from liftline.runtime import in_parallel
 from tests.helpers import FEATURES, QUICK, assert_same_rows, usable
 from tests.made_up import EFFECT, RESPONSIVE_ABOVE
 

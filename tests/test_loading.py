@@ -52,7 +52,7 @@ def test_strict_checks_name_every_failing_column_and_model(spark):
     with pytest.raises(ValueError, match="conversion = 21 and 10 more values; treatment = 7$"):
         validation.binary_report(units, strict=True)
     with pytest.raises(ValueError, match="do not line up") as refusal:
-        alignment_report(units.selectExpr("concat('m', unit_id) AS model", "unit_id", "0d AS tau_hat"), units, strict=True)
+        alignment_report(units.selectExpr("string(unit_id) AS model", "unit_id", "0d AS tau_hat"), units, strict=True)
     assert str(refusal.value).count("29 missing") == 30
 
 

@@ -14,7 +14,7 @@ import pandas as pd
 import pytest
 
 from liftline import Settings
-from tests.helpers import FEATURES, QUICK, lead_of_top_fifth, roc_area, uplift, usable
+from tests.helpers import FEATURES, QUICK, lead_of_top_fifth, qini_area, roc_area, uplift, usable
 from tests.made_up import RESPONSIVE_ABOVE
 
 MODELS = ["causal_forest", "s_learner", "t_learner", "x_learner"]
@@ -84,6 +84,11 @@ def _assert_difference_of_probabilities(result):
     np.testing.assert_allclose(result["tau_hat"], result["p1"] - result["p0"])
 
 
+def _area(scored, score="tau_hat"):
+    ranked = scored.sort_values([score, "unit_id"], ascending=[False, True])
+    return qini_area(ranked["treatment"].to_numpy(), ranked["visit"].to_numpy(), 100)
+
+
 def test_t_learner(result, case):
     _assert_ranks_held_out_units(result, case)
     _assert_difference_of_probabilities(result)
@@ -266,3 +271,72 @@ def test_stream_score_prospects(result, case):
     assert result.loc[~result["scored"], "tau_hat"].isna().all()
     expected_gain = result["tau_hat"] * result["outcome_value"]
     assert (result["contact"] == (np.isfinite(expected_gain) & (expected_gain > 0.18))).all()
+
+
+def test_named_learner_study(result, case):
+    scored = result.merge(case.units()[["unit_id", "treatment", "visit"]])
+    for (_, cohort), rows in scored.groupby(["model", "cohort"]):
+        _assert_same_units(rows, case.units(cohort))
+        np.testing.assert_allclose(rows["auuc"], _area(rows))
+        assert cohort == "val" or _area(rows) > 0.003 * len(rows)
+    wide = result.pivot(index="unit_id", columns="model", values=["tau_hat", "mu0"])
+    assert len(wide["tau_hat"].T.drop_duplicates()) == 4
+    np.testing.assert_allclose(wide["mu0", "x_default"], wide["mu0", "x_smooth"], equal_nan=False)
+    assert wide["mu0"][["forest_50", "forest_450"]].isna().all(axis=None)
+    assert set(result.query("chosen")["model"]) == set(result.query("cohort == 'val' and model_rank == 1")["model"])
+
+
+def test_planted_effect_recovery(result):
+    assert sorted(set(result["model"])) == MODELS
+    for _, rows in result.groupby("model"):
+        np.testing.assert_allclose(rows["rmse"], np.sqrt(np.mean((rows["tau_hat"] - rows["true_effect"]) ** 2)))
+    assert result["rmse"].between(0, 0.12, "neither").all()
+    forest = result.query("model == 'causal_forest'")
+    assert [uplift(rows) for _, rows in forest.groupby("true_effect")] == pytest.approx([0, 0.5], abs=0.05)
+    covered = forest["true_effect"].between(forest["ci_low"], forest["ci_high"])
+    np.testing.assert_allclose(forest["coverage"], covered.mean())
+    assert covered.mean() > 0.8
+    assert result.drop(forest.index)[["ci_low", "ci_high", "coverage"]].isna().all(axis=None)
+
+
+def test_grow_honest_forest(result, case):
+    nodes, train, forest = result.set_index(["tree_no", "node_no"]), case.units("train"), case.settings.forest
+    pending, leaves = [(tree, 1, train) for tree in range(forest.trees)], []
+    while pending:
+        tree, number, units = pending.pop()
+        node = nodes.loc[tree, number]
+        assert node["n_units"] == len(units)
+        assert min(node["n_split"], node["n_estimate"]) >= forest.min_leaf_size
+        if node["feature"] is None:
+            leaves.append((node["effect"], uplift(units)))
+        else:
+            left = units[node["feature"]] <= node["threshold"]
+            pending += [(tree, 2 * number, units[left]), (tree, 2 * number + 1, units[~left])]
+    roots = result.query("node_no == 1")
+    assert len(result) == 2 * len(leaves) - forest.trees
+    assert roots["feature"].count() == roots["effect"].nunique() == forest.trees
+    np.testing.assert_allclose(roots[["n_split", "n_estimate"]] / len(train), 0.225, atol=0.02)
+    assert np.corrcoef(np.transpose(leaves))[0, 1] > 0.6
+
+
+def test_retrain_and_promote(result):
+    first = result.iloc[0]
+    assert [first["auuc_old"], first["auuc_new"]] == pytest.approx([_area(result, "tau_old"), _area(result, "tau_new")])
+    assert (result["promoted"] == (first["auuc_new"] > first["auuc_old"])).all()
+    assert (result["tau_serving"] == result["tau_new" if first["promoted"] else "tau_old"]).all()
+    assert (result["tau_old"] != result["tau_new"]).any()
+
+
+def test_discover_subpopulations(result, case):
+    _assert_same_units(result, case.units())
+    units = result.merge(case.units())
+    points = units[["f0", "f2", "f6", "f8"]].transform(lambda values: (values - values.mean()) / values.std(ddof=0))
+    centres = points.groupby(units["subpopulation"]).mean().to_numpy()
+    distances = ((points.to_numpy()[:, None] - centres) ** 2).sum(axis=2)
+    np.testing.assert_allclose(units["squared_distance"], distances[units.index, units["subpopulation"] - 1], atol=1e-9)
+    assert (distances.argmin(axis=1) + 1 == units["subpopulation"]).mean() >= 0.99
+    assert units["squared_distance"].mean() < 1.8
+    groups = units.groupby("subpopulation")
+    assert list(groups.size()) == sorted(groups["n_members"].first(), reverse=True)
+    np.testing.assert_allclose(groups["visit_uplift"].first(), [uplift(members) for _, members in groups])
+    assert len(groups) == 6

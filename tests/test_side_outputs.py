@@ -61,9 +61,11 @@ def test_the_detectable_effect_of_an_even_campaign(spark):
 
 def test_the_value_of_a_contact_rule_on_three_units(spark):
     """Units 1 and 2 pay for a contact. Their effects are 0.2 + (1 - 0.4) / 0.5 and 0.2 - (1 - 0.2) / 0.8."""
-    scores = literal_table(spark, [("m", 1, 0.5), ("m", 2, 0.3), ("m", 3, 0.1)], "model string, unit_id long, tau_hat double")
+    estimates = [("m", 1, 0.5), ("m", 2, 0.3), ("m", 3, 0.1)]
+    scores = literal_table(spark, estimates, "model string, unit_id long, tau_hat double")
     columns = "unit_id long, treatment int, visit int, p_treated double, mu0 double, mu1 double"
-    units = literal_table(spark, [(1, 1, 1, 0.5, 0.2, 0.4), (2, 0, 1, 0.2, 0.2, 0.4), (3, 1, 0, 0.5, 0.2, 0.4)], columns)
+    rows = [(1, 1, 1, 0.5, 0.2, 0.4), (2, 0, 1, 0.2, 0.2, 0.4), (3, 1, 0, 0.5, 0.2, 0.4)]
+    units = literal_table(spark, rows, columns)
     row = backtest_contact_rule(scores, units, cost_per_contact=1, values=[5]).first()
     found = [row[name] for name in ("n", "n_contacted", "predicted_uplift", "estimated_uplift", "profit")]
     assert found == pytest.approx([3, 2, 0.8, 1.4 - 0.8, 5 * 0.6 - 2])
