@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
 
 import numpy as np
@@ -10,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from liftline.runtime import literal_table, materialize
+from liftline.runtime import materialize
 
 MAX_CLASSES = 512
 
@@ -42,9 +43,9 @@ def _class_sizes(labels: DataFrame) -> dict[str, int]:
 
 def _draw_ids(labels: DataFrame, sizes: dict[str, int], limit: SampleLimit) -> DataFrame:
     """The ids that are first in ``turn``, which estimates a row's place in a random order of its own class."""
-    size_table = literal_table(labels.sparkSession, sizes.items(), "label string, size long")
+    size_of = F.from_json(F.lit(json.dumps(sizes)), "map<string, long>")
     uniform = F.shiftrightunsigned(F.xxhash64("id", "label", F.lit(limit.seed)), 11) / 2.0**53
-    turns = labels.join(F.broadcast(size_table), "label").select("id", "label", (uniform * F.col("size")).alias("turn"))
+    turns = labels.withColumn("turn", uniform * size_of[F.col("label")])
     return turns.where(F.col("turn") <= 2 * limit.rows).distinct().orderBy("turn").limit(limit.rows)
 
 
