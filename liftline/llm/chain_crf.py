@@ -73,7 +73,7 @@ class ChainCrf:
     def train(
         cls, tokens: Tokens, tags: np.ndarray, n_buckets: int, epochs: int = 4, rate: float = 0.7, batch: int = 10_000
     ) -> ChainCrf:
-        """Maximise the likelihood of ``tags`` by AdaGrad, going round batches of whole texts of about ``batch`` tokens.
+        """Maximise the likelihood of ``tags`` by AdaGrad, cycling over batches of texts of about ``batch`` tokens.
 
         The sums of squares start at one, so a weight moves no further than its errors justify.
         """

@@ -178,21 +178,36 @@ def _loss_gradient(emissions: np.ndarray, transitions: np.ndarray, tags: np.ndar
     return forward * backward + alone - 2 * observed, expected_moves - observed_moves
 
 
-def best_tags(emissions: np.ndarray, transitions: np.ndarray, firsts: np.ndarray) -> np.ndarray:
-    """Viterbi paths through consecutive stretches that begin at the rows ``firsts``, each between two tags 0."""
-    lengths = np.diff(firsts, append=len(emissions))
-    longest_first = firsts[np.argsort(-lengths)]
-    longer_than = np.searchsorted(-np.sort(lengths)[::-1], -np.arange(lengths.max(initial=0)))
-    best = emissions.astype(np.float64)
-    best[firsts] += transitions[0]
+def _viterbi(scores: np.ndarray, transitions: np.ndarray, firsts: np.ndarray) -> np.ndarray:
+    """The best paths through all stretches at once, one step of each at a time."""
+    lengths = np.diff(firsts, append=len(scores))
+    longest_first, best = firsts[np.argsort(-lengths)], scores.astype(np.float64)
+    longer_than = np.searchsorted(np.sort(-lengths), -np.arange(lengths.max(initial=0)))
     for step in range(1, len(longer_than)):
         rows = longest_first[: longer_than[step]] + step
         best[rows] += (best[rows - 1, :, None] + transitions).max(axis=1)
+    tags = best.argmax(axis=1)
+    for step in reversed(range(1, len(longer_than))):
+        rows = longest_first[: longer_than[step]] + step
+        tags[rows - 1] = (best[rows - 1] + transitions.T[tags[rows]]).argmax(axis=1)
+    return tags
 
-    tags, following = np.zeros(len(emissions), np.int64), np.zeros(len(firsts), np.int64)
-    for step, count in reversed(list(enumerate(longer_than))):
-        rows = longest_first[:count] + step
-        tags[rows] = following[:count] = (best[rows] + transitions.T[following[:count]]).argmax(axis=1)
+
+def best_tags(emissions: np.ndarray, transitions: np.ndarray, firsts: np.ndarray) -> np.ndarray:
+    """The best paths through consecutive stretches that begin at the rows ``firsts``, each between two tags 0.
+
+    A tag that leads by more than two transitions can make up is settled. Only the rows between settled ones are
+    searched, so even a megabyte of key material takes few steps.
+    """
+    tags, leaders = emissions.argmax(axis=1), np.sort(emissions, axis=1)[:, -2:]
+    before, after = np.roll(tags, 1), np.roll(tags, -1)
+    before[firsts] = after[firsts - 1] = 0
+    unsettled = np.flatnonzero(leaders[:, 1] - leaders[:, 0] <= 2 * np.ptp(transitions))
+    opens = (np.diff(unsettled, prepend=-2) > 1) | np.isin(unsettled, firsts)
+    closes, scores = np.roll(opens, -1), emissions[unsettled]
+    scores[opens] += transitions[before[unsettled[opens]]]
+    scores[closes] += transitions.T[after[unsettled[closes]]]
+    tags[unsettled] = _viterbi(scores, transitions, np.flatnonzero(opens))
     return tags
 
 

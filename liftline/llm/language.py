@@ -20,7 +20,7 @@ from liftline.llm.samples import Sample, SampleLimit, labelled_sample
 from liftline.llm.text import ALPHABETIC, Words, folded_words
 
 UNDETERMINED = "und"
-_LANGUAGES_AT_ONCE = 8
+_WORDS_AT_ONCE, _LANGUAGES_AT_ONCE = 1 << 16, 8
 
 
 @dataclass(frozen=True)
@@ -70,14 +70,17 @@ class LanguageModel:
         rows = [_piece_probabilities(sample.texts.filter(sample.labels == name), trie, training) for name in languages]
         return cls(trie, languages, np.array(rows, np.float32))
 
+    def _word_log_likelihoods(self, words: pa.Array) -> np.ndarray:
+        lattice = Lattice(words, self.trie)
+        groups = np.split(self.probabilities, range(_LANGUAGES_AT_ONCE, len(self.languages), _LANGUAGES_AT_ONCE))
+        return np.hstack([lattice.log_likelihoods(group.T) for group in groups])
+
     def log_likelihoods(self, texts: pa.Array) -> np.ndarray:
         """By (text, language). Pieces do not cross words, so each distinct word of the batch is summed only once."""
         words, numbers, distinct = _distinct_words(texts)
-        lattice, owners, totals = Lattice(distinct, self.trie), words.owners(), []
-        for first in range(0, len(self.languages), _LANGUAGES_AT_ONCE):
-            by_word = lattice.log_likelihoods(self.probabilities[first : first + _LANGUAGES_AT_ONCE].T)
-            totals += [np.bincount(owners, column[numbers], len(texts)) for column in by_word.T]
-        return np.column_stack(totals)
+        blocks = (distinct.slice(first, _WORDS_AT_ONCE) for first in range(0, len(distinct) + 1, _WORDS_AT_ONCE))
+        by_word, owners = np.vstack(list(map(self._word_log_likelihoods, blocks))), words.owners()
+        return np.column_stack([np.bincount(owners, column[numbers], len(texts)) for column in by_word.T])
 
     def predict(self, texts: pa.Array) -> pa.StructArray:
         if not self.languages:

@@ -67,7 +67,7 @@ def by_id(rows: DataFrame, column: str, id_col: str = "doc_id") -> list:
     return rows.select(id_col, column).toArrow().sort_by(id_col).columns[1].to_pylist()
 
 
-def reference_rows(name: str, folder: str | Path) -> pa.Table:
+def sql_rows(name: str, folder: str | Path) -> pa.Table:
     """What DuckDB makes of one of the package's SQL files."""
     with duckdb.connect() as connection:
         for path in Path(folder).glob("*.parquet"):

@@ -13,7 +13,7 @@ from liftline.llm.decontamination import Matching, decontaminate, find_contamina
 from liftline.llm.fm_index import FMIndex, suffix_array
 from liftline.runtime import literal_table
 from tests.helpers import assert_same_rows
-from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, reference_rows
+from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, sql_rows
 
 SYMBOLS = st.sampled_from([1, 2, 3, 70_000])
 ITEMS = [(10, prose(100, 30)), (9, prose(101, 13)), (2, "Two, words"), (3, prose(100, 30)), (3, prose(100, 30))]
@@ -89,6 +89,6 @@ def test_an_empty_benchmark_changes_nothing(spark, benchmark):
 
 
 def test_the_query_matches_its_sql(spark, sample_data):
-    expected = reference_rows("benchmark_overlap_counts", sample_data / "sf0.001")
+    expected = sql_rows("benchmark_overlap_counts", sample_data / "sf0.001")
     assert any(expected["n_hit"].to_pylist())
     assert_same_rows(queries.benchmark_overlap(spark, str(sample_data / "sf0.001")).drop("spans"), expected)

@@ -76,10 +76,11 @@ def test_the_gradient_is_that_of_the_loss_over_all_paths():
         assert (up - down) / 2 == pytest.approx((gradient * step).sum(), rel=1e-4)
 
 
-def test_decoding_finds_the_best_of_all_paths():
-    random = np.random.default_rng(1)
-    emissions, transitions, firsts = random.normal(size=(14, 3)), random.normal(size=(3, 3)), np.array([0, 1, 7, 10])
-    expected = []
+@pytest.mark.parametrize("seed", range(12))
+def test_decoding_finds_the_best_of_all_paths(seed):
+    random = np.random.default_rng(seed)
+    emissions = random.normal(size=(28, 3)) * random.choice([1, 30], (28, 1), p=[seed / 11, 1 - seed / 11])
+    transitions, firsts, expected = random.normal(size=(3, 3)), np.array([0, 1, 7, 10, 14, 21]), []
     for stretch in np.split(emissions, firsts[1:]):
         paths, scores = path_scores(stretch, transitions)
         expected += paths[np.argmax(scores + transitions[0, paths[:, 0]] + transitions[paths[:, -1], 0])].tolist()

@@ -14,7 +14,7 @@ from liftline.llm.quality_neighbours import fit_quality_model, keep_good_documen
 from liftline.llm.quality_rules import LabelModel, judge_by_rules, prose_rules
 from liftline.runtime import literal_table
 from tests.helpers import assert_same_rows
-from tests.llm.corpus import ODD_TEXTS, by_id, documents, junk, prose, reference_rows
+from tests.llm.corpus import ODD_TEXTS, by_id, documents, junk, prose, sql_rows
 
 MIXED = [junk(seed) if seed < 40 else prose(seed) for seed in range(200)]
 
@@ -99,7 +99,7 @@ def test_one_dissenting_rule_does_not_lose_a_good_text(spark):
 
 def test_the_rule_query_matches_its_sql_and_the_labels(spark, corpus_dir):
     result = queries.rule_verdicts(spark, corpus_dir)
-    assert_same_rows(result.drop("kept", "probability"), reference_rows("text_counts", corpus_dir))
+    assert_same_rows(result.drop("kept", "probability"), sql_rows("text_counts", corpus_dir))
     rows = result.where("NOT base_failed").join(spark.read.parquet(f"{corpus_dir}/labels.parquet"), "doc_id").toPandas()
     bad, good = rows.groupby("quality")["kept"].mean()
     assert bad < 0.1

@@ -10,7 +10,7 @@ from liftline.llm import queries
 from liftline.llm.url_filter import judge_urls, page_redirects, rule_table
 from liftline.runtime import literal_table
 from tests.helpers import assert_same_rows
-from tests.llm.corpus import by_id, reference_rows
+from tests.llm.corpus import by_id, sql_rows
 
 
 def canonical(target):
@@ -97,4 +97,4 @@ def test_the_query_matches_its_sql(spark, corpus_dir):
     result = queries.url_verdicts(spark, corpus_dir)
     action = F.when(F.isnotnull("rule"), F.col("verdict"))
     by_rule = result.select("page_id", "host", "path", "rule", action.alias("action"))
-    assert_same_rows(by_rule, reference_rows("url_rule_matches", corpus_dir))
+    assert_same_rows(by_rule, sql_rows("url_rule_matches", corpus_dir))
