@@ -214,7 +214,11 @@ def drop_near_duplicates(
     A row with a null id stays only if its group has no other, and of repeated rows one stays. Null and blank texts
     form one group.
     """
-    key = spare_name(documents, "key")
-    winners = _grouped_rows(documents, settings, id_col, text_col).groupBy("group").agg(F.min("key").alias(key))
-    distinct_rows = documents.withColumn(key, _row_key(id_col, text_col)).dropDuplicates([key])
-    return distinct_rows.join(winners.select(key), key, "left_semi").drop(key)
+    name = spare_name(documents, "key")
+
+    def flattened(key: Column) -> Column:
+        return F.concat_ws(":", key["id"].cast("string"), key["content"]).alias(name)
+
+    winners = _grouped_rows(documents, settings, id_col, text_col).groupBy("group").agg(flattened(F.min("key")))
+    distinct_rows = documents.select("*", flattened(_row_key(id_col, text_col))).dropDuplicates([name])
+    return distinct_rows.join(winners, name, "left_semi").drop(name)
