@@ -14,8 +14,11 @@ def _simple_edges(edges: DataFrame) -> DataFrame:
 
 
 def _leaders(edges: DataFrame, step: int) -> DataFrame:
-    """For each node, whichever of itself and its neighbours comes first in this step's random order."""
-    draw_a, draw_b = (F.xxhash64(F.lit(step), end) for end in "ab")
+    """For each node, whichever of itself and its neighbours comes first in a random order.
+
+    An order lasts two steps. In the first a hub joins its first neighbour, and in the second all the others follow.
+    """
+    draw_a, draw_b = (F.xxhash64(F.lit(step // 2), end) for end in "ab")
     first = F.when(draw_a <= draw_b, F.col("a")).otherwise(F.col("b"))
     offer = F.struct(F.least(draw_a, draw_b).alias("draw"), first.alias("node"))
     offers = edges.select(F.explode(F.array("a", "b")).alias("node"), offer.alias("offer"))

@@ -1,13 +1,14 @@
 from __future__ import annotations
 
 import re
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from liftline.llm import queries
+from liftline.llm import graph, queries
 from liftline.llm.graph import connected_components
 from liftline.llm.gray_index import GrayIndex, gray_rank
 from liftline.llm.simhash import SimHash, drop_near_duplicates, fingerprint_links, near_duplicate_groups
@@ -74,6 +75,12 @@ def test_a_long_chain_and_a_hub_are_one_component_each(spark):
     assert sorted(summary.collect()) == [(0, 301), (1000, 3000)]
 
 
+def test_a_hub_of_any_size_collapses_in_two_steps(spark, monkeypatch):
+    monkeypatch.setattr(graph, "_leaders", Mock(wraps=graph._leaders))
+    assert connected_components(spark.range(1, 20_000).select("id", F.lit(0))).count() == 20_000
+    assert graph._leaders.call_count <= 2
+
+
 def test_odd_texts_have_the_defined_fingerprints(spark):
     groups = near_duplicate_groups(documents(spark, ODD_TEXTS)).toArrow().sort_by("doc_id").to_pydict()
     assert [value % 2**64 for value in groups["fingerprint"]] == list(map(plain_fingerprint, ODD_TEXTS))
