@@ -15,8 +15,8 @@ from pyspark.ml.util import MLWritable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from liftline.runtime import scratch_path
 from liftline.settings import MAX_MODEL_ROWS
+from liftline.sources.files import temporary_folder
 
 SPLITS_SCHEMA = pa.schema({"tree_no": "int64", "node_no": "int64", "feature": "string", "threshold": "double"})
 
@@ -33,10 +33,10 @@ def export_trees(
     spark: SparkSession, ensemble: MLWritable, features: Sequence[str], first_tree: int = 0
 ) -> tuple[pa.Table, dict[tuple[int, int], float]]:
     """The splits table of a Spark ML ensemble and the prediction of each (tree, leaf), read from its saved form."""
-    path = scratch_path(spark, "trees")
-    ensemble.write().save(path)
-    saved = spark.read.parquet(f"{path}/data").select("treeID", "nodeData.*")
-    nodes = {(node["treeID"], node["id"]): node for node in collect_model_table(saved).to_pylist()}
+    with temporary_folder(spark, "trees") as folder:
+        ensemble.write().save(f"{folder}/model")
+        saved = spark.read.parquet(f"{folder}/model/data").select("treeID", "nodeData.*")
+        nodes = {(node["treeID"], node["id"]): node for node in collect_model_table(saved).to_pylist()}
 
     splits, predictions = [], {}
     pending = [(tree, 0, 1) for tree, node_id in sorted(nodes) if node_id == 0]

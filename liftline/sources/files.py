@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import json
-from contextlib import closing
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 from typing import Any
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+from liftline.runtime import scratch_path
+
 
 def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -33,26 +36,42 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in system.listStatus(location))
 
 
-def _create(spark: SparkSession, path: str, content: bytes) -> None:
+@contextmanager
+def temporary_folder(spark: SparkSession, label: str) -> Iterator[str]:
+    """Make a new folder that all executors share, and remove it when the block ends. Nothing may read it afterwards."""
+    path = scratch_path(spark, label)
+    system, location = _resolve(spark, path)
+    system.mkdirs(location)
+    try:
+        yield path
+    finally:
+        system.delete(location, True)
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a new file; fails if it exists."""
     system, location = _resolve(spark, path)
     with closing(system.create(location, False)) as stream:
         stream.write(content)
 
 
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    system, location = _resolve(spark, path)
+    with closing(system.open(location)) as stream:
+        return bytes(stream.readAllBytes())
+
+
 def write_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file, which exists either whole or not at all."""
-    _create(spark, path, b"")
+    write_bytes(spark, path, b"")
 
 
 def write_json(spark: SparkSession, path: str, value: Any) -> None:
-    _create(spark, path, json.dumps(value, indent=2).encode())
+    write_bytes(spark, path, json.dumps(value, indent=2).encode())
 
 
 def read_json(spark: SparkSession, path: str) -> Any:
-    system, location = _resolve(spark, path)
-    with closing(system.open(location)) as stream:
-        return json.loads(stream.readAllBytes())
+    return json.loads(read_bytes(spark, path))
 
 
 def fingerprint(spark: SparkSession, path: str) -> dict[str, object]:
