@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from functools import reduce
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -121,6 +122,9 @@ class Store:
         """Read a table or some of its ``pieces``; ``with_version`` adds the number of the write behind each row."""
         pieces = self.pieces(name) if pieces is None else pieces
         schema = StructType.fromJson(files.read_json(self.spark, f"{self.latest(name)}/{SCHEMA_FILE}"))
+        if VERSION in map(str.lower, schema.names) and not with_version:
+            # The table's own column of that name must not be taken from the folder names.
+            return reduce(DataFrame.union, map(self.spark.read.schema(schema).parquet, pieces))
         schema.add(VERSION, "long")
         table = self.spark.read.schema(schema).option("basePath", self.path(name)).parquet(*pieces)
         return table.select(*(schema.names if with_version else schema.names[:-1]))

@@ -94,3 +94,9 @@ def test_parallel_work_finishes_before_a_failure_is_raised(spark):
     with pytest.raises(ZeroDivisionError):
         in_parallel(spark, {"bad": lambda: 1 / 0, "good": lambda: finished.append(spark.range(3).count())})
     assert finished == [3]
+
+
+def test_a_table_may_have_a_column_named_like_the_version_folders(spark, store):
+    store.write("pages", spark.range(1).selectExpr("'draft' AS Version", "id"))
+    store.append("pages", spark.range(1, 2).selectExpr("'final' AS Version", "id"))
+    assert sorted(store.read("pages").collect()) == [("draft", 0), ("final", 1)]
