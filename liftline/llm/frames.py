@@ -27,13 +27,13 @@ def spare_name(rows: DataFrame, stem: str) -> str:
     return stem
 
 
-def staged(rows: DataFrame, label: str) -> DataFrame:
-    """``rows`` written to the shared folder and read again.
+def staged(rows: DataFrame, label: str, folder: str | None = None) -> DataFrame:
+    """``rows`` written to the shared folder, or as ``label`` to the given one, and read again.
 
     Like a checkpoint this survives lost executors. It also gives the planner the true size, and makes a join shuffle
     this side afresh, which is what lets adaptive execution split the partitions of a hot key.
     """
-    path = scratch_path(rows.sparkSession, label)
+    path = f"{folder}/{label}" if folder else scratch_path(rows.sparkSession, label)
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 

@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from liftline.llm.frames import staged
+from liftline.runtime import empty_like
+from liftline.sources.files import temporary_folder
 
 
 def _simple_edges(edges: DataFrame) -> DataFrame:
     ordered = F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
-    return staged(edges.where(F.col("a") != F.col("b")).select(*ordered).distinct(), "edges")
+    return edges.where(F.col("a") != F.col("b")).select(*ordered).distinct()
 
 
 def _leaders(edges: DataFrame, step: int) -> DataFrame:
@@ -22,7 +24,7 @@ def _leaders(edges: DataFrame, step: int) -> DataFrame:
     first = F.when(draw_a <= draw_b, F.col("a")).otherwise(F.col("b"))
     offer = F.struct(F.least(draw_a, draw_b).alias("draw"), first.alias("node"))
     offers = edges.select(F.explode(F.array("a", "b")).alias("node"), offer.alias("offer"))
-    return staged(offers.groupBy("node").agg(F.min("offer")["node"].alias("component")), "leaders")
+    return offers.groupBy("node").agg(F.min("offer")["node"].alias("component"))
 
 
 def relabel(rows: DataFrame, column: str, components: DataFrame) -> DataFrame:
@@ -39,15 +41,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Each step merges every node into its leader, which removes a constant share of the nodes on average. So even a long
     chain takes logarithmically many steps, each on a smaller graph. Neighbours are never gathered: a hub costs a
-    partial aggregate and joins that adaptive execution splits. Every step is staged in the shared folder.
+    partial aggregate and joins that adaptive execution splits. Steps are staged in the shared folder until the end.
     """
-    edges, steps = _simple_edges(edges.toDF("a", "b")), []
-    while not edges.isEmpty():
-        steps.append(_leaders(edges, len(steps)))
-        edges = _simple_edges(relabel(relabel(edges, "a", steps[-1]), "b", steps[-1]))
-    if not steps:
-        return edges.toDF("node", "component")
-    components = steps.pop()
-    for leaders in reversed(steps):
-        components = relabel(leaders, "component", components)
-    return staged(components.select("node", "component"), "components") if steps else components
+    with temporary_folder(edges.sparkSession, "contraction") as folder:
+        edges, steps = edges.toDF("a", "b"), []
+        while not (edges := staged(_simple_edges(edges), f"edges-{len(steps)}", folder)).isEmpty():
+            steps.append(staged(_leaders(edges, len(steps)), f"leaders-{len(steps)}", folder))
+            edges = relabel(relabel(edges, "a", steps[-1]), "b", steps[-1])
+        if not steps:
+            return empty_like(edges.toDF("node", "component"))
+        components = steps.pop()
+        for leaders in reversed(steps):
+            components = relabel(leaders, "component", components)
+        return staged(components.select("node", "component"), "components")
