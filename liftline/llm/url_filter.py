@@ -4,8 +4,9 @@ A block list names addresses, but the same page is often reachable under others.
 addresses equivalent; a block on any address of such a connected component carries over to all of them, except to those
 that a rule explicitly allows.
 
-Only addresses are shuffled, never page contents. Rules are matched once per distinct host. The small sides of the joins
-are staged, so the planner knows their sizes and adaptive execution can split a hot host, address or component.
+Only addresses are shuffled, never page contents. Rules are found by equality joins, so one host may have millions. The
+sides of the joins are staged, so the planner knows their sizes and adaptive execution can split a hot host, address or
+component.
 """
 
 from __future__ import annotations
@@ -28,30 +29,35 @@ def rule_table(spark: SparkSession, rules: Iterable[tuple[str, str, str]]) -> Da
     return spark.range(0, 1, 1, 1).select(F.inline(rows.cast("array<struct<action:string, host:string, path:string>>")))
 
 
-def _located(url: Column) -> list[Column]:
-    return [host_of(url).alias("host"), path_of(url).alias("path"), address_of(url).alias("component")]
+def _distinct_rules(rules: DataFrame) -> DataFrame:
+    """One ``action`` per ``domain`` and path ``prefix``; where rules contradict each other, it is to allow."""
+    action = F.lower("action")
+    checked = F.when(action.isin(ALLOW, BLOCK), action).otherwise(F.raise_error("A rule must say allow or block"))
+    domain, prefix = host_of(F.concat(F.lit("://"), "host")), F.coalesce("path", F.lit(""))
+    return rules.groupBy(domain.alias("domain"), prefix.alias("prefix")).agg(F.min(checked).alias("action"))
 
 
-def _rules_by_host(hosts: DataFrame, rules: DataFrame) -> DataFrame:
-    """For each host the rules of itself and its parents: longest first, and on a tie an allow before a block."""
-    action, host, path = F.lower("action"), host_of(F.concat(F.lit("://"), "host")), F.coalesce("path", F.lit(""))
-    checked = F.when(action.isin(ALLOW, BLOCK), action).otherwise(F.raise_error("A rule must say allow or block"))
-    fields = {"order": -F.length(F.concat(host, path)), "action": checked, "name": F.concat(host, path), "path": path}
-    rule = F.struct(*(value.alias(name) for name, value in fields.items()))
+def _longest_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
+    """``(url, rule, action)`` for each distinct address that a rule fits: the longest, and on a tie an allow.
+
+    A path is cut at the lengths that the prefixes of its domains have, and each cut is looked up. So the work per
+    address is bounded by its own length, however many rules there are.
+    """
+    lengths = staged(rules.groupBy("domain").agg(F.collect_set(F.length("prefix")).alias("lengths")), "rule-lengths")
+    url, path, name = F.col("url"), F.col("path"), F.concat("domain", "prefix")
+    cuts = F.transform(F.filter("lengths", lambda size: size <= F.length(path)), lambda size: F.left(path, size))
     return (
-        hosts.distinct()
-        .withColumn("parent", F.explode(host_and_parents(F.col("host"))))
-        .join(rules.select(host.alias("parent"), rule.alias("rule")), "parent")
-        .groupBy("host")
-        .agg(F.sort_array(F.collect_set("rule")).alias("rules"))
+        urls.select(url, host_of(url).alias("host"), path_of(url).alias("path"))
+        .withColumn("domain", F.explode(host_and_parents(F.col("host"))))
+        .join(lengths, "domain")
+        .select(url, "domain", F.explode(cuts).alias("prefix"))
+        .join(rules, ["domain", "prefix"])
+        .groupBy(url)
+        .agg(F.min(F.struct(-F.length(name), "action", name.alias("rule"))).alias("longest"))
+        .select(url, "longest.rule", "longest.action")
     )
 
 
-def _with_rule(located: DataFrame, rules_by_host: DataFrame) -> DataFrame:
-    fitting = F.filter("rules", lambda rule: F.col("path").startswith(rule["path"]))
-    return located.join(rules_by_host, "host", "left").withColumn("rule", F.get(fitting, 0)).drop("rules")
-
-
 def page_redirects(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
     """``(source, target)`` for each canonical link and refresh redirect in the pages' markup."""
     links = pages.select(F.col(url_col).alias("source"), F.explode(declared_aliases(F.col(html_col))).alias("link"))
@@ -71,23 +77,24 @@ def judge_urls(
     A null address or one without ``://`` has an empty host and path, no aliases, and is allowed. Repeated rows are
     repeated in the result, and other columns are ignored.
     """
-    located = staged(pages.select(F.col(id_col).alias("id"), *_located(F.col(url_col).cast("string"))), "addresses")
+    url, address = F.col("url"), address_of(F.col("url"))
+    listed = staged(pages.select(F.col(id_col).alias("id"), F.col(url_col).cast("string").alias("url")), "addresses")
     links = staged(redirects.select(F.col("source").cast("string"), F.col("target").cast("string")), "redirects")
-    ends = links.select(F.explode(F.array("source", "target")).alias("url")).select(*_located(F.col("url")))
-    known = located.drop("id").unionByName(ends)
+    known = listed.select(url).union(links.select(F.explode(F.array("source", "target"))))
 
-    rules_by_host = staged(_rules_by_host(known.select("host"), rules), "host-rules")
+    ruled = staged(_longest_rules(known, staged(_distinct_rules(rules), "rules")), "ruled-addresses")
     components = connected_components(links.select(address_of(F.col("source")), address_of(F.col("target"))))
-    blocked = relabel(_with_rule(known, rules_by_host).where(F.col("rule.action") == BLOCK), "component", components)
-    inherited = staged(blocked.groupBy("component").agg(F.min("rule.name").alias("inherited")), "blocked-components")
+    blocked = relabel(ruled.where(F.col("action") == BLOCK).withColumn("component", address), "component", components)
+    inherited = staged(blocked.groupBy("component").agg(F.min("rule").alias("inherited")), "blocked-components")
 
-    judged = relabel(_with_rule(located, rules_by_host), "component", components).join(inherited, "component", "left")
+    with_rule = listed.join(ruled.hint("merge"), "url", "left").withColumn("component", address)
+    judged = relabel(with_rule, "component", components).join(inherited.hint("merge"), "component", "left")
     by_alias = F.when(F.col("inherited").isNull(), ALLOW).otherwise(BLOCK)
     return judged.select(
         F.col("id").alias(id_col),
-        "host",
-        "path",
-        F.col("rule.name").alias("rule"),
-        F.coalesce("rule.action", by_alias).alias("verdict"),
+        host_of(url).alias("host"),
+        path_of(url).alias("path"),
+        "rule",
+        F.coalesce("action", by_alias).alias("verdict"),
         F.when(F.col("rule").isNull(), F.col("inherited")).alias("inherited_rule"),
     )

@@ -74,6 +74,15 @@ def test_an_allow_wins_a_tie_and_other_actions_are_refused(judge):
         judge(page, rules=[("deny", "a.org", "/")])
 
 
+def test_one_host_may_have_a_rule_for_every_other_page(spark, no_broadcasts):
+    pages = spark.range(200_000).selectExpr("id AS page_id", "concat('http://m.clips.org/v/', id, '/play') AS url")
+    blocks = pages.where("page_id % 2 = 0").selectExpr("'block'", "'clips.org'", "concat('/v/', page_id, '/')")
+    rules = rule_table(spark, [("allow", "org", "/")]).union(blocks)
+    judged = judge_urls(pages, rules, literal_table(spark, [], "source string, target string"))
+    expected = ["org/" if page % 2 else f"clips.org/v/{page}/" for page in range(200_000)]
+    assert by_id(judged, "rule", "page_id") == expected
+
+
 def test_a_hot_host_and_component_are_spread_over_tasks(spark, configure):
     configure(
         {
