@@ -64,6 +64,9 @@ TEMPLATES = {
     ),
 }
 
+# The family whose wording also heads the notices of open licences, and so yields to them.
+RESERVED = "proprietary"
+
 # What commonly stands before and after a licence's name.
 OPENINGS = (
     "Licensed under",

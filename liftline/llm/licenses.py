@@ -20,11 +20,13 @@ from pyspark.sql import DataFrame
 
 from liftline.llm.arrays import lists_by_owner, records, softmax
 from liftline.llm.frames import annotate
-from liftline.llm.license_notices import CLOSINGS, LOOK_ALIKES, OPENINGS, TEMPLATES
+from liftline.llm.license_notices import CLOSINGS, LOOK_ALIKES, OPENINGS, RESERVED, TEMPLATES
 from liftline.llm.samples import SampleLimit, plain_sample
 from liftline.llm.text import Words, folded_words, mix
 
 UNKNOWN = "unknown"
+# The widths in bytes at which editors and mail programs break lines.
+NARROWEST_WRAP, WIDEST_WRAP = 40, 120
 _SCHEMA = """
     family string, probability double,
     notices array<struct<family: string, start: long, end: long, probability: double, similarity: double,
@@ -47,8 +49,20 @@ class LicenseTraining:
     seed: int = 42
 
 
+def _paragraph_ends(words: Words) -> np.ndarray:
+    """The number of words before each line break, but for those that only wrap a sentence."""
+    data = words.texts.data
+    breaks = np.flatnonzero(data == ord("\n"))
+    ends, widths = np.searchsorted(words.starts, breaks), np.diff(breaks, prepend=-1) - 1
+    wraps = (np.diff(ends, prepend=0) > 0) & (widths >= NARROWEST_WRAP) & (widths <= WIDEST_WRAP)
+    wraps[np.searchsorted(breaks, words.texts.bounds[1:] - 1)] = False
+    lines = np.flatnonzero(wraps)
+    wraps[lines] = ~np.isin(data[words.ends[ends[lines] - 1]], list(b".!?"))
+    return ends[~wraps]
+
+
 class _Paragraphs(NamedTuple):
-    """The lines that have words. Paragraph ``i`` is words ``bounds[i] .. bounds[i + 1] - 1``."""
+    """Lines with words, joined where wrapped. Paragraph ``i`` is words ``bounds[i] .. bounds[i + 1] - 1``."""
 
     words: Words
     hashes: np.ndarray
@@ -57,8 +71,7 @@ class _Paragraphs(NamedTuple):
     @classmethod
     def of(cls, texts: pa.Array | Sequence[str]) -> _Paragraphs:
         words = folded_words(texts if isinstance(texts, pa.Array) else pa.array(texts, pa.string()))
-        line_ends = np.flatnonzero(words.texts.data == ord("\n"))
-        return cls(words, words.hashes(), np.union1d(0, np.searchsorted(words.starts, line_ends)))
+        return cls(words, words.hashes(), np.union1d(0, _paragraph_ends(words)))
 
     @property
     def count(self) -> int:
@@ -127,7 +140,8 @@ class LicenseModel:
 
         verdict, certainty = np.zeros(len(texts), np.int64), np.ones(len(texts))
         np.minimum.at(certainty, holders, chances[:, 0])
-        for notice in sorted(np.flatnonzero(confirmed), key=lambda notice: (probability[notice], -notice)):
+        grants = np.array(self.families)[classes] != RESERVED
+        for notice in sorted(np.flatnonzero(confirmed), key=lambda row: (grants[row], probability[row], -row)):
             verdict[owners[notice]], certainty[owners[notice]] = classes[notice], probability[notice]
         names = pa.array(self.families)
         evidence = {"probability": probability, "similarity": similarity, "confirmed": confirmed}
@@ -192,12 +206,15 @@ def train_license_model(
         pairs = corpus.word_pairs(row)
         if all(model.similarity(pairs, family) < training.min_similarity for family in families):
             first, last = corpus.bounds[row], corpus.bounds[row + 1] - 1
-            prose.append(words.texts.raw[words.starts[first] : words.ends[last]].decode())
+            prose.append(words.texts.raw[words.starts[first] : words.ends[last]].decode().replace("\n", " "))
 
     examples = [(text, 0) for text in prose]
     for family, own in enumerate([(*LOOK_ALIKES, *OPENINGS), *templates.values()]):
         drawn = random.choices(own, k=training.notices_per_family * (1 if family else 4))
-        examples += [(_varied(wording, prose, random), family) for wording in drawn]
+        varied = [_varied(wording, prose, random) for wording in drawn]
+        if family and RESERVED in templates:
+            varied += [f"{random.choice(templates[RESERVED])}. {notice}" for notice in varied[::4]]
+        examples += [(notice, family) for notice in varied]
     random.shuffle(examples)
     lines, classes = zip(*examples, strict=True)
     held = len(examples) // 4
@@ -222,9 +239,10 @@ def scan_licenses(
 ) -> DataFrame:
     """Add a struct with each text's licence ``family``, its ``probability``, and all ``notices``.
 
-    Every line is classified as a paragraph. ``notices`` lists those not classified ``unknown``, from first to last word
-    in code points, with the template ``similarity`` and whether that ``confirmed`` them. ``family`` is that of the
-    likeliest confirmed notice, the first on a tie. Without one it is ``unknown``, with the lowest probability of that
-    class in any paragraph; for a null or empty text that is 1.
+    A paragraph is a line, or several where a sentence is wrapped. ``notices`` lists those not classified ``unknown``,
+    from first to last word in code points, with the template ``similarity`` and whether that ``confirmed`` them.
+    ``family`` is that of the likeliest confirmed notice, the first on a tie; "all rights reserved" counts only where no
+    licence is granted. Without a confirmed notice it is ``unknown``, with the lowest probability of that class in any
+    paragraph; for a null or empty text that is 1.
     """
     return annotate(documents, text_col, output_col, _SCHEMA, model.predict)

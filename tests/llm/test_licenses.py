@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+from textwrap import fill
+
 import pytest
 
 from liftline.llm import queries
@@ -35,6 +37,24 @@ def test_unseen_notices_get_their_family(spark, model):
     assert by_id(scan_licenses(documents(spark, texts), model), "license.family") == list(NOTICES.values())
 
 
+@pytest.mark.parametrize("margin", ["", "# ", " * "])
+def test_a_notice_is_recognised_wherever_its_lines_are_wrapped(spark, model, margin):
+    cases = [
+        (fill(f"{'kalo ' * shift}{notice}.", 60, initial_indent=margin, subsequent_indent=margin), family)
+        for notice, family in NOTICES.items()
+        for shift in range(12)
+    ]
+    texts, families = map(list, zip(*cases, strict=True))
+    assert by_id(scan_licenses(documents(spark, texts), model), "license.family") == families
+
+
+@pytest.mark.parametrize("gap", [" ", "\n", "\r\n\r\n"])
+def test_a_granted_licence_outranks_reserved_rights(spark, model, gap):
+    texts = [f"Copyright 2011 Kalo Ltd. All rights reserved.{gap}{notice}." for notice in NOTICES]
+    expected = [family.replace("unknown", "proprietary") for family in NOTICES.values()]
+    assert by_id(scan_licenses(documents(spark, texts), model), "license.family") == expected
+
+
 def test_every_notice_is_located_however_late_it_comes(spark, model):
     text = f"Été 😀\n  Under the MIT License.\n{ODD_TEXTS[-1]}\nAll rights reserved"
     [result] = by_id(scan_licenses(documents(spark, [text]), model), "license")
