@@ -20,8 +20,8 @@ from liftline.llm.arrays import lists_by_owner, records
 from liftline.llm.char_tagger import Tagger, symbols_of, train
 from liftline.llm.frames import annotate, spare_name, with_edited_text
 from liftline.llm.pii_examples import ExampleMaker, LabelledText
-from liftline.llm.pii_patterns import PATTERN_KINDS, pattern_spans
-from liftline.llm.samples import SampleLimit, plain_sample
+from liftline.llm.pii_patterns import PATTERN_KINDS, Span, pattern_spans
+from liftline.llm.samples import SampleLimit, plain_sample, span_sample
 from liftline.llm.spans import overlaps, rewrite
 
 KINDS = (*PATTERN_KINDS, "secret")
@@ -72,14 +72,29 @@ def train_tagger(texts: Sequence[str], labelled: Sequence[LabelledText], trainin
     return train(start, iter(batch, None), training.steps, training.rate)
 
 
+def _labelled_texts(annotated: DataFrame, limit: SampleLimit, text_col: str, spans_col: str) -> list[LabelledText]:
+    sample, spans = span_sample(annotated, limit, text_col, spans_col)
+    if unknown := {span.get("kind") for own in spans for span in own}.difference(KINDS):
+        raise ValueError(f"Spans must be of the kinds {KINDS}, not {sorted(unknown, key=str)}")
+    return [
+        LabelledText(text, [Span(span["kind"], span["start"], span["end"]) for span in own])
+        for text, own in zip(sample.texts.to_pylist(), spans, strict=True)
+    ]
+
+
 def fit_pii_tagger(
     documents: DataFrame,
-    labelled: Sequence[LabelledText] = (),
+    annotated: DataFrame | None = None,
     training: PiiTraining = PiiTraining(),
     id_col: str = "doc_id",
     text_col: str = "text",
+    spans_col: str = "spans",
 ) -> Tagger:
-    """Train on a bounded sample of the corpus, which may be empty, and on any texts ``labelled`` with ``KINDS``."""
+    """Train on a bounded sample of the corpus, which may be empty, and on a ``span_sample`` of any ``annotated`` texts.
+
+    Their spans have a ``kind`` from ``KINDS``. They teach the network local spellings that it would not know otherwise.
+    """
+    labelled = [] if annotated is None else _labelled_texts(annotated, training.sample, text_col, spans_col)
     return train_tagger(plain_sample(documents, training.sample, id_col, text_col).to_pylist(), labelled, training)
 
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
@@ -91,3 +91,21 @@ def binary_sample(
     value = F.col(label_col).try_cast("double")
     flags = labels.where(value.isin(0, 1)).select(id_col, value.cast("int").alias(label_col))
     return labelled_sample(documents, flags, label_col, limit, id_col, text_col)
+
+
+def span_sample(
+    annotated: DataFrame, limit: SampleLimit, text_col: str, spans_col: str
+) -> tuple[Sample, list[list[dict]]]:
+    """Texts drawn evenly from those with spans (label "1") and those without ("0"), and the spans of each.
+
+    Spans are structs with ``start`` and an exclusive ``end`` in code points, and count towards the limit. Those that
+    are null, empty or not inside the text are left out, as are rows whose text or list of spans is null.
+    """
+    text = F.col(text_col).cast("string")
+    spans = F.filter(spans_col, lambda span: (span.start >= 0) & (span.start < span.end) & (span.end <= F.length(text)))
+    record, has_spans = F.to_json(F.struct("text", "spans")), (F.size("spans") > 0).cast("int")
+    complete = annotated.select(text, spans).toDF("text", "spans").dropna()
+    rows = complete.select(F.xxhash64(record), record, has_spans).toDF("id", "record", "label")
+    sample = labelled_sample(rows, rows, "label", limit, "id", "record")
+    drawn = list(map(json.loads, sample.texts.to_pylist()))
+    return replace(sample, texts=pa.array([row["text"] for row in drawn], pa.string())), [row["spans"] for row in drawn]

@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame
 from liftline.llm.arrays import lists_by_owner, records
 from liftline.llm.chain_crf import ChainCrf, Tokens
 from liftline.llm.frames import annotate
-from liftline.llm.samples import Sample, SampleLimit, binary_sample
-from liftline.llm.spans import merge_ranges
+from liftline.llm.samples import Sample, SampleLimit, binary_sample, span_sample
+from liftline.llm.spans import merge_ranges, overlaps
 from liftline.llm.text import Words, bucket_of, folded_words, mix
 
 FEATURE_BITS = 21
@@ -152,6 +152,23 @@ def fit_toxicity_model(
     return ToxicityModel.train(binary_sample(documents, labels, label_col, training.sample, id_col, text_col), training)
 
 
+def fit_toxicity_from_spans(
+    annotated: DataFrame,
+    training: ToxicityTraining = ToxicityTraining(),
+    text_col: str = "text",
+    spans_col: str = "spans",
+) -> ToxicityModel:
+    """Learn from a bounded ``span_sample`` of annotated texts. A word is toxic if a span touches it.
+
+    A text with an empty list of spans is clean, and one with a null list has not been annotated.
+    """
+    sample, spans = span_sample(annotated, training.sample, text_col, spans_col)
+    marked = [(owner, span["start"], span["end"]) for owner, own in enumerate(spans) for span in own]
+    words = folded_words(sample.texts)
+    places = [words.owners(), *words.texts.code_points(words.owners(), words.starts, words.ends)]
+    return ToxicityModel.train(sample, training, overlaps(places, np.array(marked, np.int64).reshape(-1, 3).T))
+
+
 def score_toxicity(
     documents: DataFrame, model: ToxicityModel, text_col: str = "text", output_col: str = "toxicity"
 ) -> DataFrame:

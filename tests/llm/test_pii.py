@@ -17,8 +17,11 @@ from liftline.llm.char_tagger import Tagger, best_tags
 from liftline.llm.pii import KINDS, find_pii, fit_pii_tagger, redact_pii
 from liftline.llm.pii_examples import ExampleMaker
 from liftline.llm.pii_patterns import PATTERN_KINDS, pattern_spans
+from liftline.runtime import literal_table
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose
 
+ANNOTATED = "text string, spans array<struct<kind: string, start: long, end: long>>"
+
 
 @pytest.fixture(scope="module")
 def tagger(spark):
@@ -115,6 +118,21 @@ def test_a_value_is_found_whole_wherever_the_windows_meet(spark, tagger):
     assert by_id(found, "pii.spans") == expected
 
 
+def test_annotated_spans_teach_a_local_spelling(spark, tagger):
+    number = "030 / 12 34 56-78 App. 9"
+    sides = [(prose(seed, 20 + seed % 7), prose(-seed, 20)) for seed in range(120)]
+    rows = [(f"{left} {number} {right}", [("phone", len(left) + 1, len(left + number) + 1)]) for left, right in sides]
+    taught = fit_pii_tagger(documents(spark, map(prose, range(100))), literal_table(spark, rows[:100], ANNOTATED))
+    unseen = documents(spark, (text for text, _ in rows[100:]))
+    expected = [f"{left} [PHONE] {right}" for left, right in sides[100:]]
+    assert by_id(redact_pii(unseen, taught), "text") == expected != by_id(redact_pii(unseen, tagger), "text")
+
+
+def test_spans_of_an_unknown_kind_are_refused(spark):
+    with pytest.raises(ValueError, match="shoe_size"):
+        fit_pii_tagger(documents(spark, []), literal_table(spark, [("size 44", [("shoe_size", 5, 7)])], ANNOTATED))
+
+
 def test_redaction_replaces_personal_data_and_leaves_the_rest(spark, tagger):
     secret = "3f9a1c0b7d2e48569a0c1b2d3e4f5a6b7c8d9e0f"
     text = f'Écris à ana.b@example.org or +1 (555) 010-2345, from 10.0.0.12 with token = "{secret}" in 2021.'

@@ -5,7 +5,8 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from liftline.llm.samples import SampleLimit, labelled_sample
+from liftline.llm.samples import SampleLimit, labelled_sample, span_sample
+from liftline.runtime import literal_table
 
 
 @pytest.fixture(scope="module")
@@ -34,3 +35,13 @@ def test_the_sample_does_not_depend_on_how_rows_are_stored(table):
 def test_labels_with_endless_values_are_refused(table):
     with pytest.raises(ValueError, match="distinct values"):
         draw(table.withColumn("label", F.col("id")), SampleLimit(rows=100, chars=10**6))
+
+
+def test_spans_stay_with_their_texts_and_broken_ones_are_left_out(spark):
+    # All spans but the first are broken on purpose.
+    marked = ('é "x"\n', [(0, 6), None, (None, 2), (2, 2), (-1, 3), (4, 7)])
+    rows = [marked, marked, ("clean", []), ("not annotated", None), (None, [(0, 1)])]
+    annotated = literal_table(spark, rows, "record string, label array<struct<start: int, end: int>>")
+    sample, spans = span_sample(annotated, SampleLimit(rows=100, chars=10**6), "record", "label")
+    drawn = sorted(zip(sample.labels, sample.texts.to_pylist(), spans, strict=True))
+    assert drawn == [("0", "clean", []), ("1", marked[0], [{"start": 0, "end": 6}])]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from itertools import product
 from random import Random
 
@@ -13,7 +14,7 @@ from liftline.llm import queries
 from liftline.llm.chain_crf import ChainCrf, Tokens, forward_backward
 from liftline.llm.samples import Sample
 from liftline.llm.text import folded_words
-from liftline.llm.toxicity import ToxicityModel, fit_toxicity_model, score_toxicity
+from liftline.llm.toxicity import ToxicityModel, fit_toxicity_from_spans, fit_toxicity_model, score_toxicity
 from liftline.runtime import literal_table
 from tests.helpers import roc_area
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose
@@ -75,6 +76,17 @@ def test_given_token_labels_replace_the_derived_ones():
     assert model.predict(pa.array(["grobnik and zwarfle"])).field("spans").to_pylist() == [[{"start": 0, "end": 7}]]
 
 
+def test_a_table_of_spans_teaches_exactly_the_marked_words(spark):
+    texts = [f"É😀 {abusive(seed) if seed % 2 else prose(seed)}" for seed in range(80)]
+    rows = [(text, [match.span() for match in re.finditer("blögger|zwarf", text)]) for text in texts]
+    annotated = literal_table(spark, rows, "text string, spans array<struct<start: int, end: int>>")
+    unseen = pa.array(["grobnik and zwarfle", prose(1000)])
+    insult, clean = fit_toxicity_from_spans(annotated).predict(unseen).to_pylist()
+    assert insult["spans"] == [{"start": 12, "end": 19}]
+    assert clean["score"] < 0.5 < insult["score"]
+    assert max(fit_toxicity_from_spans(annotated.limit(0)).predict(unseen).field("score").to_pylist()) < 0.5
+
+
 def test_held_out_accuracy(spark, sample_data):
     """About 6% of the held-out texts that are labelled toxic have no toxic word, which bounds what can be found."""
     folder = str(sample_data / "sf0.1")
