@@ -7,19 +7,23 @@ the next one, so a lost executor repeats part of one stage at most. All stages b
 from __future__ import annotations
 
 import argparse
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from liftline.llm.decontamination import decontaminate
 from liftline.llm.frames import staged
-from liftline.llm.packing import pack_documents
+from liftline.llm.packing import assemble_sequences, pack_documents
 from liftline.llm.pii import fit_pii_tagger, redact_pii
 from liftline.llm.quality_neighbours import fit_quality_model, keep_good_documents
 from liftline.llm.queries import PACKING_TOKENIZER, held_out
+from liftline.llm.resumable import publish_step, removals
 from liftline.llm.simhash import drop_near_duplicates
 from liftline.llm.tokens import tokenizer_file
 from liftline.runtime import build_session
+from liftline.sources.files import fingerprint, temporary_folder
+from liftline.sources.store import Store
 from liftline.sources.tables import Tables
 
 
@@ -59,16 +63,35 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the table ``documents`` in the data folder ``sf_dir``."""
+    """Apply all stages to the table ``documents`` in the data folder ``sf_dir``. Only the last result is kept."""
     docs = Tables(spark, sf_dir).read("documents")
+    with temporary_folder(spark, "stages") as folder:
+        for name, stage in STAGES[:-1]:
+            docs = staged(stage(spark, docs, sf_dir), name, folder)
+        name, stage = STAGES[-1]
+        return staged(stage(spark, docs, sf_dir), name)
+
+
+def publish(store: Store, data_dir: str) -> DataFrame:
+    """The pipeline as a job that resumes after a stop, and starts over if an input table has changed.
+
+    It publishes each stage's result under the stage's name, ``removed_documents`` with the stage that removed each,
+    and the padded ``sequences``, which it returns.
+    """
+    tables = Tables(store.spark, data_dir)
+    origin = [fingerprint(store.spark, tables.path(name)) for name in ("documents", "labels", "benchmark")]
+    rows = tables.read("documents")
+    results = [("documents", rows)]
     for name, stage in STAGES:
-        docs = staged(stage(spark, docs, sf_dir), name)
-    return docs
+        rows, origin = publish_step(store, name, origin, partial(stage, store.spark, rows, data_dir))
+        results.append((name, rows))
+    publish_step(store, "removed_documents", origin, partial(removals, results[:-1]))
+    return publish_step(store, "sequences", origin, partial(assemble_sequences, rows))[0]
 
 
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
     parser.add_argument("data_dir", help="the folder with documents.parquet, labels.parquet and benchmark.parquet")
-    parser.add_argument("output", help="a new folder for the packed pieces")
+    parser.add_argument("output", help="the folder for the results; run again with the same one to resume")
     arguments = parser.parse_args()
-    run(build_session(), arguments.data_dir).write.parquet(arguments.output)
+    publish(Store(build_session(), arguments.output), arguments.data_dir)

@@ -1,7 +1,10 @@
 from __future__ import annotations
 
+from unittest.mock import Mock
+
 import numpy as np
 import pyarrow as pa
+import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -10,23 +13,49 @@ from liftline.llm.tokens import tokenizer_file
 from tests.llm.corpus import junk, prose
 from tests.made_up import write_tables
 
+CLEAN, ITEM = [prose(seed, 150) for seed in range(60)] + [prose(60, 6000)], prose(500, 40)
+# The address is made up.
+PERSONAL = f"{prose(70)} ana@example.org {prose(71)}"
+COPIES = [CLEAN[0], CLEAN[1].replace(" ", "  "), f"{CLEAN[60]} The end."]
+
 
-def test_every_stage_takes_effect_and_clean_documents_arrive_whole(spark, tmp_path):
-    clean, item = [prose(seed, 150) for seed in range(60)] + [prose(60, 6000)], prose(500, 40)
-    # The address is made up.
-    personal = f"{prose(70)} ana@example.org {prose(71)}"
-    unwanted = [clean[0], clean[1].replace(" ", "  "), f"{clean[60]} The end.", f"{prose(72)} {item}"]
-    texts = [*clean, personal, *unwanted, *map(junk, range(100, 132))]
+@pytest.fixture
+def data_dir(tmp_path):
+    texts = [*CLEAN, PERSONAL, *COPIES, f"{prose(72)} {ITEM}", *map(junk, range(100, 132))]
     ids = list(range(len(texts)))
     tables = {
         "documents": pa.table({"doc_id": ids, "text": texts}),
         "labels": pa.table({"doc_id": ids, "quality": [1] * (len(ids) - 32) + [0] * 32}),
-        "benchmark": pa.table({"item_id": [0], "text": [item]}),
+        "benchmark": pa.table({"item_id": [0], "text": [ITEM]}),
     }
-    pieces = corpus_pipeline.run(spark, write_tables(tables, tmp_path)).toPandas().sort_values("start")
+    return write_tables(tables, tmp_path)
+
+
+def test_every_stage_takes_effect_and_clean_documents_arrive_whole(spark, data_dir):
+    pieces = corpus_pipeline.run(spark, data_dir).toPandas().sort_values("start")
     packed = pieces.groupby("doc_id")["token_ids"].agg(lambda parts: np.frombuffer(b"".join(parts), "<u4").tolist())
 
     tokenizer = Tokenizer.from_file(tokenizer_file(PACKING_TOKENIZER))
-    survivors = [*clean, personal.replace("ana@example.org", "[EMAIL]")]
+    survivors = [*CLEAN, PERSONAL.replace("ana@example.org", "[EMAIL]")]
     expected = [[*tokenizer.encode(text, add_special_tokens=False).ids, 1] for text in survivors]
     assert packed.to_dict() == dict(enumerate(expected))
+
+
+def test_the_job_resumes_accounts_for_removals_and_notices_new_input(store, data_dir, tmp_path, monkeypatch):
+    stages = {name: Mock(wraps=stage) for name, stage in corpus_pipeline.STAGES}
+    monkeypatch.setattr(corpus_pipeline, "STAGES", list(stages.items()))
+    stages["pii"].side_effect = InterruptedError
+    with pytest.raises(InterruptedError):
+        corpus_pipeline.publish(store, data_dir)
+    stages["pii"].side_effect = None
+    sequences = corpus_pipeline.publish(store, data_dir).toPandas()
+
+    assert [stage.call_count for stage in stages.values()] == [1, 1, 1, 2, 1]
+    assert sequences["n_tokens"].sum() == store.read("packing").toPandas()["length"].sum()
+    reasons = ["simhash_near_dedup"] * 3 + ["benchmark_decontamination"] + ["quality_classifier"] * 32
+    assert sorted(store.read("removed_documents").collect()) == list(enumerate(reasons, len(CLEAN) + 1))
+
+    write_tables({"benchmark": pa.table({"item_id": [0, 1], "text": [ITEM, CLEAN[2]]})}, tmp_path)
+    stages["quality_classifier"].side_effect = InterruptedError
+    with pytest.raises(InterruptedError):
+        corpus_pipeline.publish(store, data_dir)
