@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from liftline.llm.frames import staged
 from liftline.llm.graph import connected_components, relabel
 from liftline.llm.urls import address_of, declared_aliases, host_and_parents, host_of, path_of, resolve
+from liftline.operators.joins import lookup
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -88,7 +89,7 @@ def judge_urls(
     inherited = staged(blocked.groupBy("component").agg(F.min("rule").alias("inherited")), "blocked-components")
 
     with_rule = listed.join(ruled.hint("merge"), "url", "left").withColumn("component", address)
-    judged = relabel(with_rule, "component", components).join(inherited.hint("merge"), "component", "left")
+    judged = lookup(relabel(with_rule, "component", components), inherited, "component", "left")
     by_alias = F.when(F.col("inherited").isNull(), ALLOW).otherwise(BLOCK)
     return judged.select(
         F.col("id").alias(id_col),
