@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from liftline.operators import average_effects, density, distributions, quartiles, summaries
+from liftline.operators import average_effects, density, distributions, quartiles, readouts, summaries
 from liftline.operators import correlation as correlations
 from liftline.operators.skew_transform import SkewTransform
 from liftline.plans.explore import explore
@@ -49,6 +49,21 @@ def campaign_detectable_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     return average_effects.detectable_effects(Tables(spark, data_dir).units(), TARGET_EFFECT)
 
 
+def shrunken_campaign_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each campaign's visit effect with its luck taken out, so that small campaigns can be ranked beside large ones."""
+    return readouts.shrunken_effects(Tables(spark, data_dir).units())
+
+
+def sequential_campaign_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each campaign's visit effect day by day, in intervals that allow stopping on the first clear day."""
+    return readouts.sequential_intervals(Tables(spark, data_dir).units(), TARGET_EFFECT)
+
+
+def missing_outcome_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the units with a missing or invalid outcome could move each effect, at worst."""
+    return readouts.missing_outcome_bounds(Tables(spark, data_dir).units())
+
+
 def correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Pearson correlation matrix of the features."""
     return correlations.correlation_matrix(Tables(spark, data_dir).units(), ROLES.features)
