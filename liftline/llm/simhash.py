@@ -27,6 +27,7 @@ from liftline.llm.frames import annotate, spare_name, staged
 from liftline.llm.graph import connected_components, relabel
 from liftline.llm.gray_index import GrayIndex, gray_rank
 from liftline.llm.text import NOT_SPACE, split_words
+from liftline.operators.joins import fits_broadcast, lookup
 from liftline.runtime import parallelism
 
 HASH_SEED = 42
@@ -206,6 +207,19 @@ def near_duplicate_groups(
     return rows.join(names, "group").select(F.col("key.id").alias(id_col), "fingerprint", "component_id")
 
 
+def _flattened(key: Column) -> Column:
+    return F.concat_ws(":", key["id"].cast("string"), key["content"])
+
+
+def _surplus_keys(rows: DataFrame) -> DataFrame:
+    """The keys under which rows have to go. With ``one_stays`` the key is the first of its group, but is repeated."""
+    groups = rows.groupBy("group").agg(_flattened(F.min("key")).alias("first"), F.count("*").alias("size"))
+    firsts = staged(groups.where(F.col("size") > 1).drop("size"), "group-firsts")
+    members = lookup(rows.select("group", _flattened(F.col("key")).alias("key")), firsts, "group")
+    keys = members.groupBy("key", (F.col("key") == F.col("first")).alias("one_stays"))
+    return staged(keys.count().where(~F.col("one_stays") | (F.col("count") > 1)).drop("count"), "surplus-keys")
+
+
 def drop_near_duplicates(
     documents: DataFrame, settings: SimHash = SimHash(), id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -213,12 +227,14 @@ def drop_near_duplicates(
 
     A row with a null id stays only if its group has no other, and of repeated rows one stays. Null and blank texts
     form one group.
+
+    The keys of the rows that go are measured. If they can be broadcast, the texts are filtered inside the scan;
+    otherwise they are shuffled once, with the same result.
     """
     name = spare_name(documents, "key")
-
-    def flattened(key: Column) -> Column:
-        return F.concat_ws(":", key["id"].cast("string"), key["content"]).alias(name)
-
-    winners = _grouped_rows(documents, settings, id_col, text_col).groupBy("group").agg(flattened(F.min("key")))
-    distinct_rows = documents.select("*", flattened(_row_key(id_col, text_col))).dropDuplicates([name])
-    return distinct_rows.join(winners, name, "left_semi").drop(name)
+    keyed = documents.select("*", _flattened(_row_key(id_col, text_col)).alias(name))
+    surplus = _surplus_keys(_grouped_rows(documents, settings, id_col, text_col)).withColumnRenamed("key", name)
+    if not fits_broadcast(surplus):
+        return keyed.dropDuplicates([name]).join(surplus.where(~F.col("one_stays")), name, "left_anti").drop(name)
+    repeated = keyed.join(F.broadcast(surplus.where("one_stays")), name, "left_semi").dropDuplicates([name])
+    return keyed.join(F.broadcast(surplus), name, "left_anti").union(repeated).drop(name)

@@ -95,9 +95,18 @@ def test_the_query_equals_brute_force(spark, corpus_dir):
     assert result["component_id"] == smallest_reachable(codes, 2).tolist() != result["doc_id"]
 
 
-def test_exactly_one_row_of_each_group_stays(spark):
+@pytest.mark.parametrize("too_many_to_broadcast", [False, True])
+def test_exactly_one_row_of_each_group_stays(spark, request, too_many_to_broadcast):
+    if too_many_to_broadcast:
+        request.getfixturevalue("no_broadcasts")
     long = prose(1, 5000)
     rows = [(5, long), (3, long + " the"), (None, long.upper()), (7, prose(2)), (7, prose(2)), (7, prose(3))]
     table = literal_table(spark, [*rows, (None, prose(4)), (9, None), (8, " ")], "doc_id long, text string")
     expected = [(3, long + " the"), (7, prose(2)), (7, prose(3)), (None, prose(4)), (8, " ")]
     assert sorted(map(tuple, drop_near_duplicates(table).collect()), key=str) == sorted(expected, key=str)
+
+
+def test_few_duplicates_are_dropped_without_moving_the_other_rows(spark):
+    texts = spark.range(0, 400, 1, 4).selectExpr("id AS doc_id", "md5(string(id % 390)) AS text")
+    kept = drop_near_duplicates(texts).withColumn("task", F.spark_partition_id())
+    assert by_id(kept, "task") == [doc_id // 100 for doc_id in range(390)]
