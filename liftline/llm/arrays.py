@@ -2,12 +2,20 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 
 
+def aligned_zeros(shape: tuple[int, ...], dtype: np.dtype) -> np.ndarray:
+    """Zeros that start on a 64-byte cache line, where vector instructions are fastest."""
+    size = math.prod(shape) * dtype.itemsize
+    memory = np.zeros(size + 64, np.uint8)
+    return memory[-memory.ctypes.data % 64 :][:size].view(dtype).reshape(shape)
+
+
 def bounds_of(lengths: np.ndarray) -> np.ndarray:
     """Where each of these consecutive runs starts, followed by where the last one ends."""
     bounds = np.zeros(len(lengths) + 1, np.int64)

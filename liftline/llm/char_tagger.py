@@ -1,7 +1,7 @@
 """A character-level bidirectional LSTM with CRF transitions, in NumPy. Tag 0 means "outside every span".
 
-Arrays are laid out as (time, direction, feature, window), so one matrix product per time step serves both directions
-of hundreds of windows.
+Windows are the last axis of every array, so one matrix product per time step serves hundreds of them. Training keeps
+all steps, as (time, direction, feature, window). Tagging keeps only the current one, which fits the processor's cache.
 """
 
 from __future__ import annotations
@@ -11,11 +11,12 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 
-from liftline.llm.arrays import bounds_of, owners_of, spread
+from liftline.llm.arrays import aligned_zeros, bounds_of, owners_of, spread
 from liftline.llm.text import Texts
 
-WINDOW, MARGIN, WINDOWS_AT_ONCE = 512, 32, 384
+WINDOW, MARGIN, WINDOWS_AT_ONCE = 512, 32, 960
 N_SYMBOLS, PADDING = 129, ord("\n")
 
 
@@ -55,14 +56,14 @@ class Tagger(NamedTuple):
         readout = random.normal(0, 0.1, (2, n_tags, hidden + 1))
         return cls(*(weights.astype(np.float32) for weights in (embeddings, cells, readout, np.eye(n_tags))))
 
-    def _run(self, symbols: np.ndarray, trace: list | None = None) -> np.ndarray:
-        """For each step the embedded symbol, the hidden state before it and a one; ``trace`` gets the gates' values."""
+    def _unroll(self, symbols: np.ndarray) -> tuple[np.ndarray, list]:
+        """For each step the embedded symbol, the hidden state before it and a one; and the gates' and cells' values."""
         (steps, width), size, hidden = symbols.shape, len(self.embeddings), self.cells.shape[1] // 4
         states = np.empty((steps + 1, 2, size + hidden + 1, width), self.cells.dtype)
         embedded = self.embeddings.take(symbols, axis=1).transpose(1, 0, 2)
         states[:-1, 0, :size], states[:-1, 1, :size] = embedded, embedded[::-1]
         states[0, :, size:], states[:, :, -1] = 0, 1
-        cell = np.zeros((2, hidden, width), self.cells.dtype)
+        cell, trace = np.zeros((2, hidden, width), self.cells.dtype), []
         for step in range(steps):
             gates = np.tanh(self.cells @ states[step]).reshape(2, 4, hidden, width)
             sigmoids = gates[:, :3]
@@ -71,25 +72,53 @@ class Tagger(NamedTuple):
             previous, cell = cell, gates[:, 1] * cell + gates[:, 0] * gates[:, 3]
             squashed = np.tanh(cell)
             np.multiply(gates[:, 2], squashed, out=states[step + 1, :, size:-1])
-            if trace is not None:
-                trace.append((gates, previous, squashed))
-        return states
+            trace.append((gates, previous, squashed))
+        return states, trace
 
     def _read_out(self, states: np.ndarray) -> np.ndarray:
         outputs = states[1:, :, len(self.embeddings) :]
         return self.readout[0] @ outputs[:, 0] + self.readout[1] @ outputs[::-1, 1]
 
-    def emissions(self, symbols: np.ndarray) -> np.ndarray:
-        """Scores by (time, tag, window) for symbols by (time, window)."""
-        return self._read_out(self._run(symbols))
+    def _sweep(self, direction: int, symbols: np.ndarray, scores: np.ndarray) -> None:
+        """Run one direction over ``symbols``, in place, and add its outputs at the last steps to ``scores``.
+
+        A gate is (1 + tanh) / 2. The output gate's halving is moved into the weights that read the hidden state.
+        """
+        size, hidden, width = len(self.embeddings), self.cells.shape[1] // 4, symbols.shape[1]
+        cells, readout = self.cells[direction].copy(), self.readout[direction].copy()
+        cells[:, size:-1] /= 2
+        readout[:, :-1] /= 2
+        state, work = (aligned_zeros((rows, width), cells.dtype) for rows in (size + hidden + 1, 5 * hidden))
+        state[-1] = 1
+        embedded, doubled_hidden, readable = state[:size], state[size:-1], state[size:]
+        entry, forget, output, value, cell = np.split(work, 5)
+        gates, sigmoids = work[: 4 * hidden], work[: 3 * hidden]
+        entry_and_forget, value_and_cell = work[: 2 * hidden], work[3 * hidden :]
+        for step, current in enumerate(symbols, len(scores) - len(symbols)):
+            self.embeddings.take(current, axis=1, out=embedded, mode="wrap")
+            np.tanh(np.matmul(cells, state, out=gates), out=gates)
+            sigmoids += 1
+            entry_and_forget *= value_and_cell
+            np.add(entry, forget, out=cell)
+            cell *= 0.5
+            np.multiply(output, np.tanh(cell, out=value), out=doubled_hidden)
+            if step >= 0:
+                scores[step] += readout @ readable
+
+    def emissions(self, symbols: np.ndarray, margin: int = 0) -> np.ndarray:
+        """Scores by (time, tag, window) for symbols by (time, window). ``margin`` steps at each end get none."""
+        steps, width = symbols.shape
+        scores = np.zeros((steps - 2 * margin, len(self.transitions), width), self.cells.dtype)
+        self._sweep(0, symbols[: steps - margin], scores)
+        self._sweep(1, symbols[margin:][::-1], scores[::-1])
+        return scores
 
     def gradient(self, symbols: np.ndarray, tags: np.ndarray) -> Tagger:
         """Of the CRF's negative log-likelihood plus each character's own cross-entropy, summed over the windows.
 
         The second term makes plain text certain without help from the transitions, which is what keeps decoding cheap.
         """
-        trace, size = [], len(self.embeddings)
-        states = self._run(symbols, trace)
+        (states, trace), size = self._unroll(symbols), len(self.embeddings)
         d_emissions, d_transitions = _loss_gradient(self._read_out(states), self.transitions, tags)
         d_emissions = np.stack([d_emissions, d_emissions[::-1]], axis=1)
         d_readout = (d_emissions @ states[1:, :, size:].swapaxes(2, 3)).sum(axis=0)
@@ -141,21 +170,29 @@ class Tagger(NamedTuple):
         """
         stride = WINDOW - 2 * MARGIN
         counts = -(-sizes // stride)
-        owners, firsts = owners_of(counts), spread(0, counts) * stride - MARGIN
-        moves = self.transitions
+        owners, done = owners_of(counts), spread(0, counts) * stride
+        starts, left, offsets = origins[owners] + done, sizes[owners] - done, np.arange(WINDOW)[:, None] - MARGIN
+        windows, moves = sliding_window_view(np.pad(symbols, (MARGIN, WINDOW)), WINDOW), self.transitions
         lead = (moves - moves[:, :1]).max(axis=0) + (moves - moves[:1]).max(axis=1)
         positions, emissions = [np.zeros(0, np.int64)], [np.zeros((0, len(moves)), moves.dtype)]
-        for group in np.array_split(np.arange(len(owners)), len(owners) // WINDOWS_AT_ONCE + 1):
-            origin, offsets = origins[owners[group]], firsts[group] + np.arange(WINDOW)[:, None]
-            inside = (offsets >= 0) & (offsets < sizes[owners[group]])
-            scores = self.emissions(np.where(inside, symbols.take(origin + offsets, mode="clip"), PADDING))
-            contested = ((scores[:, 1:] + lead[1:, None]).max(axis=1) >= scores[:, 0]) & inside
-            window, step = np.nonzero(contested[MARGIN:-MARGIN].T)
-            positions.append(origin[window] + offsets[step + MARGIN, window])
-            emissions.append(scores[step + MARGIN, :, window])
+        for group in _even_groups(len(owners)):
+            inside = (offsets >= -done[group]) & (offsets < left[group])
+            scores = self.emissions(np.where(inside, windows[starts[group]].T, PADDING), MARGIN)
+            contested = np.zeros((stride, inside.shape[1]), bool)
+            for tag in range(1, len(moves)):
+                contested |= scores[:, tag] + lead[tag] >= scores[:, 0]
+            window, step = np.divmod(np.flatnonzero((contested & inside[MARGIN:-MARGIN]).T), stride)
+            positions.append(starts[group][window] + step)
+            emissions.append(scores[step, :, window])
         return np.concatenate(positions), np.concatenate(emissions)
 
 
+def _even_groups(n_windows: int) -> list[slice]:
+    """The fewest groups of about equal size, rounded up to 16 windows so that each row of values fills cache lines."""
+    size = 16 * (n_windows // (n_windows // WINDOWS_AT_ONCE + 1) // 16 + 1)
+    return [slice(first, first + size) for first in range(0, n_windows, size)]
+
+
 def _firsts_of_runs(positions: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.diff(positions, prepend=-2) > 1)
 

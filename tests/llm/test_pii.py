@@ -60,6 +60,32 @@ def test_patterns_stay_fast_on_endless_runs():
     assert pattern_spans(text) == [("email", len(text) - 14, len(text))]
 
 
+@pytest.mark.parametrize("margin", [0, 3])
+def test_emissions_equal_those_of_a_textbook_lstm(margin):
+    random = np.random.default_rng(margin)
+    network, symbols = Tagger.untrained(3, 4, 2, random), random.integers(32, 129, (11, 5))
+
+    def outputs(direction, sequence):
+        hidden = cell = np.zeros(4)
+        for symbol in sequence:
+            inputs = (network.cells[direction] @ [*network.embeddings[:, symbol], *hidden, 1]).reshape(4, -1)
+            entry, forget, output = 1 / (1 + np.exp(-2 * inputs[:3]))
+            cell = forget * cell + entry * np.tanh(inputs[3])
+            hidden = output * np.tanh(cell)
+            yield network.readout[direction] @ [*hidden, 1]
+
+    expected = np.dstack([np.add([*outputs(0, text)], [*outputs(1, text[::-1])][::-1]) for text in symbols.T])
+    np.testing.assert_allclose(network.emissions(symbols, margin), expected[margin : 11 - margin], atol=1e-6)
+
+
+def test_spans_do_not_depend_on_the_other_texts_of_a_batch(tagger, monkeypatch):
+    monkeypatch.setattr(char_tagger, "WINDOWS_AT_ONCE", 16)
+    texts = [f"1234-5678-9012-3456 {prose(seed, 9 * seed)} 555-010-2345" if seed % 5 else "" for seed in range(30)]
+    alone = [(row, *span) for row, text in enumerate(texts) for _, *span in zip(*tagger.find_spans(pa.array([text])))]
+    assert len(alone) >= 24
+    assert list(zip(*tagger.find_spans(pa.array(texts)), strict=True)) == alone
+
+
 def test_the_gradient_is_that_of_the_loss_over_all_paths():
     random = np.random.default_rng(0)
     start = Tagger(*(values.astype(float) for values in Tagger.untrained(3, 4, 2, random)))
