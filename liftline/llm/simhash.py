@@ -11,7 +11,7 @@ partners to its neighbours in Gray order at any corpus size.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -24,7 +24,7 @@ from xxhash import xxh64_intdigest
 
 from liftline.llm.arrays import bounds_of, records, spread
 from liftline.llm.frames import annotate, spare_name, staged
-from liftline.llm.graph import connected_components, relabel
+from liftline.llm.graph import connected_components
 from liftline.llm.gray_index import GrayIndex, gray_rank
 from liftline.llm.text import NOT_SPACE, split_words
 from liftline.operators.joins import fits_broadcast, lookup
@@ -186,12 +186,31 @@ def _row_key(id_col: str, text_col: str) -> Column:
     return F.struct(F.col(id_col).isNull().alias("unnamed"), F.col(id_col).alias("id"), content.alias("content"))
 
 
-def _grouped_rows(documents: DataFrame, settings: SimHash, id_col: str, text_col: str) -> DataFrame:
-    """``(key, fingerprint, group)`` for every row."""
+def _shared_fingerprints(rows: DataFrame, settings: SimHash) -> DataFrame:
+    """The ``group`` and the smallest ``key`` of each fingerprint that several rows have or that links to another."""
+    counted = rows.groupBy("fingerprint").agg(F.min("key").alias("key"), F.count("*").alias("size"))
+    distinct = staged(counted, "distinct-fingerprints")
+    components = connected_components(fingerprint_links(distinct, settings))
+    shared = distinct.join(components.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").where(
+        F.col("component").isNotNull() | (F.col("size") > 1)
+    )
+    return shared.select("fingerprint", "key", F.coalesce("component", "fingerprint").alias("group"))
+
+
+def _grouped_rows(
+    documents: DataFrame, settings: SimHash, id_col: str, text_col: str, name_of: Callable[[Column], Column]
+) -> DataFrame:
+    """Every row's ``key`` and ``fingerprint``, and as ``first`` the name of its group's smallest key; null if alone.
+
+    Groups are formed from one entry per fingerprint. Both joins back broadcast or salt, so neither a group of copies
+    nor one of near copies meets in one task.
+    """
     keyed = documents.select(_row_key(id_col, text_col).alias("key"), F.col(text_col).alias("text"))
     rows = staged(with_fingerprints(keyed, settings.shingle_words).drop("text"), "fingerprints")
-    components = connected_components(fingerprint_links(rows.select("fingerprint").distinct(), settings))
-    return relabel(rows.withColumn("group", F.col("fingerprint")), "group", components)
+    shared = staged(_shared_fingerprints(rows, settings), "shared-fingerprints")
+    firsts = staged(shared.groupBy("group").agg(name_of(F.min("key")).alias("first")), "group-firsts")
+    named = staged(lookup(shared.drop("key"), firsts, "group").drop("group"), "fingerprint-firsts")
+    return lookup(rows, named, "fingerprint", "left")
 
 
 def near_duplicate_groups(
@@ -202,9 +221,9 @@ def near_duplicate_groups(
     Null and blank texts have fingerprint zero and link like any other. Repeated rows are repeated in the result. A
     null id never names a group, so ``component_id`` is null only where a group has no other. Other columns are ignored.
     """
-    rows = _grouped_rows(documents, settings, id_col, text_col)
-    names = staged(rows.groupBy("group").agg(F.min("key.id").alias("component_id")), "group-names")
-    return rows.join(names, "group").select(F.col("key.id").alias(id_col), "fingerprint", "component_id")
+    rows = _grouped_rows(documents, settings, id_col, text_col, lambda key: key["id"])
+    component_id = F.coalesce("first", "key.id").alias("component_id")
+    return rows.select(F.col("key.id").alias(id_col), "fingerprint", component_id)
 
 
 def _flattened(key: Column) -> Column:
@@ -213,9 +232,7 @@ def _flattened(key: Column) -> Column:
 
 def _surplus_keys(rows: DataFrame) -> DataFrame:
     """The keys under which rows have to go. With ``one_stays`` the key is the first of its group, but is repeated."""
-    groups = rows.groupBy("group").agg(_flattened(F.min("key")).alias("first"), F.count("*").alias("size"))
-    firsts = staged(groups.where(F.col("size") > 1).drop("size"), "group-firsts")
-    members = lookup(rows.select("group", _flattened(F.col("key")).alias("key")), firsts, "group")
+    members = rows.dropna(subset="first").select(_flattened(F.col("key")).alias("key"), "first")
     keys = members.groupBy("key", (F.col("key") == F.col("first")).alias("one_stays"))
     return staged(keys.count().where(~F.col("one_stays") | (F.col("count") > 1)).drop("count"), "surplus-keys")
 
@@ -233,7 +250,8 @@ def drop_near_duplicates(
     """
     name = spare_name(documents, "key")
     keyed = documents.select("*", _flattened(_row_key(id_col, text_col)).alias(name))
-    surplus = _surplus_keys(_grouped_rows(documents, settings, id_col, text_col)).withColumnRenamed("key", name)
+    grouped = _grouped_rows(documents, settings, id_col, text_col, _flattened)
+    surplus = _surplus_keys(grouped).withColumnRenamed("key", name)
     if not fits_broadcast(surplus):
         return keyed.dropDuplicates([name]).join(surplus.where(~F.col("one_stays")), name, "left_anti").drop(name)
     repeated = keyed.join(F.broadcast(surplus.where("one_stays")), name, "left_semi").dropDuplicates([name])

@@ -95,6 +95,15 @@ def test_the_query_equals_brute_force(spark, corpus_dir):
     assert result["component_id"] == smallest_reachable(codes, 2).tolist() != result["doc_id"]
 
 
+def test_a_hot_group_of_copies_is_spread_over_all_tasks(spark, no_broadcasts, request):
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    request.addfinalizer(lambda: spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled"))
+    texts = spark.range(3000).selectExpr("id AS doc_id", "md5(string(if(id % 2 = 1, 1, id))) AS text")
+    groups = near_duplicate_groups(texts).withColumn("task", F.spark_partition_id()).toPandas().sort_values("doc_id")
+    assert groups["component_id"].tolist() == [1 if doc_id % 2 else doc_id for doc_id in range(3000)]
+    assert groups["task"].value_counts().max() < 600
+
+
 @pytest.mark.parametrize("too_many_to_broadcast", [False, True])
 def test_exactly_one_row_of_each_group_stays(spark, request, too_many_to_broadcast):
     if too_many_to_broadcast:
