@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
-import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from liftline.runtime import parallelism
@@ -13,6 +12,12 @@ from liftline.runtime import parallelism
 # A sketch is asked for this many times the accuracy needed, because merging sketches adds error.
 ACCURACY_MARGIN = 4
 SKETCHES_PER_TASK_SLOT = 4
+SKETCHES_PER_BUNDLE = 256
+
+
+def _doubles(values: Iterable[float]) -> Column:
+    """An array literal that reaches the JVM in one call."""
+    return F.split(F.lit(",".join(map(str, values))), ",").cast("array<double>")
 
 
 def sketch_quantiles(
@@ -20,12 +25,29 @@ def sketch_quantiles(
 ) -> DataFrame:
     """Per group: its exact size ``n`` and ``lowest`` value, and its ``quantiles`` at ``shares``.
 
-    Each quantile is one of the group's values and lies within ``rank_error`` of its share. One task merges all the
-    sketches of a group, so their number is tied to the size of the cluster and not to that of the table.
+    Each quantile is one of the group's values and lies within ``rank_error`` of its share. The number of sketches is
+    tied to the size of the cluster, and a task merges only one bundle of them. Each bundle hands on evenly spaced
+    values in proportion to its rows, and the quantiles are read from those.
     """
-    quantiles = F.percentile_approx(value, F.lit(np.array(shares)), round(ACCURACY_MARGIN / rank_error))
-    return (
+    accuracy = round(ACCURACY_MARGIN / rank_error)
+    grid = F.percentile_approx(value, _doubles((step + 0.5) / accuracy for step in range(accuracy)), accuracy)
+    bundles = (
         rows.coalesce(SKETCHES_PER_TASK_SLOT * parallelism(rows.sparkSession))
+        .withColumn("_bundle", F.floor(F.spark_partition_id() / SKETCHES_PER_BUNDLE))
+        .groupBy(*by, "_bundle")
+        .agg(F.count("*").alias("size"), F.min(value).alias("lowest"), grid.alias("grid"))
+    )
+
+    group = Window.partitionBy(*by)
+    n_points = F.greatest(F.round(accuracy * F.col("size") / F.avg("size").over(group)).cast("int"), F.lit(1))
+    weighed = bundles.withColumns({"n": F.sum("size").over(group), "n_points": n_points})
+    points = F.transform(
+        F.sequence(F.lit(1), "n_points"),
+        lambda number: F.get("grid", ((number - 0.5) * accuracy / F.col("n_points")).cast("int")),
+    )
+    quantiles = F.percentile_approx("point", _doubles(shares), ACCURACY_MARGIN * accuracy)
+    return (
+        weighed.select(*by, "n", "lowest", F.explode(points).alias("point"))
         .groupBy(*by)
-        .agg(F.count("*").alias("n"), F.min(value).alias("lowest"), quantiles.alias("quantiles"))
+        .agg(F.zeroifnull(F.max("n")).alias("n"), F.min("lowest").alias("lowest"), quantiles.alias("quantiles"))
     )

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from liftline.operators import sketches
 from liftline.operators.density import density_curves
 from liftline.operators.frontier import score_cutoffs
 from liftline.operators.sketches import sketch_quantiles
@@ -46,6 +47,17 @@ def test_sketches_merged_from_many_partitions_keep_their_rank_error(spark):
     _assert_near_rank(rows.toPandas()["value"], sketch["quantiles"], shares)
 
 
+@pytest.mark.parametrize("bundle_size", [1, 5])
+def test_bundles_of_uneven_size_and_range_keep_the_rank_error(spark, monkeypatch, bundle_size):
+    monkeypatch.setattr(sketches, "SKETCHES_PER_BUNDLE", bundle_size)
+    thinning_out = spark.range(400_000, numPartitions=20).where("id % shiftleft(1, int(id / 25000)) = 0")
+    rows, shares = thinning_out.selectExpr("id % 3 = 0 AS side", "double(id) AS value"), np.linspace(0, 1, 201)
+    found = {sketch["side"]: sketch for sketch in sketch_quantiles(rows, "value", ["side"], shares, 0.001).collect()}
+    for side, values in rows.toPandas().groupby("side")["value"]:
+        assert (found[side]["n"], found[side]["lowest"]) == (len(values), values.min())
+        _assert_near_rank(values, found[side]["quantiles"], shares)
+
+
 def test_feature_percentiles(spark, folder, frames):
     units, found = frames["trial_units"], exploration.approx_feature_quantiles(spark, folder).toPandas()
     assert len(found) == 12 * 2 * 99
