@@ -9,12 +9,14 @@ from typing import Any
 
 import pyarrow as pa
 from pyspark.ml.regression import RandomForestRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from liftline.functions.draws import random_group
 from liftline.models.base import UpliftLearner
-from liftline.models.components import examples, fit_forest_classifier, fit_trees, forest_params, predict
+from liftline.models.binned import is_worth_binning
+from liftline.models.binned_forests import grow_splits
+from liftline.models.components import examples, fit_forest_classifier, fit_slot, fit_trees, forest_params, predict
 from liftline.models.honest_leaves import RESIDUALS, HonestForestModel, as_moments, leaf_totals
 from liftline.models.trees import SPLITS_SCHEMA, collect_model_table, export_trees
 from liftline.operators.sampling import with_folds
@@ -58,22 +60,32 @@ def stored_residuals(units: DataFrame, settings: Settings) -> DataFrame:
     return materialize(crossfit(units, settings).select(settings.roles.unit_id, *settings.roles.features, *RESIDUALS))
 
 
-def choose_splits(residuals: DataFrame, trees: range, settings: Settings, **overrides: object) -> pa.Table:
-    """The splits of the given trees, with any Spark ML parameters overridden.
+def choose_splits(
+    residuals: DataFrame, choosers: Mapping[range, Column], settings: Settings, min_leaf_size: int, row_share: float = 1
+) -> pa.Table:
+    """The splits of groups of trees; each tree sees a ``row_share`` of the units that meet its group's condition.
 
     A regression tree on the label y / t with weight t * t minimises the sum of (y - effect * t) squared, so its
     splits separate units whose effects differ.
     """
-    if residuals.isEmpty():
-        return SPLITS_SCHEMA.empty_table()
-    t, y = map(F.col, RESIDUALS)
-    own = {"numTrees": len(trees), "minInstancesPerNode": settings.forest.min_leaf_size, **overrides}
-    estimator = RandomForestRegressor(
-        **(forest_params(settings) | own), bootstrap=False, featureSubsetStrategy="all", weightCol="weight"
-    )
-    rows = examples(residuals, settings.roles.features, F.when(t != 0, y / t).otherwise(0), t * t)
-    structure = fit_trees(estimator, rows, settings)
-    return export_trees(residuals.sparkSession, structure, settings.roles.features, trees.start)[0]
+    spark, features, (t, y) = residuals.sparkSession, settings.roles.features, map(F.col, RESIDUALS)
+    label, weight = F.when(t != 0, y / t).otherwise(0), t * t
+    if is_worth_binning(residuals, settings.forest.depth, settings.forest.bins):
+        with fit_slot(settings):
+            return grow_splits(residuals, label, weight, choosers, settings, min_leaf_size, row_share)
+
+    def fit_group(trees: range) -> pa.Table:
+        members = residuals.where(choosers[trees])
+        if members.isEmpty():
+            return SPLITS_SCHEMA.empty_table()
+        own = {"numTrees": len(trees), "minInstancesPerNode": min_leaf_size, "subsamplingRate": row_share}
+        estimator = RandomForestRegressor(
+            **(forest_params(settings) | own), bootstrap=False, featureSubsetStrategy="all", weightCol="weight"
+        )
+        structure = fit_trees(estimator, examples(members, features, label, weight), settings)
+        return export_trees(spark, structure, features, trees.start)[0]
+
+    return pa.concat_tables(in_parallel(spark, {trees: partial(fit_group, trees) for trees in choosers}).values())
 
 
 def overall_effect(residuals: DataFrame) -> pa.Table:
@@ -92,17 +104,16 @@ def grow_forest(residuals: DataFrame, settings: Settings) -> dict[str, pa.Table]
     forest, roles = settings.forest, settings.roles
     n_groups = len(HALVES) * min(forest.halvings, forest.trees // len(HALVES))
     error_group = random_group(roles.unit_id, settings.seed, "errors", forest.error_groups)
-    fits, fillers, filled_by = {}, {}, {}
+    choosers, fillers, filled_by = {}, {}, {}
     for group in range(n_groups):
         halving, half = divmod(group, len(HALVES))
         chooses = random_group(roles.unit_id, settings.seed, f"honesty {halving}", len(HALVES)) == half
         trees = range(forest.trees * group // n_groups, forest.trees * (group + 1) // n_groups)
-        choosers = residuals.where(chooses)
-        fits[group] = partial(choose_splits, choosers, trees, settings, subsamplingRate=SHARE_OF_HALF_PER_TREE)
+        choosers[trees] = chooses
         fillers[f"_fills_{group}"] = F.when(~chooses, error_group)
         filled_by |= dict.fromkeys(trees, f"_fills_{group}")
 
-    splits = pa.concat_tables(in_parallel(residuals.sparkSession, fits).values())
+    splits = choose_splits(residuals, choosers, settings, forest.min_leaf_size, SHARE_OF_HALF_PER_TREE)
     totals = leaf_totals(residuals.withColumns(fillers), splits, roles.features, filled_by, forest.error_groups)
     return {"splits": splits, "leaves": collect_model_table(as_moments(totals)), "overall": overall_effect(residuals)}
 

@@ -1,4 +1,7 @@
-"""The Spark ML classifiers and regressors that the effect estimators are assembled from."""
+"""The classifiers and regressors that the effect estimators are assembled from.
+
+Spark ML fits them, except for trees on large tables, which are grown on ``binned`` rows with the same parameters.
+"""
 
 from __future__ import annotations
 
@@ -29,13 +32,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from liftline.functions.values import column
+from liftline.models.binned import is_worth_binning
+from liftline.models.binned_forests import AveragedTrees, grow_classifier
 from liftline.runtime import materialize
 from liftline.settings import Boosting, Settings
 
 logger = logging.getLogger(__name__)
 
-# Tasks stay at their fewest rows until there are SMALL_TASKS of them, and then grow.
-FEWEST_ROWS_PER_TASK, MOST_ROWS_PER_TASK, SMALL_TASKS = 50_000, 1_000_000, 512
+# Tasks stay at their fewest rows until there are SMALL_TASKS of them, then grow, and then come in sets of as many.
+FEWEST_ROWS_PER_TASK, MOST_ROWS_PER_TASK, SMALL_TASKS = 50_000, 2_000_000, 12
 LOGISTIC_MAX_ITERATIONS, LOGISTIC_TOLERANCE = 25, 1e-7
 LARGEST_INTERCEPT, INTERCEPT_TOLERANCE = 20.0, 1e-12
 
@@ -50,10 +55,10 @@ def training_rows(units: DataFrame, columns: Sequence[str], unit_id: str, n_unit
 
     Spark ML draws its row samples by partition and position, so this makes a fit independent of how the input was
     ordered and of the cluster's size, and makes a retried task draw the same sample. Every level of every tree is one
-    job over these partitions, which is why small tables get few of them.
+    job over these partitions, each of which sends on sums whose size does not depend on its rows. So there are few.
     """
     small_tasks = min(SMALL_TASKS, math.ceil(n_units / FEWEST_ROWS_PER_TASK))
-    n_partitions = max(2, small_tasks, math.ceil(n_units / MOST_ROWS_PER_TASK))
+    n_partitions = max(2, small_tasks * math.ceil(n_units / (SMALL_TASKS * MOST_ROWS_PER_TASK)))
     return materialize(units.select(unit_id, *columns).repartition(n_partitions, unit_id).sortWithinPartitions(unit_id))
 
 
@@ -74,9 +79,14 @@ def _shift_log_odds(probability: Probabilities, shift: float) -> Probabilities:
     return scaled / (scaled + (1 - probability))
 
 
+def fit_slot(settings: Settings) -> Semaphore:
+    """What a tree fit holds while it runs."""
+    return _fit_slots.setdefault(settings.concurrent_fits, Semaphore(settings.concurrent_fits))
+
+
 def fit_trees(estimator: Estimator, rows: DataFrame, settings: Settings) -> Model:
     """Fit as soon as fewer than ``settings.concurrent_fits`` other tree fits are running in this process."""
-    with _fit_slots.setdefault(settings.concurrent_fits, Semaphore(settings.concurrent_fits)):
+    with fit_slot(settings):
         return estimator.fit(rows)
 
 
@@ -120,8 +130,12 @@ class _BoostedReader(MLReader):
         return BoostedClassifier(GBTClassificationModel.load(f"{path}/trees"), intercept)
 
 
-def predict(model: PredictionModel | BoostedClassifier, rows: DataFrame, inputs: Inputs, output: str) -> DataFrame:
+def predict(
+    model: PredictionModel | BoostedClassifier | AveragedTrees, rows: DataFrame, inputs: Inputs, output: str
+) -> DataFrame:
     """Add ``output``: a classifier's probability of class 1, or a regressor's prediction."""
+    if isinstance(model, AveragedTrees):
+        return rows.withColumn(output, model.probability(inputs))
     if isinstance(model, BoostedClassifier):
         calibrated = _shift_log_odds(F.col(output), model.intercept)
         return predict(model.trees, rows, inputs, output).withColumn(output, calibrated)
@@ -199,8 +213,11 @@ def fit_boosted_regressor(rows: DataFrame, inputs: Inputs, label: str, settings:
 
 def fit_forest_classifier(
     rows: DataFrame, inputs: Inputs, label: str, settings: Settings
-) -> RandomForestClassificationModel:
+) -> RandomForestClassificationModel | AveragedTrees:
     """An unweighted random forest for a binary label."""
+    if is_worth_binning(rows, settings.forest.depth, settings.forest.bins):
+        with fit_slot(settings):
+            return grow_classifier(rows, inputs, label, settings)
     return fit_trees(RandomForestClassifier(**forest_params(settings)), examples(rows, inputs, label), settings)
 
 

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +14,7 @@ from liftline.functions.draws import random_uniform
 from liftline.models.causal_forest import choose_splits, overall_effect
 from liftline.models.honest_leaves import HonestForestModel, as_moments, leaf_totals
 from liftline.models.trees import SPLITS_SCHEMA, Router, as_doubles, as_matrix, collect_model_table
-from liftline.runtime import in_parallel, materialize
+from liftline.runtime import materialize
 from liftline.settings import Settings
 
 # What a tree uses a unit for.
@@ -54,21 +53,20 @@ def grow_auditable_forest(
     """A forest in which every tree draws its own ``sample_share`` of the units and halves it; and all of its nodes.
 
     One half chooses the splits and the other estimates. Each node lists how many units reach it, in all and from each
-    half, and its ``effect``. Below a root, both halves have at least the smallest leaf size. Trees are fitted one by
-    one, which takes more passes than ``CausalForest`` does.
+    half, and its ``effect``. Below a root, both halves have at least the smallest leaf size. On a large table, all
+    trees share the passes over the units.
     """
     if not 0 < sample_share <= 1:
         raise ValueError(f"A tree's share of the units must be above 0 and at most 1, not {sample_share}")
     spark, roles, smallest = residuals.sparkSession, settings.roles, settings.forest.min_leaf_size
     # Four standard deviations of the difference between the halves, so that hardly any split has to be undone.
     with_margin = smallest + math.ceil(4 * math.sqrt(2 * smallest))
-    fits, uses = {}, {}
+    choosers, uses = {}, {}
     for tree in range(settings.forest.trees):
         draw = random_uniform(roles.unit_id, settings.seed, f"tree {tree}")
         uses[f"_use_{tree}"] = use = F.least(F.floor(2 * draw / sample_share), F.lit(NOT_DRAWN))
-        choosers = residuals.where(use == SPLITTING)
-        fits[tree] = partial(choose_splits, choosers, range(tree, tree + 1), settings, minInstancesPerNode=with_margin)
-    splits = pa.concat_tables(in_parallel(spark, fits).values()).combine_chunks()
+        choosers[range(tree, tree + 1)] = use == SPLITTING
+    splits = choose_splits(residuals, choosers, settings, with_margin).combine_chunks()
 
     totals = leaf_totals(residuals.withColumns(uses), splits, roles.features, dict(enumerate(uses)), len(ROLES_IN_TREE))
     nodes = _pruned(materialize(_node_totals(totals).join(spark.createDataFrame(splits), NODE, "left")), smallest)

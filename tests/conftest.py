@@ -4,8 +4,12 @@ import os
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
+from liftline.models import binned
+from liftline.models.components import training_rows
 from liftline.operators import joins
 from liftline.queries import catalog
 from liftline.runtime import build_session
@@ -64,6 +68,28 @@ def no_broadcasts(spark, monkeypatch):
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
+@pytest.fixture
+def count_as_large(monkeypatch):
+    """After a call of this, trees are grown as on large tables, with several blocks per task."""
+
+    def switch():
+        monkeypatch.setattr(binned, "MOST_ROWS_UNBINNED", 0)
+        monkeypatch.setattr(binned, "ROWS_PER_BLOCK", 1024)
+
+    return switch
+
+
+@pytest.fixture(scope="session")
+def coarse_rows(spark):
+    """Made-up training rows whose features ``a`` to ``d`` have so few values that each gets a bin of its own."""
+    rng, n = np.random.default_rng(5), 8000
+    a, b, c, d = rng.integers(-3, 7, (4, n)) / 2
+    chance, t = 1 / (1 + np.exp(1 - a + b)), rng.uniform(-1, 1, n)
+    columns = {"a": a, "b": b, "c": c, "d": d, "chance": chance, "visit": (rng.random(n) < chance).astype(int)}
+    columns |= {"treatment_residual": t, "outcome_residual": a * c * t + rng.normal(size=n)}
+    return training_rows(spark.createDataFrame(pa.table({"unit_id": range(n), **columns})), list(columns), "unit_id", n)
+
+
 @pytest.fixture
 def small_ranges(monkeypatch):
     """Cut stored tables into ranges of so few ids that the made-up tables have several; returns their width."""
