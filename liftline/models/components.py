@@ -33,6 +33,7 @@ from pyspark.sql import functions as F
 
 from liftline.functions.values import column
 from liftline.models.binned import is_worth_binning
+from liftline.models.binned_boosting import boost_classifier, boost_regressor
 from liftline.models.binned_forests import AveragedTrees, grow_classifier
 from liftline.runtime import materialize
 from liftline.settings import Boosting, Settings
@@ -198,16 +199,25 @@ def fit_boosted_classifier(
     3% by a fifth, which can be as much as the effect to be measured. One more pass fits an ``intercept`` that removes
     this bias without changing any ranking.
     """
-    weight = F.when(F.col(label) == 1, float(positive_weight or 1)).otherwise(1.0)
-    estimator = GBTClassifier(weightCol="weight", **_boosting_params(settings.boosting, settings.seed))
-    trees = fit_trees(estimator, examples(rows, inputs, label, weight), settings)
+    boosting, positive_weight = settings.boosting, float(positive_weight or 1)
+    weight = F.when(F.col(label) == 1, positive_weight).otherwise(1.0)
+    if is_worth_binning(rows, boosting.depth, boosting.bins):
+        with fit_slot(settings):
+            trees = boost_classifier(rows, inputs, label, positive_weight, boosting, settings.seed)
+    else:
+        estimator = GBTClassifier(weightCol="weight", **_boosting_params(boosting, settings.seed))
+        trees = fit_trees(estimator, examples(rows, inputs, label, weight), settings)
     intercept = _calibrating_intercept(predict(trees, rows, inputs, "_p"), F.col("_p"), F.col(label), weight)
     return BoostedClassifier(trees, intercept)
 
 
 def fit_boosted_regressor(rows: DataFrame, inputs: Inputs, label: str, settings: Settings) -> GBTRegressionModel:
     """Boosted trees for a numeric label, under squared loss."""
-    estimator = GBTRegressor(**_boosting_params(settings.regression or settings.boosting, settings.seed))
+    boosting = settings.regression or settings.boosting
+    if is_worth_binning(rows, boosting.depth, boosting.bins):
+        with fit_slot(settings):
+            return boost_regressor(rows, inputs, label, boosting, settings.seed)
+    estimator = GBTRegressor(**_boosting_params(boosting, settings.seed))
     return fit_trees(estimator, examples(rows, inputs, label), settings)
 
 
