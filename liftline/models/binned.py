@@ -7,6 +7,7 @@ histograms per tree, and only the best splits are collected.
 
 from __future__ import annotations
 
+import gc
 import math
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -37,7 +38,9 @@ CELLS_PER_PASS = 3_000_000
 COLUMN_LEVELS = 4
 # Means that agree this closely differ by rounding alone.
 MEAN_TOLERANCE = 1e-9
-REUSED_BYTES = 30 * 2**20
+REUSED_BYTES, MOST_OBJECTS_VISITED = 30 * 2**20, 20_000
+# Whole weights take the low bits of a long and whole weighted labels the others, so one addition serves both.
+WEIGHT_BITS = 32
 ALL_ROWS = slice(None)
 
 Positions = np.ndarray | slice
@@ -90,12 +93,28 @@ Examples = Callable[[Block, int], tuple[Positions, np.ndarray, np.ndarray]]
 
 @dataclass(frozen=True)
 class Growth:
-    """How deep trees grow, how many randomly chosen features a node may split on, and the fewest rows in a leaf."""
+    """How deep trees grow, how many randomly chosen features a node may split on, and the fewest rows in a leaf.
+
+    ``whole_numbers`` promises that weights and labels are small integers.
+    """
 
     depth: int
     features_per_node: int
     seed: int
     min_leaf_size: int = 1
+    whole_numbers: bool = False
+
+    def terms(self, weights: np.ndarray, weighted_labels: np.ndarray) -> list[np.ndarray]:
+        """What rows add to the sums of their cells. The last term counts them, if leaves have a smallest size."""
+        if self.whole_numbers:
+            terms = [(weighted_labels.astype(np.int64) << WEIGHT_BITS) + weights.astype(np.int64)]
+        else:
+            terms = [weights.astype(float), weighted_labels.astype(float)]
+        return [*terms, np.ones_like(terms[0])] if self.min_leaf_size > 1 else terms
+
+    def totals(self, sums: np.ndarray) -> Sequence[np.ndarray]:
+        """From sums of ``terms``, those of weights and of weighted labels, and any row counts."""
+        return [sums[0] & (2**WEIGHT_BITS - 1), sums[0] >> WEIGHT_BITS, *sums[1:]] if self.whole_numbers else sums
 
 
 class Tree:
@@ -188,8 +207,8 @@ class _Splits(NamedTuple):
     sizes: np.ndarray
 
 
-# The cells that hold any row, their two sums, and their row counts if leaves have a smallest size.
-_Histograms = tuple[np.ndarray, np.ndarray, np.ndarray | int]
+# The cells that hold any row, and their sums of each of ``Growth.terms``.
+_Histograms = tuple[np.ndarray, np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -202,7 +221,7 @@ class _Frontier:
     candidates: np.ndarray
     n_features: int
     n_bins: int
-    min_leaf_size: int
+    growth: Growth
 
     @property
     def reads_all(self) -> bool:
@@ -220,13 +239,12 @@ class _Frontier:
         slot_of = np.full(2 ** (self.level + 1), n_nodes)
         slot_of[self.nodes] = np.arange(n_nodes)
         picked = np.pad(self.candidates, ((0, 1), (0, 0))).T.astype(np.intp)
-        # A complex number carries both sums through one scattered addition.
-        sums = np.zeros(self.shape, complex)
-        counts = np.zeros(self.shape, np.intp) if self.min_leaf_size > 1 else None
+        sums = None
         for block in blocks:
             rows, weights, weighted_labels = examples(block, self.tree.number)
-            terms = np.empty(len(weights), complex)
-            terms.real, terms.imag = weights, weighted_labels
+            terms = self.growth.terms(weights, weighted_labels)
+            if sums is None:
+                sums = np.zeros((len(terms), *self.shape), terms[0].dtype)
             slots = pick(slot_of, self.tree.descend(block.bins, self.level, rows))
             if self.reads_all:
                 columns = (pick(bins, rows) for bins in block.bins)
@@ -237,31 +255,30 @@ class _Frontier:
             for position, bins in enumerate(columns):
                 cells = bins.astype(np.intp)
                 cells += first_cells
-                np.add.at(sums[position], cells, terms)
-                if counts is not None:
-                    counts[position] += np.bincount(cells, minlength=counts.shape[1])
-        filled = np.flatnonzero((sums.real if counts is None else counts) > 0)
-        return filled.astype(np.int32), pick(sums, filled), 0 if counts is None else pick(counts, filled)
+                for total, term in zip(sums[:, position], terms, strict=True):
+                    np.add.at(total, cells, term)
+        filled = np.flatnonzero(sums[-1 if self.growth.min_leaf_size > 1 else 0] != 0)
+        return filled.astype(np.int32), sums.reshape(len(sums), -1).take(filled, axis=1)
 
     def merged(self, histograms: Iterable[_Histograms]) -> np.ndarray:
-        """Weights, weighted labels and row counts of all tasks, each by node, candidate and bin."""
-        sums, counts = np.zeros(self.shape, complex).ravel(), np.zeros(self.shape).ravel()
-        for cells, task_sums, task_counts in histograms:
-            np.add.at(sums, cells, task_sums.view(complex))
-            counts[cells] += task_counts
+        """Weights, weighted labels and any row counts of all tasks, each by node, candidate and bin."""
+        totals = np.zeros((3 if self.growth.min_leaf_size > 1 else 2, math.prod(self.shape)))
+        for cells, sums in histograms:
+            for total, of_task in zip(totals, self.growth.totals(sums), strict=True):
+                np.add.at(total, cells, of_task.astype(float))
         n_nodes, n_candidates = self.candidates.shape
-        totals = np.stack([sums.real, sums.imag, counts]).reshape(3, -1, n_nodes + 1, self.n_bins)
+        totals = totals.reshape(len(totals), -1, n_nodes + 1, self.n_bins)
         return totals[:, self.candidates if self.reads_all else np.arange(n_candidates), np.arange(n_nodes)[:, None]]
 
     def best_splits(self, histograms: np.ndarray) -> _Splits:
         """The splits that remove most squared error; of equal ones, that on the first feature and the lowest bin."""
         left = histograms.cumsum(axis=-1)
         totals = np.stack([left, left[..., -1:] - left], axis=1).reshape(len(left), 2, len(self.nodes), -1)
-        weights = totals[0]
-        sizes = totals[2] if self.min_leaf_size > 1 else np.broadcast_to(np.inf, weights.shape)
+        weights, smallest = totals[0], self.growth.min_leaf_size
+        sizes = totals[2] if smallest > 1 else np.broadcast_to(np.inf, weights.shape)
         means = np.divide(totals[1], weights, out=np.zeros_like(weights), where=weights > 0)
         gap = np.abs(means[0] - means[1])
-        allowed = ((weights > 0) & (sizes >= self.min_leaf_size)).all(axis=0) & (gap > MEAN_TOLERANCE * abs(means[0]))
+        allowed = ((weights > 0) & (sizes >= smallest)).all(axis=0) & (gap > MEAN_TOLERANCE * abs(means[0]))
         gains = np.divide(weights.prod(axis=0) * gap**2, weights.sum(axis=0), out=np.zeros_like(gap), where=allowed)
         found, slots = gains.max(axis=1) > 0, np.arange(len(self.nodes))
         # A cut after the last bin leaves the whole node on the left.
@@ -276,26 +293,32 @@ class _Frontier:
         tree.feature[self.nodes], tree.cut[self.nodes] = splits.feature, splits.cut
         for steps in range(tree.depth - self.level):
             tree.mean[children << steps] = splits.means
-        return np.sort(children[splits.found & (splits.sizes >= 2 * self.min_leaf_size)])
+        return np.sort(children[splits.found & (splits.sizes >= 2 * self.growth.min_leaf_size)])
 
 
 _Keyed = tuple[tuple[int, int], _Histograms]
 
 
-def _keep_freed_memory() -> None:
-    """Once it has freed a large array, the C allocator reuses memory for smaller ones instead of mapping new pages."""
+def _prepare_worker() -> None:
+    """Keep memory management from costing more than the short tasks themselves.
+
+    Once it has freed a large array, the C allocator reuses memory for smaller ones instead of mapping new pages. And
+    the garbage collection after every task need not visit the objects of all imported modules again.
+    """
     np.empty(REUSED_BYTES, np.uint8)
+    if len(gc.get_objects()) > MOST_OBJECTS_VISITED:
+        gc.freeze()
 
 
 def _add_up(frontiers: Sequence[_Frontier], examples: Examples, task: int, cached: Iterable[tuple]) -> Iterator[_Keyed]:
-    _keep_freed_memory()
+    _prepare_worker()
     if blocks := [Block(*fields) for fields in cached]:
         for position, frontier in enumerate(frontiers):
             yield (position, task), frontier.histograms(blocks, examples)
 
 
 def _merge(frontiers: Sequence[_Frontier], histograms: Iterable[_Keyed]) -> Iterator[tuple[int, tuple]]:
-    _keep_freed_memory()
+    _prepare_worker()
     for position, parts in groupby(histograms, lambda keyed: keyed[0][0]):
         frontier = frontiers[position]
         yield position, tuple(frontier.best_splits(frontier.merged(part for _, part in parts)))
@@ -356,8 +379,7 @@ class BinnedRows:
                     seeds = np.random.SeedSequence(growth.seed % 2**64, spawn_key=(tree.number, level))
                     shuffled = np.random.default_rng(seeds).permuted(np.tile(features, (len(nodes), 1)), axis=1)
                     candidates = np.sort(shuffled[:, : growth.features_per_node])
-                    sizes = len(features), n_bins, growth.min_leaf_size
-                    frontiers.append(_Frontier(tree, level, nodes, candidates, *sizes))
+                    frontiers.append(_Frontier(tree, level, nodes, candidates, len(features), n_bins, growth))
             most_cells = max((frontier.candidates.size * n_bins for frontier in frontiers), default=1)
             per_pass = max(1, CELLS_PER_PASS // most_cells)
             for start in range(0, len(frontiers), per_pass):

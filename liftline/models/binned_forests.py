@@ -21,6 +21,8 @@ _POISSON_SHARES = np.cumsum([math.exp(-1) / math.factorial(times) for times in r
 # By a row's lot, how often a bootstrap sample holds it.
 TIMES_DRAWN = _POISSON_SHARES.searchsorted((np.arange(2**16) + 0.5) / 2**16).astype(np.int8)
 LOWEST_DRAWN_LOT = int(TIMES_DRAWN.searchsorted(1))
+# A smaller task would spend more on sending its histograms, whose size hardly depends on its rows, than on the rows.
+ROWS_PER_TASK = 250_000
 
 
 @dataclass(frozen=True)
@@ -52,8 +54,9 @@ def grow_classifier(rows: DataFrame, inputs: Sequence[Column | str], label: str,
     For a binary label, least squares chooses the same splits as Gini impurity.
     """
     forest, seed = settings.forest, settings.seed
-    growth = Growth(forest.depth, math.ceil(math.sqrt(len(inputs))), seed)
-    with BinnedRows(rows, inputs, [F.when(is_binary(label), F.col(label))], forest.bins, seed) as binned:
+    growth = Growth(forest.depth, math.ceil(math.sqrt(len(inputs))), seed, whole_numbers=True)
+    labels = F.when(is_binary(label), F.col(label))
+    with BinnedRows(rows, inputs, [labels], forest.bins, seed, rows_per_task=ROWS_PER_TASK) as binned:
         return AveragedTrees(binned.grow(range(forest.trees), partial(_bootstrap, seed), growth), binned.edges)
 
 
@@ -75,7 +78,8 @@ def grow_splits(
     forest, features, seed = settings.forest, settings.roles.features, settings.seed
     flags = {tree_no: position for position, group in enumerate(choosers) for tree_no in group}
     growth = Growth(forest.depth, len(features), seed, min_leaf_size)
-    with BinnedRows(rows, features, [weight, weight * label], forest.bins, seed, list(choosers.values())) as binned:
+    values, conditions = [weight, weight * label], list(choosers.values())
+    with BinnedRows(rows, features, values, forest.bins, seed, conditions, ROWS_PER_TASK) as binned:
         trees = binned.grow(flags, partial(_subsample, flags, row_share, seed), growth)
     splits = [
         dict(zip(SPLITS_SCHEMA.names, (tree.number, node, features[feature], threshold), strict=True))

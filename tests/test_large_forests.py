@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from liftline import Forest, Roles, Settings
+from liftline.models.binned import BinnedRows, Growth
 from liftline.models.causal_forest import choose_splits
 from liftline.models.components import fit_forest_classifier, predict
 from tests.helpers import assert_same_rows
@@ -29,3 +30,16 @@ def test_a_large_random_forest_recovers_the_chance_of_the_label(coarse_rows, cou
     scored = predict(fit_forest_classifier(coarse_rows, INPUTS, "visit", SETTINGS), coarse_rows, INPUTS, "p").toPandas()
     assert scored["p"].mean() == pytest.approx(scored["visit"].mean(), abs=0.01)
     assert np.corrcoef(scored["p"], scored["chance"])[0, 1] > 0.95
+
+
+@pytest.mark.parametrize("min_leaf_size", [1, 30])
+def test_whole_numbers_share_one_sum_and_give_the_same_trees(coarse_rows, min_leaf_size):
+    def examples(block, tree_no):
+        times = (block.lots(0, tree_no) % 4).astype(np.int8)
+        return slice(None), times, times * block.values[0]
+
+    with BinnedRows(coarse_rows, INPUTS, [2 * F.col("visit") - 1], 16, 0) as rows:
+        apart, shared = (rows.grow([0], examples, Growth(5, 2, 0, min_leaf_size, whole))[0] for whole in (False, True))
+    assert len(apart.rules(rows.edges)) > 15
+    assert shared.rules(rows.edges) == apart.rules(rows.edges)
+    np.testing.assert_array_equal(shared.mean, apart.mean)
