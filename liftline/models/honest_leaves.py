@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,6 +22,8 @@ from liftline.models.trees import Router, as_doubles, as_matrix, collect_model_t
 from liftline.settings import Roles
 
 RESIDUALS = ("treatment_residual", "outcome_residual")
+# So many running sums stay in the processor's cache while every tree adds to them.
+SUMS_AT_A_TIME = 2**14
 
 
 def leaf_totals(
@@ -104,6 +107,34 @@ def _effect_and_error(sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return effect, np.sqrt(spread * correction) / weight
 
 
+def _moments_by_leaf(table: pa.Table, router: Router) -> tuple[np.ndarray, np.ndarray]:
+    """By the router's leaf numbers, the two moments of each error group and whether the leaf holds any unit."""
+    known = pd.MultiIndex.from_tuples(router.leaves, names=["tree_no", "leaf_no"])
+    leaves = known.get_indexer(pd.MultiIndex.from_arrays([table[name].to_numpy() for name in known.names]))
+    if (leaves < 0).any():
+        raise KeyError("The leaf table names nodes that are no leaves of the forest's splits")
+    groups = table["error_group"].to_numpy().astype(np.intp)
+    moments = np.zeros((len(known), groups.max(initial=0) + 1, 2))
+    moments[leaves, groups] = as_matrix([table["mean_ty"], table["mean_tt"]]).T
+    return moments, np.bincount(leaves, minlength=len(known)) > 0
+
+
+def _estimates(
+    moments: np.ndarray, is_filled: np.ndarray, reached: Sequence[np.ndarray], n_units: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """From the units' leaves in each tree, their numbers of filled leaves, effects and standard errors."""
+    n_trees, effect, error = np.zeros(n_units, dtype=np.int32), np.empty(n_units), np.empty(n_units)
+    for leaf in reached:
+        n_trees += is_filled[leaf]
+    step = max(1, SUMS_AT_A_TIME // (2 * moments.shape[1]))
+    for start in range(0, n_units, step):
+        some, sums = slice(start, start + step), np.zeros((min(step, n_units - start), *moments.shape[1:]))
+        for leaf in reached:
+            sums += moments.take(leaf[some], axis=0)
+        effect[some], error[some] = _effect_and_error(sums)
+    return n_trees, effect, error
+
+
 class HonestForestModel(UpliftModel):
     """A forest whose parts are a ``splits`` table and the ``leaves`` table of ``leaf_moments``.
 
@@ -115,23 +146,16 @@ class HonestForestModel(UpliftModel):
     """
 
     def _score(self, rows: DataFrame) -> DataFrame:
-        table = self.parts["leaves"].to_pydict()
-        router = Router(self.parts["splits"], self.features, table["tree_no"])
-        numbers = {leaf: number for number, leaf in enumerate(router.leaves)}
-        row_leaves = [numbers[leaf] for leaf in zip(table["tree_no"], table["leaf_no"], strict=True)]
-        n_groups = max(table["error_group"], default=0) + 1
-        moments = np.zeros((len(numbers), n_groups, 2))
-        moments[row_leaves, table["error_group"]] = np.column_stack([table["mean_ty"], table["mean_tt"]])
-        is_filled = np.isin(np.arange(len(numbers)), row_leaves)
+        table = self.parts["leaves"]
+        router = Router(self.parts["splits"], self.features, table["tree_no"].unique().to_pylist())
+        moments, is_filled = _moments_by_leaf(table, router)
+        n_groups = moments.shape[1]
 
         @F.arrow_udf("n_trees int, tau_hat double, std_error double")
         def estimate(*inputs: pa.Array) -> pa.Array:
-            n_trees, sums = np.zeros(len(inputs[0]), dtype=np.int32), np.zeros((len(inputs[0]), n_groups, 2))
-            for leaf in router.route(as_matrix(inputs)):
-                n_trees += is_filled[leaf]
-                sums += moments.take(leaf, axis=0)
-            fields = [pa.array(field, from_pandas=True) for field in (n_trees, *_effect_and_error(sums))]
-            return pa.StructArray.from_arrays(fields, ["n_trees", "tau_hat", "std_error"])
+            fields = _estimates(moments, is_filled, list(router.route(as_matrix(inputs))), len(inputs[0]))
+            arrays = [pa.array(field, from_pandas=True) for field in fields]
+            return pa.StructArray.from_arrays(arrays, ["n_trees", "tau_hat", "std_error"])
 
         overall = self.parts["overall"]["effect"][0].as_py() if "overall" in self.parts else None
         result = F.col("_estimate")

@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+import tracemalloc
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -7,7 +9,7 @@ import pytest
 from pyspark.ml.regression import RandomForestRegressor
 
 from liftline import Forest
-from liftline.models import CausalForest
+from liftline.models import CausalForest, honest_leaves
 from liftline.models.causal_forest import with_intervals
 from liftline.models.components import examples, predict
 from liftline.models.forest_audit import with_contributions
@@ -85,3 +87,17 @@ def test_contributions_add_up_to_the_stored_forests_scores(spark, folder):
     assert_same_rows(explained.select(columns), expected)
     parts = explained.drop_columns(columns).to_pandas()
     np.testing.assert_allclose(parts.sum(axis=1), explained["tau_hat"], atol=1e-12)
+
+
+def test_standard_errors_need_no_array_of_all_units_by_all_error_groups():
+    rng, n_units = np.random.default_rng(3), 10_001
+    moments, reached = rng.random((50, 32, 2)), rng.integers(0, 50, (4, n_units))
+    sums, is_filled = moments[reached].sum(axis=0), np.arange(50) > 9
+    tracemalloc.start()
+    try:
+        found = honest_leaves._estimates(moments, is_filled, reached, n_units)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    np.testing.assert_allclose(found, [(reached > 9).sum(axis=0), *honest_leaves._effect_and_error(sums)], rtol=1e-12)
+    assert peak < sums.nbytes / 4
