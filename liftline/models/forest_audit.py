@@ -64,7 +64,7 @@ def grow_auditable_forest(
     choosers, uses = {}, {}
     for tree in range(settings.forest.trees):
         draw = random_uniform(roles.unit_id, settings.seed, f"tree {tree}")
-        uses[f"_use_{tree}"] = use = F.least(F.floor(2 * draw / sample_share), F.lit(NOT_DRAWN))
+        uses[f"_use_{tree}"] = use = F.least(F.floor(2 * draw / sample_share), F.lit(NOT_DRAWN)).cast("byte")
         choosers[range(tree, tree + 1)] = use == SPLITTING
     splits = choose_splits(residuals, choosers, settings, with_margin).combine_chunks()
 

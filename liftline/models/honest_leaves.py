@@ -26,6 +26,13 @@ RESIDUALS = ("treatment_residual", "outcome_residual")
 SUMS_AT_A_TIME = 2**14
 
 
+def _members(values: np.ndarray, group: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The columns of ``values`` whose unit has a group, and those groups. If all have one, nothing is copied."""
+    if group.null_count:
+        values, group = values.compress(group.is_valid().to_numpy(zero_copy_only=False), axis=1), group.drop_null()
+    return values, group.to_numpy()
+
+
 def leaf_totals(
     residuals: DataFrame, splits: pa.Table, features: Sequence[str], groups: Mapping[int, str], n_groups: int
 ) -> DataFrame:
@@ -39,13 +46,16 @@ def leaf_totals(
 
     def task_totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = {"n": np.zeros(n_cells, dtype=np.int64), "ty": np.zeros(n_cells), "tt": np.zeros(n_cells)}
-        for members, name in ((batch.filter(batch[name].is_valid()), name) for batch in batches for name in names):
-            t, y, group = (members[column].to_numpy() for column in (*RESIDUALS, name))
-            terms, trees = {"n": 1, "ty": t * y, "tt": t * t}, [tree for tree in groups if groups[tree] == name]
-            for leaf in router.route(as_matrix(members.columns[: len(features)]), trees):
-                cells = leaf * n_groups + group
-                for total, term in terms.items():
-                    np.add.at(totals[total], cells, term)
+        for batch in batches:
+            values = as_matrix(batch.columns[: len(features) + len(RESIDUALS)])
+            for name in names:
+                members, group = _members(values, batch[name])
+                t, y = members[len(features) :]
+                terms, trees = {"n": 1, "ty": t * y, "tt": t * t}, [tree for tree in groups if groups[tree] == name]
+                for leaf in router.route(members, trees):
+                    cells = leaf * n_groups + group
+                    for total, term in terms.items():
+                        np.add.at(totals[total], cells, term)
         reached = np.flatnonzero(totals["n"])
         leaf, group = np.divmod(reached, n_groups)
         keys = {"tree_no": leaves[leaf, 0], "leaf_no": leaves[leaf, 1], "group": group}

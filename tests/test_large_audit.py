@@ -1,8 +1,10 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 
 from liftline import Forest, Roles, Settings
+from liftline.models import honest_leaves
 from liftline.models.forest_audit import grow_auditable_forest
 
 
@@ -19,3 +21,10 @@ def test_trees_with_their_own_halves_share_their_passes_over_a_large_table(spark
     roots = nodes.query("node_no == 1")
     assert roots["feature"].count() == roots["effect"].nunique() == forest.trees
     assert np.min(nodes[["n_split", "n_estimate"]]) >= forest.min_leaf_size
+
+
+def test_trees_that_count_every_unit_share_one_copy_of_its_values():
+    values = np.arange(6.0).reshape(2, 3)
+    assert honest_leaves._members(values, pa.array([2, 0, 1]))[0] is values
+    some, groups = honest_leaves._members(values, pa.array([2, None, 1]))
+    assert (some.tolist(), groups.tolist()) == ([[0, 2], [3, 5]], [2, 1])
