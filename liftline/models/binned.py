@@ -2,7 +2,8 @@
 
 Spark ML keeps several objects per row and tree, and visits them one by one, which is slow on millions of rows. Here
 each level of the trees is a job too: tasks add up their blocks per node, feature and bin, a shuffle merges these
-histograms per tree, and only the best splits are collected.
+histograms per tree, and only the best splits are collected. The histograms of a single shallow tree are small enough
+to be collected themselves, which spares most rows below its root.
 """
 
 from __future__ import annotations
@@ -13,8 +14,8 @@ import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import groupby
-from operator import itemgetter
+from itertools import groupby, starmap
+from operator import itemgetter, methodcaller
 from typing import NamedTuple
 
 import numpy as np
@@ -36,6 +37,8 @@ FEWEST_ROWS_FOR_EDGES = 10_000
 CELLS_PER_PASS = 3_000_000
 # Near the root, comparing whole columns node by node is faster than looking up each row's rule.
 COLUMN_LEVELS = 4
+# Collecting one small sum from each of this many tasks is faster than merging them by a shuffle first.
+MOST_TASKS_COLLECTED = 4
 # Means that agree this closely differ by rounding alone.
 MEAN_TOLERANCE = 1e-9
 REUSED_BYTES, MOST_OBJECTS_VISITED = 30 * 2**20, 20_000
@@ -75,6 +78,11 @@ class Block(NamedTuple):
     def size(self) -> int:
         return self.bins.shape[1]
 
+    def part(self, rows: np.ndarray) -> Block:
+        """The bins and values of some rows. Read flags and draw lots before, since those go by position."""
+        values = tuple(pick(values, rows) for values in self.values)
+        return Block(self.place, self.bins.take(rows, axis=1, mode="wrap"), values, ())
+
     def flag(self, number: int) -> np.ndarray:
         return np.unpackbits(self.flags[number], count=self.size).view(bool)
 
@@ -89,6 +97,8 @@ class Block(NamedTuple):
 
 # For a block and a tree's number: the rows that it learns from, their weights, and their weighted labels.
 Examples = Callable[[Block, int], tuple[Positions, np.ndarray, np.ndarray]]
+# The weights and the weighted labels of all rows in a block, or in a part of one.
+Targets = Callable[[Block], tuple[np.ndarray, np.ndarray]]
 
 
 @dataclass(frozen=True)
@@ -324,6 +334,45 @@ def _merge(frontiers: Sequence[_Frontier], histograms: Iterable[_Keyed]) -> Iter
         yield position, tuple(frontier.best_splits(frontier.merged(part for _, part in parts)))
 
 
+def _node_histograms(
+    tree: Tree,
+    nodes: Sequence[int],
+    widths: Sequence[int],
+    draw: Callable[[Block], np.ndarray],
+    targets: Targets,
+    cached: Iterable[tuple],
+) -> np.ndarray:
+    """For some nodes of one level, a task's two sums in the bins of one feature after another.
+
+    Features are added up two at a time, in a table of the bins of one by those of the other, whose margins are their
+    histograms. Pairing the one with most bins with the one with fewest keeps these tables small.
+    """
+    _prepare_worker()
+    order, level = np.argsort(widths).tolist(), nodes[0].bit_length() - 1
+    pairs = [(order[place], order[-1 - place]) for place in range((len(order) + 1) // 2)]
+    tables = {(first, second): np.zeros((len(nodes), 2, widths[first] * widths[second])) for first, second in pairs}
+    for block in starmap(Block, cached):
+        drawn, reached = draw(block), tree.descend(block.bins, level)
+        for slot, node in enumerate(nodes):
+            # In the root, weighting the few undrawn rows by 0 is cheaper than picking the others.
+            members = block.part(np.flatnonzero(drawn & (reached == node))) if level else block
+            # Unpickled arrays hand on a copy of their dtype, with which scattered additions are many times slower.
+            terms = [(term if level else term * drawn).view(float) for term in targets(members)]
+            for (first, second), table in tables.items():
+                cells = (members.bins[first].astype(np.uint16) * widths[second] + members.bins[second]).astype(np.intp)
+                for total, term in zip(table[slot], terms, strict=True):
+                    np.add.at(total, cells, term)
+    margins = {}
+    for (first, second), table in tables.items():
+        table = table.reshape(len(nodes), 2, widths[first], widths[second])
+        margins |= {first: table.sum(axis=3), second: table.sum(axis=2)}
+    return np.concatenate([margins[feature] for feature in range(len(widths))], axis=2)
+
+
+def _sum_in_order(parts: Iterable[tuple[int, np.ndarray]]) -> np.ndarray:
+    return sum(part for _, part in sorted(parts, key=itemgetter(0)))
+
+
 class BinnedRows:
     """All of ``rows`` as ``Block``s, which stay cached until the ``with`` statement ends.
 
@@ -370,17 +419,10 @@ class BinnedRows:
 
     def grow(self, numbers: Iterable[int], examples: Examples, growth: Growth) -> list[Tree]:
         """Grow the trees with these numbers together, level by level."""
-        n_bins, features = max(map(len, self.edges)) + 1, np.arange(len(self.edges), dtype=np.int32)
         unsplit = {Tree(number, growth.depth): np.array([1]) for number in numbers}
         for level in range(growth.depth):
-            frontiers = []
-            for tree, nodes in unsplit.items():
-                if len(nodes):
-                    seeds = np.random.SeedSequence(growth.seed % 2**64, spawn_key=(tree.number, level))
-                    shuffled = np.random.default_rng(seeds).permuted(np.tile(features, (len(nodes), 1)), axis=1)
-                    candidates = np.sort(shuffled[:, : growth.features_per_node])
-                    frontiers.append(_Frontier(tree, level, nodes, candidates, len(features), n_bins, growth))
-            most_cells = max((frontier.candidates.size * n_bins for frontier in frontiers), default=1)
+            frontiers = [self._frontier(tree, level, nodes, growth) for tree, nodes in unsplit.items() if len(nodes)]
+            most_cells = max((frontier.candidates.size * frontier.n_bins for frontier in frontiers), default=1)
             per_pass = max(1, CELLS_PER_PASS // most_cells)
             for start in range(0, len(frontiers), per_pass):
                 some = frontiers[start : start + per_pass]
@@ -388,6 +430,50 @@ class BinnedRows:
                     unsplit[some[position].tree] = some[position].split(_Splits(*splits))
         return list(unsplit)
 
+    def grow_shallow(self, number: int, targets: Targets, row_share: float, lightest: float, growth: Growth) -> Tree:
+        """Grow one tree with few nodes and no smallest leaf on a share of the rows, which weigh ``lightest`` or more.
+
+        Of two children only the lighter one is added up. The other's histograms are what is left of their parent's.
+        """
+        widths = [len(edges) + 1 for edges in self.edges]
+        in_use = np.arange(max(widths)) < np.array(widths)[:, None]
+        tree, nodes, known = Tree(number, growth.depth), np.array([1]), {}
+
+        def lighter_child(node: int) -> int:
+            weights = known[node][0, tree.feature[node]]
+            return 2 * node + int(2 * weights[: int(tree.cut[node]) + 1].sum() > weights.sum())
+
+        draw = methodcaller("drawn", growth.seed, number, row_share)
+        for level in range(growth.depth):
+            added = [lighter_child(node // 2) for node in nodes[::2].tolist()] if level else [1]
+            histograms = np.zeros((len(added), 2, *in_use.shape))
+            histograms[..., in_use] = self._total(partial(_node_histograms, tree, added, widths, draw, targets))
+            for node, own in zip(added, histograms, strict=True):
+                known[node] = own
+                if level:
+                    rest = known[node // 2] - own
+                    # What rounding leaves in an emptied bin must not pass for a row.
+                    known[node ^ 1] = np.where(rest[0] > lightest / 2, rest, 0)
+            frontier = self._frontier(tree, level, nodes, growth)
+            offered = [known[node][:, features] for node, features in zip(nodes, frontier.candidates, strict=True)]
+            nodes = frontier.split(frontier.best_splits(np.stack(offered, axis=1)))
+            if not len(nodes):
+                break
+        return tree
+
+    def _frontier(self, tree: Tree, level: int, nodes: np.ndarray, growth: Growth) -> _Frontier:
+        n_bins, features = max(map(len, self.edges)) + 1, np.arange(len(self.edges), dtype=np.int32)
+        seeds = np.random.SeedSequence(growth.seed % 2**64, spawn_key=(tree.number, level))
+        shuffled = np.random.default_rng(seeds).permuted(np.tile(features, (len(nodes), 1)), axis=1)
+        candidates = np.sort(shuffled[:, : growth.features_per_node])
+        return _Frontier(tree, level, nodes, candidates, len(features), n_bins, growth)
+
+    def _total(self, add_up: Callable[[Iterable[tuple]], np.ndarray]) -> np.ndarray:
+        parts = self._blocks.mapPartitionsWithIndex(lambda task, cached: [(task, add_up(cached))])
+        if parts.getNumPartitions() <= MOST_TASKS_COLLECTED:
+            return _sum_in_order(parts.collect())
+        return parts.repartition(1).mapPartitions(lambda merged: [_sum_in_order(merged)]).collect()[0]
+
     def _best_splits(self, frontiers: Sequence[_Frontier], examples: Examples) -> list[tuple[int, tuple]]:
         n_cells = self._blocks.getNumPartitions() * sum(math.prod(frontier.shape) for frontier in frontiers)
         # Adding the tasks' histograms in a fixed order keeps rounding from breaking ties differently between runs.

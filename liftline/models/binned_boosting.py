@@ -27,6 +27,8 @@ from liftline.sources.files import temporary_folder, write_bytes
 ROUNDS_PER_UPDATE = 5
 # One level of one tree is so little work per row that a smaller task would spend most of its time starting.
 ROWS_PER_TASK = 400_000
+# Deeper trees have too many nodes to add them up one by one and collect their histograms.
+MOST_SHALLOW_LEVELS = 4
 SAVED_NODES = """treeID int, nodeData struct<
     id: int, prediction: double, impurity: double, impurityStats: array<double>, rawCount: long, gain: double,
     leftChild: int, rightChild: int,
@@ -62,19 +64,27 @@ def _boost(binned: BinnedRows, descent: Descent, positive_weight: float, boostin
         if not 0 < getattr(boosting, name) <= 1:
             raise ValueError(f"The {name} must be above 0 and at most 1, not {getattr(boosting, name)}")
 
-    def examples(recent: Sequence[Tree], block: Block, tree_no: int) -> tuple[Positions, np.ndarray, np.ndarray]:
+    def targets(recent: Sequence[Tree], tree_no: int, block: Block) -> tuple[np.ndarray, np.ndarray]:
         labels, margins = _with_trees(recent, boosting, block).values
-        weights = block.drawn(seed, tree_no, boosting.row_share).astype(float)
-        if positive_weight != 1:
-            weights *= np.where(labels > 0, positive_weight, 1.0)
-        return ALL_ROWS, weights, weights * (descent(labels, margins) if tree_no else labels)
+        weights = np.ones(block.size) if positive_weight == 1 else np.where(labels > 0, positive_weight, 1.0)
+        return weights, weights * (descent(labels, margins) if tree_no else labels)
+
+    def examples(recent: Sequence[Tree], block: Block, tree_no: int) -> tuple[Positions, np.ndarray, np.ndarray]:
+        drawn = block.drawn(seed, tree_no, boosting.row_share)
+        return ALL_ROWS, *(term * drawn for term in targets(recent, tree_no, block))
+
+    def grow(recent: Sequence[Tree], tree_no: int) -> Tree:
+        if boosting.depth > MOST_SHALLOW_LEVELS:
+            return binned.grow([tree_no], partial(examples, recent), growth)[0]
+        lightest = min(1.0, positive_weight)
+        return binned.grow_shallow(tree_no, partial(targets, recent, tree_no), boosting.row_share, lightest, growth)
 
     growth, trees, recent = Growth(boosting.depth, math.ceil(boosting.feature_share * len(binned.edges)), seed), [], []
     for tree_no in range(boosting.rounds):
         if len(recent) == ROUNDS_PER_UPDATE:
             binned.update(partial(_with_trees, recent, boosting))
             trees, recent = trees + recent, []
-        recent = recent + binned.grow([tree_no], partial(examples, recent), growth)
+        recent = [*recent, grow(recent, tree_no)]
     return trees + recent
 
 

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from liftline import Boosting, Settings
+from liftline.models import binned, binned_boosting
 from liftline.models.components import fit_boosted_classifier, fit_boosted_regressor, predict
 from tests.helpers import assert_same_rows
 
@@ -46,3 +47,27 @@ def test_a_constant_label_gives_bare_roots(coarse_rows, count_as_large):
     model = fit_boosted_regressor(rows, INPUTS, "label", Settings(boosting=Boosting(rounds=2)))
     assert model.totalNumNodes == 2
     assert predict(model, rows, INPUTS, "p").select("p").distinct().collect() == [(0.25,)]
+
+
+@pytest.mark.parametrize("most_tasks_collected", [1, 4])
+def test_subtracting_histograms_changes_no_prediction(coarse_rows, count_as_large, monkeypatch, most_tasks_collected):
+    count_as_large()
+    monkeypatch.setattr(binned, "MOST_TASKS_COLLECTED", most_tasks_collected)
+    inputs, settings = [*INPUTS[:2], "treatment_residual"], Settings(boosting=Boosting(rounds=3, depth=4))
+    subtracted = fit_boosted_classifier(coarse_rows, inputs, "visit", settings, positive_weight=2.3)
+    monkeypatch.setattr(binned_boosting, "MOST_SHALLOW_LEVELS", 0)
+    added = fit_boosted_classifier(coarse_rows, inputs, "visit", settings, positive_weight=2.3)
+    assert_same_rows(*(predict(model, coarse_rows, inputs, "p") for model in (subtracted, added)))
+
+
+def test_below_the_root_at_most_half_the_rows_are_added_up(spark, coarse_rows, count_as_large, monkeypatch):
+    count_as_large()
+    visited = spark.sparkContext.accumulator(0)
+
+    def descent(labels, margins):
+        visited.add(len(labels))
+        return labels - margins
+
+    monkeypatch.setattr(binned_boosting, "_squared_descent", descent)
+    fit_boosted_regressor(coarse_rows, INPUTS, "chance", Settings(boosting=Boosting(rounds=2, depth=3)))
+    assert coarse_rows.count() < visited.value <= 2 * coarse_rows.count()
