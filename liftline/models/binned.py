@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame
 
 from liftline.functions.values import column
 from liftline.models.trees import as_matrix
+from liftline.runtime import once_for
 
 # Up to this many rows, starting Python tasks costs about as much as they save.
 MOST_ROWS_UNBINNED = 200_000
@@ -49,9 +50,13 @@ ALL_ROWS = slice(None)
 Positions = np.ndarray | slice
 
 
+def _size(rows: DataFrame) -> int:
+    return once_for(rows, "size", rows.count)
+
+
 def is_worth_binning(rows: DataFrame, depth: int, bins: int) -> bool:
     """Whether the table is large, and the bins fit a byte and one tree's histograms a task."""
-    return 0 < depth <= MOST_LEVELS and bins <= MOST_BINS and rows.count() > MOST_ROWS_UNBINNED
+    return 0 < depth <= MOST_LEVELS and bins <= MOST_BINS and _size(rows) > MOST_ROWS_UNBINNED
 
 
 def pick(values: np.ndarray, positions: Positions) -> np.ndarray:
@@ -393,7 +398,7 @@ class BinnedRows:
     ) -> None:
         columns = [*(column(value).cast("double") for value in (*inputs, *values)), *flags]
         table = rows.select(*(value.alias(f"_{position}") for position, value in enumerate(columns)))
-        n_rows = max(1, rows.count())
+        n_rows = max(1, _size(rows))
         share = min(1.0, max(n_bins**2, FEWEST_ROWS_FOR_EDGES) / n_rows)
         sample = table.select(table.columns[: len(inputs)]).sample(share, seed).toArrow()
         self.edges = [_edges(feature.to_numpy(), n_bins) for feature in sample.columns]

@@ -14,6 +14,7 @@ from liftline import Boosting, Forest, Settings
 from liftline.models import XLearner
 from liftline.models.base import training_set
 from liftline.models.causal_forest import stored_residuals
+from liftline.models.components import fit_forest_classifier
 from liftline.runtime import in_parallel, once_for
 
 TINY = Settings(boosting=Boosting(rounds=1, depth=1), forest=Forest(trees=2, depth=1))
@@ -48,3 +49,12 @@ def test_a_failure_is_not_remembered_and_a_result_goes_with_its_rows(spark):
     del table
     gc.collect()
     assert result() is None
+
+
+def test_large_fits_on_the_same_rows_count_them_once(rows, count_as_large):
+    count_as_large()
+    fold = rows.where("unit_id % 2 = 0")
+    fold.count = Mock(wraps=fold.count)
+    for label in ("treatment", "visit"):
+        fit_forest_classifier(fold, TINY.roles.features, label, TINY)
+    assert fold.count.call_count == 1
