@@ -24,7 +24,7 @@ from pyspark import StorageLevel, TaskContext
 from pyspark.sql import Column, DataFrame
 
 from liftline.functions.values import column
-from liftline.models.trees import as_matrix
+from liftline.models.trees import COLUMN_LEVELS, as_matrix
 from liftline.runtime import once_for
 
 # Up to this many rows, starting Python tasks costs about as much as they save.
@@ -36,8 +36,6 @@ ROWS_PER_BLOCK = 32_768
 FEWEST_ROWS_FOR_EDGES = 10_000
 # The histogram cells that a task holds at a time; trees that would add more wait for another pass.
 CELLS_PER_PASS = 3_000_000
-# Near the root, comparing whole columns node by node is faster than looking up each row's rule.
-COLUMN_LEVELS = 4
 # Collecting one small sum from each of this many tasks is faster than merging them by a shuffle first.
 MOST_TASKS_COLLECTED = 4
 # Means that agree this closely differ by rounding alone.

@@ -7,7 +7,7 @@ a row is a leaf.
 
 from __future__ import annotations
 
-from collections.abc import Container, Iterable, Iterator, Sequence
+from collections.abc import Container, Iterable, Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +19,8 @@ from liftline.settings import MAX_MODEL_ROWS
 from liftline.sources.files import temporary_folder
 
 SPLITS_SCHEMA = pa.schema({"tree_no": "int64", "node_no": "int64", "feature": "string", "threshold": "double"})
+# Near the root, comparing whole columns node by node is faster than looking up each row's rule.
+COLUMN_LEVELS = 4
 
 
 def collect_model_table(table: DataFrame) -> pa.Table:
@@ -61,6 +63,24 @@ def as_doubles(names: Iterable[str]) -> list[Column]:
     return [F.col(name).cast("double") for name in names]
 
 
+def _top(
+    tree: int, depth: int, slot_of: Mapping[tuple[int, int], int], slots: Sequence[tuple]
+) -> tuple[list[list[tuple]], np.ndarray]:
+    """A tree's first levels as lists of (node, feature, threshold), and the slot of each node that they lead to.
+
+    The units of a higher leaf keep going left.
+    """
+    levels, ends = [[] for _ in range(depth)], np.zeros(2 ** (depth + 1), np.intp)
+    for node in range(1, len(ends)):
+        if (slot := slot_of.get((tree, node))) is not None:
+            (feature, threshold, _, leaf), level = slots[slot], node.bit_length() - 1
+            if leaf < 0 and level < depth:
+                levels[level].append((node, feature, threshold))
+            else:
+                ends[node << (depth - level)] = slot
+    return levels, ends
+
+
 class Router:
     """Sends a batch of units down every tree at once, inside a task.
 
@@ -84,6 +104,8 @@ class Router:
                 slots.append((0, np.inf, len(slots), len(self.leaves)))
                 self.leaves.append((tree, node_no))
         self._depths = depths
+        near_root = {node: slot for slot, node in enumerate(nodes) if node[1] < 2 ** (COLUMN_LEVELS + 1)}
+        self._tops = {tree: _top(tree, min(depth, COLUMN_LEVELS), near_root, slots) for tree, depth in depths.items()}
         fields = (np.array([slot[field] for slot in slots]) for field in range(4))
         self._feature, self._threshold, self._left, self._leaf = fields
 
@@ -91,9 +113,15 @@ class Router:
         """For a matrix of features by units, yield the units' leaf numbers tree by tree, in all or the given trees."""
         n_units = values.shape[1]
         flat, units, starts = values.ravel(), np.arange(n_units), self._feature * n_units
-        for root, (tree, depth) in enumerate(self._depths.items()):
+        for tree, depth in self._depths.items():
             if trees is None or tree in trees:
-                slots = np.full(n_units, root)
-                for _ in range(depth):
+                (levels, ends), nodes = self._tops[tree], np.ones(n_units, np.uint8)
+                for rules in levels:
+                    goes_right = np.zeros(n_units, bool)
+                    for node, feature, threshold in rules:
+                        goes_right |= (nodes == node) & (values[feature] > np.float64(threshold))
+                    nodes += nodes + goes_right.view(np.uint8)
+                slots = ends.take(nodes, mode="wrap")
+                for _ in range(len(levels), depth):
                     slots = self._left[slots] + (flat[starts[slots] + units] > self._threshold[slots])
                 yield self._leaf[slots]

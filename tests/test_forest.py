@@ -101,3 +101,12 @@ def test_standard_errors_need_no_array_of_all_units_by_all_error_groups():
         tracemalloc.stop()
     np.testing.assert_allclose(found, [(reached > 9).sum(axis=0), *honest_leaves._effect_and_error(sums)], rtol=1e-12)
     assert peak < sums.nbytes / 4
+
+
+@pytest.mark.parametrize("column_levels", [0, 2, 4])
+def test_leaves_above_and_below_the_levels_compared_by_column_are_reached(monkeypatch, column_levels):
+    monkeypatch.setattr("liftline.models.trees.COLUMN_LEVELS", column_levels)
+    staircase = pa.table([[0] * 6, [1, 3, 7, 15, 31, 63], ["a"] * 6, list(range(6))], schema=SPLITS_SCHEMA)
+    router = Router(staircase, ["a"])
+    (leaves,) = router.route(np.arange(7.0)[None])
+    assert [router.leaves[leaf][1] for leaf in leaves] == [2, 6, 14, 30, 62, 126, 127]
