@@ -2,8 +2,8 @@
 
 Spark ML keeps several objects per row and tree, and visits them one by one, which is slow on millions of rows. Here
 each level of the trees is a job too: tasks add up their blocks per node, feature and bin, a shuffle merges these
-histograms per tree, and only the best splits are collected. The histograms of a single shallow tree are small enough
-to be collected themselves, which spares most rows below its root.
+histograms per tree, and only the best splits are collected. Of two children only the lighter one is added up, since
+the other is what is left of their parent. The histograms of a single shallow tree are small enough to be collected.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from __future__ import annotations
 import gc
 import math
 import pickle
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import groupby, starmap
@@ -34,8 +34,10 @@ MOST_BINS, MOST_LEVELS = 256, 12
 NO_CUT = MOST_BINS - 1
 ROWS_PER_BLOCK = 32_768
 FEWEST_ROWS_FOR_EDGES = 10_000
-# The histogram cells that a task holds at a time; trees that would add more wait for another pass.
-CELLS_PER_PASS = 3_000_000
+# The histogram cells that a task could fill in one pass, if trees were full; further trees are grown afterwards.
+CELLS_PER_PASS = 10_000_000
+# The lighter children of a level hold about this share of its rows.
+LIGHTER_SHARE = 0.25
 # Collecting one small sum from each of this many tasks is faster than merging them by a shuffle first.
 MOST_TASKS_COLLECTED = 4
 # Means that agree this closely differ by rounding alone.
@@ -44,6 +46,7 @@ REUSED_BYTES, MOST_OBJECTS_VISITED = 30 * 2**20, 20_000
 # Whole weights take the low bits of a long and whole weighted labels the others, so one addition serves both.
 WEIGHT_BITS = 32
 ALL_ROWS = slice(None)
+ROOT_LEVELS = ((np.array([1]), np.array([1])),)
 
 Positions = np.ndarray | slice
 
@@ -98,7 +101,7 @@ class Block(NamedTuple):
         return self.lots(seed, tree_no) <= np.uint16(np.ceil(share * 2**16) - 1)
 
 
-# For a block and a tree's number: the rows that it learns from, their weights, and their weighted labels.
+# For a block and a tree's number: a mask or slice of the rows it learns from, and all weights and weighted labels.
 Examples = Callable[[Block, int], tuple[Positions, np.ndarray, np.ndarray]]
 # The weights and the weighted labels of all rows in a block, or in a part of one.
 Targets = Callable[[Block], tuple[np.ndarray, np.ndarray]]
@@ -117,13 +120,25 @@ class Growth:
     min_leaf_size: int = 1
     whole_numbers: bool = False
 
+    @property
+    def counts_rows(self) -> bool:
+        """Besides sizing leaves, counts tell an emptied bin from what rounding leaves in it."""
+        return self.min_leaf_size > 1 or not self.whole_numbers
+
+    def subtracts(self, n_features: int) -> bool:
+        """Whether every feature of the lighter children is less to add up than the chosen features of all children."""
+        return LIGHTER_SHARE * n_features < self.features_per_node
+
+    def features_read(self, n_features: int) -> int:
+        return n_features if self.subtracts(n_features) else self.features_per_node
+
     def terms(self, weights: np.ndarray, weighted_labels: np.ndarray) -> list[np.ndarray]:
-        """What rows add to the sums of their cells. The last term counts them, if leaves have a smallest size."""
+        """What rows add to the sums of their cells. With ``counts_rows``, the last term counts them."""
         if self.whole_numbers:
             terms = [(weighted_labels.astype(np.int64) << WEIGHT_BITS) + weights.astype(np.int64)]
         else:
             terms = [weights.astype(float), weighted_labels.astype(float)]
-        return [*terms, np.ones_like(terms[0])] if self.min_leaf_size > 1 else terms
+        return [*terms, np.ones_like(terms[0])] if self.counts_rows else terms
 
     def totals(self, sums: np.ndarray) -> Sequence[np.ndarray]:
         """From sums of ``terms``, those of weights and of weighted labels, and any row counts."""
@@ -218,70 +233,92 @@ class _Splits(NamedTuple):
     cut: np.ndarray
     means: np.ndarray
     sizes: np.ndarray
+    lighter_side: np.ndarray
 
 
 # The cells that hold any row, and their sums of each of ``Growth.terms``.
 _Histograms = tuple[np.ndarray, np.ndarray]
+# At one level of a tree, the nodes that may still split and the nodes whose rows are added up, both in rising order.
+_Level = tuple[np.ndarray, np.ndarray]
 
 
 @dataclass(frozen=True)
 class _Frontier:
-    """The ``nodes`` at one level of a tree that may still split, and the ``candidates`` among the features for each."""
+    """A tree's ``levels`` so far, and the ``candidates`` among the features for each node that may split in the last."""
 
     tree: Tree
-    level: int
-    nodes: np.ndarray
+    levels: tuple[_Level, ...]
     candidates: np.ndarray
     n_features: int
     n_bins: int
     growth: Growth
 
     @property
-    def reads_all(self) -> bool:
-        """Reading every feature is faster than picking most of them row by row."""
-        return 2 * self.candidates.shape[1] > self.n_features
+    def level(self) -> int:
+        return len(self.levels) - 1
 
     @property
-    def shape(self) -> tuple[int, int]:
-        return self.n_features if self.reads_all else self.candidates.shape[1], (len(self.nodes) + 1) * self.n_bins
+    def nodes(self) -> np.ndarray:
+        return self.levels[-1][0]
+
+    @property
+    def subtracts(self) -> bool:
+        return self.growth.subtracts(self.n_features)
+
+    def _shape(self, added: np.ndarray) -> tuple[int, int]:
+        return self.growth.features_read(self.n_features), len(added) * self.n_bins
 
     def histograms(self, blocks: Sequence[Block], examples: Examples) -> _Histograms:
-        """The totals of one task's blocks."""
-        n_nodes = len(self.nodes)
-        # The rows of finished nodes go to a spare slot at the end.
-        slot_of = np.full(2 ** (self.level + 1), n_nodes)
-        slot_of[self.nodes] = np.arange(n_nodes)
-        picked = np.pad(self.candidates, ((0, 1), (0, 0))).T.astype(np.intp)
-        sums = None
+        """The totals of one task's blocks in the last level."""
+        added, sums = self.levels[-1][1], None
+        slot_of = np.full(2 ** (self.level + 1), -1)
+        slot_of[added] = np.arange(len(added))
         for block in blocks:
-            rows, weights, weighted_labels = examples(block, self.tree.number)
-            terms = self.growth.terms(weights, weighted_labels)
-            if sums is None:
-                sums = np.zeros((len(terms), *self.shape), terms[0].dtype)
+            drawn, weights, weighted_labels = examples(block, self.tree.number)
+            rows = _listed(drawn, block.size) if isinstance(drawn, slice) else np.flatnonzero(drawn)
             slots = pick(slot_of, self.tree.descend(block.bins, self.level, rows))
-            if self.reads_all:
-                columns = (pick(bins, rows) for bins in block.bins)
+            wanted = np.flatnonzero(slots >= 0)
+            rows, slots = pick(rows, wanted), pick(slots, wanted)
+            terms = self.growth.terms(pick(weights, rows), pick(weighted_labels, rows))
+            if sums is None:
+                sums = np.zeros((len(terms), *self._shape(added)), terms[0].dtype)
+            if self.subtracts:
+                bins = block.bins.take(rows, axis=1, mode="wrap")
             else:
-                positions = _listed(rows, block.size)
-                columns = (pick(block.bins, pick(starts, slots) + positions) for starts in picked * block.size)
-            first_cells = slots * self.n_bins
-            for position, bins in enumerate(columns):
-                cells = bins.astype(np.intp)
-                cells += first_cells
-                for total, term in zip(sums[:, position], terms, strict=True):
-                    np.add.at(total, cells, term)
-        filled = np.flatnonzero(sums[-1 if self.growth.min_leaf_size > 1 else 0] != 0)
+                starts = self.candidates.T.astype(np.intp) * block.size
+                bins = pick(block.bins, starts.take(slots, axis=1, mode="wrap") + rows)
+            cells = bins.astype(np.intp)
+            cells += slots * self.n_bins
+            for totals, term in zip(sums, terms, strict=True):
+                for total, own_cells in zip(totals, cells, strict=True):
+                    np.add.at(total, own_cells, term)
+        filled = np.flatnonzero(sums[-1] != 0)
         return filled.astype(np.int32), sums.reshape(len(sums), -1).take(filled, axis=1)
 
-    def merged(self, histograms: Iterable[_Histograms]) -> np.ndarray:
-        """Weights, weighted labels and any row counts of all tasks, each by node, candidate and bin."""
-        totals = np.zeros((3 if self.growth.min_leaf_size > 1 else 2, math.prod(self.shape)))
-        for cells, sums in histograms:
-            for total, of_task in zip(totals, self.growth.totals(sums), strict=True):
-                np.add.at(total, cells, of_task.astype(float))
+    def merged(self, histograms: Iterable[tuple[int, _Histograms]]) -> np.ndarray:
+        """Weights, weighted labels and any row counts of all tasks, each by node, candidate and bin.
+
+        The tasks' histograms come with their level, lowest first. Subtracting needs those of all levels so far.
+        """
+        n_sums, tells_size = (3, 2) if self.growth.counts_rows else (2, 0)
+        totals = None
+        for level, parts in groupby(histograms, itemgetter(0)):
+            (nodes, added), parents = self.levels[level], totals
+            totals = np.zeros((n_sums, math.prod(self._shape(added))))
+            for _, (cells, sums) in parts:
+                cells = cells.astype(np.intp)
+                for total, of_task in zip(totals, self.growth.totals(sums), strict=True):
+                    np.add.at(total, cells, of_task.astype(float))
+            totals = totals.reshape(n_sums, -1, len(added), self.n_bins)
+            if self.subtracts and level:
+                rest = parents.take(self.levels[level - 1][0].searchsorted(added // 2), axis=2)
+                rest -= totals
+                rest *= rest[tells_size] > 0
+                pair = (added // 2).searchsorted(nodes // 2)
+                slots = np.where(added[pair] == nodes, pair, pair + len(added))
+                totals = np.concatenate([totals, rest], axis=2).take(slots, axis=2)
         n_nodes, n_candidates = self.candidates.shape
-        totals = totals.reshape(len(totals), -1, n_nodes + 1, self.n_bins)
-        return totals[:, self.candidates if self.reads_all else np.arange(n_candidates), np.arange(n_nodes)[:, None]]
+        return totals[:, self.candidates if self.subtracts else np.arange(n_candidates), np.arange(n_nodes)[:, None]]
 
     def best_splits(self, histograms: np.ndarray) -> _Splits:
         """The splits that remove most squared error; of equal ones, that on the first feature and the lowest bin."""
@@ -298,18 +335,22 @@ class _Frontier:
         best = np.where(found, gains.argmax(axis=1), self.n_bins - 1)
         cut = np.where(found, best % self.n_bins, NO_CUT).astype(np.uint8)
         feature = self.candidates[slots, best // self.n_bins]
-        return _Splits(found, feature, cut, means[:, slots, best], sizes[:, slots, best])
+        lighter_side = (totals[2] if len(totals) > 2 else weights)[:, slots, best].argmin(axis=0)
+        return _Splits(found, feature, cut, means[:, slots, best], sizes[:, slots, best], lighter_side)
 
-    def split(self, splits: _Splits) -> np.ndarray:
-        """Record the splits in the tree, and return the children that are large enough to split in turn."""
+    def split(self, splits: _Splits) -> tuple[_Level, ...]:
+        """Record the splits in the tree, and add the level of the children that are large enough to split in turn."""
         tree, children = self.tree, np.stack([2 * self.nodes, 2 * self.nodes + 1])
         tree.feature[self.nodes], tree.cut[self.nodes] = splits.feature, splits.cut
         for steps in range(tree.depth - self.level):
             tree.mean[children << steps] = splits.means
-        return np.sort(children[splits.found & (splits.sizes >= 2 * self.growth.min_leaf_size)])
+        may_split = splits.found & (splits.sizes >= 2 * self.growth.min_leaf_size)
+        nodes, lighter = np.sort(children[may_split]), (children[0] + splits.lighter_side)[may_split.any(axis=0)]
+        return *self.levels, (nodes, lighter if self.subtracts else nodes)
 
 
-_Keyed = tuple[tuple[int, int], _Histograms]
+# Under the numbers of their tree, level and task.
+_Keyed = tuple[tuple[int, int, int], _Histograms]
 
 
 def _prepare_worker() -> None:
@@ -326,15 +367,15 @@ def _prepare_worker() -> None:
 def _add_up(frontiers: Sequence[_Frontier], examples: Examples, task: int, cached: Iterable[tuple]) -> Iterator[_Keyed]:
     _prepare_worker()
     if blocks := [Block(*fields) for fields in cached]:
-        for position, frontier in enumerate(frontiers):
-            yield (position, task), frontier.histograms(blocks, examples)
+        for frontier in frontiers:
+            yield (frontier.tree.number, frontier.level, task), frontier.histograms(blocks, examples)
 
 
-def _merge(frontiers: Sequence[_Frontier], histograms: Iterable[_Keyed]) -> Iterator[tuple[int, tuple]]:
+def _merge(frontiers: Mapping[int, _Frontier], histograms: Iterable[_Keyed]) -> Iterator[tuple[int, tuple]]:
     _prepare_worker()
-    for position, parts in groupby(histograms, lambda keyed: keyed[0][0]):
-        frontier = frontiers[position]
-        yield position, tuple(frontier.best_splits(frontier.merged(part for _, part in parts)))
+    for number, parts in groupby(histograms, lambda keyed: keyed[0][0]):
+        if frontier := frontiers.get(number):
+            yield number, tuple(frontier.best_splits(frontier.merged((key[1], part) for key, part in parts)))
 
 
 def _node_histograms(
@@ -422,16 +463,29 @@ class BinnedRows:
 
     def grow(self, numbers: Iterable[int], examples: Examples, growth: Growth) -> list[Tree]:
         """Grow the trees with these numbers together, level by level."""
-        unsplit = {Tree(number, growth.depth): np.array([1]) for number in numbers}
+        numbers, n_features = list(numbers), len(self.edges)
+        most_added = 2 ** max(0, growth.depth - 1 - growth.subtracts(n_features))
+        per_pass = max(1, CELLS_PER_PASS // (most_added * growth.features_read(n_features) * self._n_bins))
+        groups = (numbers[start : start + per_pass] for start in range(0, len(numbers), per_pass))
+        return [tree for group in groups for tree in self._grow_group(group, per_pass, examples, growth)]
+
+    def _grow_group(self, numbers: Sequence[int], per_task: int, examples: Examples, growth: Growth) -> list[Tree]:
+        """Parents' histograms are read again from the shuffles of the earlier levels, which are partitioned alike."""
+        n_merges = min(len(numbers), math.ceil(len(numbers) * self._blocks.getNumPartitions() / per_task))
+        trees, by_tree, known = [Tree(number, growth.depth) for number in numbers], itemgetter(0), None
+        levels = dict.fromkeys(trees, ROOT_LEVELS)
         for level in range(growth.depth):
-            frontiers = [self._frontier(tree, level, nodes, growth) for tree, nodes in unsplit.items() if len(nodes)]
-            most_cells = max((frontier.candidates.size * frontier.n_bins for frontier in frontiers), default=1)
-            per_pass = max(1, CELLS_PER_PASS // most_cells)
-            for start in range(0, len(frontiers), per_pass):
-                some = frontiers[start : start + per_pass]
-                for position, splits in self._best_splits(some, examples):
-                    unsplit[some[position].tree] = some[position].split(_Splits(*splits))
-        return list(unsplit)
+            growing = (tree for tree in trees if len(levels[tree][-1][0]))
+            if not (frontiers := {tree.number: self._frontier(tree, levels[tree], growth) for tree in growing}):
+                break
+            added = self._blocks.mapPartitionsWithIndex(partial(_add_up, list(frontiers.values()), examples))
+            added = added.partitionBy(n_merges, by_tree)
+            known = known.union(added) if level and growth.subtracts(len(self.edges)) else added
+            # Adding the tasks' histograms in a fixed order keeps rounding from breaking ties differently between runs.
+            in_order = known.repartitionAndSortWithinPartitions(n_merges, by_tree)
+            for number, splits in in_order.mapPartitions(partial(_merge, frontiers)).collect():
+                levels[frontiers[number].tree] = frontiers[number].split(_Splits(*splits))
+        return trees
 
     def grow_shallow(self, number: int, targets: Targets, row_share: float, lightest: float, growth: Growth) -> Tree:
         """Grow one tree with few nodes and no smallest leaf on a share of the rows, which weigh ``lightest`` or more.
@@ -440,7 +494,7 @@ class BinnedRows:
         """
         widths = [len(edges) + 1 for edges in self.edges]
         in_use = np.arange(max(widths)) < np.array(widths)[:, None]
-        tree, nodes, known = Tree(number, growth.depth), np.array([1]), {}
+        tree, levels, known = Tree(number, growth.depth), ROOT_LEVELS, {}
 
         def lighter_child(node: int) -> int:
             weights = known[node][0, tree.feature[node]]
@@ -448,6 +502,8 @@ class BinnedRows:
 
         draw = methodcaller("drawn", growth.seed, number, row_share)
         for level in range(growth.depth):
+            if not len(nodes := levels[-1][0]):
+                break
             added = [lighter_child(node // 2) for node in nodes[::2].tolist()] if level else [1]
             histograms = np.zeros((len(added), 2, *in_use.shape))
             histograms[..., in_use] = self._total(partial(_node_histograms, tree, added, widths, draw, targets))
@@ -457,32 +513,24 @@ class BinnedRows:
                     rest = known[node // 2] - own
                     # What rounding leaves in an emptied bin must not pass for a row.
                     known[node ^ 1] = np.where(rest[0] > lightest / 2, rest, 0)
-            frontier = self._frontier(tree, level, nodes, growth)
+            frontier = self._frontier(tree, levels, growth)
             offered = [known[node][:, features] for node, features in zip(nodes, frontier.candidates, strict=True)]
-            nodes = frontier.split(frontier.best_splits(np.stack(offered, axis=1)))
-            if not len(nodes):
-                break
+            levels = frontier.split(frontier.best_splits(np.stack(offered, axis=1)))
         return tree
 
-    def _frontier(self, tree: Tree, level: int, nodes: np.ndarray, growth: Growth) -> _Frontier:
-        n_bins, features = max(map(len, self.edges)) + 1, np.arange(len(self.edges), dtype=np.int32)
+    @property
+    def _n_bins(self) -> int:
+        return max(map(len, self.edges)) + 1
+
+    def _frontier(self, tree: Tree, levels: tuple[_Level, ...], growth: Growth) -> _Frontier:
+        level, nodes, features = len(levels) - 1, levels[-1][0], np.arange(len(self.edges), dtype=np.int32)
         seeds = np.random.SeedSequence(growth.seed % 2**64, spawn_key=(tree.number, level))
         shuffled = np.random.default_rng(seeds).permuted(np.tile(features, (len(nodes), 1)), axis=1)
         candidates = np.sort(shuffled[:, : growth.features_per_node])
-        return _Frontier(tree, level, nodes, candidates, len(features), n_bins, growth)
+        return _Frontier(tree, levels, candidates, len(features), self._n_bins, growth)
 
     def _total(self, add_up: Callable[[Iterable[tuple]], np.ndarray]) -> np.ndarray:
         parts = self._blocks.mapPartitionsWithIndex(lambda task, cached: [(task, add_up(cached))])
         if parts.getNumPartitions() <= MOST_TASKS_COLLECTED:
             return _sum_in_order(parts.collect())
         return parts.repartition(1).mapPartitions(lambda merged: [_sum_in_order(merged)]).collect()[0]
-
-    def _best_splits(self, frontiers: Sequence[_Frontier], examples: Examples) -> list[tuple[int, tuple]]:
-        n_cells = self._blocks.getNumPartitions() * sum(math.prod(frontier.shape) for frontier in frontiers)
-        # Adding the tasks' histograms in a fixed order keeps rounding from breaking ties differently between runs.
-        return (
-            self._blocks.mapPartitionsWithIndex(partial(_add_up, frontiers, examples))
-            .repartitionAndSortWithinPartitions(min(len(frontiers), math.ceil(n_cells / CELLS_PER_PASS)), itemgetter(0))
-            .mapPartitions(partial(_merge, frontiers))
-            .collect()
-        )

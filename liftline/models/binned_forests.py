@@ -20,7 +20,6 @@ from liftline.settings import Settings
 _POISSON_SHARES = np.cumsum([math.exp(-1) / math.factorial(times) for times in range(10)])
 # By a row's lot, how often a bootstrap sample holds it.
 TIMES_DRAWN = _POISSON_SHARES.searchsorted((np.arange(2**16) + 0.5) / 2**16).astype(np.int8)
-LOWEST_DRAWN_LOT = int(TIMES_DRAWN.searchsorted(1))
 # A smaller task would spend more on sending its histograms, whose size hardly depends on its rows, than on the rows.
 ROWS_PER_TASK = 250_000
 
@@ -42,10 +41,8 @@ class AveragedTrees:
 
 
 def _bootstrap(seed: int, block: Block, tree_no: int) -> tuple[np.ndarray, ...]:
-    lots = block.lots(seed, tree_no)
-    rows = np.flatnonzero(lots >= LOWEST_DRAWN_LOT)
-    times = pick(TIMES_DRAWN, pick(lots, rows))
-    return rows, times, times * pick(block.values[0], rows)
+    times = pick(TIMES_DRAWN, block.lots(seed, tree_no))
+    return times > 0, times, times * block.values[0]
 
 
 def grow_classifier(rows: DataFrame, inputs: Sequence[Column | str], label: str, settings: Settings) -> AveragedTrees:
@@ -61,8 +58,7 @@ def grow_classifier(rows: DataFrame, inputs: Sequence[Column | str], label: str,
 
 
 def _subsample(flags: Mapping[int, int], share: float, seed: int, block: Block, tree_no: int) -> tuple[np.ndarray, ...]:
-    rows = np.flatnonzero(block.flag(flags[tree_no]) & block.drawn(seed, tree_no, share))
-    return rows, *(pick(values, rows) for values in block.values)
+    return block.flag(flags[tree_no]) & block.drawn(seed, tree_no, share), *block.values
 
 
 def grow_splits(

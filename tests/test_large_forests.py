@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from liftline import Forest, Roles, Settings
+from liftline.models import binned, binned_forests
 from liftline.models.binned import BinnedRows, Growth
 from liftline.models.causal_forest import choose_splits
 from liftline.models.components import fit_forest_classifier, predict
@@ -43,3 +44,32 @@ def test_whole_numbers_share_one_sum_and_give_the_same_trees(coarse_rows, min_le
     assert len(apart.rules(rows.edges)) > 15
     assert shared.rules(rows.edges) == apart.rules(rows.edges)
     np.testing.assert_array_equal(shared.mean, apart.mean)
+
+
+def test_below_the_roots_at_most_half_the_rows_are_added_up(spark, coarse_rows, count_as_large, monkeypatch):
+    count_as_large()
+    visited, terms = spark.sparkContext.accumulator(0), Growth.terms
+
+    class CountingGrowth(Growth):
+        def terms(self, weights, weighted_labels):
+            visited.add(len(weights))
+            return terms(self, weights, weighted_labels)
+
+    monkeypatch.setattr(binned_forests, "Growth", CountingGrowth)
+    choose_splits(coarse_rows, {range(1): F.lit(True)}, SETTINGS, min_leaf_size=40)
+    n_rows, n_levels = coarse_rows.count(), SETTINGS.forest.depth
+    assert n_rows < visited.value <= n_rows + (n_levels - 1) * n_rows / 2
+
+
+@pytest.mark.parametrize("cells_per_pass", [1, binned.CELLS_PER_PASS])
+def test_subtracting_histograms_changes_no_tree(coarse_rows, count_as_large, monkeypatch, cells_per_pass):
+    count_as_large()
+    settings = Settings(forest=Forest(trees=3, depth=6, bins=16))
+    with monkeypatch.context() as patch:
+        patch.setattr(binned, "CELLS_PER_PASS", cells_per_pass)
+        subtracted = fit_forest_classifier(coarse_rows, INPUTS, "visit", settings)
+    monkeypatch.setattr(binned, "LIGHTER_SHARE", 1)
+    added = fit_forest_classifier(coarse_rows, INPUTS, "visit", settings)
+    for tree, expected in zip(subtracted.trees, added.trees, strict=True):
+        assert tree.rules(subtracted.edges) == expected.rules(added.edges)
+        np.testing.assert_array_equal(tree.mean, expected.mean)
