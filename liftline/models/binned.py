@@ -506,7 +506,7 @@ class BinnedRows:
                 break
             added = [lighter_child(node // 2) for node in nodes[::2].tolist()] if level else [1]
             histograms = np.zeros((len(added), 2, *in_use.shape))
-            histograms[..., in_use] = self._total(partial(_node_histograms, tree, added, widths, draw, targets))
+            histograms[..., in_use] = self.total(partial(_node_histograms, tree, added, widths, draw, targets))
             for node, own in zip(added, histograms, strict=True):
                 known[node] = own
                 if level:
@@ -529,7 +529,8 @@ class BinnedRows:
         candidates = np.sort(shuffled[:, : growth.features_per_node])
         return _Frontier(tree, levels, candidates, len(features), self._n_bins, growth)
 
-    def _total(self, add_up: Callable[[Iterable[tuple]], np.ndarray]) -> np.ndarray:
+    def total(self, add_up: Callable[[Iterable[tuple]], np.ndarray]) -> np.ndarray:
+        """The sum of the small arrays that ``add_up`` makes from each task's cached blocks."""
         parts = self._blocks.mapPartitionsWithIndex(lambda task, cached: [(task, add_up(cached))])
         if parts.getNumPartitions() <= MOST_TASKS_COLLECTED:
             return _sum_in_order(parts.collect())

@@ -8,7 +8,7 @@ from __future__ import annotations
 import json
 import math
 import uuid
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
 
 import numpy as np
@@ -29,6 +29,8 @@ ROUNDS_PER_UPDATE = 5
 ROWS_PER_TASK = 400_000
 # Deeper trees have too many nodes to add them up one by one and collect their histograms.
 MOST_SHALLOW_LEVELS = 4
+# Pooling probabilities to three decimals leaves at most 1,001 levels, and a shift is all but linear within each.
+POOLED_DECIMALS = 3
 SAVED_NODES = """treeID int, nodeData struct<
     id: int, prediction: double, impurity: double, impurityStats: array<double>, rawCount: long, gain: double,
     leftChild: int, rightChild: int,
@@ -59,7 +61,10 @@ def _with_trees(trees: Sequence[Tree], boosting: Boosting, block: Block) -> Bloc
     return block._replace(values=(labels, margins))
 
 
-def _boost(binned: BinnedRows, descent: Descent, positive_weight: float, boosting: Boosting, seed: int) -> list[Tree]:
+def _boost(
+    binned: BinnedRows, descent: Descent, positive_weight: float, boosting: Boosting, seed: int
+) -> tuple[list[Tree], list[Tree]]:
+    """All the trees, and the last few of them, which the cached margins have not taken in."""
     for name in ("learning_rate", "row_share", "feature_share"):
         if not 0 < getattr(boosting, name) <= 1:
             raise ValueError(f"The {name} must be above 0 and at most 1, not {getattr(boosting, name)}")
@@ -85,7 +90,20 @@ def _boost(binned: BinnedRows, descent: Descent, positive_weight: float, boostin
             binned.update(partial(_with_trees, recent, boosting))
             trees, recent = trees + recent, []
         recent = [*recent, grow(recent, tree_no)]
-    return trees + recent
+    return trees + recent, recent
+
+
+def _pooled(trees: Sequence[Tree], boosting: Boosting, positive_weight: float, cached: Iterable[tuple]) -> np.ndarray:
+    """A task's sums per level of probability, once its margins have taken in the last ``trees``."""
+    scale = 10**POOLED_DECIMALS
+    totals = np.zeros((3, scale + 1))
+    for fields in cached:
+        signs, margins = _with_trees(trees, boosting, Block(*fields)).values
+        with np.errstate(over="ignore"):
+            probabilities = 1 / (1 + np.exp(-2 * margins))
+        levels, weights = (probabilities * scale + 0.5).astype(np.intp), np.where(signs > 0, positive_weight, 1.0)
+        totals += [np.bincount(levels, weights * term, scale + 1) for term in (1, probabilities, signs > 0)]
+    return totals
 
 
 def _saved_nodes(tree: Tree, edges: Sequence[np.ndarray]) -> Iterator[tuple[int, tuple]]:
@@ -126,12 +144,17 @@ def _load_as(
 
 def boost_classifier(
     rows: DataFrame, inputs: Sequence[Column | str], label: str, positive_weight: float, boosting: Boosting, seed: int
-) -> GBTClassificationModel:
-    """Boosted trees for a binary label, under logistic loss."""
+) -> tuple[GBTClassificationModel, np.ndarray]:
+    """Boosted trees for a binary label, under logistic loss, and what is needed to calibrate them.
+
+    That is, per level of probability, the sums of the rows' weights, weighted probabilities and weighted labels. They
+    come from the margins that boosting keeps anyway, so no row is scored again.
+    """
     signs = F.when(is_binary(label), 2 * F.col(label) - 1)
     with BinnedRows(rows, inputs, [signs, F.lit(0)], boosting.bins, seed, rows_per_task=ROWS_PER_TASK) as binned:
-        trees = _boost(binned, _logistic_descent, positive_weight, boosting, seed)
-    return _load_as(GBTClassificationModel, rows.sparkSession, trees, binned.edges, boosting)
+        trees, recent = _boost(binned, _logistic_descent, positive_weight, boosting, seed)
+        levels = binned.total(partial(_pooled, recent, boosting, positive_weight))
+    return _load_as(GBTClassificationModel, rows.sparkSession, trees, binned.edges, boosting), levels[:, levels[0] > 0]
 
 
 def boost_regressor(
@@ -139,5 +162,5 @@ def boost_regressor(
 ) -> GBTRegressionModel:
     """Boosted trees for a numeric label, under squared loss."""
     with BinnedRows(rows, inputs, [F.col(label), F.lit(0)], boosting.bins, seed, rows_per_task=ROWS_PER_TASK) as binned:
-        trees = _boost(binned, _squared_descent, 1.0, boosting, seed)
+        trees, _ = _boost(binned, _squared_descent, 1.0, boosting, seed)
     return _load_as(GBTRegressionModel, rows.sparkSession, trees, binned.edges, boosting)

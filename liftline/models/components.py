@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 
 from liftline.functions.values import column
 from liftline.models.binned import is_worth_binning
-from liftline.models.binned_boosting import boost_classifier, boost_regressor
+from liftline.models.binned_boosting import POOLED_DECIMALS, boost_classifier, boost_regressor
 from liftline.models.binned_forests import AveragedTrees, grow_classifier
 from liftline.runtime import materialize
 from liftline.settings import Boosting, Settings
@@ -175,13 +175,15 @@ def forest_params(settings: Settings) -> dict[str, object]:
     }
 
 
-def _calibrating_intercept(scored: DataFrame, probability: Column, label: Column, weight: Column) -> float:
-    """The shift of the log-odds at which the weighted probabilities add up to the weighted labels."""
-    # Pooling to three decimals leaves at most 1,001 rows, and the shift is all but linear within each.
-    levels = scored.groupBy(F.round(probability, 3)).agg(
-        F.sum(weight), F.sum(weight * probability) / F.sum(weight), F.sum(weight * label)
-    )
-    _, weights, probabilities, positives = np.array(levels.collect()).T
+def _pooled(scored: DataFrame, probability: Column, label: Column, weight: Column) -> np.ndarray:
+    """Per level of probability, the sums of the weights, the weighted probabilities and the weighted labels."""
+    sums = F.sum(weight), F.sum(weight * probability), F.sum(weight * label)
+    return np.array(scored.groupBy(F.round(probability, POOLED_DECIMALS)).agg(*sums).collect()).T[1:]
+
+
+def _calibrating_intercept(levels: np.ndarray) -> float:
+    """The shift of the log-odds at which the ``_pooled`` weighted probabilities add up to the weighted labels."""
+    weights, probabilities, positives = levels[0], levels[1] / levels[0], levels[2]
     low, high = -LARGEST_INTERCEPT, LARGEST_INTERCEPT
     while high - low > INTERCEPT_TOLERANCE:
         middle = (low + high) / 2
@@ -203,12 +205,12 @@ def fit_boosted_classifier(
     weight = F.when(F.col(label) == 1, positive_weight).otherwise(1.0)
     if is_worth_binning(rows, boosting.depth, boosting.bins):
         with fit_slot(settings):
-            trees = boost_classifier(rows, inputs, label, positive_weight, boosting, settings.seed)
+            trees, levels = boost_classifier(rows, inputs, label, positive_weight, boosting, settings.seed)
     else:
         estimator = GBTClassifier(weightCol="weight", **_boosting_params(boosting, settings.seed))
         trees = fit_trees(estimator, examples(rows, inputs, label, weight), settings)
-    intercept = _calibrating_intercept(predict(trees, rows, inputs, "_p"), F.col("_p"), F.col(label), weight)
-    return BoostedClassifier(trees, intercept)
+        levels = _pooled(predict(trees, rows, inputs, "_p"), F.col("_p"), F.col(label), weight)
+    return BoostedClassifier(trees, _calibrating_intercept(levels))
 
 
 def fit_boosted_regressor(rows: DataFrame, inputs: Inputs, label: str, settings: Settings) -> GBTRegressionModel:

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from functools import partial
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
 
 from liftline import Boosting, Settings
-from liftline.models import binned, binned_boosting
+from liftline.models import binned, binned_boosting, components
 from liftline.models.components import fit_boosted_classifier, fit_boosted_regressor, predict
 from tests.helpers import assert_same_rows
 
@@ -71,3 +72,14 @@ def test_below_the_root_at_most_half_the_rows_are_added_up(spark, coarse_rows, c
     monkeypatch.setattr(binned_boosting, "_squared_descent", descent)
     fit_boosted_regressor(coarse_rows, INPUTS, "chance", Settings(boosting=Boosting(rounds=2, depth=3)))
     assert coarse_rows.count() < visited.value <= 2 * coarse_rows.count()
+
+
+@pytest.mark.parametrize("rounds", [1, 5, 7])
+def test_a_large_classifier_is_calibrated_without_scoring_its_rows(coarse_rows, count_as_large, monkeypatch, rounds):
+    count_as_large()
+    settings = Settings(boosting=Boosting(rounds=rounds, depth=2))
+    with monkeypatch.context() as patch:
+        patch.setattr(components, "predict", Mock(side_effect=AssertionError))
+        model = fit_boosted_classifier(coarse_rows, INPUTS, "visit", settings, positive_weight=3)
+    excess = (1 + 2 * F.col("visit")) * (F.col("p") - F.col("visit"))
+    assert predict(model, coarse_rows, INPUTS, "p").agg(F.avg(excess)).first()[0] == pytest.approx(0, abs=1e-6)
