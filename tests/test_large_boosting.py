@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from functools import partial
 from unittest.mock import Mock
 
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from liftline import Boosting, Settings
 from liftline.models import binned, binned_boosting, components
-from liftline.models.components import fit_boosted_classifier, fit_boosted_regressor, predict
+from liftline.models.components import as_vector, fit_boosted_classifier, fit_boosted_regressor, predict
 from tests.helpers import assert_same_rows
 
 INPUTS = ("a", "b", "c", "d")
@@ -83,3 +84,16 @@ def test_a_large_classifier_is_calibrated_without_scoring_its_rows(coarse_rows,
         model = fit_boosted_classifier(coarse_rows, INPUTS, "visit", settings, positive_weight=3)
     excess = (1 + 2 * F.col("visit")) * (F.col("p") - F.col("visit"))
     assert predict(model, coarse_rows, INPUTS, "p").agg(F.avg(excess)).first()[0] == pytest.approx(0, abs=1e-6)
+
+
+def test_a_loaded_large_model_scores_whole_batches_as_spark_ml_scores_rows(coarse_rows, count_as_large, tmp_path):
+    count_as_large()
+    fitted = fit_boosted_regressor(coarse_rows, INPUTS, "chance", Settings(boosting=Boosting(rounds=2, depth=5)))
+    fitted.save(str(tmp_path / "model"))
+    model = type(fitted).load(str(tmp_path / "model"))
+    unusual = F.get(F.lit([math.nan, math.inf, -math.inf, 0.25]), (F.col("unit_id") % 8).cast("int"))
+    rows = coarse_rows.withColumn("a", F.coalesce(unusual, "a"))
+    scored = predict(model, rows, INPUTS, "prediction")
+    assert "ArrowEvalPython" in scored._jdf.queryExecution().executedPlan().toString()
+    expected = model.transform(rows.withColumn("features", as_vector(INPUTS)))
+    assert_same_rows(scored["unit_id", "prediction"], expected["unit_id", "prediction"])
