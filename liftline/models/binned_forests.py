@@ -40,21 +40,26 @@ class AveragedTrees:
         return averaged(*(column(value).cast("double") for value in inputs))
 
 
-def _bootstrap(seed: int, block: Block, tree_no: int) -> tuple[np.ndarray, ...]:
+def _bootstrap(seed: int, label_no: int, block: Block, tree_no: int) -> tuple[np.ndarray, ...]:
     times = pick(TIMES_DRAWN, block.lots(seed, tree_no))
-    return times > 0, times, times * block.values[0]
+    return times > 0, times, times * block.values[label_no]
 
 
-def grow_classifier(rows: DataFrame, inputs: Sequence[Column | str], label: str, settings: Settings) -> AveragedTrees:
-    """Trees on bootstrap samples, whose nodes each choose among the square root of the number of inputs.
+def grow_classifiers(
+    rows: DataFrame, inputs: Sequence[Column | str], labels: Sequence[str], settings: Settings
+) -> dict[str, AveragedTrees]:
+    """Per label, trees on bootstrap samples, whose nodes each choose among the square root of the number of inputs.
 
-    For a binary label, least squares chooses the same splits as Gini impurity.
+    The rows are binned once for all labels. For a binary label, least squares chooses the same splits as Gini impurity.
     """
     forest, seed = settings.forest, settings.seed
     growth = Growth(forest.depth, math.ceil(math.sqrt(len(inputs))), seed, whole_numbers=True)
-    labels = F.when(is_binary(label), F.col(label))
-    with BinnedRows(rows, inputs, [labels], forest.bins, seed, rows_per_task=ROWS_PER_TASK) as binned:
-        return AveragedTrees(binned.grow(range(forest.trees), partial(_bootstrap, seed), growth), binned.edges)
+    values, numbers = [F.when(is_binary(label), F.col(label)) for label in labels], range(forest.trees)
+    with BinnedRows(rows, inputs, values, forest.bins, seed, rows_per_task=ROWS_PER_TASK) as binned:
+        return {
+            label: AveragedTrees(binned.grow(numbers, partial(_bootstrap, seed, label_no), growth), binned.edges)
+            for label_no, label in enumerate(labels)
+        }
 
 
 def _subsample(flags: Mapping[int, int], share: float, seed: int, block: Block, tree_no: int) -> tuple[np.ndarray, ...]:

@@ -16,7 +16,7 @@ from liftline.functions.draws import random_group
 from liftline.models.base import UpliftLearner
 from liftline.models.binned import is_worth_binning
 from liftline.models.binned_forests import grow_splits
-from liftline.models.components import examples, fit_forest_classifier, fit_slot, fit_trees, forest_params, predict
+from liftline.models.components import examples, fit_forest_classifiers, fit_slot, fit_trees, forest_params, predict
 from liftline.models.honest_leaves import RESIDUALS, HonestForestModel, as_moments, leaf_totals
 from liftline.models.trees import SPLITS_SCHEMA, collect_model_table, export_trees
 from liftline.operators.sampling import with_folds
@@ -37,18 +37,14 @@ def crossfit(units: DataFrame, settings: Settings = Settings()) -> DataFrame:
     roles = settings.roles
     folded = with_folds(units, len(HALVES), [roles.treatment], roles.unit_id, settings.seed)
     labels = {"outcome": roles.outcome, "treatment": roles.treatment}
-    others = {fold: folded.where(F.col("fold") != fold) for fold in HALVES}
-    fits = {
-        (fold, role): partial(fit_forest_classifier, others[fold], roles.features, label, settings)
-        for fold in HALVES
-        for role, label in labels.items()
-    }
+    fit = partial(fit_forest_classifiers, inputs=roles.features, labels=list(labels.values()), settings=settings)
+    fits = {fold: partial(fit, folded.where(F.col("fold") != fold)) for fold in HALVES}
     forests = in_parallel(units.sparkSession, fits)
 
     def residualise(fold: int) -> DataFrame:
         rows = folded.where(F.col("fold") == fold)
         for role, label in labels.items():
-            rows = predict(forests[fold, role], rows, roles.features, f"{role}_hat")
+            rows = predict(forests[fold][label], rows, roles.features, f"{role}_hat")
             rows = rows.withColumn(f"{role}_residual", F.col(label) - F.col(f"{role}_hat"))
         return rows
 

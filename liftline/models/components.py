@@ -8,6 +8,7 @@ from __future__ import annotations
 import logging
 import math
 from collections.abc import Sequence
+from functools import partial
 from threading import Semaphore
 from typing import TypeVar
 
@@ -40,8 +41,8 @@ from liftline.models.binned_boosting import (
     prediction_by_batch,
     was_binned,
 )
-from liftline.models.binned_forests import AveragedTrees, grow_classifier
-from liftline.runtime import materialize
+from liftline.models.binned_forests import AveragedTrees, grow_classifiers
+from liftline.runtime import in_parallel, materialize
 from liftline.settings import Boosting, Settings
 
 logger = logging.getLogger(__name__)
@@ -231,14 +232,25 @@ def fit_boosted_regressor(rows: DataFrame, inputs: Inputs, label: str, settings:
     return fit_trees(estimator, examples(rows, inputs, label), settings)
 
 
+def fit_forest_classifiers(
+    rows: DataFrame, inputs: Inputs, labels: Sequence[str], settings: Settings
+) -> dict[str, RandomForestClassificationModel | AveragedTrees]:
+    """An unweighted random forest for each of several binary labels."""
+    if is_worth_binning(rows, settings.forest.depth, settings.forest.bins):
+        with fit_slot(settings):
+            return grow_classifiers(rows, inputs, labels, settings)
+
+    def fit(label: str) -> RandomForestClassificationModel:
+        return fit_trees(RandomForestClassifier(**forest_params(settings)), examples(rows, inputs, label), settings)
+
+    return in_parallel(rows.sparkSession, {label: partial(fit, label) for label in labels})
+
+
 def fit_forest_classifier(
     rows: DataFrame, inputs: Inputs, label: str, settings: Settings
 ) -> RandomForestClassificationModel | AveragedTrees:
     """An unweighted random forest for a binary label."""
-    if is_worth_binning(rows, settings.forest.depth, settings.forest.bins):
-        with fit_slot(settings):
-            return grow_classifier(rows, inputs, label, settings)
-    return fit_trees(RandomForestClassifier(**forest_params(settings)), examples(rows, inputs, label), settings)
+    return fit_forest_classifiers(rows, inputs, [label], settings)[label]
 
 
 def fit_logistic(rows: DataFrame, inputs: Inputs, label: str) -> GeneralizedLinearRegressionModel:

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+from unittest.mock import Mock
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from liftline import Forest, Roles, Settings
 from liftline.models import binned, binned_forests
+from liftline.models.base import training_set
 from liftline.models.binned import BinnedRows, Growth
-from liftline.models.causal_forest import choose_splits
+from liftline.models.causal_forest import choose_splits, crossfit
 from liftline.models.components import fit_forest_classifier, predict
 from tests.helpers import assert_same_rows
 
@@ -73,3 +76,17 @@ def test_subtracting_histograms_changes_no_tree(coarse_rows, count_as_large, mon
     for tree, expected in zip(subtracted.trees, added.trees, strict=True):
         assert tree.rules(subtracted.edges) == expected.rules(added.edges)
         np.testing.assert_array_equal(tree.mean, expected.mean)
+
+
+def test_a_fold_is_binned_once_for_both_its_forests(tables, count_as_large, monkeypatch):
+    count_as_large()
+    monkeypatch.setattr(binned_forests, "BinnedRows", binnings := Mock(wraps=BinnedRows))
+    settings = Settings(forest=Forest(trees=2, depth=2))
+    fitted, features = crossfit(training_set(tables.usable_units("train")), settings), settings.roles.features
+    assert binnings.call_count == 2
+    fold = binnings.call_args.args[0]
+    scored = fitted.where(F.col("fold") != fold.first()["fold"])
+    for label in ("visit", "treatment"):
+        scored = predict(fit_forest_classifier(fold, features, label, settings), scored, features, f"{label}_alone")
+    scored = scored.toPandas()
+    np.testing.assert_array_equal(scored[["outcome_hat", "treatment_hat"]], scored[["visit_alone", "treatment_alone"]])
