@@ -24,7 +24,8 @@ from pyspark import StorageLevel, TaskContext
 from pyspark.sql import Column, DataFrame
 
 from liftline.functions.values import column
-from liftline.models.trees import COLUMN_LEVELS, as_matrix
+from liftline.models.answer_bits import BIT_LEVELS, AnswerBits
+from liftline.models.trees import COLUMN_LEVELS, Positions, as_matrix, pick, top_nodes
 from liftline.runtime import once_for
 
 # Up to this many rows, starting Python tasks costs about as much as they save.
@@ -38,6 +39,10 @@ FEWEST_ROWS_FOR_EDGES = 10_000
 CELLS_PER_PASS = 10_000_000
 # The lighter children of a level hold about this share of its rows.
 LIGHTER_SHARE = 0.25
+# Tables of two features at once pay for their size if a task has this many rows for each cell of one.
+ROWS_PER_PAIR_CELL = 6
+# A task makes ``AnswerBits`` if it has a tree for every so many bins, and room for them.
+BINS_PER_TREE, MOST_ANSWER_BYTES = 32, 128 * 2**20
 # Collecting one small sum from each of this many tasks is faster than merging them by a shuffle first.
 MOST_TASKS_COLLECTED = 4
 # Means that agree this closely differ by rounding alone.
@@ -48,8 +53,6 @@ WEIGHT_BITS = 32
 ALL_ROWS = slice(None)
 ROOT_LEVELS = ((np.array([1]), np.array([1])),)
 
-Positions = np.ndarray | slice
-
 
 def _size(rows: DataFrame) -> int:
     return once_for(rows, "size", rows.count)
@@ -60,11 +63,6 @@ def is_worth_binning(rows: DataFrame, depth: int, bins: int) -> bool:
     return 0 < depth <= MOST_LEVELS and bins <= MOST_BINS and _size(rows) > MOST_ROWS_UNBINNED
 
 
-def pick(values: np.ndarray, positions: Positions) -> np.ndarray:
-    """Elements by flat position. Positions are known to be in range, and wrapping is cheaper than checking that."""
-    return values[positions] if isinstance(positions, slice) else values.take(positions, mode="wrap")
-
-
 def _listed(rows: Positions, size: int) -> np.ndarray:
     return np.arange(size)[rows] if isinstance(rows, slice) else rows
 
@@ -161,24 +159,25 @@ class Tree:
         inner = np.flatnonzero(self.cut != NO_CUT).tolist()
         return {node: (int(self.feature[node]), float(edges[self.feature[node]][self.cut[node]])) for node in inner}
 
-    def descend(self, bins: np.ndarray, levels: int, rows: Positions = ALL_ROWS) -> np.ndarray:
-        """The nodes that the rows reach after so many steps."""
-        size = bins.shape[1]
-        nodes = np.ones(size, np.uint8)
-        for level in range(min(levels, COLUMN_LEVELS)):
-            goes_right = np.zeros(size, bool)
-            for node in range(2**level, 2 ** (level + 1)):
-                goes_right |= (nodes == node) & (bins[self.feature[node]] > self.cut[node])
-            nodes += nodes + goes_right.view(np.uint8)
-        nodes = pick(nodes, rows).astype(np.intp)
-        if levels > COLUMN_LEVELS:
+    def descend(
+        self, bins: np.ndarray, levels: int, rows: Positions = ALL_ROWS, answers: AnswerBits | None = None
+    ) -> np.ndarray:
+        """The nodes that the rows reach after so many steps, in narrow integers, which are cheap to compute with."""
+        if answers:
+            nodes = answers.top_nodes(self.feature, self.cut, done := min(levels, BIT_LEVELS))
+        else:
+            top = slice(1, 2 ** (done := min(levels, COLUMN_LEVELS)))
+            nodes = top_nodes(bins, list(zip(self.feature[top].tolist(), self.cut[top], strict=True)))
+        nodes = pick(nodes, rows)
+        if levels > done:
+            size, nodes = bins.shape[1], nodes.astype(np.uint16)
             starts, positions = self.feature.astype(np.intp) * size, _listed(rows, size)
-            for _ in range(COLUMN_LEVELS, levels):
-                asked = pick(starts, nodes)
+            for _ in range(done, levels):
+                reached = nodes.astype(np.intp)
+                asked = pick(starts, reached)
                 asked += positions
-                goes_right = pick(bins, asked) > pick(self.cut, nodes)
                 nodes += nodes
-                nodes += goes_right.astype(np.intp)
+                nodes += (pick(bins, asked) > pick(self.cut, reached)).view(np.uint8)
         return nodes
 
     def predict(self, bins: np.ndarray) -> np.ndarray:
@@ -225,6 +224,46 @@ def _pack(edges: Sequence[np.ndarray], n_values: int, batches: Iterable[pa.Recor
         yield pa.record_batch({"block": [pickle.dumps(tuple(block))]})
 
 
+class _Pairs:
+    """Features are added up two at a time, in a table of the bins of one by those of the other.
+
+    Its margins are their histograms. Pairing the one with most bins with the one with fewest keeps these tables small.
+    """
+
+    def __init__(self, widths: Sequence[int]) -> None:
+        order, n_pairs = np.argsort(widths).tolist(), (len(widths) + 1) // 2
+        self.widths, self.features = widths, list(zip(order[:n_pairs], order[::-1][:n_pairs], strict=True))
+        self.most_cells = max(widths[first] * widths[second] for first, second in self.features)
+
+    def cells(self, bins: np.ndarray) -> np.ndarray:
+        """By pair and row, the row's cell in that pair's table."""
+        cells = np.empty((len(self.features), bins.shape[1]), np.uint16)
+        for own, (first, second) in zip(cells, self.features, strict=True):
+            own[:] = bins[first]
+            own *= self.widths[second]
+            own += bins[second]
+        return cells
+
+    def margins(self, sums: np.ndarray) -> np.ndarray:
+        """From sums by term, pair, and node and cell, those by term, feature, and node and bin."""
+        sums = sums.reshape(len(sums), len(self.features), -1, self.most_cells)
+        margins = np.zeros((len(sums), len(self.widths), sums.shape[2], max(self.widths)), sums.dtype)
+        for pair, (first, second) in enumerate(self.features):
+            height, width = self.widths[first], self.widths[second]
+            table = sums[:, pair, :, : height * width].reshape(len(sums), -1, height, width)
+            margins[:, first, :, :height] = np.einsum("tnij->tni", table)
+            margins[:, second, :, :width] = np.einsum("tnij->tnj", table)
+        return margins.reshape(len(sums), len(self.widths), -1)
+
+
+class _Prepared(NamedTuple):
+    """A block, and those other forms of its bins that are worth making for all the trees of a pass."""
+
+    block: Block
+    paired: np.ndarray | None
+    answers: AnswerBits | None
+
+
 class _Splits(NamedTuple):
     """Per node its best split, if one was ``found``. ``means`` and ``sizes`` have a row for each child."""
 
@@ -249,10 +288,17 @@ class _Frontier:
     tree: Tree
     levels: tuple[_Level, ...]
     candidates: np.ndarray
-    n_features: int
-    n_bins: int
+    pairs: _Pairs
     growth: Growth
 
+    @property
+    def n_features(self) -> int:
+        return len(self.pairs.widths)
+
+    @property
+    def n_bins(self) -> int:
+        return max(self.pairs.widths)
+
     @property
     def level(self) -> int:
         return len(self.levels) - 1
@@ -268,30 +314,37 @@ class _Frontier:
     def _shape(self, added: np.ndarray) -> tuple[int, int]:
         return self.growth.features_read(self.n_features), len(added) * self.n_bins
 
-    def histograms(self, blocks: Sequence[Block], examples: Examples) -> _Histograms:
+    def adds_pairs(self, n_rows: int) -> bool:
+        return self.subtracts and len(self.levels[-1][1]) * self.pairs.most_cells * ROWS_PER_PAIR_CELL <= n_rows
+
+    def histograms(self, blocks: Sequence[_Prepared], examples: Examples) -> _Histograms:
         """The totals of one task's blocks in the last level."""
         added, sums = self.levels[-1][1], None
         slot_of = np.full(2 ** (self.level + 1), -1)
         slot_of[added] = np.arange(len(added))
-        for block in blocks:
+        in_pairs = self.adds_pairs(sum(block.size for block, *_ in blocks))
+        per_node = self.pairs.most_cells if in_pairs else self.n_bins
+        for block, paired, answers in blocks:
             drawn, weights, weighted_labels = examples(block, self.tree.number)
             rows = _listed(drawn, block.size) if isinstance(drawn, slice) else np.flatnonzero(drawn)
-            slots = pick(slot_of, self.tree.descend(block.bins, self.level, rows))
+            slots = pick(slot_of, self.tree.descend(block.bins, self.level, rows, answers))
             wanted = np.flatnonzero(slots >= 0)
             rows, slots = pick(rows, wanted), pick(slots, wanted)
             terms = self.growth.terms(pick(weights, rows), pick(weighted_labels, rows))
-            if sums is None:
-                sums = np.zeros((len(terms), *self._shape(added)), terms[0].dtype)
             if self.subtracts:
-                bins = block.bins.take(rows, axis=1, mode="wrap")
+                bins = (paired if in_pairs else block.bins).take(rows, axis=1, mode="wrap")
             else:
                 starts = self.candidates.T.astype(np.intp) * block.size
                 bins = pick(block.bins, starts.take(slots, axis=1, mode="wrap") + rows)
+            if sums is None:
+                sums = np.zeros((len(terms), len(bins), len(added) * per_node), terms[0].dtype)
             cells = bins.astype(np.intp)
-            cells += slots * self.n_bins
+            cells += slots * per_node
             for totals, term in zip(sums, terms, strict=True):
                 for total, own_cells in zip(totals, cells, strict=True):
                     np.add.at(total, own_cells, term)
+        if in_pairs:
+            sums = self.pairs.margins(sums)
         filled = np.flatnonzero(sums[-1] != 0)
         return filled.astype(np.int32), sums.reshape(len(sums), -1).take(filled, axis=1)
 
@@ -364,11 +417,22 @@ def _prepare_worker() -> None:
         gc.freeze()
 
 
+def _prepare(blocks: Sequence[Block], frontiers: Sequence[_Frontier]) -> list[_Prepared]:
+    pairs, n_rows = frontiers[0].pairs, sum(block.size for block in blocks)
+    in_pairs = any(frontier.adds_pairs(n_rows) for frontier in frontiers)
+    most_bins = min(BINS_PER_TREE * len(frontiers), 8 * MOST_ANSWER_BYTES / n_rows)
+    by_bits = frontiers[0].level > COLUMN_LEVELS and sum(pairs.widths) <= most_bins
+    paired = (pairs.cells(block.bins) if in_pairs else None for block in blocks)
+    answers = (AnswerBits(block.bins, pairs.widths) if by_bits else None for block in blocks)
+    return list(map(_Prepared, blocks, paired, answers))
+
+
 def _add_up(frontiers: Sequence[_Frontier], examples: Examples, task: int, cached: Iterable[tuple]) -> Iterator[_Keyed]:
     _prepare_worker()
     if blocks := [Block(*fields) for fields in cached]:
+        prepared = _prepare(blocks, frontiers)
         for frontier in frontiers:
-            yield (frontier.tree.number, frontier.level, task), frontier.histograms(blocks, examples)
+            yield (frontier.tree.number, frontier.level, task), frontier.histograms(prepared, examples)
 
 
 def _merge(frontiers: Mapping[int, _Frontier], histograms: Iterable[_Keyed]) -> Iterator[tuple[int, tuple]]:
@@ -518,16 +582,21 @@ class BinnedRows:
             levels = frontier.split(frontier.best_splits(np.stack(offered, axis=1)))
         return tree
 
+    @property
+    def widths(self) -> list[int]:
+        """Each feature's number of bins."""
+        return [len(edges) + 1 for edges in self.edges]
+
     @property
     def _n_bins(self) -> int:
-        return max(map(len, self.edges)) + 1
+        return max(self.widths)
 
     def _frontier(self, tree: Tree, levels: tuple[_Level, ...], growth: Growth) -> _Frontier:
         level, nodes, features = len(levels) - 1, levels[-1][0], np.arange(len(self.edges), dtype=np.int32)
         seeds = np.random.SeedSequence(growth.seed % 2**64, spawn_key=(tree.number, level))
         shuffled = np.random.default_rng(seeds).permuted(np.tile(features, (len(nodes), 1)), axis=1)
         candidates = np.sort(shuffled[:, : growth.features_per_node])
-        return _Frontier(tree, levels, candidates, len(features), self._n_bins, growth)
+        return _Frontier(tree, levels, candidates, _Pairs(self.widths), growth)
 
     def total(self, add_up: Callable[[Iterable[tuple]], np.ndarray]) -> np.ndarray:
         """The sum of the small arrays that ``add_up`` makes from each task's cached blocks."""

@@ -19,8 +19,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from liftline.functions.values import column, is_binary
-from liftline.models.binned import ALL_ROWS, BinnedRows, Block, Growth, Positions, Tree, pick
-from liftline.models.trees import Router, as_matrix, export_trees
+from liftline.models.binned import ALL_ROWS, BinnedRows, Block, Growth, Tree
+from liftline.models.trees import Positions, Router, as_matrix, export_trees, pick
 from liftline.runtime import literal_table, once_for
 from liftline.settings import Boosting
 from liftline.sources.files import temporary_folder, write_bytes

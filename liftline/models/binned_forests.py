@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from liftline.functions.values import column, is_binary
-from liftline.models.binned import BinnedRows, Block, Growth, Tree, as_bins, pick
-from liftline.models.trees import SPLITS_SCHEMA, as_matrix
+from liftline.models.binned import BinnedRows, Block, Growth, Tree, as_bins
+from liftline.models.trees import SPLITS_SCHEMA, as_matrix, pick
 from liftline.settings import Settings
 
 _POISSON_SHARES = np.cumsum([math.exp(-1) / math.factorial(times) for times in range(10)])

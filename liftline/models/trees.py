@@ -22,6 +22,8 @@ SPLITS_SCHEMA = pa.schema({"tree_no": "int64", "node_no": "int64", "feature": "s
 # Near the root, comparing whole columns node by node is faster than looking up each row's rule.
 COLUMN_LEVELS = 4
 
+Positions = np.ndarray | slice
+
 
 def collect_model_table(table: DataFrame) -> pa.Table:
     """Bring a table that is part of a model into memory, refusing one that is too large to be a model."""
@@ -63,6 +65,32 @@ def as_doubles(names: Iterable[str]) -> list[Column]:
     return [F.col(name).cast("double") for name in names]
 
 
+def pick(values: np.ndarray, positions: Positions) -> np.ndarray:
+    """Elements by flat position. Positions are known to be in range, and wrapping is cheaper than checking that."""
+    return values[positions] if isinstance(positions, slice) else values.take(positions, mode="wrap")
+
+
+def top_nodes(values: np.ndarray, rules: Sequence[tuple[int, float]]) -> np.ndarray:
+    """The nodes, as bytes, that units reach below a tree's first levels, whose ``rules`` are those of nodes 1, 2, ...
+
+    Every node asks all units whether its feature exceeds its threshold. The sides taken so far then choose among
+    the answers of a level, in place.
+    """
+    nodes, sides = np.ones(values.shape[1], np.uint8), []
+    for level in range(len(rules).bit_length()):
+        answers = [values[feature] > threshold for feature, threshold in rules[2**level - 1 : 2 ** (level + 1) - 1]]
+        for side in reversed(sides):
+            for left, right in zip(answers[::2], answers[1::2], strict=True):
+                right ^= left
+                right &= side
+                left ^= right
+            answers = answers[::2]
+        sides.append(answers[0])
+        nodes += nodes
+        nodes += answers[0].view(np.uint8)
+    return nodes
+
+
 def _top(
     tree: int, depth: int, slot_of: Mapping[tuple[int, int], int], slots: Sequence[tuple]
 ) -> tuple[list[list[tuple]], np.ndarray]:

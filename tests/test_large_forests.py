@@ -90,3 +90,15 @@ def test_a_fold_is_binned_once_for_both_its_forests(tables, count_as_large, monk
         scored = predict(fit_forest_classifier(fold, features, label, settings), scored, features, f"{label}_alone")
     scored = scored.toPandas()
     np.testing.assert_array_equal(scored[["outcome_hat", "treatment_hat"]], scored[["visit_alone", "treatment_alone"]])
+
+
+@pytest.mark.parametrize("inputs", [INPUTS[:1], INPUTS, (*INPUTS, "chance")])
+def test_pairs_of_features_and_answer_bits_change_no_tree(coarse_rows, count_as_large, monkeypatch, inputs):
+    count_as_large()
+    forests, settings = [], Settings(forest=Forest(trees=2, depth=6, bins=16))
+    for rows_per_cell, bins_per_tree in ((0, 1000), (10**9, 0)):
+        monkeypatch.setattr(binned, "ROWS_PER_PAIR_CELL", rows_per_cell)
+        monkeypatch.setattr(binned, "BINS_PER_TREE", bins_per_tree)
+        forest = fit_forest_classifier(coarse_rows, inputs, "visit", settings)
+        forests.append([(tree.rules(forest.edges), tree.mean.tolist()) for tree in forest.trees])
+    assert forests[0] == forests[1]
