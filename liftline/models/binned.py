@@ -442,6 +442,34 @@ def _merge(frontiers: Mapping[int, _Frontier], histograms: Iterable[_Keyed]) ->
             yield number, tuple(frontier.best_splits(frontier.merged((key[1], part) for key, part in parts)))
 
 
+def _joined(parts: Sequence[Block]) -> Block:
+    if len(parts) == 1:
+        return parts[0]
+    values = tuple(map(np.concatenate, zip(*(part.values for part in parts), strict=True)))
+    return Block(parts[0].place, np.concatenate([part.bins for part in parts], axis=1), values, ())
+
+
+def _members(
+    tree: Tree, nodes: Sequence[int], draw: Callable[[Block], np.ndarray], blocks: Iterable[Block]
+) -> Iterator[tuple[int, Block, np.ndarray | float]]:
+    """The drawn rows of some nodes of one level, as the node's position, a piece of its rows, and their factors.
+
+    In the root, multiplying the few undrawn rows by 0 is cheaper than picking the others. Below it, a node's rows are
+    gathered from block after block until there are enough to be worth the fixed cost of a piece.
+    """
+    if not (level := nodes[0].bit_length() - 1):
+        yield from ((0, block, draw(block).astype(float)) for block in blocks)
+        return
+    held = {}
+    for block in blocks:
+        drawn, reached = draw(block), tree.descend(block.bins, level)
+        for slot, node in enumerate(nodes):
+            held.setdefault(slot, []).append(block.part(np.flatnonzero(drawn & (reached == node))))
+            if sum(part.size for part in held[slot]) >= LIGHTER_SHARE * ROWS_PER_BLOCK:
+                yield slot, _joined(held.pop(slot)), 1.0
+    yield from ((slot, _joined(parts), 1.0) for slot, parts in held.items())
+
+
 def _node_histograms(
     tree: Tree,
     nodes: Sequence[int],
@@ -452,29 +480,23 @@ def _node_histograms(
 ) -> np.ndarray:
     """For some nodes of one level, a task's two sums in the bins of one feature after another.
 
-    Features are added up two at a time, in a table of the bins of one by those of the other, whose margins are their
-    histograms. Pairing the one with most bins with the one with fewest keeps these tables small.
+    Weights and weighted labels are the two parts of complex numbers, so one addition serves both.
     """
     _prepare_worker()
-    order, level = np.argsort(widths).tolist(), nodes[0].bit_length() - 1
-    pairs = [(order[place], order[-1 - place]) for place in range((len(order) + 1) // 2)]
-    tables = {(first, second): np.zeros((len(nodes), 2, widths[first] * widths[second])) for first, second in pairs}
-    for block in starmap(Block, cached):
-        drawn, reached = draw(block), tree.descend(block.bins, level)
-        for slot, node in enumerate(nodes):
-            # In the root, weighting the few undrawn rows by 0 is cheaper than picking the others.
-            members = block.part(np.flatnonzero(drawn & (reached == node))) if level else block
-            # Unpickled arrays hand on a copy of their dtype, with which scattered additions are many times slower.
-            terms = [(term if level else term * drawn).view(float) for term in targets(members)]
-            for (first, second), table in tables.items():
-                cells = (members.bins[first].astype(np.uint16) * widths[second] + members.bins[second]).astype(np.intp)
-                for total, term in zip(table[slot], terms, strict=True):
-                    np.add.at(total, cells, term)
+    pairs = _Pairs(widths)
+    tables = [np.zeros((len(nodes), widths[first] * widths[second]), complex) for first, second in pairs.features]
+    for slot, members, factors in _members(tree, nodes, draw, starmap(Block, cached)):
+        terms = np.empty(members.size, complex)
+        for part, target in zip((terms.real, terms.imag), targets(members), strict=True):
+            np.multiply(target, factors, out=part)
+        for table, cells in zip(tables, pairs.cells(members.bins), strict=True):
+            np.add.at(table[slot], cells.astype(np.intp), terms)
     margins = {}
-    for (first, second), table in tables.items():
-        table = table.reshape(len(nodes), 2, widths[first], widths[second])
-        margins |= {first: table.sum(axis=3), second: table.sum(axis=2)}
-    return np.concatenate([margins[feature] for feature in range(len(widths))], axis=2)
+    for (first, second), table in zip(pairs.features, tables, strict=True):
+        table = table.reshape(len(nodes), widths[first], widths[second])
+        margins |= {first: table.sum(axis=2), second: table.sum(axis=1)}
+    sums = np.concatenate([margins[feature] for feature in range(len(widths))], axis=1)
+    return np.stack([sums.real, sums.imag], axis=1)
 
 
 def _sum_in_order(parts: Iterable[tuple[int, np.ndarray]]) -> np.ndarray:

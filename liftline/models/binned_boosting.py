@@ -45,8 +45,13 @@ Descent = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 
 def _logistic_descent(signs: np.ndarray, margins: np.ndarray) -> np.ndarray:
+    doubled = (2 * signs).astype(float)
+    odds = doubled * margins
     with np.errstate(over="ignore"):
-        return 4 * signs / (1 + np.exp(2 * signs * margins))
+        np.exp(odds, out=odds)
+    odds += 1
+    doubled *= 2
+    return np.divide(doubled, odds, out=odds)
 
 
 def _squared_descent(labels: np.ndarray, margins: np.ndarray) -> np.ndarray:
@@ -66,7 +71,8 @@ def _step(tree: Tree, boosting: Boosting) -> float:
 def _with_trees(trees: Sequence[Tree], boosting: Boosting, block: Block) -> Block:
     labels, margins = block.values
     for tree in trees:
-        margins = margins + _step(tree, boosting) * tree.predict(block.bins)
+        steps = pick(_step(tree, boosting) * tree.mean, tree.descend(block.bins, tree.depth))
+        margins = np.add(steps, margins, out=steps)
     return block._replace(values=(labels, margins))
 
 
@@ -80,8 +86,11 @@ def _boost(
 
     def targets(recent: Sequence[Tree], tree_no: int, block: Block) -> tuple[np.ndarray, np.ndarray]:
         labels, margins = _with_trees(recent, boosting, block).values
-        weights = np.ones(block.size) if positive_weight == 1 else np.where(labels > 0, positive_weight, 1.0)
-        return weights, weights * (descent(labels, margins) if tree_no else labels)
+        directions = descent(labels, margins) if tree_no else labels.astype(float)
+        if positive_weight == 1:
+            return np.broadcast_to(1.0, block.size), directions
+        weights = pick(np.array([1.0, positive_weight]), (labels > 0).view(np.uint8))
+        return weights, np.multiply(directions, weights, out=directions)
 
     def examples(recent: Sequence[Tree], block: Block, tree_no: int) -> tuple[Positions, np.ndarray, np.ndarray]:
         drawn = block.drawn(seed, tree_no, boosting.row_share)

@@ -6,6 +6,7 @@ import math
 from functools import partial
 from unittest.mock import Mock
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -97,3 +98,20 @@ def test_a_loaded_large_model_scores_whole_batches_as_spark_ml_scores_rows(coars
     assert "ArrowEvalPython" in scored._jdf.queryExecution().executedPlan().toString()
     expected = model.transform(rows.withColumn("features", as_vector(INPUTS)))
     assert_same_rows(scored["unit_id", "prediction"], expected["unit_id", "prediction"])
+
+
+def test_a_small_node_is_added_up_in_one_piece_however_many_blocks_hold_it():
+    rng, tree, sizes = np.random.default_rng(1), binned.Tree(0, 2), []
+    bins, labels = rng.integers(0, 10, (3, 4000), np.uint8), rng.normal(size=4000)
+    blocks = [((0, at), bins[:, at : at + 100], (labels[at : at + 100],), ()) for at in range(0, 4000, 100)]
+    tree.cut[1] = 0
+
+    def targets(piece):
+        sizes.append(piece.size)
+        return np.ones(piece.size), piece.values[0]
+
+    [sums] = binned._node_histograms(tree, [2], [10] * 3, lambda block: block.values[0] < 1, targets, blocks)
+    inside = (bins[0] == 0) & (labels < 1)
+    expected = [np.concatenate([np.bincount(own, inside * term, 10) for own in bins]) for term in (1, labels)]
+    np.testing.assert_allclose(sums, expected, rtol=1e-12)
+    assert sizes == [inside.sum()]
