@@ -6,16 +6,18 @@ import gc
 import weakref
 from dataclasses import replace
 from functools import partial
+from threading import Barrier
 from unittest.mock import Mock
 
 import pytest
 
 from liftline import Boosting, Forest, Settings
-from liftline.models import XLearner
+from liftline.models import TLearner, XLearner, binned_boosting
 from liftline.models.base import training_set
 from liftline.models.causal_forest import stored_residuals
 from liftline.models.components import fit_forest_classifier
-from liftline.runtime import in_parallel, once_for
+from liftline.runtime import in_parallel, once_for, while_needed
+from tests.helpers import assert_same_rows
 
 TINY = Settings(boosting=Boosting(rounds=1, depth=1), forest=Forest(trees=2, depth=1))
 
@@ -58,3 +60,26 @@ def test_large_fits_on_the_same_rows_count_them_once(rows, count_as_large):
     for label in ("treatment", "visit"):
         fit_forest_classifier(fold, TINY.roles.features, label, TINY)
     assert fold.count.call_count == 1
+
+
+def test_learners_side_by_side_bin_each_arm_once(spark, rows, count_as_large, monkeypatch):
+    count_as_large()
+    alone, boost, all_running = TLearner(TINY, 3).fit_stored(rows), binned_boosting._boost, Barrier(4, timeout=120)
+
+    def boost_together(*arguments):
+        all_running.wait()
+        return boost(*arguments)
+
+    monkeypatch.setattr(binned_boosting, "_boost", boost_together)
+    monkeypatch.setattr(binned_boosting, "BinnedRows", binnings := Mock(wraps=binned_boosting.BinnedRows))
+    models = in_parallel(spark, {weight: partial(TLearner(TINY, weight).fit_stored, rows) for weight in (1, 3)})
+    assert binnings.call_count == 2
+    assert_same_rows(models[3].transform(rows), alone.transform(rows))
+
+
+def test_a_result_is_shared_only_while_it_is_needed(spark):
+    table = spark.range(1)
+    with while_needed(table, "bins", object) as first, while_needed(table, "bins", object) as second:
+        assert first is second
+    with while_needed(table, "bins", object) as later:
+        assert later is not first
