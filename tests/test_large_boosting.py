@@ -110,8 +110,21 @@ def test_a_small_node_is_added_up_in_one_piece_however_many_blocks_hold_it():
         sizes.append(piece.size)
         return np.ones(piece.size), piece.values[0]
 
-    [sums] = binned._node_histograms(tree, [2], [10] * 3, lambda block: block.values[0] < 1, targets, blocks)
+    [sums] = binned.node_histograms(tree, [2], [10] * 3, lambda block: block.values[0] < 1, targets, blocks)
     inside = (bins[0] == 0) & (labels < 1)
     expected = [np.concatenate([np.bincount(own, inside * term, 10) for own in bins]) for term in (1, labels)]
     np.testing.assert_allclose(sums, expected, rtol=1e-12)
     assert sizes == [inside.sum()]
+
+
+def test_the_code_of_a_fit_is_serialised_once_for_all_its_levels(coarse_rows, count_as_large, monkeypatch):
+    count_as_large()
+    serialise = Mock(return_value=(partial, (np.subtract,)))
+
+    class CountedDescent:
+        def __reduce__(self):
+            return serialise()
+
+    monkeypatch.setattr(binned_boosting, "_squared_descent", CountedDescent())
+    model = fit_boosted_regressor(coarse_rows, INPUTS, "chance", Settings(boosting=Boosting(rounds=2, depth=2)))
+    assert (model.totalNumNodes, serialise.call_count) == (14, 1)
