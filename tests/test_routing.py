@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from liftline.models.answer_bits import AnswerBits
 from liftline.models.binned import MOST_LEVELS, NO_CUT, Tree
+from liftline.models.trees import SPLITS_SCHEMA, Router
 
 FEATURES, N_BINS = ["a", "b", "c"], 8
 BINS = np.random.default_rng(0).integers(0, N_BINS, (len(FEATURES), 300), np.uint8)
@@ -34,3 +36,13 @@ def test_binned_rows_reach_their_nodes_in_two_bytes_each(depth, answers):
     nodes, leaves = tree.descend(BINS, depth, rows, answers), [leaf_of(tree, row) for row in BINS.T[rows]]
     assert nodes.tolist() == [leaf << (depth + 1 - leaf.bit_length()) for leaf in leaves]
     assert nodes.itemsize <= 2
+
+
+@pytest.mark.parametrize("depth", [0, 1, 3, 4, 5, MOST_LEVELS])
+def test_values_reach_their_leaves(depth):
+    tree = ragged_tree(depth)
+    rules = tree.rules([np.arange(N_BINS)] * len(FEATURES)).items()
+    splits = [dict(zip(SPLITS_SCHEMA.names, (0, node, FEATURES[at], cut), strict=True)) for node, (at, cut) in rules]
+    router = Router(pa.Table.from_pylist(splits, SPLITS_SCHEMA), FEATURES, [0])
+    [reached] = router.route(BINS.astype(float))
+    assert [router.leaves[leaf][1] for leaf in reached] == [leaf_of(tree, row) for row in BINS.T]
