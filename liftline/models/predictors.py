@@ -18,7 +18,7 @@ from liftline.models.components import (
     predict,
     training_rows,
 )
-from liftline.runtime import in_parallel
+from liftline.runtime import in_parallel, with_size
 from liftline.settings import Roles, Settings
 
 # The propensity of every unit when there are no units to learn from.
@@ -26,8 +26,8 @@ UNINFORMED_PROPENSITY = 0.5
 
 
 def _fit_boosted(train: DataFrame, label: str, settings: Settings, weight: float | None) -> BoostedClassifier:
-    roles = settings.roles
-    rows = training_rows(train, [*roles.features, label], roles.unit_id, train.count())
+    roles, n_units = settings.roles, train.count()
+    rows = with_size(training_rows(train, [*roles.features, label], roles.unit_id, n_units), n_units)
     return fit_boosted_classifier(rows, roles.features, label, settings, weight)
 
 

@@ -13,10 +13,10 @@ import pytest
 
 from liftline import Boosting, Forest, Settings
 from liftline.models import TLearner, XLearner, binned_boosting
-from liftline.models.base import training_set
+from liftline.models.base import arm_of, training_set
 from liftline.models.causal_forest import stored_residuals
 from liftline.models.components import fit_forest_classifier
-from liftline.runtime import in_parallel, once_for, while_needed
+from liftline.runtime import in_parallel, once_for, size_of, while_needed
 from tests.helpers import assert_same_rows
 
 TINY = Settings(boosting=Boosting(rounds=1, depth=1), forest=Forest(trees=2, depth=1))
@@ -83,3 +83,12 @@ def test_a_result_is_shared_only_while_it_is_needed(spark):
         assert first is second
     with while_needed(table, "bins", object) as later:
         assert later is not first
+
+
+def test_checked_rows_are_not_counted_again(tables, monkeypatch):
+    stored = training_set(tables.usable_units("train"))
+    parts = stored, arm_of(stored, 0), arm_of(stored, 1), stored_residuals(stored, TINY)
+    expected = [part.count() for part in parts]
+    monkeypatch.setattr(type(stored), "count", Mock(side_effect=AssertionError))
+    XLearner(TINY).fit_stored(stored)
+    assert [size_of(part) for part in parts] == expected
