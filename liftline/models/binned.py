@@ -526,7 +526,7 @@ class BinnedRows:
 
     As in Spark ML, the bins' ``edges`` are quantiles of a sample of ``n_bins`` squared rows, and random draws depend on
     a row's partition and position. So the rows should be stored in a fixed layout. Partitions with fewer than
-    ``rows_per_task`` rows are pooled.
+    ``rows_per_task`` rows are pooled, and each is cached on ``copies`` executors.
     """
 
     def __init__(
@@ -538,6 +538,7 @@ class BinnedRows:
         seed: int,
         flags: Sequence[Column] = (),
         rows_per_task: int = 1,
+        copies: int = 1,
     ) -> None:
         columns = [*(column(value).cast("double") for value in (*inputs, *values)), *flags]
         table = rows.select(*(value.alias(f"_{position}") for position, value in enumerate(columns)))
@@ -547,6 +548,7 @@ class BinnedRows:
         self.edges = [_edges(feature.to_numpy(), n_bins) for feature in sample.columns]
         self._packed = table.mapInArrow(partial(_pack, self.edges, len(values)), "block binary")
         self._n_tasks = max(2, math.ceil(n_rows / rows_per_task))
+        self._storage = StorageLevel(True, True, False, deserialized=True, replication=copies)
 
     def stored(self) -> BinnedRows:
         """Bin the rows now, into the shared folder. Each ``copy`` of the result then caches blocks of its own."""
@@ -558,7 +560,7 @@ class BinnedRows:
         if self._n_tasks < self._blocks.getNumPartitions():
             by_place = self._blocks.keyBy(itemgetter(0))
             self._blocks = by_place.repartitionAndSortWithinPartitions(self._n_tasks, sum).values()
-        self._blocks.persist(StorageLevel.MEMORY_AND_DISK_DESER)
+        self._blocks.persist(self._storage)
         return self
 
     def __exit__(self, *_: object) -> None:
@@ -568,7 +570,7 @@ class BinnedRows:
         """Cache the changed blocks in place of the present ones."""
         earlier, self._blocks = self._blocks, self._blocks.map(lambda fields: tuple(change(Block(*fields))))
         try:
-            self._blocks.persist(StorageLevel.MEMORY_AND_DISK_DESER).count()
+            self._blocks.persist(self._storage).count()
         finally:
             earlier.unpersist()
 

@@ -21,15 +21,19 @@ from pyspark.sql import functions as F
 
 from liftline.functions.values import column, is_binary
 from liftline.models import saved_form
-from liftline.models.binned import ALL_ROWS, BinnedRows, Block, Growth, Tree, node_histograms
+from liftline.models.binned import ALL_ROWS, MOST_TASKS_COLLECTED, BinnedRows, Block, Growth, Tree, node_histograms
 from liftline.models.trees import Positions, Router, as_matrix, export_trees, pick
-from liftline.runtime import PickledOnce, literal_table, once_for, while_needed
+from liftline.runtime import PickledOnce, is_local, literal_table, once_for, size_of, while_needed
 from liftline.settings import Boosting
 
 # Each row's cached margin takes in the new trees after this many rounds; until then every pass adds them itself.
 ROUNDS_PER_UPDATE = 5
 # One level of one tree is so little work per row that a smaller task would spend most of its time starting.
-ROWS_PER_TASK = 400_000
+# Tasks grow to the larger size before there are too many of them to collect their sums without a shuffle.
+SMALL_TASK_ROWS, LARGE_TASK_ROWS = 400_000, 1_000_000
+# Short tasks wait for an executor that holds their rows. With one copy, rows that were cached unevenly while other work
+# ran would keep some executors idle in each of the hundreds of jobs.
+CACHED_COPIES = 2
 # Deeper trees have too many nodes to add them up one by one and collect their histograms.
 MOST_SHALLOW_LEVELS = 4
 # Pooling probabilities to three decimals leaves at most 1,001 levels, and a shift is all but linear within each.
@@ -201,7 +205,9 @@ def _binned(
     names = tuple(value if isinstance(value, str) else object() for value in inputs)
 
     def store() -> BinnedRows:
-        return BinnedRows(rows, inputs, [labels, F.lit(0)], n_bins, seed, rows_per_task=ROWS_PER_TASK).stored()
+        per_task = min(max(SMALL_TASK_ROWS, math.ceil(size_of(rows) / MOST_TASKS_COLLECTED)), LARGE_TASK_ROWS)
+        values, copies = [labels, F.lit(0)], 1 if is_local(rows.sparkSession) else CACHED_COPIES
+        return BinnedRows(rows, inputs, values, n_bins, seed, rows_per_task=per_task, copies=copies).stored()
 
     with while_needed(rows, ("bins", names, label, as_signs, n_bins, seed), store) as shared, copy(shared) as own:
         yield own

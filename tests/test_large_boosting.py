@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from liftline import Boosting, Settings
 from liftline.models import binned, binned_boosting, components
 from liftline.models.components import as_vector, fit_boosted_classifier, fit_boosted_regressor, predict
+from liftline.runtime import with_size
 from tests.helpers import assert_same_rows
 
 INPUTS = ("a", "b", "c", "d")
@@ -128,3 +129,23 @@ def test_the_code_of_a_fit_is_serialised_once_for_all_its_levels(coarse_rows, co
     monkeypatch.setattr(binned_boosting, "_squared_descent", CountedDescent())
     model = fit_boosted_regressor(coarse_rows, INPUTS, "chance", Settings(boosting=Boosting(rounds=2, depth=2)))
     assert (model.totalNumNodes, serialise.call_count) == (14, 1)
+
+
+@pytest.mark.parametrize(
+    ("n_rows", "local", "n_tasks", "copies"), [(900_000, True, 3, 1), (2_100_000, True, 4, 1), (5_000_000, False, 5, 2)]
+)
+def test_levels_take_few_tasks_and_a_cluster_has_two_places_for_each(
+    coarse_rows, monkeypatch, n_rows, local, n_tasks, copies
+):
+    layouts, total = set(), binned.total_of_tasks
+
+    def watched(blocks, add_up):
+        layouts.add((blocks.getNumPartitions(), blocks.getStorageLevel().replication))
+        return total(blocks, add_up)
+
+    monkeypatch.setattr(binned, "total_of_tasks", watched)
+    monkeypatch.setattr(binned_boosting, "is_local", lambda _: local)
+    monkeypatch.setattr(binned_boosting, "ROUNDS_PER_UPDATE", 1)
+    rows = with_size(coarse_rows.repartition(8, "unit_id"), n_rows)
+    fit_boosted_regressor(rows, INPUTS, "chance", Settings(boosting=Boosting(rounds=2, depth=1)))
+    assert layouts == {(n_tasks, copies)}
